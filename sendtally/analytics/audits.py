@@ -30,7 +30,7 @@ def repeated_loads(rows: DataFrame, after: date, figures: Sequence[str] = ()) ->
     volume = ["sent", "android_sent", "ios_sent", *figures]
     return (
         rows.where(F.col("date") > after)
-        .withColumns({"android_sent": F.col("android_push.sent"), "ios_sent": F.col("ios_push.sent")})
+        .selectExpr("*", "android_push.sent AS android_sent", "ios_push.sent AS ios_sent")
         .groupBy(*campaign_day, *volume)
         .agg(F.count("original_name").alias("name_count"))
         .select(*campaign_day, "name_count", *volume)
@@ -95,13 +95,16 @@ def names_at_the_time(facts: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def missing_one_offs(catalogue: DataFrame, facts: DataFrame, series_responses: DataFrame) -> DataFrame:
+def missing_one_offs(
+    catalogue: DataFrame, facts: DataFrame, series_responses: DataFrame
+) -> DataFrame:
     """The one-offs without facts for their date, and whether a response has landed for it."""
     key = ["date", "id"]
     expected = one_offs(catalogue.where(filled("id"))).select(*key).distinct()
-    fetches = series_responses.groupBy(
-        parse_day(F.col("ending_at")).alias("date"), F.col("campaign_id").alias("id")
-    ).agg(F.count_distinct("request_id").alias("responses"), F.max("fetched_at").alias("last_fetched"))
+    asked_day = parse_day(F.col("ending_at")).alias("date")
+    fetches = series_responses.groupBy(asked_day, F.col("campaign_id").alias("id")).agg(
+        F.count_distinct("request_id").alias("responses"), F.max("fetched_at").alias("last_fetched")
+    )
     missing = without_keys(expected, facts, key).join(fetches, key, "left")
     return missing.withColumn("responses", or_zero("responses"))
 

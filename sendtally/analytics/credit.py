@@ -7,6 +7,13 @@ from sendtally.functions.numbers import or_zero, rate, total
 from sendtally.functions.text import filled
 from sendtally.operators.facts import with_tracking_key
 from sendtally.operators.keyed import lookup, stack
+from sendtally.operators.report import (
+    WEB_KEY,
+    campaign_days,
+    session_repeats,
+    with_sales_figures,
+    with_web_figures,
+)
 from sendtally.sources.sessions import (
     MICROS_PER_UNIT,
     TRACKING_KEY,
@@ -104,7 +111,7 @@ def orphan_traffic(facts: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def reconcile_revenue(facts: DataFrame, sessions: DataFrame, sales: DataFrame) -> DataFrame:
-    """Revenue per day and link as the campaign service, web analytics and the books each have it."""
+    """Revenue per day and link according to the campaign service, web analytics and the books."""
     key = ("date", "source", "campaign")
     booked = sales.withColumnsRenamed({"chnl_no": "source", "chnl_detail_no_num": "campaign"})
     claims = {
@@ -122,3 +129,23 @@ def reconcile_revenue(facts: DataFrame, sessions: DataFrame, sales: DataFrame) -
         .withColumn("web_revenue", F.col("web_revenue") / MICROS_PER_UNIT)
         .withColumn("found_in", sum(F.col(name).isNotNull().cast("int") for name in claims))
     )
+
+
+def report_inflation(facts: DataFrame, sessions: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per date, the visits that the published report adds up to, and where the excess comes from.
+
+    ``reported_visits`` shrinks to ``credited_visits`` without the factor for several fact and sales
+    rows, and to ``matched_visits`` when campaigns that share a key no longer each claim it.
+    """
+    joined = with_sales_figures(with_web_figures(campaign_days(facts), sessions), sales)
+    per_key = joined.groupBy(*WEB_KEY).agg(
+        F.sum(F.col("ga_visit") * session_repeats()).alias("reported_visits"),
+        F.sum("ga_visit").alias("credited_visits"),
+        F.max("ga_visit").alias("matched_visits"),
+    )
+    figures = ("reported_visits", "credited_visits", "matched_visits")
+    return (
+        per_key.groupBy("date")
+        .agg(*(total(name).alias(name) for name in figures))
+        .withColumn("inflation", rate(F.col("reported_visits"), F.col("matched_visits")))
+    )

@@ -10,15 +10,14 @@ from sendtally.operators.keyed import lookup
 from sendtally.operators.variations import all_variations
 
 
+def _arms(facts: DataFrame) -> DataFrame:
+    named = facts.where(F.col("id").isNotNull() & filled("variation_name")).distinct()
+    return named.groupBy("id", "variation_name").agg(*outcome_totals())
+
+
 def ab_significance(facts: DataFrame, critical_z: float = 1.96) -> DataFrame:
     """A two-proportion z-test of each variation against its campaign's first one by name."""
-    arms = (
-        facts.where(F.col("id").isNotNull() & filled("variation_name"))
-        .distinct()
-        .groupBy("id", "variation_name")
-        .agg(*outcome_totals())
-        .where("recipients > 0 AND conversions BETWEEN 0 AND recipients")
-    )
+    arms = _arms(facts).where("recipients > 0 AND conversions BETWEEN 0 AND recipients")
     baselines = arms.groupBy("id").agg(
         F.min(F.struct("variation_name", "recipients", "conversions")).alias("base")
     )
@@ -43,8 +42,31 @@ def ab_significance(facts: DataFrame, critical_z: float = 1.96) -> DataFrame:
     )
 
 
+def sample_ratio_check(facts: DataFrame, critical_z: float = 3.09) -> DataFrame:
+    """Whether each A/B test's recipients are split more unevenly than chance allows.
+
+    A test that was meant to be even and is not has a broken assignment, which voids its result. The
+    chi-square statistic becomes a z-score by the Wilson-Hilferty rule; 3.09 stands for p = 0.001.
+    """
+    size, arms = F.col("recipients"), F.col("arms")
+    spread = 2 / (9 * (arms - 1))
+    return (
+        _arms(facts)
+        .where(size > 0)
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("arms"),
+            F.sum(size).alias("recipients"),
+            (F.count("*") * F.var_pop(size) / F.avg(size)).alias("chi_square"),
+        )
+        .where(arms > 1)
+        .withColumn("z", (F.cbrt(F.col("chi_square") / (arms - 1)) - 1 + spread) / F.sqrt(spread))
+        .withColumn("uneven", F.col("z") > critical_z)
+    )
+
+
 def holdout_lift(series_responses: DataFrame) -> DataFrame:
-    """Each campaign's conversions over those expected at its control group's rate; 1 is no effect."""
+    """Each campaign's conversions over those expected at its holdout's rate; 1 is no effect."""
     groups = {"treated": ~F.col("is_control"), "control": F.col("is_control")}
     figures = {"recipients": "unique_recipients", "conversions": "conversions"}
     sums = [

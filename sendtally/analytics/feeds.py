@@ -12,7 +12,14 @@ from sendtally.sources.responses import decode
 from sendtally.sources.series import series_shape, text_fields
 
 # A JSON value's type, by the first character of its text. Any other value is a number.
-_JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
+_JSON_TYPES = {
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+    "{": "object",
+    "[": "array",
+}
 
 
 def restatements(series_responses: DataFrame, long_history: int = LONG_HISTORY_ROWS) -> DataFrame:

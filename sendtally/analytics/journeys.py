@@ -105,7 +105,7 @@ def multi_touch(
 
 
 def _sweep_events(timed: DataFrame, lookback: int, half_life: float) -> DataFrame:
-    """An opening (``sign`` 1) and a closing (-1) per touch and era, and an event (0) per purchase."""
+    """An opening (``sign`` 1) and a closing (-1) per touch and era; one event (0) per purchase."""
     era_length = _LOOKBACKS_PER_ERA * lookback
     at, era, sign = F.col("at"), F.col("era"), F.col("sign")
     own_era = F.floor(at / era_length)
@@ -136,7 +136,8 @@ def _credit_per_key(touches: DataFrame, lookback: int) -> DataFrame:
     A touch reaches the purchases numbered ``low`` to ``high``. The ranges of touches within one
     look-back period overlap and merge into one, which leaves a dozen ranges to compare per era.
     """
-    revenues = [F.sum(f"{rule}_revenue").alias(f"{rule}_revenue") for rule in ("first", "linear", "decay")]
+    rules = ("first_revenue", "linear_revenue", "decay_revenue")
+    revenues = [F.sum(rule).alias(rule) for rule in rules]
     history = ["visitor_id", "era", *TRACKING_KEY]
     ranges = touches.groupBy(*history, F.floor(F.col("at") / lookback).alias("period")).agg(
         F.min("low").alias("low"), F.max("high").alias("high"), *revenues
@@ -179,3 +180,29 @@ def cohort_retention(sessions: DataFrame) -> DataFrame:
             F.sum("web_revenue").alias("web_revenue"),
         )
     )
+
+
+def fatigue(sessions: DataFrame, window_days: int = 7) -> DataFrame:
+    """How touches end, by the number of touches that their visitor had on the days just before.
+
+    ``earlier_touches`` is the lower bound of a doubling band: 0, 1, 2 to 3, 4 to 7 and so on.
+    """
+    day = F.unix_date(business_day(F.col("visit_start"))).alias("day")
+    tagged = visits(sessions).where(is_tagged())
+    before = Window.partitionBy("visitor_id").orderBy("day").rangeBetween(-window_days, -1)
+    earlier = F.sum("touches").over(before)
+    band = or_zero(F.pow(2, F.length(F.bin(earlier)) - 1)).cast("long")
+    return (
+        once_per_session(tagged, "visitor_id", day, "bounces", "purchased")
+        .groupBy("visitor_id", "day")
+        .agg(
+            F.count("*").alias("touches"),
+            F.count("bounces").alias("bounces"),
+            F.count_if("purchased").alias("purchases"),
+        )
+        .withColumn("earlier_touches", band)
+        .groupBy("earlier_touches")
+        .agg(*(F.sum(name).alias(name) for name in ("touches", "bounces", "purchases")))
+        .withColumn("bounce_rate", F.col("bounces") / F.col("touches"))
+        .withColumn("purchase_rate", F.col("purchases") / F.col("touches"))
+    )

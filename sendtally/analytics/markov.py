@@ -5,7 +5,7 @@ purchases, where ``wins`` is the chance of ever buying from s and ``stays`` the
 visits to s from s. So the chain is solved once, not once per source.
 
 The number of sources is open. Walks through the long tail are followed by joins until they reach
-one of a fixed number of hubs, the busiest sources; only the hub-to-hub matrix is inverted in memory.
+one of a fixed number of hubs, the busiest sources. Only the matrix of hubs is inverted in memory.
 """
 
 import numpy as np
@@ -116,9 +116,10 @@ def _solve(walks: DataFrame, hubs: list[str]) -> DataFrame:
     target = F.col("target")
     at_last_hub = _followed_by(walks, _hub_visits(walks, hubs)).toDF("start", "hub", "visits")
     goals = at_last_hub.withColumn("goal", F.explode(F.array("start", F.lit(None))))
-    through_hubs = goals.join(
-        walks, (F.col("hub") == F.col("origin")) & F.col("goal").eqNullSafe(target)
-    ).select(F.col("start").alias("origin"), target, (F.col("visits") * F.col("chance")).alias("chance"))
+    last_leg = (F.col("hub") == F.col("origin")) & F.col("goal").eqNullSafe(target)
+    through_hubs = goals.join(walks, last_leg).selectExpr(
+        "start AS origin", "target", "visits * chance AS chance"
+    )
     return (
         stack([walks, through_hubs])
         .groupBy("origin")

@@ -27,7 +27,8 @@ _FUNNEL_RATES = {"open_rate": "opens", "click_rate": "clicks", "conversion_rate"
 
 def daily_outcomes(facts: DataFrame) -> DataFrame:
     """Recipients, conversions and revenue per campaign and date."""
-    return facts.dropna(subset=["id", "date"]).distinct().groupBy("id", "date").agg(*outcome_totals())
+    dated = facts.dropna(subset=["id", "date"]).distinct()
+    return dated.groupBy("id", "date").agg(*outcome_totals())
 
 
 def channel_funnel(facts: DataFrame) -> DataFrame:
@@ -58,7 +59,8 @@ def platform_comparison(facts: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("id")
         .agg(
-            *(F.sum(f"{push}.sent").alias(f"{prefix}_sent") for push, prefix in PUSH_PLATFORMS.items()),
+            F.sum("ios_push.sent").alias("ios_sent"),
+            F.sum("android_push.sent").alias("android_sent"),
             *rates("open", "total_opens"),
             *rates("bounce", "bounces"),
         )
@@ -71,7 +73,8 @@ def weekly_top_campaigns(facts: DataFrame, places: int = 10) -> DataFrame:
 
     Spark applies the limit in every task before the ranking shuffle, so no group is sorted whole.
     """
-    board = F.struct(week_start(F.col("date")).alias("week"), F.col("utm_campaign_medium").alias("medium"))
+    week = week_start(F.col("date")).alias("week")
+    board = F.struct(week, F.col("utm_campaign_medium").alias("medium"))
     weekly = (
         facts.dropna(subset=["date", "id"])
         .distinct()
@@ -138,12 +141,13 @@ def day_adjusted_rates(facts: DataFrame, iterations: int = 10) -> DataFrame:
     scan that exchanges only one number per date.
     """
     cells = daily_outcomes(facts).where("recipients > 0 AND conversions >= 0")
+    cell = F.struct(F.unix_date("date").alias("day"), "recipients", "conversions")
     campaigns = checkpointed(
         cells.groupBy("id").agg(
             F.count("*").alias("days"),
             F.sum("recipients").alias("recipients"),
             F.sum("conversions").alias("conversions"),
-            F.collect_list(F.struct(F.unix_date("date").alias("day"), "recipients", "conversions")).alias("cells"),
+            F.collect_list(cell).alias("cells"),
         )
     )
     raw_rate = campaign_rate = F.col("conversions") / F.col("recipients")
@@ -152,14 +156,14 @@ def day_adjusted_rates(facts: DataFrame, iterations: int = 10) -> DataFrame:
         expected = F.sum(F.col("recipients") * F.col("rate"))
         factors = rated.groupBy("day").agg(or_zero(F.try_divide(F.sum("conversions"), expected)))
         campaign_rate = _rate_given(dict(factors.collect()))
-    return campaigns.withColumns({"raw_rate": raw_rate, "adjusted_rate": campaign_rate}).drop("cells")
+    rates = {"raw_rate": raw_rate, "adjusted_rate": campaign_rate}
+    return campaigns.withColumns(rates).drop("cells")
 
 
 def _rate_given(day_factors: dict[int, float]) -> Column:
     first, last = min(day_factors, default=0), max(day_factors, default=0)
     by_day = json.dumps([day_factors.get(day, 0) for day in range(first, last + 1)])
     factors = F.from_json(F.lit(by_day), "array<double>")
-    exposure = F.aggregate(
-        "cells", F.lit(0.0), lambda so_far, cell: so_far + cell.recipients * factors[cell.day - first]
-    )
+    weighted = F.transform("cells", lambda cell: cell.recipients * factors[cell.day - first])
+    exposure = F.aggregate(weighted, F.lit(0.0), lambda so_far, more: so_far + more)
     return or_zero(F.try_divide("conversions", exposure))

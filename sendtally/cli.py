@@ -92,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--days", type=DateRange.parse, metavar="FIRST[/LAST]", required=True)
     sub.add_argument("--run-id", help="give the id of a stopped run to resume it")
     sub.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
+    sub.add_argument("--from-shards", action="store_true", help="read the stored session shards")
 
     for name, (job, tables, options) in JOBS.items():
         sub = command(name, _job, *(["inputs"] if tables else []), "warehouse", about=job)
@@ -127,7 +128,7 @@ def _pairs(metavar: str, about: str) -> dict:
         name, value = text.split("=", 1)
         return name, value
 
-    return {"action": "append", "default": [], "type": assignment, "metavar": metavar, "help": about}
+    return dict(action="append", default=[], type=assignment, metavar=metavar, help=about)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -149,7 +150,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     run = Run(_warehouse(spark, args), args.run_id)
     try:
-        backfill(run, Inputs(spark, args.inputs), args.days, args.stop_after)
+        backfill(run, Inputs(spark, args.inputs), args.days, args.stop_after, args.from_shards)
     finally:
         _print_log(run)
 

@@ -20,7 +20,9 @@ _TREND_DAYS = 84
 _SHARE_HALF_LIFE_DAYS = 21
 
 
-def forecast_visits(sessions: DataFrame, last_training_day: date, days_ahead: int = 14) -> DataFrame:
+def forecast_visits(
+    sessions: DataFrame, last_training_day: date, days_ahead: int = 14
+) -> DataFrame:
     """A ``forecast`` for each known source and coming day, beside the true ``sessions`` if any."""
     daily = checkpointed(daily_visits(sessions))
     training = daily.where(F.col("date") <= last_training_day)

@@ -39,7 +39,9 @@ def incremental_revenue(
         .groupBy("id", *_LINK, F.col("date").alias("send_date"))
         .agg(total(F.greatest("unique_recipients", F.lit(0))).alias("recipients"))
     )
-    sends = claims.groupBy(*_SEND).agg(F.count("*").alias("claimants"), F.sum("recipients").alias("reach"))
+    sends = claims.groupBy(*_SEND).agg(
+        F.count("*").alias("claimants"), F.sum("recipients").alias("reach")
+    )
     effects = sends.join(_effects(_days_after(sends, effect_days), sessions, sales), _SEND)
     share = F.coalesce(rate(F.col("recipients"), F.col("reach")), 1 / F.col("claimants"))
     return (
@@ -71,7 +73,8 @@ def _effects(days_after: DataFrame, sessions: DataFrame, sales: DataFrame) -> Da
     booked = (
         sales.dropna(subset="date")
         .distinct()
-        .groupBy(F.col("chnl_no").alias("source"), F.col("chnl_detail_no_num").alias("campaign"), "date")
+        .withColumnsRenamed({"chnl_no": "source", "chnl_detail_no_num": "campaign"})
+        .groupBy(*_LINK, "date")
         .agg(F.sum("conversion_revenue").alias("booked"))
     )
     # A link's quiet days end up in one period, which has no send date.
@@ -89,7 +92,9 @@ def _effects(days_after: DataFrame, sessions: DataFrame, sales: DataFrame) -> Da
     ).where("sends > 0")
     pooled = or_zero(F.try_divide(F.sum("quiet_booked"), F.sum("quiet_demand")))
     prior = _PRIOR_SHARE * all_demand
-    blended = F.try_divide(F.col("quiet_booked") + prior * F.col("pooled"), F.col("quiet_demand") + prior)
+    blended = F.try_divide(
+        F.col("quiet_booked") + prior * F.col("pooled"), F.col("quiet_demand") + prior
+    )
     rates = lookup(links, links.groupBy("source").agg(pooled.alias("pooled")), ["source"]).select(
         *_LINK, F.greatest(blended, F.lit(0.0)).alias("rate")
     )

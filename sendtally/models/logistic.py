@@ -9,25 +9,28 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendtally.session import cached
+from sendtally.session import checkpointed
 
 _HASH_BUCKETS = 2**13
 
 
 def tokens(**categories: Column) -> Column:
-    """An array of ``name=value`` texts. Hashing them needs no vocabulary and takes any new value."""
+    """An array of ``name=value`` texts. Hashing them needs no vocabulary and takes new values."""
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in categories.items()))
 
 
 def fit(examples: DataFrame, numeric: Sequence[str], penalty: float) -> PipelineModel:
     """Fit rows of ``label`` (0 or 1), ``weight``, ``tokens`` and the ``numeric`` columns.
 
-    One blank example of each label is added as a prior, so that even an empty or one-sided history
-    gives a finite model.
+    Equal examples are merged into one weighted row first, so the iterations cost no more once the
+    history holds every combination of features. One blank example of each label is added as a
+    prior, so that even an empty or one-sided history gives a finite model.
     """
+    merged = examples.groupBy("label", "tokens", *numeric).agg(F.sum("weight").alias("weight"))
     # A fitted model holds on to its session, and in Spark 4.1 a session that has observed metrics
     # cannot be serialised. Starting the union from a new session keeps the model shippable.
-    prior = examples.sparkSession.newSession().range(2, numPartitions=1).select(
+    session = examples.sparkSession.newSession()
+    prior = session.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"),
         F.lit(0.5).alias("weight"),
         F.array().cast("array<string>").alias("tokens"),
@@ -38,8 +41,7 @@ def fit(examples: DataFrame, numeric: Sequence[str], penalty: float) -> Pipeline
         VectorAssembler(inputCols=["hashed", *numeric], outputCol="features"),
         LogisticRegression(weightCol="weight", regParam=penalty, maxIter=30, tol=1e-4),
     ]
-    with cached(examples.select(*prior.columns)) as history:
-        return Pipeline(stages=stages).fit(prior.unionByName(history))
+    return Pipeline(stages=stages).fit(prior.unionByName(checkpointed(merged)))
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

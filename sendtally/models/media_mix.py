@@ -40,7 +40,7 @@ def observations(facts: DataFrame, sales: DataFrame) -> DataFrame:
 def media_mix(facts: DataFrame, sales: DataFrame, penalty: float = 1.0) -> DataFrame:
     """Ridge coefficients per family and an unpenalised intercept.
 
-    One aggregate gives the means and covariances; the four normal equations are then solved exactly.
+    One aggregate gives the means and covariances, from which four normal equations follow.
     """
     columns = (*FAMILIES, "booked")
     size, means, covariances = (

@@ -1,7 +1,7 @@
 """Which visits end in a purchase: a measure of traffic quality before sales are booked."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendtally.models import logistic
@@ -10,6 +10,11 @@ from sendtally.sources.sessions import once_per_session, visits
 _ENGAGEMENT = ("pageviews", "time_on_site")
 
 
+def _coarse_log(name: str) -> Column:
+    """The logarithm in steps of a third, so that similar sessions make one training example."""
+    return F.rint(3 * F.log1p(F.greatest(name, F.lit(0)))) / 3
+
+
 def _features(sessions: DataFrame) -> DataFrame:
     """Origin, device, site section and engagement; nothing that reveals the purchase itself."""
     page = F.col("landing_page")
@@ -29,7 +34,7 @@ def _features(sessions: DataFrame) -> DataFrame:
         "session_id",
         "purchased",
         logistic.tokens(**{name: F.col(name) for name in categories}).alias("tokens"),
-        *(F.log1p(F.greatest(name, F.lit(0))).alias(name) for name in _ENGAGEMENT),
+        *(_coarse_log(name).alias(name) for name in _ENGAGEMENT),
     )
 
 

@@ -40,7 +40,8 @@ def _best_model(points: DataFrame, segments: int, total_variation: float) -> KMe
     """Restart from other seeds until all segments are used and explain most of the variation."""
     attempts = []
     for seed in range(_RESTARTS):
-        model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(points)
+        k_means = KMeans(k=segments, seed=seed, initSteps=2 + seed, maxIter=100, tol=0.005)
+        model = k_means.setPredictionCol("segment").fit(points)
         unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
         cost = model.summary.trainingCost
         attempts.append((unused, cost, seed, model))

@@ -5,8 +5,8 @@ unit-length TF-IDF vectors. No step depends on the language.
 """
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from sendtally.session import checkpointed
 NO_THEME = -1
 _VOCABULARY_SIZE = 20_000
 _WORDS_PER_TITLE = 3
+_RESTARTS = 4
 
 
 def name_themes(catalogue: DataFrame, themes: int = 12) -> DataFrame:
@@ -48,11 +49,11 @@ def name_themes(catalogue: DataFrame, themes: int = 12) -> DataFrame:
         ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
     ]
-    vectors = Pipeline(stages=stages).fit(campaigns).transform(campaigns)
+    vectorise = PipelineModel(stages).transform
     has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
-    model = KMeans(k=themes, seed=0, maxIter=20, tol=0.01).fit(vectors.where(has_words))
+    model = _best_clustering(vectorise(campaigns.groupBy("words").count()).where(has_words), themes)
     titles = [_title(centre, vocabulary) for centre in model.clusterCenters()]
-    return model.transform(vectors).select(
+    return model.transform(vectorise(campaigns)).select(
         "id",
         "untagged",
         F.when(has_words, F.col("prediction")).otherwise(NO_THEME).alias("theme"),
@@ -60,6 +61,16 @@ def name_themes(catalogue: DataFrame, themes: int = 12) -> DataFrame:
     )
 
 
+def _best_clustering(wordings: DataFrame, themes: int) -> KMeansModel:
+    """Cluster each distinct wording once, weighted by its campaigns.
+
+    Sparse points leave k-means many poor local optima, so the best of several starts is kept.
+    """
+    points = checkpointed(wordings.select("features", "count"))
+    starts = (KMeans(k=themes, seed=seed, weightCol="count", tol=0.01) for seed in range(_RESTARTS))
+    return min((start.fit(points) for start in starts), key=lambda fit: fit.summary.trainingCost)
+
+
 def _title(centre: np.ndarray, vocabulary: list[str]) -> str:
     leading = np.argsort(-centre, kind="stable")[:_WORDS_PER_TITLE]
     return " ".join(vocabulary[word] for word in leading if centre[word] >= centre.max() / 3)

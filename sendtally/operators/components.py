@@ -38,7 +38,10 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in "ab")
+    a, b = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
+        for end in ("a", "b")
+    )
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
         .groupBy("node")

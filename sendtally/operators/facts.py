@@ -53,7 +53,7 @@ def push_facts(facts: DataFrame) -> DataFrame:
 def count_copies(facts: DataFrame) -> DataFrame:
     """One fact row per set of rows with equal leaf fields, and the set's size as ``copies``.
 
-    A null push struct equals one that holds only nulls; the row keeps the struct if any copy has it.
+    A null push struct equals one that holds only nulls. The row has the struct if any copy has.
     """
     present = {platform: f"has_{platform}" for platform in PUSH_PLATFORMS}
     flat = flatten_push(facts.withColumns({f: F.col(p).isNotNull() for p, f in present.items()}))

@@ -20,7 +20,7 @@ _CHUNKS = 24
 def near_matches(queries: DataFrame, known: DataFrame, block: Sequence[str]) -> DataFrame:
     """Pairs of a query ``text`` and a known one (``match``) that agree in the ``block`` columns.
 
-    Returns the block columns, ``text``, ``match`` and their Levenshtein ``distance`` in code points.
+    Returns the block columns, both texts and their Levenshtein ``distance`` in code points.
     """
     queries, known = (
         checkpointed(side.select(*block, "text").distinct().withColumn("_id", F.xxhash64("*")))
@@ -33,14 +33,16 @@ def near_matches(queries: DataFrame, known: DataFrame, block: Sequence[str]) ->
     return (
         candidates.join(queries, "_id")
         .join(matches, ["_match_id", *block])
-        .select(*block, "text", "match", F.levenshtein("text", "match", MAX_DISTANCE).alias("distance"))
+        .select(*block, "text", "match")
+        .withColumn("distance", F.levenshtein("text", "match", MAX_DISTANCE))
         .where(F.col("distance") >= 0)
     )
 
 
 def _signatures(texts: DataFrame, block: Sequence[str], slack: int) -> DataFrame:
     """Signatures under which a text meets known texts up to ``slack`` longer or shorter."""
-    sized = texts.select("_id", "text", F.xxhash64(*block).alias("block"), F.length("text").alias("size"))
+    block_hash = F.xxhash64(*block).alias("block")
+    sized = texts.select("_id", "text", block_hash, F.length("text").alias("size"))
     short = sized.where(F.col("size") <= _LONGEST_SHORT_TEXT + slack)
     long = sized.where(F.col("size") > _LONGEST_SHORT_TEXT - slack)
     return _without_characters(short).unionByName(_without_chunks(long, slack))

@@ -28,6 +28,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     and a side that was just aggregated by the join keys does not. Joining on the keys' hash as well
     gives it a shuffle of its own. Spark still broadcasts a side that turns out to be small.
     """
+    if differing := [key for key in keys if dict(rows.dtypes)[key] != dict(table.dtypes)[key]]:
+        raise TypeError(f"The sides differ in the type of {differing}, so their hashes would too")
     key_hash = F.xxhash64(*keys)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

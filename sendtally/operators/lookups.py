@@ -25,12 +25,11 @@ def answers(requests: DataFrame, responses: DataFrame, keys: Sequence[str]) -> D
 
 
 def raw_series(ids: DataFrame, series_responses: DataFrame, run_date: date) -> DataFrame:
-    """Each id with its untouched response for the last settled day, or with nulls if none landed."""
+    """Each id with its untouched response for the last settled day, or nulls if none landed."""
     asked = F.col("ending_at") == (run_date - SETTLING_TIME).isoformat()
     responses = current_responses(series_responses.where(asked))
-    return lookup(ids.select("id"), responses.withColumnRenamed("campaign_id", "id"), ["id"]).select(
-        "id", "request_id", "ending_at", "fetched_at", "body"
-    )
+    found = lookup(ids.select("id"), responses.withColumnRenamed("campaign_id", "id"), ["id"])
+    return found.select("id", "request_id", "ending_at", "fetched_at", "body")
 
 
 def variation_snapshot(

@@ -21,6 +21,9 @@ from sendtally.functions.channels import (
 from sendtally.functions.names import utm_triple, variation_utm_name
 from sendtally.functions.numbers import or_zero, parse_amount, parse_counter, zero_to_null
 from sendtally.schemas import CHANNEL_COUNTERS, FACTS, OUTCOME_COUNTERS, PUSH_COUNTERS
+from sendtally.sources.responses import with_reason
+
+CAMPAIGN_DAY = ("date", "id")
 
 
 def is_active(channel: Column, variation: Column) -> Column:
@@ -32,11 +35,11 @@ def is_active(channel: Column, variation: Column) -> Column:
 def _leading_variations(messages: Column) -> Column:
     """Each channel's first variation, in document order, up to the first channel without any."""
     channels = F.map_entries(messages)
-    sizes = F.transform(channels, lambda channel: F.array_size(channel.value))
+    sizes = F.transform(channels, lambda entry: F.array_size(entry.value))
     reached = F.array_position(F.array_append(sizes, 0), 0).cast("int") - 1
     return F.transform(
         F.slice(channels, 1, reached),
-        lambda channel: F.struct(channel.key.alias("channel"), F.get(channel.value, 0).alias("first")),
+        lambda entry: F.struct(entry.key.alias("channel"), F.get(entry.value, 0).alias("first")),
     )
 
 
@@ -48,9 +51,8 @@ def checked_points(points: DataFrame) -> DataFrame:
     messages = F.col("messages")
     leading = F.when(is_multi_channel(messages), _leading_variations(messages))
     lacks_sent = F.exists("leading", lambda entry: parse_counter(entry["first"]["sent"]).isNull())
-    return points.withColumn("leading", leading).withColumn(
-        "reason", F.coalesce("reason", F.when(lacks_sent, "missing_sent"))
-    )
+    fault = F.coalesce("reason", F.when(lacks_sent, "missing_sent"))
+    return with_reason(points.withColumn("leading", leading), fault)
 
 
 def _sent_on(*platforms: str) -> Column:
@@ -101,13 +103,19 @@ def _channel_counter(name: str) -> Column:
     return F.when(F.col("channel").isin(reporting), _sparse_counter(F.col("variation")[name]))
 
 
-def metric_rows(checked: DataFrame) -> DataFrame:
-    """The fact rows of ``checked_points``, still without the campaign's name and UTM triple."""
+def readings(points: DataFrame) -> DataFrame:
+    """The typed figures of each fact row, still without the campaign's name and UTM triple.
+
+    A response that gives no facts keeps one row with a null ``channel``, and with a ``reason`` if
+    it is at fault. So this one flat frame feeds both the fact table and the quarantine.
+    """
     multi = F.col("leading").isNotNull()
     variation = F.col("variation")
+    channel = F.when(F.col("position").isNotNull(), channel_label(F.col("messages")))
     rows = (
-        checked.withColumn("channel", channel_label(F.col("messages")))
-        .withColumn("variation", F.explode(_row_variations()))
+        checked_points(points)
+        .select("*", F.posexplode_outer(_row_variations()).alias("position", "variation"))
+        .withColumn("channel", channel)
         .withColumns({platform: _push_variation(platform) for platform in PUSH_PLATFORMS})
     )
 
@@ -117,6 +125,9 @@ def metric_rows(checked: DataFrame) -> DataFrame:
     return rows.select(
         "date",
         "id",
+        "request_id",
+        "reason",
+        "body",
         "channel",
         F.when(~multi, F.coalesce(variation["variation_name"], F.lit(""))).alias("variation_name"),
         *(_push_struct(F.col(platform)).alias(platform) for platform in PUSH_PLATFORMS),
@@ -126,8 +137,8 @@ def metric_rows(checked: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(campaigns: DataFrame, checked: DataFrame, on: Sequence[str] = ("id",)) -> DataFrame:
-    """The facts of each campaign row, repeats included, under the fact table's schema."""
+def fact_rows(campaigns: DataFrame, figures: DataFrame, on: Sequence[str] = ("id",)) -> DataFrame:
+    """Each campaign row, repeats included, with its ``readings``, under the fact table's schema."""
     source, medium, utm_name = utm_triple(F.col("name"))
     tracked = campaigns.select(
         *on,
@@ -137,5 +148,5 @@ def fact_rows(campaigns: DataFrame, checked: DataFrame, on: Sequence[str] = ("id
         utm_name.alias("utm_campaign_name"),
     )
     tracked_as = variation_utm_name(F.col("utm_campaign_name"), F.col("variation_name"))
-    facts = metric_rows(checked).join(tracked, list(on))
+    facts = figures.dropna(subset="channel").join(tracked, list(on))
     return facts.withColumn("utm_campaign_name", tracked_as).select(*FACTS.names)

@@ -38,7 +38,10 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))
     )
-    sides = [F.struct(F.col(s).alias("set"), F.col(f"{s}_size").alias("size")) for s in ("small", "large")]
+    sides = [
+        F.struct(F.col(side).alias("set"), F.col(f"{side}_size").alias("size"))
+        for side in ("small", "large")
+    ]
     a, b = F.least(*sides), F.greatest(*sides)
     union = F.col("small_size") + F.col("large_size") - F.col("shared")
     return overlaps.select(
@@ -60,8 +63,10 @@ def _rank_members(memberships: DataFrame, min_size: int) -> DataFrame:
     sizes = distinct.groupBy("set").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     commonness = F.floor(4 * F.log2("count")) * _TIE_BREAKS
     tier = commonness + F.pmod(F.xxhash64("member"), F.lit(_TIE_BREAKS))
-    tiers = distinct.groupBy("member").count().where("count > 1").select("member", tier.alias("tier"))
-    return checkpointed(lookup(lookup(distinct, sizes, ["set"], "inner"), tiers, ["member"], "inner"))
+    shared = distinct.groupBy("member").count().where("count > 1")
+    tiers = shared.select("member", tier.alias("tier"))
+    sized = lookup(distinct, sizes, ["set"], "inner")
+    return checkpointed(lookup(sized, tiers, ["member"], "inner"))
 
 
 def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:

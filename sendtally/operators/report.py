@@ -4,7 +4,7 @@ Facts, sessions and sales are each reduced to one row per key before they meet,
 tracking key costs one row in the join however many sessions it has.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendtally.functions.dates import parse_compact_day
@@ -97,6 +97,11 @@ def with_sales_figures(rows: DataFrame, sales: DataFrame) -> DataFrame:
     return lookup(rows, per_link.select(*SALES_KEY, "picked.*", "sales_rows"), SALES_KEY)
 
 
+def session_repeats() -> Column:
+    """How often a row-level join of facts, sessions and sales would repeat each session."""
+    return F.col("fact_rows") * F.coalesce("sales_rows", F.lit(1))
+
+
 def attribution_report(
     facts: DataFrame, sessions: DataFrame, sales: DataFrame, count_sessions_once: bool = False
 ) -> DataFrame:
@@ -107,7 +112,7 @@ def attribution_report(
     here, unless ``count_sessions_once``. Null keys match nothing; empty ones match each other.
     """
     joined = with_sales_figures(with_web_figures(campaign_days(facts), sessions), sales)
-    repeats = 1 if count_sessions_once else F.col("fact_rows") * F.coalesce("sales_rows", F.lit(1))
+    repeats = 1 if count_sessions_once else session_repeats()
     counts = {name: or_zero(name) * repeats for name in WEB_FIGURES}
     figures = counts | {"ga_revenue": F.col("ga_revenue") * repeats}
     return joined.withColumns(figures).select(*REPORT.names)

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_subtotals(rows: DataFrame, first: str, second: str, figures: Sequence[Column]) -> DataFrame:
+def with_subtotals(
+    rows: DataFrame, first: str, second: str, figures: Sequence[Column]
+) -> DataFrame:
     """The aggregates ``figures`` per both columns, per each and overall.
 
     ``level`` tells them apart, also where a grouping value is itself null. A cube reads each row
     four times, so ``rows`` should already be aggregated.
     """
     levels = F.lit([f"{first}_{second}", first, second, "all"])
-    cube = rows.cube(first, second).agg(levels[F.grouping_id().cast("int")].alias("level"), *figures)
+    level = levels[F.grouping_id().cast("int")].alias("level")
+    cube = rows.cube(first, second).agg(level, *figures)
     return cube.select("level", *cube.drop("level").columns)

@@ -5,24 +5,36 @@ from sendtally.plans.catalogue import sync_catalogue
 from sendtally.plans.facts import load_one_offs
 from sendtally.plans.report import write_report
 from sendtally.plans.runs import Run
+from sendtally.plans.warehouse import SESSION_SHARDS
 from sendtally.sources.inputs import Inputs
 
 STAGES = ("sync_catalogue", "load_one_offs", "write_report")
 
 
-def backfill(run: Run, inputs: Inputs, days: DateRange, stop_after: str = STAGES[-1]) -> None:
+def backfill(
+    run: Run,
+    inputs: Inputs,
+    days: DateRange,
+    stop_after: str = STAGES[-1],
+    from_shards: bool = False,
+) -> None:
     """Sync the catalogue, load the one-offs' facts and replace the report, all for ``days``.
 
     A range is one pass per stage, not one per date. Each stage commits whole and then logs itself,
     so running again under the same run id resumes at the first unfinished stage. A new run over the
-    same days gives the same tables.
+    same days gives the same tables. ``from_shards`` reads the stored session shards of these days
+    in place of the raw export.
     """
+    shards = run.warehouse[SESSION_SHARDS]
+    if from_shards and not shards.exists:
+        raise FileNotFoundError(f"There are no session shards at {shards.path}")
+    sessions = shards.read(days) if from_shards else inputs["web_sessions"]
     _pin_days(run, days)
     stages = {
         "sync_catalogue": lambda: sync_catalogue(run, inputs["list_pages"], days.first),
         "load_one_offs": lambda: load_one_offs(run, inputs["series_responses"], days, replace=True),
         "write_report": lambda: write_report(
-            run, inputs["web_sessions"], inputs["bi_conversions"], days, replace=True
+            run, sessions, inputs["bi_conversions"], days, replace=True
         ),
     }
     for name in STAGES[: STAGES.index(stop_after) + 1]:

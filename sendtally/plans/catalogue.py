@@ -24,7 +24,7 @@ def load_catalogue(run: Run, list_pages: DataFrame) -> Load:
 
 
 def sync_catalogue(run: Run, list_pages: DataFrame, day: date) -> Load:
-    """Append the recently edited campaigns that the catalogue lacks; known ones stay as they are."""
+    """Append the recently edited campaigns that the catalogue lacks; known ones do not change."""
     catalogue = run.warehouse[CATALOGUE]
     with (
         cached(current_pages(list_pages)) as pages,

@@ -46,7 +46,8 @@ def deliver_recent_sends(run: Run, detail_responses: DataFrame, run_date: date)
     yesterday = run_date - timedelta(days=1)
     with cached(current_details(detail_responses)) as summaries:
         quarantined = run.quarantine(job, rejected(summaries, _SOURCE))
-        load = run.warehouse[RECENT_SENDS].overwrite(sent_yesterday(summaries, run_date), [yesterday])
+        sends = sent_yesterday(summaries, run_date)
+        load = run.warehouse[RECENT_SENDS].overwrite(sends, [yesterday])
     run.record(job, campaigns=load.rows, quarantined=quarantined)
     return load
 

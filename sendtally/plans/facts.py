@@ -6,18 +6,23 @@ from pyspark.sql import functions as F
 from sendtally.functions.dates import DateRange
 from sendtally.operators.catalogue import one_offs
 from sendtally.operators.facts import count_copies, push_facts
-from sendtally.operators.lookups import answers
-from sendtally.operators.normalize import checked_points, fact_rows
+from sendtally.operators.keyed import stack, without_keys
+from sendtally.operators.lookups import NO_RESPONSE
+from sendtally.operators.normalize import CAMPAIGN_DAY, fact_rows, readings
 from sendtally.plans.quarantine import rejected
 from sendtally.plans.runs import Run
 from sendtally.plans.warehouse import CATALOGUE, FACTS, PUSH_FACTS
 from sendtally.session import cached, checkpointed
-from sendtally.sources.series import daily_points
+from sendtally.sources.series import (
+    current_responses,
+    daily_points,
+    first_points,
+    responses_for,
+    whole_day_responses,
+)
 from sendtally.sources.tables import Load
 from sendtally.sources.uploads import read_fact_lines
 
-CAMPAIGN_DAY = ("date", "id")
-
 
 class UploadRefused(ValueError):
     """An upload had more lines outside the declared schema than were allowed."""
@@ -30,9 +35,9 @@ def load_facts(run: Run, series_responses: DataFrame, days: DateRange | None = N
     to take in late and restated metrics.
     """
     catalogue = run.warehouse[CATALOGUE].read()
-    with cached(checked_points(daily_points(series_responses, days))) as points:
-        quarantined = run.quarantine("load_facts", rejected(points, "series_responses"))
-        load = run.warehouse[FACTS].upsert(fact_rows(catalogue, points), CAMPAIGN_DAY)
+    with cached(readings(daily_points(series_responses, days))) as figures:
+        quarantined = run.quarantine("load_facts", rejected(figures, "series_responses"))
+        load = run.warehouse[FACTS].upsert(fact_rows(catalogue, figures), CAMPAIGN_DAY)
     run.record("load_facts", facts=load.rows, quarantined=quarantined)
     return load
 
@@ -47,10 +52,13 @@ def load_one_offs(
     facts = run.warehouse[FACTS]
     facts.create_if_absent()
     wanted = one_offs(run.warehouse[CATALOGUE].read(), days)
-    with cached(checked_points(daily_points(series_responses, days))) as points:
-        unusable = rejected(answers(wanted, points, CAMPAIGN_DAY), "series_responses")
+    current = current_responses(whole_day_responses(series_responses, days))
+    with cached(readings(first_points(responses_for(current, wanted)))) as figures:
+        unanswered = without_keys(wanted, figures, CAMPAIGN_DAY)
+        missing = unanswered.withColumn("reason", F.lit(NO_RESPONSE))
+        unusable = rejected(stack([figures, missing]), "series_responses")
         quarantined = run.quarantine("load_one_offs", unusable)
-        rows = fact_rows(wanted, points, on=CAMPAIGN_DAY)
+        rows = fact_rows(wanted, figures, on=CAMPAIGN_DAY)
         load = facts.upsert(rows, CAMPAIGN_DAY) if replace else facts.append(rows)
     run.record("load_one_offs", facts=load.rows, quarantined=quarantined)
     return load

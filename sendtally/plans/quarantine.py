@@ -23,9 +23,11 @@ def rejected_whole(rows: DataFrame, source_table: str, reason: str) -> DataFrame
 
 
 def quarantine(
-    warehouse: Warehouse, rejects: Iterable[DataFrame], job: str, run_id: str, mark: Mark
+    warehouse: Warehouse, rejects: Iterable[DataFrame], job: str, mark: Mark, run_id: str = ""
 ) -> int:
-    """Append each distinct reject once and return how many were written."""
-    distinct = stack(rejects).distinct()
-    stamped = distinct.withColumns({"job": F.lit(job), "run_id": F.lit(run_id)})
-    return warehouse[QUARANTINE].append(stamped, mark).rows
+    """Append each distinct reject once and return how many were written.
+
+    Streams have no run id; their rejects are filed under the batch's mark.
+    """
+    stamp = {"job": F.lit(job), "run_id": F.lit(run_id or str(mark))}
+    return warehouse[QUARANTINE].append(stack(rejects).distinct().withColumns(stamp), mark).rows

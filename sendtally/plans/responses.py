@@ -18,7 +18,7 @@ from sendtally.sources.tables import Load
 
 
 def validate_responses(run: Run, responses: Mapping[str, DataFrame]) -> None:
-    """Quarantine the bad responses of the named tables, and log how many each had of either kind."""
+    """Quarantine the bad responses, and log how many of each table were accepted and rejected."""
     per_table = (
         CHECKS[table](rows).withColumn("source_table", F.lit(table))
         for table, rows in responses.items()

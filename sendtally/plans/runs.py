@@ -37,4 +37,4 @@ class Run:
     def quarantine(self, job: str, *rejects: DataFrame) -> int:
         """Store a job's rejects, once even if the job is retried, and return their number."""
         mark = Mark(job, f"{self.id}/{len(self.log)}")
-        return quarantine(self.warehouse, rejects, job, self.id, mark)
+        return quarantine(self.warehouse, rejects, job, mark, self.id)

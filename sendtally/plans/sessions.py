@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from sendtally.analytics.audiences import daily_sketches
 from sendtally.functions.dates import DateRange, parse_compact_day
+from sendtally.operators.keyed import without_keys
+from sendtally.plans.quarantine import rejected_whole
 from sendtally.plans.runs import Run
 from sendtally.plans.warehouse import REACH_SKETCHES, SESSION_SHARDS
 from sendtally.sources.sessions import sessions_dated
@@ -14,14 +16,17 @@ from sendtally.sources.tables import Load
 def shard_sessions(run: Run, export: DataFrame) -> Load:
     """Store each session once, in the shard of its date.
 
-    Sessions with an unreadable date are quarantined whole under the null day, which no report
-    reads. Loading an export again replaces what it wrote before, and an export of late sessions
-    adds to their shards without losing the earlier ones.
+    Sessions with an unreadable date are held whole under the null day, which no report reads, and
+    are listed once in the quarantine. Loading an export again replaces what it wrote before, and an
+    export of late sessions adds to their shards without losing the earlier ones.
     """
     sessions = export.distinct().withColumn("day", parse_compact_day(F.col("date")))
     shards = run.warehouse[SESSION_SHARDS]
+    held_before = shards.read([None])
     load = shards.upsert(sessions, ["day", "session_id"])
-    run.record("shard_sessions", sessions=load.rows, in_quarantine=shards.read([None]).count())
+    held = without_keys(shards.read([None]), held_before, ["session_id"])
+    quarantined = run.quarantine("shard_sessions", rejected_whole(held, "web_sessions", "bad_day"))
+    run.record("shard_sessions", sessions=load.rows, quarantined=quarantined)
     return load
 
 

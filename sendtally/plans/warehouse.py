@@ -92,6 +92,7 @@ QUARANTINE = TableSpec(
         date=DATE,
         body=STRING,
     ),
+    shared=True,
 )
 
 ADDED_CAMPAIGNS = TableSpec(
@@ -106,7 +107,9 @@ LATEST_TIMES = TableSpec(
 )
 RESPONSE_HEALTH = TableSpec(
     "response_health",
-    record(hour_start=TIMESTAMP, responses=LONG, failed=LONG, without_data=LONG, failure_rate=DOUBLE),
+    record(
+        hour_start=TIMESTAMP, responses=LONG, failed=LONG, without_data=LONG, failure_rate=DOUBLE
+    ),
 )
 DAILY_TRAFFIC = TableSpec(
     "daily_traffic",

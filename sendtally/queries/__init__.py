@@ -4,8 +4,8 @@ A query that shows a job runs it on copy-on-write copies in a fresh scratch fold
 the job stored, so the inputs never change. Lists and structs are returned flat. Dates and other
 parameters are keyword arguments, which default to the sale of 1 June 2022.
 
-Where SQL can state a result, the ``.sql`` file of the same name beside the query does so in DuckDB's
-dialect, by a plainer route. The tests compare the two.
+Where SQL can state a result, the ``.sql`` file of the same name beside the query does so in
+DuckDB's dialect, by a plainer route. The tests compare the two.
 """
 
 import inspect

@@ -81,7 +81,8 @@ def parse_utm(spark: SparkSession, folder: str) -> DataFrame:
 def ab_names(spark: SparkSession, folder: str) -> DataFrame:
     """The variation names that each campaign would track separately."""
     pieces = F.posexplode(names.ab_names(F.col("utm_campaign_name")))
-    return parse_utm(spark, folder).select("id", "utm_campaign_name", pieces.alias("position", "ab_name"))
+    tracked = parse_utm(spark, folder)
+    return tracked.select("id", "utm_campaign_name", pieces.alias("position", "ab_name"))
 
 
 def rename_tag(spark: SparkSession, folder: str) -> DataFrame:

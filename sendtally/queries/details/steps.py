@@ -46,7 +46,10 @@ def parse_last_sent(spark: SparkSession, folder: str) -> DataFrame:
     """Every send time as the send reports read it, beside the instant that it really names."""
     text = F.col("last_sent")
     return _every(spark, folder).select(
-        "request_id", text, parse_send_time(text).alias("as_written"), parse_instant(text).alias("instant")
+        "request_id",
+        text,
+        parse_send_time(text).alias("as_written"),
+        parse_instant(text).alias("instant"),
     )
 
 
@@ -70,7 +73,8 @@ def filter_sent_yesterday(
 def match_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored detail row beside the latest times that its responses report, if it has any."""
     inputs = Inputs(spark, folder)
-    return details.with_reported_times(inputs["campaign_details"], inputs["detail_responses"]).select(
+    matched = details.with_reported_times(inputs["campaign_details"], inputs["detail_responses"])
+    return matched.select(
         "id",
         *TIME_COLUMNS,
         F.col("reported").isNotNull().alias("matched"),

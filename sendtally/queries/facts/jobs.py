@@ -9,7 +9,7 @@ from sendtally.analytics import audits
 from sendtally.functions.channels import is_multi_channel
 from sendtally.operators.facts import flatten_push
 from sendtally.operators.keyed import lookup, stack
-from sendtally.operators.normalize import checked_points, fact_rows
+from sendtally.operators.normalize import CAMPAIGN_DAY, fact_rows, readings
 from sendtally.plans import facts as jobs
 from sendtally.plans.warehouse import CATALOGUE, FACTS, PUSH_FACTS, REGISTERED
 from sendtally.queries.trial import trial
@@ -22,7 +22,7 @@ from sendtally.sources.tables import LOAD_ID
 def _facts_of(inputs: Inputs, multi_channel: bool) -> DataFrame:
     points = daily_points(inputs["series_responses"])
     chosen = points.where(is_multi_channel(F.col("messages")) == multi_channel)
-    return flatten_push(fact_rows(inputs["campaigns"], checked_points(chosen)))
+    return flatten_push(fact_rows(inputs["campaigns"], readings(chosen)))
 
 
 def flatten_single_channel(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +31,7 @@ def flatten_single_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pivot_multi_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """One fact row per multi-channel day, with its first iOS and Android variations side by side."""
+    """One fact row per multi-channel day, its first iOS and Android variations side by side."""
     facts = _facts_of(Inputs(spark, folder), multi_channel=True)
     return facts.drop("variation_name", *CHANNEL_COUNTERS)
 
@@ -54,14 +54,14 @@ def upsert_restated_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after merging late and restated metrics, with each row's ``origin``."""
     inputs, run = trial(spark, folder, CATALOGUE, FACTS)
     facts = run.warehouse[FACTS]
-    before = facts.read().select(*jobs.CAMPAIGN_DAY, F.lit(True).alias("was_stored")).distinct()
+    before = facts.read().select(*CAMPAIGN_DAY, F.lit(True).alias("was_stored")).distinct()
     load = jobs.load_facts(run, inputs["series_responses"])
     origin = (
         F.when(~F.col(LOAD_ID).eqNullSafe(load.id), "kept")
         .when(F.col("was_stored"), "replaced")
         .otherwise("inserted")
     )
-    after = lookup(facts.read(with_load_id=True), before, jobs.CAMPAIGN_DAY)
+    after = lookup(facts.read(with_load_id=True), before, CAMPAIGN_DAY)
     return flatten_push(after.select(*FACTS.schema.names, origin.alias("origin")))
 
 
@@ -79,7 +79,7 @@ def load_push_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields and row counts of the registered tables, after making sure twice that they exist."""
+    """The fields and row counts of the registered tables, after ensuring twice that they exist."""
     _, run = trial(spark, folder, FACTS)
     run.warehouse.ensure_tables()
     found = run.warehouse.reopened()

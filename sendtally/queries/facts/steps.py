@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sendtally.functions.channels import COUNTERS_BY_CHANNEL, EMAIL, IN_APP, PUSH_PLATFORMS, WEBHOOK
 from sendtally.operators.facts import flatten_push, has_push
 from sendtally.operators.keyed import stack
-from sendtally.operators.normalize import checked_points, metric_rows
+from sendtally.operators.normalize import readings
 from sendtally.plans.warehouse import FACTS
 from sendtally.queries.facts.jobs import flatten_single_channel, pivot_multi_channel
 from sendtally.queries.trial import SALE_DAY, trial
@@ -20,7 +20,8 @@ _ROW = ("date", "id", "channel", "variation_name")
 
 
 def _metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return metric_rows(checked_points(daily_points(Inputs(spark, folder)["series_responses"])))
+    points = daily_points(Inputs(spark, folder)["series_responses"])
+    return readings(points).dropna(subset="channel")
 
 
 def _of_channel(metrics: DataFrame, channel: str) -> DataFrame:

@@ -8,7 +8,7 @@ _SEPARATORS = {"tags": "|", "channels": ","}
 
 
 def flat_lists(rows: DataFrame) -> DataFrame:
-    """Join ``tags`` and ``channels`` in order, and reduce ``extra`` to its sorted ``extra_keys``."""
+    """Join ``tags`` and ``channels`` in order; reduce ``extra`` to its sorted ``extra_keys``."""
     joined = {name: F.array_join(name, mark) for name, mark in _SEPARATORS.items()}
     joined["extra"] = F.array_join(F.sort_array(F.map_keys("extra")), ",")
     flat = rows.withColumns({name: text for name, text in joined.items() if name in rows.columns})

@@ -42,6 +42,11 @@ def ab_test_significance(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.ab_significance(Inputs(spark, folder)["campaign_analytics"])
 
 
+def ab_sample_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each A/B test's variations reached evenly sized audiences."""
+    return experiments.sample_ratio_check(Inputs(spark, folder)["campaign_analytics"])
+
+
 def control_group_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's conversion lift over its holdout."""
     return experiments.holdout_lift(Inputs(spark, folder)["series_responses"])

@@ -2,8 +2,9 @@
 WITH tagged AS (
     SELECT DISTINCT
         id,
-        translate(trim(unnest(tags), ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-            AS tag
+        translate(
+            trim(unnest(tags), ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        ) AS tag
     FROM campaigns
 )
 SELECT

@@ -42,7 +42,9 @@ def backfill_range_restart(
     return flatten_push(resumed.warehouse[REPORT].read(days))
 
 
-def replace_report_day(spark: SparkSession, folder: str, day: date = date(2022, 3, 12)) -> DataFrame:
+def replace_report_day(
+    spark: SparkSession, folder: str, day: date = date(2022, 3, 12)
+) -> DataFrame:
     """The stored report's keys and web figures after reloading a date that was loaded twice."""
     inputs, run = trial(spark, folder, FACTS, REPORT)
     write_report(
@@ -95,3 +97,11 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return credit.reconcile_revenue(
         inputs["campaign_analytics"], inputs["web_sessions"], inputs["bi_conversions"]
     )
+
+
+def report_inflation(spark: SparkSession, folder: str) -> DataFrame:
+    """By how much each date's reported visits exceed the visits that really matched a campaign."""
+    inputs = Inputs(spark, folder)
+    return credit.report_inflation(
+        inputs["campaign_analytics"], inputs["web_sessions"], inputs["bi_conversions"]
+    )

@@ -35,12 +35,13 @@ def scan_bi(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_session_date(spark: SparkSession, folder: str) -> DataFrame:
     """Each date text in the export with its number of rows and its ``day``, null if unreadable."""
-    texts = Inputs(spark, folder)["web_sessions"].groupBy("date").agg(F.count("*").alias("session_rows"))
+    sessions = Inputs(spark, folder)["web_sessions"]
+    texts = sessions.groupBy("date").agg(F.count("*").alias("session_rows"))
     return texts.withColumn("day", dates.parse_compact_day(F.col("date")))
 
 
 def date_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """For each date with facts, how the feeds spell it and when its business day starts and ends."""
+    """For each date with facts, how the feeds spell it and the bounds of its business day."""
     day = F.col("date")
     closing_time = F.make_dt_interval(hours=F.lit(dates.DAY_END.hour))
     days = Inputs(spark, folder)["campaign_analytics"].select(day).dropna().distinct()

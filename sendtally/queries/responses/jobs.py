@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sendtally.analytics import feeds
+from sendtally.analytics.worklist import pending_requests
 from sendtally.operators.lookups import SETTLING_TIME
 from sendtally.operators.validation import CHECKS
 from sendtally.operators.variations import all_variations, merged_push_periods
@@ -24,7 +25,7 @@ def validate_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def series_snapshot(spark: SparkSession, folder: str, run_date: date = _SALE_SETTLED) -> DataFrame:
-    """Every campaign's raw variations per channel for the day that ended two days before the run."""
+    """Every campaign's raw variations for the day that ended two days before the run."""
     inputs, run = trial(spark, folder, CATALOGUE)
     jobs.snapshot_variations(run, inputs["series_responses"], run_date)
     return run.warehouse[SNAPSHOTS].read().drop("date")
@@ -54,3 +55,14 @@ def metric_restatements(spark: SparkSession, folder: str) -> DataFrame:
 def response_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and value types that the service sends per channel, and since when."""
     return feeds.field_profile(Inputs(spark, folder)["series_responses"])
+
+
+def refetch_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """The list pages, details and one-off metrics that have to be fetched, or fetched again."""
+    inputs = Inputs(spark, folder)
+    return pending_requests(
+        inputs["campaigns"],
+        inputs["list_pages"],
+        inputs["detail_responses"],
+        inputs["series_responses"],
+    )

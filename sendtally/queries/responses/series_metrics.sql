@@ -16,5 +16,5 @@ WITH texts AS (
 SELECT
     request_id, id, ending_at, date, is_current, point_number, channel_count, channel_number,
     channel, position, entry, variation_name, variation_api_id, revenue,
-    trunc(COLUMNS('^sent|opens|bounces|clicks|impressions|delivered|conversions|recipients'))::BIGINT
+    trunc(COLUMNS('sent|opens|bounces|clicks|impressions|delivered|conversions|recipients'))::BIGINT
 FROM (SELECT *, unnest(counters) FROM texts)

@@ -20,7 +20,8 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _single_channel_variations(spark: SparkSession, folder: str) -> DataFrame:
-    return explode_variations(_points(spark, folder).where(~channels.is_multi_channel(F.col("messages"))))
+    single = _points(spark, folder).where(~channels.is_multi_channel(F.col("messages")))
+    return explode_variations(single)
 
 
 def decode_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +32,8 @@ def decode_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Each one-off with the response that counts for its date, or the reason why none does."""
-    found = answers(one_offs(Inputs(spark, folder)["campaigns"]), _points(spark, folder), ["date", "id"])
+    wanted = one_offs(Inputs(spark, folder)["campaigns"])
+    found = answers(wanted, _points(spark, folder), ["date", "id"])
     return found.select("date", "id", "name", "request_id", "reason")
 
 

@@ -43,6 +43,11 @@ def campaign_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.cohort_retention(Inputs(spark, folder)["web_sessions"])
 
 
+def message_fatigue(spark: SparkSession, folder: str) -> DataFrame:
+    """Bounce and purchase rates of campaign visits, by their visitor's count the week before."""
+    return journeys.fatigue(Inputs(spark, folder)["web_sessions"])
+
+
 def traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Each source's daily visits scored against its previous four weeks."""
     return traffic.anomalies(Inputs(spark, folder)["web_sessions"])

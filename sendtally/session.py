@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -13,10 +14,20 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# The streams remember every id that they have seen, which on a cluster does not fit on the heap.
+DISK_BACKED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # One machine lists folders faster than it schedules a listing job, and its shuffles are small
 # enough that the default minimum partition size would leave most cores idle.
 _LOCAL_DEFAULTS = {
@@ -30,9 +41,8 @@ def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session on the cluster that spark-submit names, or on ``local_cores`` of this machine."""
-    options = dict(_DEFAULTS)
+    options = _DEFAULTS | (_LOCAL_DEFAULTS if local_cores else DISK_BACKED_STATE)
     if local_cores:
-        options |= _LOCAL_DEFAULTS
         options["spark.master"] = f"local[{local_cores}]"
         options["spark.sql.shuffle.partitions"] = str(local_cores)
     options |= settings or {}
@@ -56,6 +66,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame of nullable columns that the optimiser knows to be empty."""
+    return spark.range(0).where("false").drop("id").to(schema)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, in a way that survives the loss of executors."""
     context = rows.sparkSession.sparkContext

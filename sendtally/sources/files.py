@@ -1,11 +1,15 @@
 """Small metadata files on whichever Hadoop file system holds the tables."""
 
 import json
+import threading
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. A local disk does not, so threads take turns.
+_PUBLISHING = threading.Lock()
+
 
 class Folder:
     """A folder of JSON documents, each written once. The folder need not exist yet."""
@@ -23,12 +27,13 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def holds(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._fs.exists(self._to_path(self._root, name))
+
     def read(self, name: str) -> Any:
-        """The named document, or None if there is none."""
-        path = self._to_path(self._root, name)
-        if not self._fs.exists(path):
-            return None
-        stream = self._fs.open(path)
+        """The named document."""
+        stream = self._fs.open(self._to_path(self._root, name))
         try:
             return json.loads(stream.readAllBytes())
         finally:
@@ -43,5 +48,6 @@ class Folder:
         finally:
             stream.close()
         target = self._to_path(self._root, name)
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was already written by another run")
+        with _PUBLISHING:
+            if self._fs.exists(target) or not self._fs.rename(draft, target):
+                raise FileExistsError(f"{self.path}/{name} was already written by another run")

@@ -29,23 +29,23 @@ def listed_campaigns(pages: DataFrame) -> DataFrame:
 
     A listing runs from page 0 and ends before its first page that is absent, unusable or empty.
     """
-    full = pages.where((F.col("page") >= 0) & (F.size("campaigns") > 0))
     return (
-        lookup(full, _listing_ends(full), ["listing_id"], "inner")
-        .where(F.col("page") < F.col("end_page"))
+        lookup(pages, listing_ends(pages), ["listing_id"], "inner")
+        .where("page >= 0 AND page < end_page")
         .select(F.inline("campaigns"))
         .withColumn("last_edited", parse_instant(F.col("last_edited")))
     )
 
 
-def _listing_ends(full_pages: DataFrame) -> DataFrame:
-    """Each listing's first page that is not full: page 0 or the successor of a full page."""
-    page = F.col("page").cast("long")
-    candidate = F.explode(F.array(F.lit(0), page, page + 1)).alias("candidate")
+def listing_ends(pages: DataFrame) -> DataFrame:
+    """Each listing's first page that is not full: page 0 or the successor of a landed page."""
+    page = F.col("page")
+    candidate = F.explode(F.array(F.lit(0), page, F.try_add(page, F.lit(1)))).alias("candidate")
     return (
-        full_pages.select("listing_id", "page", candidate)
+        pages.select("listing_id", F.when(F.size("campaigns") > 0, page).alias("full"), candidate)
+        .where(F.col("candidate") >= 0)
         .groupBy("listing_id", "candidate")
-        .agg(F.bool_or(F.col("candidate") == page).alias("is_full"))
+        .agg(F.bool_or(F.col("full").eqNullSafe(F.col("candidate"))).alias("is_full"))
         .where(~F.col("is_full"))
         .groupBy("listing_id")
         .agg(F.min("candidate").alias("end_page"))

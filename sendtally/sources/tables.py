@@ -12,6 +12,7 @@ Replacing a date only changes that list. No file is ever changed or deleted here
 """
 
 import uuid
+from bisect import bisect
 from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from sendtally.operators.keyed import with_keys, without_keys
 from sendtally.schemas import STRING
+from sendtally.session import no_rows
 from sendtally.sources.files import Folder
 
 LOAD_ID = "load_id"
@@ -37,11 +39,15 @@ Days = Iterable[date | None]
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its declared schema and the date column that it is partitioned by, if any."""
+    """A table's name, its declared schema and the date column that it is partitioned by, if any.
+
+    A ``shared`` table is a log that several jobs may append to at the same time.
+    """
 
     name: str
     schema: StructType
     day_column: str | None = None
+    shared: bool = False
 
 
 @dataclass(frozen=True)
@@ -51,6 +57,9 @@ class Mark:
     writer: str
     step: str
 
+    def __str__(self) -> str:
+        return f"{self.writer}/{self.step}"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -71,6 +80,10 @@ class _Version:
     marks: dict[str, str] = field(default_factory=dict)
 
 
+def _file_name(version_number: int) -> str:
+    return f"{version_number:08d}.json"
+
+
 class Table:
     """A handle that sees the version it first met, plus its own changes.
 
@@ -86,8 +99,13 @@ class Table:
 
     @cached_property
     def _version(self) -> _Version:
-        if names := self._versions.names():
-            return _Version(**self._versions.read(names[-1]))
+        # Versions are numbered without gaps, so the newest is found without listing them all.
+        beyond = 1
+        while self._versions.holds(_file_name(beyond)):
+            beyond *= 2
+        numbers = range(1, beyond)
+        if newest := bisect(numbers, False, key=lambda n: not self._versions.holds(_file_name(n))):
+            return _Version(**self._versions.read(_file_name(newest)))
         if any(not name.startswith(LOAD_ID) for name in Folder(self.spark, self.path).names()):
             raise ValueError(f"{self.path} holds other data; adopt it into a new location instead")
         return _Version(0, self.spec.schema.jsonValue())
@@ -110,10 +128,18 @@ class Table:
         return True
 
     def adopt(self, parquet_path: str) -> None:
-        """Create the table as a copy-on-write copy of plain Parquet data, which is only read."""
+        """Create the table as a copy-on-write copy of plain Parquet data, which is only read.
+
+        Columns beyond the declared ones are kept.
+        """
         if self.exists:
             raise FileExistsError(f"The table at {self.path} already exists")
-        self._commit(replace(self._version, adopted=parquet_path))
+        found = self.spark.read.parquet(parquet_path).schema
+        if missing := set(self.schema.names) - set(found.names):
+            raise ValueError(f"{parquet_path} lacks the columns {', '.join(sorted(missing))}")
+        extra = [column for column in found if column.name not in self.schema.names]
+        schema = StructType([*self.schema, *extra]).jsonValue()
+        self._commit(replace(self._version, schema=schema, adopted=parquet_path))
 
     def has(self, mark: Mark | None) -> bool:
         """Whether ``mark`` is the last step that its writer completed on this table."""
@@ -136,8 +162,15 @@ class Table:
         if self.has(mark):
             return Load()
         load = self._write(rows)
-        self._commit(self._version, load.folders, mark)
-        return load
+        while True:
+            try:
+                self._commit(self._version, load.folders, mark)
+                return load
+            except FileExistsError:
+                newest = Table(self.spark, self.path, self.spec)._version
+                if not self.spec.shared or newest.number == self._version.number:
+                    raise
+                self._version = newest
 
     def overwrite(self, rows: DataFrame, days: Days | None = None) -> Load:
         """Replace the whole table, or only ``days``; a day without new rows ends up empty."""
@@ -189,10 +222,11 @@ class Table:
         return [f"{self.path}/{folder}" for folder in self._folders(labels)]
 
     def unused_folders(self) -> list[str]:
-        """Writes that failed or were wholly replaced, and any that is still running."""
-        used = {folder.partition("/")[0] for folder in self._version.folders}
-        present = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in present if name not in used]
+        """The folders of replaced rows and of writes that failed or are still running."""
+        used = set(self._version.folders)
+        loads = Folder(self.spark, self.path).names()
+        present = (part for load in loads for part in self._parts_of(load) or [load])
+        return [f"{self.path}/{folder}" for folder in present if folder not in used]
 
     def _labels(self, days: Days | None) -> set[str] | None:
         """Days as they are spelled in folder names. A table without dates is one null day."""
@@ -238,27 +272,29 @@ class Table:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = self.schema.add(LOAD_ID, STRING)
         if not folders:
-            return self.spark.range(0).where("false").drop("id").to(schema)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).to(schema)
 
     def _write(self, rows: DataFrame) -> Load:
         load_id = f"v{self._version.number + 1}-{uuid.uuid4().hex[:12]}"
         folder = f"{LOAD_ID}={load_id}"
-        day = self.spec.day_column
-        written = Observation()
-        count = F.count("*").alias("rows")
+        days = [self.spec.day_column] if self.spec.day_column else []
         rows = rows.to(self.schema)
-        if day:
+        if days:
             # Rebalancing gives a quiet date one file and splits a heavy date over many tasks.
-            days = F.collect_set(F.coalesce(F.col(day).cast("string"), F.lit(_NULL_DAY)))
-            rows = rows.hint("rebalance", day).observe(written, count, days.alias("days"))
-            rows.write.partitionBy(day).parquet(f"{self.path}/{folder}")
-            folders = [f"{folder}/{day}={label}" for label in sorted(written.get["days"])]
-        else:
-            rows.observe(written, count).write.parquet(f"{self.path}/{folder}")
-            folders = [folder] if written.get["rows"] else []
-        return Load(load_id, written.get["rows"], folders)
+            rows = rows.hint("rebalance", *days)
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(f"{self.path}/{folder}", partitionBy=days)
+        count = written.get["rows"]
+        return Load(load_id, count, self._parts_of(folder) if count else [])
+
+    def _parts_of(self, load_folder: str) -> list[str]:
+        if not self.spec.day_column:
+            return [load_folder]
+        days = Folder(self.spark, f"{self.path}/{load_folder}").names()
+        return [f"{load_folder}/{day}" for day in days]
 
     def _without(self, labels: set[str] | None) -> _Version:
         version = self._version
@@ -279,7 +315,7 @@ class Table:
             folders=[*base.folders, *added],
             marks=base.marks | ({mark.writer: mark.step} if mark else {}),
         )
-        self._versions.publish(f"{version.number:08d}.json", asdict(version))
+        self._versions.publish(_file_name(version.number), asdict(version))
         self._version = version
 
 

@@ -26,9 +26,9 @@ def add_new_campaigns(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
 
 def _add_campaigns(edits: DataFrame, warehouse: Warehouse, mark: Mark) -> None:
     added, catalogue = warehouse[ADDED_CAMPAIGNS], warehouse[CATALOGUE]
-    batch = f"{mark.writer}/{mark.step}"
+    batch = str(mark)
     nameless = rejected_whole(edits.where(~filled("id")), "campaign_edits", "no_id")
-    quarantine(warehouse, [nameless], "add_new_campaigns", batch, mark)
+    quarantine(warehouse, [nameless], "add_new_campaigns", mark)
 
     firsts = latest(edits.where(filled("id")), ["id"], F.bitwise_not("edit_id"))
     used = added.read().select("id", F.col("edit_id").alias("used_edit_id"))

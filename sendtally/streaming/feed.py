@@ -1,6 +1,5 @@
 """A folder of arriving Parquet files, and what it takes to follow it exactly once."""
 
-import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -9,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from sendtally.plans.warehouse import Warehouse
+from sendtally.session import no_rows
 from sendtally.sources.files import Folder
 from sendtally.sources.inputs import Inputs
 from sendtally.sources.tables import Mark
@@ -43,7 +43,8 @@ class Feed:
         """The rows without redeliveries, also across batches."""
         if self.horizon is None:
             return rows.dropDuplicates([id_column])
-        return rows.withWatermark(time_column, self.horizon).dropDuplicates([id_column, time_column])
+        recent = rows.withWatermark(time_column, self.horizon)
+        return recent.dropDuplicates([id_column, time_column])
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query that resumes where the last one of the same ``name`` stopped."""
@@ -54,7 +55,7 @@ class Feed:
     def maintain(
         self, name: str, changes: DataFrame, warehouse: Warehouse, write: BatchWriter
     ) -> StreamingQuery:
-        """Hand each batch of changed rows to ``write``, with the newest tables and the batch's mark.
+        """Hand each batch of changed rows to ``write``, with the newest tables and its own mark.
 
         After a crash Spark repeats the last batch; tables that already bear its mark skip it.
         """
@@ -62,7 +63,10 @@ class Feed:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             query_id = Folder(spark, f"{self.checkpoint}/{name}").read("metadata")["id"]
-            write(batch, warehouse.reopened(), Mark(f"{name}/{query_id}", str(batch_id)))
+            # A stream's own session runs without adaptive execution. A union runs in the session
+            # of its left side, which gives the batch back skew handling and well-sized files.
+            adaptive = no_rows(spark, batch.schema.toNullable()).unionByName(batch)
+            write(adaptive, warehouse.reopened(), Mark(f"{name}/{query_id}", str(batch_id)))
 
         return self.start(name, changes.writeStream.outputMode("update").foreachBatch(write_batch))
 
@@ -89,4 +93,4 @@ def replay(inputs: Inputs, table: str, work_folder: str, batches: int = 3) -> Fe
     if files < batches:
         files, folder = batches * _FILES_PER_REPLAYED_BATCH, f"{work_folder}/landing"
         rows.repartitionByRange(files, rows.columns[0]).write.parquet(folder)
-    return Feed(folder, f"{work_folder}/progress", files_per_batch=math.ceil(files / batches))
+    return Feed(folder, f"{work_folder}/progress", files_per_batch=files // batches)

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sendtally import schemas
 from sendtally.functions.dates import parse_day, utc_hour
 from sendtally.operators.keyed import lookup
-from sendtally.operators.normalize import checked_points, fact_rows
-from sendtally.plans.facts import CAMPAIGN_DAY
+from sendtally.operators.normalize import CAMPAIGN_DAY, fact_rows, readings
 from sendtally.plans.quarantine import quarantine, rejected
 from sendtally.plans.warehouse import (
     APPLIED_RESPONSES,
@@ -37,17 +36,14 @@ def upsert_facts(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
 def _apply_responses(responses: DataFrame, warehouse: Warehouse, mark: Mark) -> None:
     ledger = warehouse[APPLIED_RESPONSES]
     days = distinct_days(responses.select(parse_day(F.col("ending_at")).alias("date")), "date")
-    applied = ledger.read(days).groupBy(*CAMPAIGN_DAY).agg(F.max("request_id").alias("applied"))
-    newer = lookup(daily_points(responses), applied, CAMPAIGN_DAY).where(
-        "applied IS NULL OR request_id > applied"
-    )
-    with cached(checked_points(newer)) as points:
-        unusable = rejected(points, "series_responses")
-        quarantine(warehouse, [unusable], "upsert_facts", f"{mark.writer}/{mark.step}", mark)
-        facts = fact_rows(warehouse[CATALOGUE].read(), points)
-        warehouse[FACTS].upsert(facts, CAMPAIGN_DAY, replacing=points, mark=mark)
+    applied = ledger.read(days).withColumnRenamed("request_id", "applied")
+    arrived = lookup(readings(daily_points(responses)), applied, CAMPAIGN_DAY)
+    with cached(arrived.where("applied IS NULL OR request_id > applied")) as newer:
+        quarantine(warehouse, [rejected(newer, "series_responses")], "upsert_facts", mark)
+        facts = fact_rows(warehouse[CATALOGUE].read(), newer)
+        warehouse[FACTS].upsert(facts, CAMPAIGN_DAY, replacing=newer, mark=mark)
         # The ledger comes last: until it is written, a repeated batch finds the same responses new.
-        ledger.append(points, mark)
+        ledger.upsert(newer.select(*CAMPAIGN_DAY, "request_id").distinct(), CAMPAIGN_DAY, mark=mark)
 
 
 def watch_response_health(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:

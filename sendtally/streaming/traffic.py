@@ -33,8 +33,10 @@ _TOUCH_SALTS = 4
 def track_daily_traffic(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
     """Keep totals per business day, source and medium; a late session corrects its own day."""
     late = micros_between("visit_start", "exported_at") > MICROS_PER_DAY
-    arriving = visits(feed.read(warehouse.spark, SESSIONS)).select(
-        "session_id", "visit_start", "source", "medium", "purchased", "web_revenue", late.alias("late")
+    arriving = (
+        visits(feed.read(warehouse.spark, SESSIONS))
+        .withColumn("late", late)
+        .select("session_id", "visit_start", "source", "medium", "purchased", "web_revenue", "late")
     )
     totals = (
         feed.once(arriving, "session_id", "visit_start")
@@ -82,7 +84,7 @@ def _credit_campaigns(figures: DataFrame, warehouse: Warehouse, mark: Mark) -> N
 
 def _quarantine_sessions(undated: DataFrame, warehouse: Warehouse, mark: Mark) -> None:
     rejects = rejected_whole(undated, "web_sessions", "bad_day")
-    quarantine(warehouse, [rejects], "track_attribution", f"{mark.writer}/{mark.step}", mark)
+    quarantine(warehouse, [rejects], "track_attribution", mark)
 
 
 def conversions_folder(warehouse: Warehouse) -> str:
@@ -96,10 +98,8 @@ def emit_conversions(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
     The two sides meet on visitor, UTC day and a salt, so a very active visitor is spread over many
     tasks and each purchase is compared with two days of touches, not with the whole history.
     """
-    arriving = (
-        visits(feed.read(warehouse.spark, SESSIONS))
-        .where(is_tagged() | F.col("purchased"))
-        .select("session_id", "visitor_id", "visit_start", *TRACKING_KEY, "purchased", "web_revenue")
+    arriving = visits(feed.read(warehouse.spark, SESSIONS)).select(
+        "session_id", "visitor_id", "visit_start", *TRACKING_KEY, "purchased", "web_revenue"
     )
 
     def side(wanted: Column) -> DataFrame:
@@ -127,6 +127,8 @@ def emit_conversions(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
     )
     pairs = (
         touches.join(purchases, ["visitor_id", "touch_day", "salt"])
+        # Spark reads from these looser bounds when a horizon lets it forget a row.
+        .where("purchase_start >= touch_start AND purchase_start <= touch_start + INTERVAL 2 DAYS")
         .where(micros_between("touch_start", "purchase_start").between(0, MICROS_PER_DAY))
         .select(*CONVERSIONS.names)
     )

@@ -21,10 +21,12 @@ VARIATIONS = ["sale_a", "sale_b", "Variant 1", "Control Group", "control group",
 CHANNELS = ["ios_push", "android_push", "email", "webhook", "trigger_in_app_message", "sms"]
 PREFIXES = ["220601_", "220601_", "220312_", "220602_", "220631_", "２２０６０１_", "2206011_", "always_"]
 LABELS = ["sale", 'the "big" 5$off', "\nsale", "été\r", ""]
-TAILS = ["$app$push$sale_a,sale_b", "$app$push$sale_a", "$mail$email$봄🎁, x", "$app$push$", "$app$push"]
+TAILS = ["$app$push$sale_a,sale_b", "$app$push$sale_a", "$mail$email$봄🎁, x", "$app$$", "$app$push"]
 TAGS = [None, [], ["Promo"], [" promo ", None, "a,b"], ["É", ""]]
 METRICS = [3, 7, 12, 40, "5", "2.9", 2.7, -1.5, 1e3, 0.5, 0, "0", None, "n/a", ""]
-BROKEN_BODIES = [None, "", " ", "<html>", "[]", "null", '{"message": "busy"}', '{"data": []} x', "{'a': 1}"]
+BROKEN_BODIES = [None, "", " ", "<p>", "[]", "null", '{"message": 1}', '{"data": []} x', "{'a': 1}"]
+BAD_REQUEST_DAYS = ["2022-6-1", "2022-02-30"]
+BAD_SESSION_DAYS = ["2022-06-01", "20220631", "2022061", "", None]
 TIME_TEXTS = [
     "2022-05-30T15:00:00Z",
     "2022-05-30T15:00:00.250Z",
@@ -113,7 +115,7 @@ class _Maker(random.Random):
         return {
             "request_id": request_id,
             "campaign_id": self.id() or "",
-            "ending_at": self.choice([day] * 6 + [f"{day}T15:00:00"] * 2 + ["2022-6-1", "2022-02-30"]),
+            "ending_at": self.choice([day] * 6 + [f"{day}T15:00:00"] * 2 + BAD_REQUEST_DAYS),
             "fetched_at": self.choice(INSTANTS[1:]),
             "body": self.body({"data": points}),
         }
@@ -150,7 +152,7 @@ class _Maker(random.Random):
             "session_id": session_id,
             "visitor_id": self.choice([7, self.randrange(30), self.randrange(40)]),
             "visit_start": start,
-            "date": self.choice([f"{day:%Y%m%d}"] * 20 + [str(day), "20220631", "2022061", "", None]),
+            "date": self.choice([f"{day:%Y%m%d}"] * 20 + BAD_SESSION_DAYS),
             "traffic_source": self.choice([traffic] * 15 + [None]),
             "totals": self.choice([self.figures(schemas.SESSIONS["totals"].dataType)] * 9 + [None]),
             "exported_at": start + timedelta(hours=self.choice([1, 24, 25])),
@@ -164,10 +166,13 @@ class _Maker(random.Random):
         }
 
 
+def _landed(request_id, body, **request):
+    return {"request_id": request_id, "fetched_at": INSTANTS[1], "body": body, **request}
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every input table."""
     make = _Maker(seed)
-    fetched = {"fetched_at": INSTANTS[1]}
     stored = [make.campaign(INSTANTS) for _ in range(90)]
     facts = [make.stored_row(schemas.FACTS) for _ in range(250)]
     report = [make.stored_row(schemas.REPORT) for _ in range(80)] + facts[:40]
@@ -175,15 +180,14 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         {"id": make.id(), "last_sent": make.choice(INSTANTS), "updated_at": make.choice(INSTANTS)}
         for _ in range(40)
     ]
-    edits = [make.campaign(INSTANTS) | {"edit_id": n, "received_at": INSTANTS[1]} for n in range(90)]
+    received = {"received_at": INSTANTS[1]}
+    edits = [make.campaign(INSTANTS) | received | {"edit_id": n} for n in range(90)]
     return {
         "list_pages": [
-            fetched | {"request_id": n, "listing_id": n % 9, "page": make.randrange(4), "body": make.page()}
-            for n in range(90)
+            _landed(n, make.page(), listing_id=n % 9, page=make.randrange(4)) for n in range(90)
         ],
         "detail_responses": [
-            fetched | {"request_id": n, "campaign_id": f"c{make.randrange(60)}", "body": make.detail()}
-            for n in range(150)
+            _landed(n, make.detail(), campaign_id=f"c{make.randrange(60)}") for n in range(150)
         ],
         "series_responses": make.with_copies([make.series(n) for n in range(500)]),
         "campaigns": make.with_copies([row for row in stored if row["id"] not in IDS[-6:]]),

@@ -6,12 +6,14 @@ import pytest
 from sendtally.plans.runs import Run
 from sendtally.plans.warehouse import Warehouse
 from sendtally.session import CHECKPOINT_SETTING, build_session
+from tests.awkward_tables import awkward_tables
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A zone far from UTC shows up any expression that depends on the session's clock.
-    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.session.timeZone": "America/St_Johns"}
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.session.timeZone": "America/Denver"}
     session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_SETTING, None):
@@ -24,6 +26,14 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def folder(request, data_root, tmp_path_factory) -> str:
+    """Realistic input tables, and small made-up ones that are full of rare cases."""
+    if request.param == "sample":
+        return str(data_root / "sf0.01")
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

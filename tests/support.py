@@ -1,9 +1,10 @@
 """Building small inputs and comparing results."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -60,7 +61,9 @@ def sql_result(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table, json_columns: Iterable[str] = ()) -> None:
+def assert_same_rows(
+    actual: pa.Table, expected: pa.Table, json_columns: Iterable[str] = ()
+) -> None:
     """The same columns, types and bag of rows, allowing for the order of floating-point sums."""
     assert _layout(actual) == _layout(expected)
     assert actual.num_rows == expected.num_rows
@@ -96,6 +99,17 @@ def _close(a, b) -> bool:
     return a == b
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; the final one if ``rows`` has been computed."""
+    untruncated = {
+        "spark.sql.maxMetadataStringLength": "10000",
+        "spark.sql.debug.maxToStringFields": "1000",
+    }
+    with settings(rows.sparkSession, untruncated), redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

@@ -1,11 +1,12 @@
 """Every query that SQL can state gives the rows of its SQL."""
 
+import re
+
 import pytest
 
 from sendtally.queries import all_queries
 from sendtally.queries.statements import has_statement, statement
-from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, sql_result, write_inputs
+from tests.support import assert_same_rows, plan_of, sql_result, write_inputs
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
@@ -18,18 +19,19 @@ ORDERS = {
 }
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def folder(request, data_root, tmp_path_factory):
-    if request.param == "sample":
-        return str(data_root / "sf0.01")
-    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_query_gives_the_rows_of_its_sql(spark, folder, name):
-    actual = QUERIES[name](spark, folder).toArrow()
+    rows = QUERIES[name](spark, folder)
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(rows))
+    actual = rows.toArrow()
     expected = sql_result(folder, statement(name))
     assert expected.num_rows > 0
     assert_same_rows(actual, expected, json_columns=["variation"])
     for column in ORDERS.get(name, []):
         assert actual[column].to_pylist() == expected[column].to_pylist()
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_runs_on_empty_tables(spark, tmp_path, name):
+    rows = QUERIES[name](spark, write_inputs(tmp_path)).collect()
+    assert not rows or name == "ensure_tables"
