@@ -12,7 +12,7 @@ from sendtally.operators.facts import with_tracking_key
 from sendtally.operators.keyed import lookup
 from sendtally.operators.overlap import similar_sets
 from sendtally.operators.subtotals import with_subtotals
-from sendtally.sources.sessions import TRACKING_KEY, is_tagged, visits
+from sendtally.sources.sessions import TRACKING_KEY, is_tagged, visits, with_readable_date
 
 # 2^13 registers: at most 8 KB per sketch, and a standard error of about 1.2%.
 _SKETCH_BITS = 13
@@ -39,8 +39,8 @@ def campaign_reach(facts: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def daily_sketches(sessions: DataFrame) -> DataFrame:
     """One visitor sketch per date and source."""
-    sourced = visits(sessions).where(filled("source") & F.col("date").isNotNull())
-    return sourced.groupBy("date", "source").agg(_visitor_sketch())
+    sourced = visits(sessions).where(filled("source"))
+    return with_readable_date(sourced.groupBy("date", "source").agg(_visitor_sketch()))
 
 
 def reach_rollup(sketches: DataFrame) -> DataFrame:

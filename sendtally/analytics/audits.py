@@ -34,7 +34,7 @@ def repeated_loads(rows: DataFrame, after: date, figures: Sequence[str] = ()) ->
         .groupBy(*campaign_day, *volume)
         .agg(F.count("original_name").alias("name_count"))
         .select(*campaign_day, "name_count", *volume)
-        .orderBy(*AUDIT_ORDER)
+        .orderBy(*AUDIT_ORDER, *volume)
     )
 
 

@@ -20,6 +20,7 @@ from sendtally.sources.sessions import (
     is_tagged,
     once_per_session,
     visits,
+    with_readable_date,
 )
 
 _KEY_DAY = ("date", *TRACKING_KEY)
@@ -27,7 +28,7 @@ _KEY_DAY = ("date", *TRACKING_KEY)
 
 def tagged_traffic(sessions: DataFrame) -> DataFrame:
     """Sessions, purchases and revenue per readable date and whole tracking key."""
-    tagged = visits(sessions).where(is_tagged() & F.col("date").isNotNull())
+    tagged = visits(sessions).where(is_tagged())
     return (
         once_per_session(tagged, *_KEY_DAY, "purchased", "web_revenue")
         .groupBy(*_KEY_DAY)
@@ -36,6 +37,7 @@ def tagged_traffic(sessions: DataFrame) -> DataFrame:
             F.count_if("purchased").alias("purchases"),
             total("web_revenue").alias("web_revenue"),
         )
+        .transform(with_readable_date)
     )
 
 
@@ -114,9 +116,11 @@ def reconcile_revenue(facts: DataFrame, sessions: DataFrame, sales: DataFrame) -
     """Revenue per day and link according to the campaign service, web analytics and the books."""
     key = ("date", "source", "campaign")
     booked = sales.withColumnsRenamed({"chnl_no": "source", "chnl_detail_no_num": "campaign"})
+    linked = once_per_session(visits(sessions), *key, "web_revenue")
+    web = linked.groupBy(*key).agg(F.sum("web_revenue").alias("web_revenue"))
     claims = {
         "service_revenue": (with_tracking_key(facts).distinct(), "revenue"),
-        "web_revenue": (once_per_session(visits(sessions), *key, "web_revenue"), "web_revenue"),
+        "web_revenue": (with_readable_date(web), "web_revenue"),
         "bi_revenue": (booked.distinct(), "conversion_revenue"),
     }
     amounts = stack(

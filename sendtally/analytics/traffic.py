@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from sendtally.functions.text import filled
 from sendtally.session import checkpointed
-from sendtally.sources.sessions import once_per_session, visits
+from sendtally.sources.sessions import once_per_session, visits, with_readable_date
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def daily_visits(sessions: DataFrame) -> DataFrame:
     """``sessions`` per source and readable date that has any."""
-    sourced = visits(sessions).where(filled("source") & F.col("date").isNotNull())
-    once = once_per_session(sourced, "source", "date")
-    return once.groupBy("source", "date").agg(F.count("*").alias("sessions"))
+    once = once_per_session(visits(sessions).where(filled("source")), "source", "date")
+    return with_readable_date(once.groupBy("source", "date").agg(F.count("*").alias("sessions")))
 
 
 def _with_quiet_days(daily: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from sendtally.plans.warehouse import REGISTERED, TABLES, Warehouse
 from sendtally.queries import all_queries
 from sendtally.session import build_session
 from sendtally.sources.inputs import Inputs
+from sendtally.sources.tables import Table
 from sendtally.streaming import campaigns, metrics, traffic
 from sendtally.streaming.feed import Feed, wait_for
 
@@ -56,10 +57,18 @@ JOBS = {
     ),
 }
 
+
+def _days(text: str) -> DateRange:
+    try:
+        return DateRange.parse(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 _OPTIONS = {
     "day": {"type": date.fromisoformat, "required": True, "help": "the business day"},
     "run_date": {"type": date.fromisoformat, "required": True, "help": "the date of the run"},
-    "days": {"type": DateRange.parse, "metavar": "FIRST[/LAST]", "help": "default: all dates"},
+    "days": {"type": _days, "metavar": "FIRST[/LAST]", "help": "default: all dates"},
     "replace": {"action": "store_true", "help": "replace stored rows instead of appending"},
     "count_sessions_once": {"action": "store_true", "help": "do not multiply web figures"},
     "path": {"required": True, "help": "a file or folder of JSON lines"},
@@ -89,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     sub = command("backfill", _backfill, "inputs", "warehouse", about=backfill)
-    sub.add_argument("--days", type=DateRange.parse, metavar="FIRST[/LAST]", required=True)
+    sub.add_argument("--days", type=_days, metavar="FIRST[/LAST]", required=True)
     sub.add_argument("--run-id", help="give the id of a stopped run to resume it")
     sub.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     sub.add_argument("--from-shards", action="store_true", help="read the stored session shards")
@@ -105,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("adopt", _adopt, "warehouse")
     sub.add_argument("table", **table)
     sub.add_argument("parquet_path")
+    command("compact", _compact, "warehouse").add_argument("table", **table)
     command("unused", _unused, "warehouse").add_argument("table", **table)
     show = command("show", _show, "warehouse")
     show.add_argument("table", **table)
@@ -112,6 +122,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("stream", _stream, "landing", "checkpoint", "warehouse")
     sub.add_argument("name", choices=STREAMS)
     sub.add_argument("--files-per-batch", type=int)
+    sub.add_argument("--state-partitions", type=int, help="fixed at the first start")
+    sub.add_argument("--spread-copies", action=argparse.BooleanOptionalAction, default=True)
     sub.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
     sub.add_argument("--horizon", help="such as '7 days'; default: no row is too late")
 
@@ -135,6 +147,10 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, dict(args.location))
 
 
+def _table(spark: SparkSession, args: argparse.Namespace) -> Table:
+    return _warehouse(spark, args).existing(TABLES[args.table])
+
+
 def _print_log(run: Run) -> None:
     for entry in run.log:
         print(json.dumps(entry))
@@ -180,20 +196,26 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     _warehouse(spark, args)[TABLES[args.table]].adopt(args.parquet_path)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the many small folders that frequent appends leave in a table."""
+    print(json.dumps({"rewritten": _table(spark, args).compact().rows}))
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that a table no longer reads."""
-    for folder in _warehouse(spark, args)[TABLES[args.table]].unused_folders():
+    for folder in _table(spark, args).unused_folders():
         print(folder)
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a stored table, or export it as plain Parquet."""
-    _deliver(_warehouse(spark, args)[TABLES[args.table]].read(), args.output)
+    _deliver(_table(spark, args).read(), args.output)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep tables current from a folder of arriving files."""
-    feed = Feed(args.landing, args.checkpoint, args.files_per_batch, args.interval, args.horizon)
+    options = ("files_per_batch", "interval", "horizon", "state_partitions", "spread_copies")
+    feed = Feed(args.landing, args.checkpoint, **{name: getattr(args, name) for name in options})
     wait_for(STREAMS[args.name](_warehouse(spark, args), feed))
 
 

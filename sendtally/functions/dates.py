@@ -108,7 +108,8 @@ def parse_instant(text: Column) -> Column:
     with_seconds = F.regexp_replace(text, r"\A(.{11}\d{2}:\d{2})(?!:)", "$1:00")
     clock = rf"\A{_DAY}[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
     zoned = (
-        F.when(text.rlike(rf"{clock}{_ZONE}\z"), with_seconds)
+        F.when(text.rlike(rf"\A{_DAY}T\d\d:\d\d:\d\d{_ZONE}\z"), text)
+        .when(text.rlike(rf"{clock}{_ZONE}\z"), with_seconds)
         .when(text.rlike(rf"{clock}\z"), F.concat(with_seconds, F.lit("Z")))
         .when(text.rlike(rf"\A{_DAY}\z"), F.concat(text, F.lit("T00:00:00Z")))
     )

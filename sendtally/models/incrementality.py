@@ -15,7 +15,7 @@ from sendtally.functions.text import filled
 from sendtally.operators.facts import with_tracking_key
 from sendtally.operators.keyed import lookup
 from sendtally.session import checkpointed
-from sendtally.sources.sessions import once_per_session, visits
+from sendtally.sources.sessions import once_per_session, visits, with_readable_date
 
 _LINK = ["source", "campaign"]
 _SEND = [*_LINK, "send_date"]
@@ -67,8 +67,8 @@ def _days_after(sends: DataFrame, effect_days: int) -> DataFrame:
 
 def _effects(days_after: DataFrame, sessions: DataFrame, sales: DataFrame) -> DataFrame:
     """Each send's ``booked`` revenue and its ``baseline``."""
-    untagged = visits(sessions).where(~filled("campaign") & F.col("date").isNotNull())
-    demand = checkpointed(once_per_session(untagged, "date").groupBy("date").count())
+    untagged = once_per_session(visits(sessions).where(~filled("campaign")), "date")
+    demand = checkpointed(with_readable_date(untagged.groupBy("date").count()))
     all_demand = demand.agg(total("count")).first()[0]
     booked = (
         sales.dropna(subset="date")
@@ -85,11 +85,15 @@ def _effects(days_after: DataFrame, sessions: DataFrame, sales: DataFrame) -> Da
         .agg(total("booked").alias("booked"), total("count").alias("demand"))
     )
     quiet = F.col("send_date").isNull()
-    links = periods.groupBy(*_LINK).agg(
-        total(F.when(quiet, F.col("booked"))).alias("quiet_booked"),
-        (all_demand - F.sum("demand")).cast("double").alias("quiet_demand"),
-        F.count("send_date").alias("sends"),
-    ).where("sends > 0")
+    links = (
+        periods.groupBy(*_LINK)
+        .agg(
+            total(F.when(quiet, F.col("booked"))).alias("quiet_booked"),
+            (all_demand - F.sum("demand")).cast("double").alias("quiet_demand"),
+            F.count("send_date").alias("sends"),
+        )
+        .where("sends > 0")
+    )
     pooled = or_zero(F.try_divide(F.sum("quiet_booked"), F.sum("quiet_demand")))
     prior = _PRIOR_SHARE * all_demand
     blended = F.try_divide(

@@ -18,8 +18,13 @@ def recently_edited(campaigns: DataFrame, day: date) -> DataFrame:
 
 
 def unknown_campaigns(fetched: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The fetched records with an id that the catalogue lacks. Repeats among them all stay."""
-    return without_keys(fetched.where(filled("id")), catalogue, ["id"])
+    """The fetched records with an id that the catalogue lacks. Repeats among them all stay.
+
+    The catalogue is first cut down to the fetched ids, so a small batch does not shuffle it.
+    """
+    named = fetched.where(filled("id"))
+    stored, asked = (rows.select("id").distinct() for rows in (catalogue, named))
+    return without_keys(named, stored.join(asked, "id", "left_semi"), ["id"])
 
 
 def search(catalogue: DataFrame, fragment: str) -> DataFrame:
@@ -29,6 +34,10 @@ def search(catalogue: DataFrame, fragment: str) -> DataFrame:
 
 def one_offs(catalogue: DataFrame, days: DateRange | None = None) -> DataFrame:
     """``date``, ``id`` and ``name`` of the rows that are named for a date, or one of ``days``."""
+    if days and days.first.year // 100 == days.last.year // 100:
+        # Names sort by their date, so the Parquet reader can skip those of other days.
+        first, last = f"{days.first:%y%m%d}", f"{days.last:%y%m%d}"
+        catalogue = catalogue.where(F.col("name").between(first, f"{last}~"))
     dated = catalogue.select(one_off_date(F.col("name")).alias("date"), "id", "name")
     day = F.col("date")
     return dated.where(day.between(days.first, days.last) if days else day.isNotNull())

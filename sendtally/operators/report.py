@@ -7,13 +7,11 @@ tracking key costs one row in the join however many sessions it has.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendtally.functions.dates import parse_compact_day
-from sendtally.functions.evaluation import evaluate_once
 from sendtally.functions.numbers import or_zero, total
 from sendtally.functions.text import filled
 from sendtally.operators.keyed import lookup
 from sendtally.schemas import FACTS, REPORT, UTM_COLUMNS
-from sendtally.sources.sessions import TRACKING_KEY
+from sendtally.sources.sessions import TRACKING_KEY, with_readable_date
 
 REPORT_KEY = ("date", "id", "original_name", *UTM_COLUMNS)
 WEB_KEY = ("date", *UTM_COLUMNS)
@@ -41,20 +39,15 @@ def keyed_sessions(sessions: DataFrame, *extra_columns: str) -> DataFrame:
 def web_figures(keyed: DataFrame) -> DataFrame:
     """Web figures of ``keyed_sessions`` per date and UTM triple. Works on a stream too.
 
-    The three counts are numbers of sessions that have the value, not sums. Dates are parsed after
-    grouping, once per group, and unreadable ones drop out.
+    The three counts are numbers of sessions that have the value, not sums.
     """
-    return (
-        keyed.groupBy(*WEB_KEY)
-        .agg(
-            F.count("visits").alias("ga_visit"),
-            F.count("bounces").alias("ga_bounces"),
-            F.count("transactions").alias("ga_transaction"),
-            F.sum("total_transaction_revenue").alias("ga_revenue"),
-        )
-        .withColumn("date", evaluate_once(parse_compact_day(F.col("date"))))
-        .where(F.col("date").isNotNull())
+    figures = keyed.groupBy(*WEB_KEY).agg(
+        F.count("visits").alias("ga_visit"),
+        F.count("bounces").alias("ga_bounces"),
+        F.count("transactions").alias("ga_transaction"),
+        F.sum("total_transaction_revenue").alias("ga_revenue"),
     )
+    return with_readable_date(figures)
 
 
 def keyed_sales(sales: DataFrame) -> DataFrame:

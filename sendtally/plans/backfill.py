@@ -25,10 +25,10 @@ def backfill(
     same days gives the same tables. ``from_shards`` reads the stored session shards of these days
     in place of the raw export.
     """
-    shards = run.warehouse[SESSION_SHARDS]
-    if from_shards and not shards.exists:
-        raise FileNotFoundError(f"There are no session shards at {shards.path}")
-    sessions = shards.read(days) if from_shards else inputs["web_sessions"]
+    if from_shards:
+        sessions = run.warehouse.existing(SESSION_SHARDS).read(days)
+    else:
+        sessions = inputs["web_sessions"]
     _pin_days(run, days)
     stages = {
         "sync_catalogue": lambda: sync_catalogue(run, inputs["list_pages"], days.first),

@@ -43,7 +43,7 @@ def sync_catalogue(run: Run, list_pages: DataFrame, day: date) -> Load:
 
 def rename_campaigns(run: Run, edits: DataFrame) -> Load:
     """Apply edits to the stored campaigns, keeping each former name as a tag."""
-    catalogue = run.warehouse[CATALOGUE]
+    catalogue = run.warehouse.existing(CATALOGUE)
     load = catalogue.overwrite(operators.apply_renames(catalogue.read(), edits))
     run.record("rename_campaigns", campaigns=load.rows)
     return load

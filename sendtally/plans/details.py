@@ -22,7 +22,7 @@ _SOURCE = "detail_responses"
 def load_campaign_details(run: Run, detail_responses: DataFrame) -> Load:
     """Rebuild the summaries table: one row per catalogue row that has a usable response."""
     job = "load_campaign_details"
-    ids = run.warehouse[CATALOGUE].read().where(filled("id")).select("id")
+    ids = run.warehouse.existing(CATALOGUE).read().where(filled("id")).select("id")
     instants = {name: parse_instant(F.col(name)) for name in TIME_COLUMNS}
     with cached(answers(ids, current_details(detail_responses), ["id"])) as found:
         quarantined = run.quarantine(job, rejected(found.where(~is_usable()), _SOURCE))
@@ -54,7 +54,7 @@ def deliver_recent_sends(run: Run, detail_responses: DataFrame, run_date: date)
 
 def advance_timestamps(run: Run, detail_responses: DataFrame) -> Load:
     """Move the stored send and update times forward to the latest that any response reports."""
-    details = run.warehouse[DETAILS]
+    details = run.warehouse.existing(DETAILS)
     load = details.overwrite(advance_times(details.read(), detail_responses))
     run.record("advance_timestamps", campaigns=load.rows)
     return load

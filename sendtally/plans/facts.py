@@ -34,7 +34,7 @@ def load_facts(run: Run, series_responses: DataFrame, days: DateRange | None = N
     A campaign day that gives rows is replaced whole, so this is the first load as well as the way
     to take in late and restated metrics.
     """
-    catalogue = run.warehouse[CATALOGUE].read()
+    catalogue = run.warehouse.existing(CATALOGUE).read()
     with cached(readings(daily_points(series_responses, days))) as figures:
         quarantined = run.quarantine("load_facts", rejected(figures, "series_responses"))
         load = run.warehouse[FACTS].upsert(fact_rows(catalogue, figures), CAMPAIGN_DAY)
@@ -83,7 +83,8 @@ def append_upload(run: Run, path: str, max_bad_lines: int = 0) -> Load:
 
 def load_push_table(run: Run, days: DateRange | None = None) -> Load:
     """Append the stored push facts of ``days``, or of all dates, to the push-only table."""
-    load = run.warehouse[PUSH_FACTS].append(push_facts(run.warehouse[FACTS].read(days)))
+    facts = run.warehouse.existing(FACTS).read(days)
+    load = run.warehouse[PUSH_FACTS].append(push_facts(facts))
     run.record("load_push_table", facts=load.rows)
     return load
 
@@ -93,7 +94,7 @@ def dedupe_facts(run: Run, days: DateRange | None = None) -> DataFrame:
 
     Returns the remaining rows with the number of ``copies`` that each had.
     """
-    facts = run.warehouse[FACTS]
+    facts = run.warehouse.existing(FACTS)
     remaining = checkpointed(count_copies(facts.read(days)))
     surplus = remaining.where("copies > 1").groupBy("date").agg(F.sum(F.col("copies") - 1))
     removed = dict(surplus.collect())

@@ -25,12 +25,13 @@ def write_report(
     The rows are appended. With ``replace`` they take the place of whatever those days held, and a
     day without facts ends up empty. All three inputs are cut down to ``days`` at the scan.
     """
+    facts = run.warehouse.existing(FACTS).read(days)
     undated = undated_sessions(sessions, days).select("session_id", "date")
     quarantined = run.quarantine("write_report", rejected_whole(undated, "web_sessions", "bad_day"))
     if days:
         sessions = sessions_dated(sessions, days)
         sales = sales.where(F.col("date").between(days.first, days.last))
-    rows = attribution_report(run.warehouse[FACTS].read(days), sessions, sales, count_sessions_once)
+    rows = attribution_report(facts, sessions, sales, count_sessions_once)
     report = run.warehouse[REPORT]
     load = report.overwrite(rows, days) if replace else report.append(rows)
     run.record("write_report", rows=load.rows, quarantined=quarantined)

@@ -34,7 +34,7 @@ def validate_responses(run: Run, responses: Mapping[str, DataFrame]) -> None:
 
 def snapshot_variations(run: Run, series_responses: DataFrame, run_date: date) -> Load:
     """Store every catalogued campaign's raw variations for the last settled day."""
-    campaigns = run.warehouse[CATALOGUE].read().where(filled("id"))
+    campaigns = run.warehouse.existing(CATALOGUE).read().where(filled("id"))
     snapshot = variation_snapshot(campaigns, series_responses, run_date)
     load = run.warehouse[SNAPSHOTS].overwrite(snapshot, [run_date - SETTLING_TIME])
     run.record("snapshot_variations", campaigns=campaigns.count(), rows=load.rows)

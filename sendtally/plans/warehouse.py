@@ -183,6 +183,12 @@ class Warehouse:
             self._tables[spec.name] = Table(self.spark, path, spec)
         return self._tables[spec.name]
 
+    def existing(self, spec: TableSpec) -> Table:
+        """A table whose absence would mean a wrong location rather than no rows."""
+        if not self[spec].exists:
+            raise FileNotFoundError(f"There is no table {spec.name} at {self[spec].path}")
+        return self[spec]
+
     def reopened(self) -> "Warehouse":
         """The same tables at their newest versions, with what other writers have done since."""
         return Warehouse(self.spark, self.root, self._locations)

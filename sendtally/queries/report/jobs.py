@@ -20,7 +20,7 @@ def attribution_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every campaign day with the web visits, purchases and sales that match its UTM keys."""
     inputs, run = trial(spark, folder, FACTS)
     write_report(run, inputs["web_sessions"], inputs["bi_conversions"])
-    return flatten_push(run.warehouse[REPORT].read()).orderBy("date")
+    return flatten_push(run.warehouse[REPORT].read()).orderBy(*report.REPORT_KEY)
 
 
 def daily_backfill(spark: SparkSession, folder: str, day: date = SALE_DAY) -> DataFrame:

@@ -13,7 +13,7 @@ from sendtally.plans.report import write_report
 from sendtally.plans.warehouse import FACTS, REPORT
 from sendtally.queries.trial import SALE_DAY, trial
 from sendtally.sources.inputs import Inputs
-from sendtally.sources.sessions import TRACKING_KEY, sessions_dated, visits
+from sendtally.sources.sessions import TRACKING_KEY, sessions_dated, visits, with_readable_date
 
 
 def _web_figures(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +23,7 @@ def _web_figures(spark: SparkSession, folder: str) -> DataFrame:
 def scan_sessions_day(spark: SparkSession, folder: str, day: date = SALE_DAY) -> DataFrame:
     """The session rows that the report for ``day`` reads."""
     shard = sessions_dated(Inputs(spark, folder)["web_sessions"], dates.DateRange.of(day))
-    return visits(shard).select(
+    return with_readable_date(visits(shard)).select(
         "session_id", "date", *TRACKING_KEY, "visits", "bounces", "transactions", "web_revenue"
     )
 
@@ -86,7 +86,7 @@ def collapse_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_report(spark: SparkSession, folder: str) -> DataFrame:
     """The stored report for reading, oldest date first."""
-    return flatten_push(Inputs(spark, folder)["stored_report"]).orderBy("date")
+    return flatten_push(Inputs(spark, folder)["stored_report"]).orderBy(*report.REPORT_KEY)
 
 
 def sort_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ WITH pages AS (
     FROM list_pages
     QUALIFY request_id = max(request_id) OVER (PARTITION BY listing_id, page)
 ), walks AS (
-    SELECT listing_id, unnest(range(greatest(max(page), 0) + 2)) AS page
+    SELECT listing_id, unnest(range(greatest(max(page), 0) + 2))::INTEGER AS page
     FROM pages GROUP BY listing_id
 ), requests AS (
     SELECT 'list_pages' AS source_table, listing_id, page, request_id

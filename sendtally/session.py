@@ -10,16 +10,16 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+_STARTUP = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
+_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
+
 # The streams remember every id that they have seen, which on a cluster does not fit on the heap.
 DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,20 +33,27 @@ DISK_BACKED_STATE = {
 _LOCAL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(
-    local_cores: int | None = None, settings: Mapping[str, str] | None = None
+    local_cores: int | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session on the cluster that spark-submit names, or on ``local_cores`` of this machine."""
-    options = _DEFAULTS | (_LOCAL_DEFAULTS if local_cores else DISK_BACKED_STATE)
+    """A session on the cluster that spark-submit names, or on ``local_cores`` of this machine.
+
+    SQL settings given in ``options`` or to spark-submit win over the defaults here.
+    """
+    builder = SparkSession.builder.appName("sendtally").config(map={**_STARTUP, **(options or {})})
     if local_cores:
-        options["spark.master"] = f"local[{local_cores}]"
-        options["spark.sql.shuffle.partitions"] = str(local_cores)
-    options |= settings or {}
-    return SparkSession.builder.appName("sendtally").config(map=options).getOrCreate()
+        builder = builder.master(f"local[{local_cores}]")
+        defaults = _DEFAULTS | _LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(local_cores)}
+    else:
+        defaults = _DEFAULTS | DISK_BACKED_STATE
+    spark = builder.getOrCreate()
+    given = dict(spark.sparkContext.getConf().getAll()) | dict(options or {})
+    for key in defaults.keys() - given.keys():
+        spark.conf.set(key, defaults[key])
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -87,3 +94,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

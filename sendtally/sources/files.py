@@ -20,6 +20,11 @@ class Folder:
         self._root = self._to_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def absolute_path(self) -> str:
+        """The path with its file system, valid from any working directory."""
+        return self._fs.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The names of the entries that are not hidden, sorted."""
         if not self._fs.exists(self._root):

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendtally.functions.dates import DateRange, day_end, parse_compact_day
+from sendtally.functions.evaluation import evaluate_once
 from sendtally.functions.text import filled
 
 TRACKING_KEY = ("source", "medium", "campaign")
@@ -11,13 +12,13 @@ MICROS_PER_UNIT = 1_000_000
 
 
 def visits(sessions: DataFrame) -> DataFrame:
-    """One flat row per exported row. ``date`` is null if unreadable; revenue stays in micros."""
+    """One flat row per exported row. ``date`` is still text, and revenue is in micros."""
     return sessions.select(
         "session_id",
         "visitor_id",
         "visit_start",
         "exported_at",
-        parse_compact_day(F.col("date")).alias("date"),
+        "date",
         "traffic_source.*",
         "totals.*",
         F.coalesce(F.col("totals.transactions") > 0, F.lit(False)).alias("purchased"),
@@ -34,6 +35,15 @@ def once_per_session(flat_visits: DataFrame, *columns: str | Column) -> DataFram
     return flat_visits.select("session_id", *columns).distinct()
 
 
+def with_readable_date(totals: DataFrame) -> DataFrame:
+    """Turn the sessions' ``date`` text into a date, dropping the rows where it is unreadable.
+
+    Applied after grouping by that text, it parses once per group instead of once per session.
+    """
+    dated = totals.withColumn("date", evaluate_once(parse_compact_day(F.col("date"))))
+    return dated.where(F.col("date").isNotNull())
+
+
 def is_tagged() -> Column:
     """Whether a row has all three parts of its tracking key."""
     return filled(*TRACKING_KEY)

@@ -130,16 +130,13 @@ class Table:
     def adopt(self, parquet_path: str) -> None:
         """Create the table as a copy-on-write copy of plain Parquet data, which is only read.
 
-        Columns beyond the declared ones are kept.
+        The data must have all declared columns; any others are not part of the table.
         """
         if self.exists:
             raise FileExistsError(f"The table at {self.path} already exists")
-        found = self.spark.read.parquet(parquet_path).schema
-        if missing := set(self.schema.names) - set(found.names):
+        if missing := set(self.schema.names) - set(self.spark.read.parquet(parquet_path).columns):
             raise ValueError(f"{parquet_path} lacks the columns {', '.join(sorted(missing))}")
-        extra = [column for column in found if column.name not in self.schema.names]
-        schema = StructType([*self.schema, *extra]).jsonValue()
-        self._commit(replace(self._version, schema=schema, adopted=parquet_path))
+        self._commit(replace(self._version, adopted=Folder(self.spark, parquet_path).absolute_path))
 
     def has(self, mark: Mark | None) -> bool:
         """Whether ``mark`` is the last step that its writer completed on this table."""
@@ -205,13 +202,22 @@ class Table:
             named = set(map(self._label_of, fresh.folders))
         else:
             named = self._labels_in(replacing)
-        stale = self._fragmented()
+        stale = self._spread_over(_MOST_PIECES)
         if self._version.adopted or self._folders(named):
             stale |= self._labels_in(with_keys(self._read(named), replacing, keys))
         kept = self._write(without_keys(self._read(stale), replacing, keys)) if stale else Load()
         self._commit(self._without(stale), [*kept.folders, *fresh.folders], mark)
         return fresh
 
+    def compact(self) -> Load:
+        """Rewrite as one folder each date that appends have spread over several."""
+        spread = self._spread_over(2)
+        if not spread:
+            return Load()
+        load = self._write(self._read(spread))
+        self._commit(self._without(spread), load.folders)
+        return load
+
     def dated(self, days: Days) -> Column:
         """Whether a row of this table belongs to one of ``days``."""
         return self._dated(self._labels(days))
@@ -247,9 +253,9 @@ class Table:
     def _folders(self, labels: set[str] | None) -> list[str]:
         return [f for f in self._version.folders if labels is None or self._label_of(f) in labels]
 
-    def _fragmented(self) -> set[str]:
+    def _spread_over(self, folders: int) -> set[str]:
         pieces = Counter(map(self._label_of, self._version.folders))
-        return {label for label, count in pieces.items() if count >= _MOST_PIECES}
+        return {label for label, count in pieces.items() if count >= folders}
 
     def _dated(self, labels: Collection[str]) -> Column:
         day = f"`{self.spec.day_column}`" if self.spec.day_column else "NULL"

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sendtally import schemas
 from sendtally.functions.text import filled
+from sendtally.operators.catalogue import unknown_campaigns
 from sendtally.operators.details import latest_times
-from sendtally.operators.keyed import latest, lookup, stack, without_keys
+from sendtally.operators.keyed import latest, lookup, stack
 from sendtally.plans.quarantine import quarantine, rejected_whole
 from sendtally.plans.warehouse import ADDED_CAMPAIGNS, CATALOGUE, LATEST_TIMES, Warehouse
 from sendtally.sources.tables import Mark
@@ -33,16 +34,12 @@ def _add_campaigns(edits: DataFrame, warehouse: Warehouse, mark: Mark) -> None:
     firsts = latest(edits.where(filled("id")), ["id"], F.bitwise_not("edit_id"))
     used = added.read().select("id", F.col("edit_id").alias("used_edit_id"))
     earlier = lookup(firsts, used, ["id"], "inner").where("edit_id < used_edit_id")
-    unknown = without_keys(firsts, stack([catalogue.read(), used]), ["id"])
+    unknown = unknown_campaigns(firsts, stack([catalogue.read(), used]))
     added.upsert(stack([unknown, earlier]).withColumn("batch", F.lit(batch)), ["id"], mark=mark)
     catalogue.upsert(added.read().where(F.col("batch") == batch), ["id"], mark=mark)
 
 
 def track_latest_times(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
     """Keep one row per campaign with the latest send and update that its responses report."""
-
-    def write(changed: DataFrame, tables: Warehouse, mark: Mark) -> None:
-        tables[LATEST_TIMES].upsert(changed, ["id"], mark=mark)
-
     times = latest_times(feed.read(warehouse.spark, schemas.DETAIL_RESPONSES))
-    return [feed.maintain("latest_times", times, warehouse, write)]
+    return [feed.upsert(times, warehouse, LATEST_TIMES, ["id"])]

@@ -1,17 +1,18 @@
 """A folder of arriving Parquet files, and what it takes to follow it exactly once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from sendtally.plans.warehouse import Warehouse
-from sendtally.session import no_rows
+from sendtally.session import cached, no_rows, settings
 from sendtally.sources.files import Folder
 from sendtally.sources.inputs import Inputs
-from sendtally.sources.tables import Mark
+from sendtally.sources.tables import Mark, TableSpec
 
 BatchWriter = Callable[[DataFrame, Warehouse, Mark], object]
 
@@ -26,6 +27,12 @@ class Feed:
 
     By default no row is too late, so a job remembers every id that it has seen. A ``horizon`` such
     as "7 days" bounds that state: rows that land later than that after newer ones are ignored.
+
+    State is spread over ``state_partitions``, by default the session's shuffle partitions. Every
+    batch pays for each of them, and the number is fixed at a job's first start.
+
+    ``spread_copies`` guards against a producer that redelivers one row in floods, at the price of a
+    second set of ids in the state. It too must stay as it was at the first start.
     """
 
     folder: str
@@ -33,6 +40,8 @@ class Feed:
     files_per_batch: int | None = None
     interval: str | None = None
     horizon: str | None = None
+    state_partitions: int | None = None
+    spread_copies: bool = True
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The arriving rows under a declared schema."""
@@ -41,34 +50,67 @@ class Feed:
 
     def once(self, rows: DataFrame, id_column: str, time_column: str) -> DataFrame:
         """The rows without redeliveries, also across batches."""
-        if self.horizon is None:
-            return rows.dropDuplicates([id_column])
-        recent = rows.withWatermark(time_column, self.horizon)
-        return recent.dropDuplicates([id_column, time_column])
+        keys = [id_column]
+        if self.horizon:
+            rows, keys = rows.withWatermark(time_column, self.horizon), [id_column, time_column]
+        if self.spread_copies:
+            # Streaming deduplication has no map-side step. Doing it per input task first keeps
+            # all the copies of one row from meeting in a single task.
+            salted = rows.withColumn("_salt", F.spark_partition_id())
+            rows = salted.dropDuplicates([*keys, "_salt"]).drop("_salt")
+        return rows.dropDuplicates(keys)
+
+    def append(self, name: str, rows: DataFrame, folder: str) -> StreamingQuery:
+        """Append each row once to a folder of Parquet files."""
+        writer = rows.writeStream.format("parquet").option("path", folder)
+        return self._start(name, rows.sparkSession, writer)
+
+    def upsert(
+        self, totals: DataFrame, warehouse: Warehouse, spec: TableSpec, keys: Sequence[str]
+    ) -> StreamingQuery:
+        """Keep a table equal to a streaming aggregate. Repeating a batch writes the same totals."""
 
-    def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query that resumes where the last one of the same ``name`` stopped."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
-        return writer.trigger(**trigger).start()
+        def write_batch(changed: DataFrame, _: int) -> None:
+            warehouse.reopened()[spec].upsert(changed, keys)
+
+        return self._start_batches(spec.name, totals, write_batch)
 
     def maintain(
         self, name: str, changes: DataFrame, warehouse: Warehouse, write: BatchWriter
     ) -> StreamingQuery:
         """Hand each batch of changed rows to ``write``, with the newest tables and its own mark.
 
-        After a crash Spark repeats the last batch; tables that already bear its mark skip it.
+        After a crash Spark repeats the last batch, and tables that already bear its mark skip it.
+        The batch is computed in full even then, because that is what saves the stream's state.
         """
-        spark = warehouse.spark
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            query_id = Folder(spark, f"{self.checkpoint}/{name}").read("metadata")["id"]
+            query_id = Folder(warehouse.spark, f"{self.checkpoint}/{name}").read("metadata")["id"]
+            with cached(batch):
+                if batch.count():
+                    write(batch, warehouse.reopened(), Mark(f"{name}/{query_id}", str(batch_id)))
+
+        return self._start_batches(name, changes, write_batch)
+
+    def _start_batches(
+        self, name: str, changes: DataFrame, write_batch: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        spark = changes.sparkSession
+
+        def adaptively(batch: DataFrame, batch_id: int) -> None:
             # A stream's own session runs without adaptive execution. A union runs in the session
             # of its left side, which gives the batch back skew handling and well-sized files.
-            adaptive = no_rows(spark, batch.schema.toNullable()).unionByName(batch)
-            write(adaptive, warehouse.reopened(), Mark(f"{name}/{query_id}", str(batch_id)))
+            write_batch(no_rows(spark, batch.schema.toNullable()).unionByName(batch), batch_id)
 
-        return self.start(name, changes.writeStream.outputMode("update").foreachBatch(write_batch))
+        writer = changes.writeStream.outputMode("update").foreachBatch(adaptively)
+        return self._start(name, spark, writer)
+
+    def _start(self, name: str, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query that resumes where the last one of the same ``name`` stopped."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        with settings(spark, partitions if self.state_partitions else {}):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}")
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:
@@ -85,12 +127,20 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
 def replay(inputs: Inputs, table: str, work_folder: str, batches: int = 3) -> Feed:
     """A feed that delivers a stored table in several batches, to rebuild or try out a stream.
 
-    A table of enough files is followed in place. Any other is first cut up along its first column,
-    which in every feed numbers the rows in order of arrival.
+    A table of enough files is followed in place; any other is first cut up in its stored order.
+    Copies are spread only if a sample of the first column, the row's id, shows a flood of them.
     """
     rows, folder = inputs[table], inputs.path(table)
     files = len(rows.inputFiles())
     if files < batches:
         files, folder = batches * _FILES_PER_REPLAYED_BATCH, f"{work_folder}/landing"
-        rows.repartitionByRange(files, rows.columns[0]).write.parquet(folder)
-    return Feed(folder, f"{work_folder}/progress", files_per_batch=files // batches)
+        placed = rows.withColumn("_place", F.struct("_metadata.file_name", "_metadata.row_index"))
+        placed.repartitionByRange(files, "_place").drop("_place").write.parquet(folder)
+    floods = rows.sample(0.01, seed=0).groupBy(rows.columns[0]).count().where("count > 20")
+    return Feed(
+        folder,
+        f"{work_folder}/progress",
+        files_per_batch=files // batches,
+        state_partitions=max(files // batches, inputs.spark.sparkContext.defaultParallelism),
+        spread_copies=not floods.isEmpty(),
+    )

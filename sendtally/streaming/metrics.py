@@ -40,7 +40,7 @@ def _apply_responses(responses: DataFrame, warehouse: Warehouse, mark: Mark) ->
     arrived = lookup(readings(daily_points(responses)), applied, CAMPAIGN_DAY)
     with cached(arrived.where("applied IS NULL OR request_id > applied")) as newer:
         quarantine(warehouse, [rejected(newer, "series_responses")], "upsert_facts", mark)
-        facts = fact_rows(warehouse[CATALOGUE].read(), newer)
+        facts = fact_rows(warehouse.existing(CATALOGUE).read(), newer)
         warehouse[FACTS].upsert(facts, CAMPAIGN_DAY, replacing=newer, mark=mark)
         # The ledger comes last: until it is written, a repeated batch finds the same responses new.
         ledger.upsert(newer.select(*CAMPAIGN_DAY, "request_id").distinct(), CAMPAIGN_DAY, mark=mark)
@@ -62,8 +62,4 @@ def watch_response_health(warehouse: Warehouse, feed: Feed) -> list[StreamingQue
         )
         .withColumn("failure_rate", F.col("failed") / F.col("responses"))
     )
-
-    def write(changed: DataFrame, tables: Warehouse, mark: Mark) -> None:
-        tables[RESPONSE_HEALTH].upsert(changed, ["hour_start"], mark=mark)
-
-    return [feed.maintain("response_health", hourly, warehouse, write)]
+    return [feed.upsert(hourly, warehouse, RESPONSE_HEALTH, ["hour_start"])]

@@ -12,7 +12,6 @@ from sendtally.operators.report import WEB_KEY, keyed_sessions, web_figures
 from sendtally.plans.quarantine import quarantine, rejected_whole
 from sendtally.plans.warehouse import DAILY_TRAFFIC, FACTS, LIVE_ATTRIBUTION, Warehouse
 from sendtally.schemas import LONG, SESSIONS, STRING, TIMESTAMP, UTM_COLUMNS, record
-from sendtally.session import cached
 from sendtally.sources.sessions import TRACKING_KEY, is_tagged, undated_sessions, visits
 from sendtally.sources.tables import Mark, distinct_days
 from sendtally.streaming.feed import Feed
@@ -48,11 +47,7 @@ def track_daily_traffic(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery
             F.count_if("late").alias("late_sessions"),
         )
     )
-
-    def write(changed: DataFrame, tables: Warehouse, mark: Mark) -> None:
-        tables[DAILY_TRAFFIC].upsert(changed, ["day", "source", "medium"], mark=mark)
-
-    return [feed.maintain("daily_traffic", totals, warehouse, write)]
+    return [feed.upsert(totals, warehouse, DAILY_TRAFFIC, ["day", "source", "medium"])]
 
 
 def track_attribution(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
@@ -75,11 +70,10 @@ def track_attribution(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
 
 def _credit_campaigns(figures: DataFrame, warehouse: Warehouse, mark: Mark) -> None:
     key = ["id", *WEB_KEY]
-    with cached(figures) as changed:
-        facts = warehouse[FACTS].read(distinct_days(changed, "date"))
-        campaign_days = facts.select(*key).dropna().distinct()
-        credited = lookup(campaign_days, changed, WEB_KEY, "inner").fillna({"ga_revenue": 0})
-        warehouse[LIVE_ATTRIBUTION].upsert(credited, key, mark=mark)
+    facts = warehouse.existing(FACTS).read(distinct_days(figures, "date"))
+    campaign_days = facts.select(*key).dropna().distinct()
+    credited = lookup(campaign_days, figures, WEB_KEY, "inner").fillna({"ga_revenue": 0})
+    warehouse[LIVE_ATTRIBUTION].upsert(credited, key, mark=mark)
 
 
 def _quarantine_sessions(undated: DataFrame, warehouse: Warehouse, mark: Mark) -> None:
@@ -132,5 +126,4 @@ def emit_conversions(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
         .where(micros_between("touch_start", "purchase_start").between(0, MICROS_PER_DAY))
         .select(*CONVERSIONS.names)
     )
-    writer = pairs.writeStream.format("parquet").option("path", conversions_folder(warehouse))
-    return [feed.start("conversions", writer)]
+    return [feed.append("conversions", pairs, conversions_folder(warehouse))]

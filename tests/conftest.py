@@ -13,8 +13,8 @@ from tests.support import write_inputs
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A zone far from UTC shows up any expression that depends on the session's clock.
-    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.session.timeZone": "America/Denver"}
-    session = build_session(local_cores=4, settings=settings)
+    options = {"spark.sql.shuffle.partitions": "3", "spark.sql.session.timeZone": "America/Denver"}
+    session = build_session(local_cores=4, options=options)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

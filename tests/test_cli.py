@@ -6,7 +6,7 @@ import pytest
 
 from sendtally.cli import JOBS, main
 from sendtally.operators.facts import flatten_push
-from sendtally.plans.warehouse import LATEST_TIMES
+from sendtally.plans.warehouse import CATALOGUE, DETAILS, FACTS, LATEST_TIMES, REPORT
 from sendtally.queries.statements import statement
 from tests.support import assert_same_rows, sql_result
 
@@ -40,7 +40,8 @@ def test_adopting_tables_and_resuming_a_backfill(spark, command, inputs, tmp_pat
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_every_job_runs_on_a_new_warehouse_and_logs_itself(command, inputs, tmp_path, name):
+def test_every_job_runs_on_new_tables_and_logs_itself(command, warehouse, inputs, tmp_path, name):
+    warehouse.ensure_tables([CATALOGUE, DETAILS, FACTS])
     job, tables, options = JOBS[name]
     (tmp_path / "upload.json").write_text("{}")
     values = {"day": "2022-06-01", "run_date": "2022-06-03", "days": "2022-06-01/2022-06-02"}
@@ -50,6 +51,14 @@ def test_every_job_runs_on_a_new_warehouse_and_logs_itself(command, inputs, tmp_
     assert entry["job"] == job.__name__
 
 
+def test_a_report_is_not_emptied_because_the_facts_are_somewhere_else(command, warehouse, inputs):
+    command("adopt", "stored_report", f"{inputs}/stored_report.parquet")
+    before = warehouse[REPORT].read().count()
+    with pytest.raises(FileNotFoundError, match="campaign_analytics"):
+        command("report", "--inputs", inputs, "--replace")
+    assert warehouse.reopened()[REPORT].read().count() == before
+
+
 def test_ensuring_one_table_and_then_all(command):
     assert command("ensure-tables", "campaign_analytics") == [{"created": ["campaign_analytics"]}]
     assert command("ensure-tables") == [{"created": ["campaign_analytics_push"]}]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sendtally.functions import channels, dates, names, numbers, text
 from sendtally.schemas import DATE, STRING, STRINGS, TIMESTAMP, record
-from tests.support import at, dicts, frame, settings
+from sendtally.session import settings
+from tests.support import at, dicts, frame
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])

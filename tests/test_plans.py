@@ -10,11 +10,12 @@ from sendtally.operators.keyed import lookup, without_keys
 from sendtally.operators.report import attribution_report
 from sendtally.plans.warehouse import FACTS
 from sendtally.queries import all_queries
+from sendtally.session import settings
 from sendtally.sources.inputs import Inputs
 from sendtally.sources.series import daily_points
 from sendtally.sources.sessions import sessions_dated
 from tests.rows import DAY
-from tests.support import plan_of, settings
+from tests.support import plan_of
 
 # Thresholds at which a few megabytes behave as terabytes would.
 LARGE_DATA = {

@@ -156,8 +156,10 @@ def test_a_crash_between_writing_and_logging_repeats_no_row(warehouse, inputs, s
 
     with pytest.raises(ConnectionError):
         backfill(CrashingRun(warehouse, "june"), inputs, DAYS)
-    backfill(Run(warehouse.reopened(), "june"), inputs, DAYS)
+    resumed = Run(warehouse.reopened(), "june")
+    backfill(resumed, inputs, DAYS)
     assert_backfilled(warehouse)
+    assert [resumed.entry(name)["quarantined"] for name in STAGES] == [0, 1, 1]
     quarantine = warehouse.reopened()[QUARANTINE].read()
     assert tuples(quarantine, "reason") == [("bad_day",), ("no_response",)]
 

@@ -10,22 +10,15 @@ from sendtally import schemas
 from sendtally.operators.facts import flatten_push
 from sendtally.plans import warehouse as tables
 from sendtally.queries.statements import statement
-from sendtally.session import DISK_BACKED_STATE
-from sendtally.sources.inputs import INPUT_SCHEMAS
+from sendtally.session import DISK_BACKED_STATE, settings
+from sendtally.sources.files import Folder
+from sendtally.sources.inputs import INPUT_SCHEMAS, Inputs
 from sendtally.sources.tables import Table
 from sendtally.streaming import campaigns, metrics, traffic
-from sendtally.streaming.feed import Feed, wait_for
+from sendtally.streaming.feed import Feed, replay, wait_for
 from tests.awkward_tables import awkward_tables
 from tests.rows import NAME, NOON, email, fact, series, visit
-from tests.support import (
-    arrow_table,
-    assert_same_rows,
-    frame,
-    settings,
-    sql_result,
-    tuples,
-    write_inputs,
-)
+from tests.support import arrow_table, assert_same_rows, frame, sql_result, tuples, write_inputs
 
 # The name of each result's SQL, with the job, its feed and the table that it keeps.
 STREAMS = {
@@ -123,6 +116,33 @@ def test_a_failed_refetch_clears_a_day_for_good_despite_a_crash(
     assert tuples(stored[tables.QUARANTINE].read(), "request_id") == [(5,)]
 
 
+@pytest.mark.parametrize(
+    ("job", "kept", "column", "expected"),
+    [
+        (traffic.track_daily_traffic, tables.DAILY_TRAFFIC, "sessions", 3),
+        (traffic.track_attribution, tables.LIVE_ATTRIBUTION, "ga_visit", 2),
+        (traffic.track_attribution, tables.QUARANTINE, "reason", "bad_day"),
+    ],
+)
+def test_state_survives_a_crash_just_after_a_table_was_written(
+    spark, warehouse, deliver, monkeypatch, job, kept, column, expected
+):
+    publish = Folder.publish
+
+    def publish_and_crash(folder, name, document):
+        publish(folder, name, document)
+        if folder.path.startswith(warehouse[kept].path):
+            raise ConnectionError("lost the cluster")
+
+    warehouse[tables.FACTS].append(frame(spark, schemas.FACTS, [fact()]))
+    first = [visit(1, visits=1), visit(2, day="")]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the"):
+        patch.setattr(Folder, "publish", publish_and_crash)
+        deliver(job, schemas.SESSIONS, first)
+    deliver(job, schemas.SESSIONS, [*first, visit(3, visits=1)])
+    assert tuples(warehouse.reopened()[kept].read(), column) == [(expected,)]
+
+
 def test_an_undated_session_is_quarantined_once(spark, warehouse, deliver):
     warehouse[tables.FACTS].append(frame(spark, schemas.FACTS, [fact()]))
     for _ in range(2):
@@ -149,3 +169,16 @@ def test_a_horizon_still_lets_late_sessions_correct_their_day(warehouse, deliver
     for rows in ([visit(1), later], [visit(1), visit(3)]):
         deliver(traffic.track_daily_traffic, schemas.SESSIONS, rows, horizon="7 days")
     assert tuples(warehouse.reopened()[tables.DAILY_TRAFFIC].read(), "sessions") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize(("copies", "spread"), [(3, False), (6_000, True)])
+def test_a_replay_has_several_batches_and_spreads_only_floods(
+    spark, warehouse, tmp_path, copies, spread
+):
+    sessions = [visit(n) for n in range(100)] + [visit(0)] * copies
+    inputs = Inputs(spark, write_inputs(tmp_path / "inputs", web_sessions=sessions))
+    feed = replay(inputs, "web_sessions", str(tmp_path))
+    [query] = traffic.track_daily_traffic(warehouse, feed)
+    wait_for([query])
+    assert feed.spread_copies == spread and len(query.recentProgress) == 3
+    assert tuples(warehouse.reopened()[tables.DAILY_TRAFFIC].read(), "sessions") == [(100,)]

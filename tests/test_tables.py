@@ -108,6 +108,17 @@ def test_many_small_upserts_do_not_pile_up_folders(open_table, rows):
     assert tuples(table.read(), "value") == [(number,) for number in range(18)]
 
 
+@pytest.mark.parametrize("spec", [BY_DATE, PLAIN], ids=lambda spec: spec.name)
+def test_compacting_merges_folders_and_keeps_rows_and_marks(fill, open_table, rows, spec):
+    table, added = fill(spec), [(SECOND, "b", 4), (SECOND, "c", 5)]
+    for row in added:
+        table.append(rows(row), Mark("job", row[1]))
+    pieces = len(table.folders())
+    table.compact()
+    assert len(table.folders()) < pieces and table.has(Mark("job", "c"))
+    assert tuples(open_table(spec).read()) == STORED + added
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(fill, open_table):
     table = fill()
     failing = F.when(F.col("value") == 3, F.raise_error("lost")).otherwise(9)
