@@ -13,7 +13,13 @@ from tests.support import write_inputs
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A zone far from UTC shows up any expression that depends on the session's clock.
-    options = {"spark.sql.shuffle.partitions": "3", "spark.sql.session.timeZone": "America/Denver"}
+    options = {
+        "spark.sql.session.timeZone": "America/Denver",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.retainedJobs": "10",
+        "spark.ui.retainedStages": "10",
+    }
     session = build_session(local_cores=4, options=options)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_SETTING, None):

@@ -1,6 +1,9 @@
-"""Every query that SQL can state gives the rows of its SQL."""
+"""Every query that SQL can state gives the rows of its SQL, and all cope with empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -19,19 +22,52 @@ ORDERS = {
 }
 
 
+@contextmanager
+def running_ahead(request, spark, folder):
+    """Futures of the selected tests' queries. Small queries mostly plan, so several run at once."""
+
+    def compute(name):
+        rows = QUERIES[name](spark, folder)
+        return rows, rows.toArrow()
+
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=5)
+    try:
+        yield {name: pool.submit(compute, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def query_results(request, spark, folder):
+    with running_ahead(request, spark, folder) as futures:
+        yield futures
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tmp_path_factory):
+    with running_ahead(request, spark, write_inputs(tmp_path_factory.mktemp("empty"))) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_gives_the_rows_of_its_sql(spark, folder, name):
-    rows = QUERIES[name](spark, folder)
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(rows))
-    actual = rows.toArrow()
+def test_query_gives_the_rows_of_its_sql(query_results, folder, name):
     expected = sql_result(folder, statement(name))
     assert expected.num_rows > 0
+    rows, actual = query_results[name].result()
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(rows))
     assert_same_rows(actual, expected, json_columns=["variation"])
     for column in ORDERS.get(name, []):
         assert actual[column].to_pylist() == expected[column].to_pylist()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, tmp_path, name):
-    rows = QUERIES[name](spark, write_inputs(tmp_path)).collect()
-    assert not rows or name == "ensure_tables"
+def test_query_runs_on_empty_tables(empty_results, name):
+    _, actual = empty_results[name].result()
+    assert actual.num_rows == 0 or name == "ensure_tables"
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == set(QUERIES)
