@@ -1,10 +1,11 @@
 """Campaign types by size, duration and yield."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sendtally.models.clustering import k_means_fits
 from sendtally.operators.facts import outcome_totals
 from sendtally.session import checkpointed
 
@@ -39,12 +40,11 @@ def campaign_segments(facts: DataFrame, segments: int = 5) -> DataFrame:
 def _best_model(points: DataFrame, segments: int, total_variation: float) -> KMeansModel:
     """Restart from other seeds until all segments are used and explain most of the variation."""
     attempts = []
-    for seed in range(_RESTARTS):
-        k_means = KMeans(k=segments, seed=seed, initSteps=2 + seed, maxIter=100, tol=0.005)
-        model = k_means.setPredictionCol("segment").fit(points)
+    options = {"maxIter": 100, "tol": 0.005, "predictionCol": "segment"}
+    for start, model in enumerate(k_means_fits(points, segments, _RESTARTS, **options)):
         unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
         cost = model.summary.trainingCost
-        attempts.append((unused, cost, seed, model))
+        attempts.append((unused, cost, start, model))
         if cost < 1e-9 or (not unused and cost <= _GOOD_FIT * total_variation):
             break
     return min(attempts)[-1]

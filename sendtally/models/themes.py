@@ -6,7 +6,7 @@ unit-length TF-IDF vectors. No step depends on the language.
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sendtally.functions.names import label_words
 from sendtally.functions.numbers import rate, total
 from sendtally.functions.text import filled
+from sendtally.models.clustering import k_means_fits
 from sendtally.operators.facts import outcome_totals
 from sendtally.session import checkpointed
 
@@ -67,8 +68,8 @@ def _best_clustering(wordings: DataFrame, themes: int) -> KMeansModel:
     Sparse points leave k-means many poor local optima, so the best of several starts is kept.
     """
     points = checkpointed(wordings.select("features", "count"))
-    starts = (KMeans(k=themes, seed=seed, weightCol="count", tol=0.01) for seed in range(_RESTARTS))
-    return min((start.fit(points) for start in starts), key=lambda fit: fit.summary.trainingCost)
+    fits = k_means_fits(points, themes, _RESTARTS, weightCol="count", tol=0.01)
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
 
 
 def _title(centre: np.ndarray, vocabulary: list[str]) -> str:

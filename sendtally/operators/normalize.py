@@ -83,24 +83,25 @@ def row_count() -> Column:
     return or_zero(F.array_size(_row_variations()))
 
 
-def _sparse_counter(text: Column) -> Column:
-    return zero_to_null(parse_counter(text))
-
-
 def _push_variation(platform: str) -> Column:
     """The variation that fills a platform's struct, or null."""
     own = F.when(F.col("channel") == platform, F.col("variation"))
     return own.otherwise(F.get(_sent_on(platform), 0)["first"])
 
 
-def _push_struct(variation: Column) -> Column:
-    counters = (_sparse_counter(variation[name]).alias(name) for name in PUSH_COUNTERS)
-    return F.when(variation.isNotNull(), F.struct(*counters))
+def _outcome_text(name: str) -> Column:
+    """A multi-channel row takes its outcomes from the data point, any other from its variation."""
+    return F.when(F.col("leading").isNotNull(), F.col(name)).otherwise(F.col("variation")[name])
 
 
-def _channel_counter(name: str) -> Column:
-    reporting = [channel for channel, names in COUNTERS_BY_CHANNEL.items() if name in names]
-    return F.when(F.col("channel").isin(reporting), _sparse_counter(F.col("variation")[name]))
+def _counter_texts() -> dict[str, Column]:
+    """The raw text of every counter of a fact row, by its path in the fact table."""
+    push_paths = [f"{platform}.{name}" for platform in PUSH_PLATFORMS for name in PUSH_COUNTERS]
+    texts = {path: F.col(path) for path in push_paths}
+    for name in CHANNEL_COUNTERS:
+        reporting = [channel for channel, names in COUNTERS_BY_CHANNEL.items() if name in names]
+        texts[name] = F.when(F.col("channel").isin(reporting), F.col("variation")[name])
+    return texts | {name: _outcome_text(name) for name in OUTCOME_COUNTERS}
 
 
 def readings(points: DataFrame) -> DataFrame:
@@ -109,31 +110,34 @@ def readings(points: DataFrame) -> DataFrame:
     A response that gives no facts keeps one row with a null ``channel``, and with a ``reason`` if
     it is at fault. So this one flat frame feeds both the fact table and the quarantine.
     """
-    multi = F.col("leading").isNotNull()
-    variation = F.col("variation")
+    texts = _counter_texts()
+    # Parsed in a step of their own, or the last step's code is too long for the JVM to compile.
+    counts = F.array(*(zero_to_null(parse_counter(text)) for text in texts.values()))
+    count = {path: F.col("counts")[index] for index, path in enumerate(texts)}
+
+    def push(platform: str) -> Column:
+        counters = (count[f"{platform}.{name}"].alias(name) for name in PUSH_COUNTERS)
+        return F.when(F.col(platform).isNotNull(), F.struct(*counters)).alias(platform)
+
     channel = F.when(F.col("position").isNotNull(), channel_label(F.col("messages")))
-    rows = (
+    variation_name = F.coalesce("variation.variation_name", F.lit(""))
+    return (
         checked_points(points)
         .select("*", F.posexplode_outer(_row_variations()).alias("position", "variation"))
         .withColumn("channel", channel)
         .withColumns({platform: _push_variation(platform) for platform in PUSH_PLATFORMS})
-    )
-
-    def outcome(name: str) -> Column:
-        return F.when(multi, F.col(name)).otherwise(variation[name])
-
-    return rows.select(
-        "date",
-        "id",
-        "request_id",
-        "reason",
-        "body",
-        "channel",
-        F.when(~multi, F.coalesce(variation["variation_name"], F.lit(""))).alias("variation_name"),
-        *(_push_struct(F.col(platform)).alias(platform) for platform in PUSH_PLATFORMS),
-        *(_channel_counter(name).alias(name) for name in CHANNEL_COUNTERS),
-        *(_sparse_counter(outcome(name)).alias(name) for name in OUTCOME_COUNTERS),
-        zero_to_null(parse_amount(outcome("revenue"))).alias("revenue"),
+        .withColumn("counts", counts)
+        .select(
+            *CAMPAIGN_DAY,
+            "request_id",
+            "reason",
+            "body",
+            "channel",
+            F.when(F.col("leading").isNull(), variation_name).alias("variation_name"),
+            *map(push, PUSH_PLATFORMS),
+            *(count[name].alias(name) for name in CHANNEL_COUNTERS + OUTCOME_COUNTERS),
+            zero_to_null(parse_amount(_outcome_text("revenue"))).alias("revenue"),
+        )
     )
 
 

@@ -1,7 +1,9 @@
 """Each model fitted on the input tables. Predictions cover only rows held out from training."""
 
+from collections.abc import Callable
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,20 +14,29 @@ from sendtally.models.incrementality import incremental_revenue
 from sendtally.models.media_mix import media_mix
 from sendtally.queries.trial import SALE_DAY
 from sendtally.session import scratch_folder
+from sendtally.sources.files import Folder
 from sendtally.sources.inputs import Inputs
 
 
+def _kept_model(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
+    path = path or scratch_folder(spark, "model")
+    if Folder(spark, path).names():
+        return PipelineModel.load(path)
+    model = fit()
+    model.save(path)
+    return model
+
+
 def purchase_propensity(
     spark: SparkSession, folder: str, first_scored: date = SALE_DAY, model_path: str = ""
 ) -> DataFrame:
     """Each session's chance of a purchase, from a model trained on earlier days.
 
-    The model is saved to ``model_path``, which must be new, or else to a scratch folder.
+    A model kept at ``model_path`` is reused; otherwise one is trained and kept there.
     """
     sessions = Inputs(spark, folder)["web_sessions"]
     earlier = F.col("visit_start") < day_end(first_scored, days_back=1)
-    model = propensity.train(sessions.where(earlier))
-    model.save(model_path or scratch_folder(spark, "propensity-model"))
+    model = _kept_model(spark, model_path, lambda: propensity.train(sessions.where(earlier)))
     return propensity.score(model, sessions.where(~earlier))
 
 
@@ -34,13 +45,13 @@ def push_open_rate_model(
 ) -> DataFrame:
     """Each push send's predicted and true open rate, from a model trained on earlier days.
 
-    The model is saved to ``model_path``, which must be new, or else to a scratch folder.
+    A model kept at ``model_path`` is reused; otherwise one is trained and kept there.
     """
     facts = Inputs(spark, folder)["campaign_analytics"]
     earlier = F.col("date") < first_scored
-    model = open_rate.train(open_rate.push_sends(facts.where(earlier)))
-    model.save(model_path or scratch_folder(spark, "open-rate-model"))
-    predicted = open_rate.predict(model, open_rate.push_sends(facts.where(~earlier)))
+    past, coming = (open_rate.push_sends(facts.where(period)) for period in (earlier, ~earlier))
+    model = _kept_model(spark, model_path, lambda: open_rate.train(past))
+    predicted = open_rate.predict(model, coming)
     return predicted.select("date", "id", "platform", "open_rate", "predicted_rate")
 
 

@@ -14,9 +14,13 @@ SALE_DAY = date(2022, 6, 1)
 
 
 def trial(spark: SparkSession, folder: str, *copies: TableSpec) -> tuple[Inputs, Run]:
-    """The inputs, and a run in a fresh warehouse that holds writable ``copies`` of some of them."""
+    """The inputs, and a run in a fresh warehouse that holds writable ``copies`` of some of them.
+
+    A table that is absent from the inputs is absent from the warehouse too.
+    """
     inputs = Inputs(spark, folder)
     warehouse = Warehouse(spark, scratch_folder(spark, "trial"))
     for spec in copies:
-        warehouse[spec].adopt(inputs.path(spec.name))
+        if spec.name in inputs:
+            warehouse[spec].adopt(inputs.path(spec.name))
     return inputs, Run(warehouse)

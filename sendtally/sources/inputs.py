@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from sendtally import schemas
+from sendtally.sources.files import Folder
 
 INPUT_SCHEMAS = {
     "list_pages": schemas.LIST_PAGES,
@@ -31,5 +32,8 @@ class Inputs:
         """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
+    def __contains__(self, table: str) -> bool:
+        return Folder(self.spark, str(self.folder)).holds(f"{table}.parquet")
+
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))

@@ -73,6 +73,20 @@ def test_scored_rows_do_not_influence_their_own_scores(spark, tmp_path):
     assert results[0] == pytest.approx(results[1], rel=1e-9)
 
 
+def test_a_kept_model_scores_later_sessions_without_its_history(spark, tmp_path):
+    start = NOON - timedelta(days=9)
+    history = [visit(n, start=start, pageviews=n, transactions=n // 20) for n in range(30)]
+    later, path = [visit(99, pageviews=2)], str(tmp_path / "model")
+    scores = [
+        tuples(fits.purchase_propensity(spark, folder, model_path=path), "score")
+        for folder in (
+            write_inputs(tmp_path / "first", web_sessions=history + later),
+            write_inputs(tmp_path / "second", web_sessions=later),
+        )
+    ]
+    assert scores[0] == scores[1] < [(0.2,)]
+
+
 def test_segments_are_compact_and_well_separated(spark, sample):
     found = fits.campaign_segments(spark, sample).toArrow().to_pandas()
     size = found.recipients
@@ -174,3 +188,11 @@ def test_themes_recover_planted_topics_in_any_script(spark):
         ("soldes été", 4, 4, 0),
         ("봄맞이 할인", 4, 4, 0),
     ]
+
+
+def test_fewer_wordings_than_themes_each_get_their_own(spark):
+    words = ["red", "green", "blue", "linen", "denim", "paper", "toys"]
+    names = [" ".join(words[:length]) for length in (5, 6, 7)]
+    rows = [{"id": f"{name}/{n}", "name": name} for name in names for n in range(2)]
+    themed = themes.name_themes(frame(spark, schemas.CAMPAIGNS, rows), themes=12)
+    assert tuples(themed.groupBy("theme").count(), "count") == [(2,)] * 3

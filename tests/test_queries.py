@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the rows of its SQL, and all cope with empty tables."""
 
 import re
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 
 from sendtally.queries import all_queries
 from sendtally.queries.statements import has_statement, statement
+from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, plan_of, sql_result, write_inputs
 
 QUERIES = all_queries()
@@ -68,6 +70,17 @@ def test_query_runs_on_empty_tables(empty_results, name):
     assert actual.num_rows == 0 or name == "ensure_tables"
 
 
+@pytest.mark.parametrize("name", ["sync_catalogue", "backfill_one_off", "daily_backfill"])
+def test_a_first_run_takes_absent_tables_for_empty_ones(spark, tmp_path, name):
+    stored = ["campaigns", "campaign_analytics", "stored_report"]
+    landed = {table: rows for table, rows in awkward_tables(seed=4).items() if table not in stored}
+    with_empty = write_inputs(tmp_path / "empty", **landed)
+    leave_out = shutil.ignore_patterns(*(f"{table}.parquet" for table in stored))
+    without = shutil.copytree(with_empty, tmp_path / "absent", ignore=leave_out)
+    actual = QUERIES[name](spark, str(without)).toArrow()
+    assert_same_rows(actual, sql_result(with_empty, statement(name)))
+
+
 def test_the_guide_lists_every_query():
     guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == set(QUERIES)
