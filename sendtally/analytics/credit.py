@@ -1,6 +1,6 @@
 """Other ways than the same-day report to set web traffic and revenue against campaigns."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendtally.functions.numbers import or_zero, rate, total
@@ -96,7 +96,7 @@ def orphan_traffic(facts: DataFrame, sessions: DataFrame) -> DataFrame:
         )
     )
 
-    def orphaned(name: str):
+    def orphaned(name: str) -> Column:
         return F.when(F.col("orphaned"), F.col(name))
 
     return (

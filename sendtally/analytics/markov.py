@@ -18,14 +18,15 @@ from sendtally.functions.numbers import total
 from sendtally.functions.text import filled
 from sendtally.operators.keyed import stack
 from sendtally.operators.timeline import LONG_HISTORY_ROWS, Timeline
-from sendtally.session import checkpointed
+from sendtally.session import checkpointed, written_out
 from sendtally.sources.sessions import once_per_session, visits
 
 UNSET = "(unset)"
 HUBS = 256
+
+# A smaller effect is reported as 0; a smaller chance is below what a double can add to the sums.
 _NO_EFFECT = 1e-9
 _VANISHING_CHANCE = 1e-15
-_LONGEST_TAIL_WALK = 1_000
 
 
 def removal_effects(
@@ -82,18 +83,18 @@ def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def _walks_to_hubs(steps: DataFrame, hubs: list[str]) -> DataFrame:
-    """Expected arrivals at each target, up to and including the first arrival at a hub."""
-    steps = checkpointed(steps)
-    walks = frontier = steps
-    for _ in range(_LONGEST_TAIL_WALK):
-        in_tail = frontier.where(F.col("target").isNotNull() & ~F.col("target").isin(hubs))
-        if in_tail.isEmpty():
-            return walks
-        onward = _followed_by(in_tail, steps)
-        frontier = checkpointed(onward.where(F.col("chance") > _VANISHING_CHANCE))
-        merged = stack([walks, frontier]).groupBy("origin", "target")
-        walks = checkpointed(merged.agg(F.sum("chance").alias("chance")))
-    raise RuntimeError("Walks among the smaller sources do not die out; allow more hubs")
+    """Expected arrivals at each target, up to and including the first arrival at a hub.
+
+    Each pass doubles the length of the walks covered. Every path ends, so the walks die out.
+    """
+    walks = frontier = checkpointed(steps)
+    in_tail = F.col("target").isNotNull() & ~F.col("target").isin(hubs)
+    goes_on = in_tail & (F.col("chance") > _VANISHING_CHANCE)
+    while not (frontier := frontier.where(goes_on)).isEmpty():
+        longer = stack([walks, _followed_by(frontier, walks)]).groupBy("origin", "target")
+        walks = written_out(longer.agg(F.sum("chance").alias("chance")))
+        frontier = written_out(_followed_by(frontier, frontier))
+    return walks
 
 
 def _hub_visits(walks: DataFrame, hubs: list[str]) -> DataFrame:

@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from sendtally.functions.text import filled
 from sendtally.operators.catalogue import one_offs
 from sendtally.operators.keyed import stack
-from sendtally.operators.lookups import NO_RESPONSE, answers
+from sendtally.operators.lookups import NO_RESPONSE, answers, points_for
+from sendtally.schemas import DATE, INT, LONG, STRING, record
 from sendtally.sources.details import current_details
 from sendtally.sources.listing import current_pages, listing_ends
-from sendtally.sources.series import daily_points, text_fields
+
+_REQUEST = record(
+    source_table=STRING, reason=STRING, listing_id=LONG, page=INT, id=STRING, date=DATE
+)
 
 # Faults of the transport or the service. Asking again does not change a campaign's channels.
 _WORTH_RETRYING = (NO_RESPONSE, "empty_body", "bad_json", "no_payload")
@@ -29,16 +33,13 @@ def pending_requests(
     pages = current_pages(list_pages)
     last_pages = listing_ends(pages).withColumnRenamed("end_page", "page")
     campaigns = catalogue.where(filled("id"))
-    campaign_days = one_offs(campaigns).select("id", "date").distinct()
-    points = daily_points(series_responses, variation=text_fields("sent"))
+    ids = campaigns.select("id").distinct()
     asked = {
-        "list_pages": (last_pages, pages),
-        "detail_responses": (campaigns.select("id").distinct(), current_details(detail_responses)),
-        "series_responses": (campaign_days, points),
+        "list_pages": answers(last_pages, pages, ["listing_id", "page"]),
+        "detail_responses": answers(ids, current_details(detail_responses), ["id"]),
+        "series_responses": points_for(one_offs(campaigns), series_responses),
     }
-    return stack(
-        answers(requests, responses, requests.columns)
-        .where(F.col("reason").isin(*_WORTH_RETRYING))
-        .select(F.lit(table).alias("source_table"), "reason", *requests.columns)
-        for table, (requests, responses) in asked.items()
+    outcomes = stack(
+        rows.withColumn("source_table", F.lit(table)).to(_REQUEST) for table, rows in asked.items()
     )
+    return outcomes.where(F.col("reason").isin(*_WORTH_RETRYING))

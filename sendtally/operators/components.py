@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendtally.operators.keyed import lookup
-from sendtally.session import checkpointed
+from sendtally.session import written_out
 
 # Once the graph has shrunk to this many edges, one more pass costs more than finishing in memory.
 FINISH_EDGES = 100_000
@@ -20,15 +20,15 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
 
     A component is named after one of its nodes, with no promise as to which.
     """
-    edges = checkpointed(_simplify(edges))
+    edges = written_out(_simplify(edges))
     passes = []
     while edges.count() > finish_edges:
-        parents = checkpointed(_choose_parents(edges, seed=len(passes)))
-        edges = checkpointed(_simplify(_rename(_rename(edges, "a", parents), "b", parents)))
+        parents = written_out(_choose_parents(edges, seed=len(passes)))
+        edges = written_out(_simplify(_rename(_rename(edges, "a", parents), "b", parents)))
         passes.append(parents)
     labels = _finish(edges)
     for parents in reversed(passes):
-        labels = checkpointed(_rename(parents, "component", labels))
+        labels = written_out(_rename(parents, "component", labels))
     return labels
 
 

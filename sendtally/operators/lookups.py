@@ -10,7 +10,7 @@ from sendtally.functions.dates import DAY_END_SUFFIX
 from sendtally.functions.text import filled
 from sendtally.operators.keyed import lookup
 from sendtally.schemas import STRING
-from sendtally.sources.series import current_responses, first_points
+from sendtally.sources.series import REQUEST, current_responses, first_points
 
 NO_RESPONSE = "no_response"
 
@@ -20,8 +20,22 @@ SETTLING_TIME = timedelta(days=2)
 
 def answers(requests: DataFrame, responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each request with its decoded response. Where none has landed, ``reason`` says so."""
+    return _mark_unanswered(lookup(requests, responses, keys))
+
+
+def _mark_unanswered(found: DataFrame) -> DataFrame:
     reason = F.when(F.col("request_id").isNull(), NO_RESPONSE).otherwise(F.col("reason"))
-    return lookup(requests, responses, keys).withColumn("reason", reason)
+    return found.withColumn("reason", reason)
+
+
+def points_for(campaign_days: DataFrame, series_responses: DataFrame) -> DataFrame:
+    """The data point of each distinct ``id`` and ``date``, or the ``reason`` why there is none.
+
+    Both sides have one row per request, so the join reuses their shuffles. No other body is parsed.
+    """
+    requests = campaign_days.select("id", F.col("date").cast("string")).toDF(*REQUEST).distinct()
+    found = requests.join(current_responses(series_responses), list(REQUEST), "left")
+    return _mark_unanswered(first_points(found))
 
 
 def raw_series(ids: DataFrame, series_responses: DataFrame, run_date: date) -> DataFrame:

@@ -5,7 +5,7 @@ some of their rare members, so only those are joined on. A member that is in nea
 as a crawler, comes last and pairs nothing up. No set is ever gathered into one row or one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendtally.operators.keyed import lookup
@@ -15,7 +15,7 @@ from sendtally.session import checkpointed
 # full. It keeps large sets that share a few members by chance from being compared.
 _EVIDENCE = 1 / 8
 _TIE_BREAKS = 16
-_ROUNDING = 1e-6
+_FLOAT_SLACK = 1e-6
 
 
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
@@ -59,7 +59,8 @@ def _rank_members(memberships: DataFrame, min_size: int) -> DataFrame:
 
     Tiers grow with the logarithm of a member's number of sets, so there are only a few thousand.
     """
-    distinct = memberships.select("set", "member").dropna().distinct()
+    complete = F.col("set").isNotNull() & F.col("member").isNotNull()
+    distinct = memberships.select("set", "member").where(complete).distinct()
     sizes = distinct.groupBy("set").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     commonness = F.floor(4 * F.log2("count")) * _TIE_BREAKS
     tier = commonness + F.pmod(F.xxhash64("member"), F.lit(_TIE_BREAKS))
@@ -70,21 +71,25 @@ def _rank_members(memberships: DataFrame, min_size: int) -> DataFrame:
 
 
 def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (``small``, ``large``) that share enough rare members to be worth counting."""
+    """Pairs (``small``, ``large``) that share enough rare members to be worth counting.
+
+    A member's ``tail`` is the number of its set's members that are at least as common. If two sets
+    share n members, the j-th rarest of them has a tail of at least n - j + 1 in both.
+    """
     from_here_on = Window.partitionBy("set").orderBy(F.desc("tier"))
     tails = ranked.groupBy("set", "tier").agg(F.sum(F.count("*")).over(from_here_on).alias("tail"))
     placed = lookup(ranked, tails, ["set", "tier"], "inner")
     overlap_share = threshold / (1 + threshold)
 
     def rare_members(side: str, least_overlap: float) -> DataFrame:
-        early = F.col("tail") > (1 - _EVIDENCE) * least_overlap * F.col("size") - _ROUNDING
+        early = F.col("tail") > (1 - _EVIDENCE) * least_overlap * F.col("size") - _FLOAT_SLACK
         columns = placed.where(early).select("member", "set", "size", "tail")
         return columns.toDF("member", side, f"{side}_size", f"{side}_tail")
 
-    def by_size(side: str):
+    def by_size(side: str) -> Column:
         return F.struct(F.col(f"{side}_size").alias("size"), F.col(side).alias("set"))
 
-    needed = overlap_share * (F.col("small_size") + F.col("large_size")) - _ROUNDING
+    needed = overlap_share * (F.col("small_size") + F.col("large_size")) - _FLOAT_SLACK
     return (
         rare_members("small", 2 * overlap_share)
         .join(rare_members("large", threshold), "member")

@@ -6,20 +6,13 @@ from pyspark.sql import functions as F
 from sendtally.functions.dates import DateRange
 from sendtally.operators.catalogue import one_offs
 from sendtally.operators.facts import count_copies, push_facts
-from sendtally.operators.keyed import stack, without_keys
-from sendtally.operators.lookups import NO_RESPONSE
+from sendtally.operators.lookups import points_for
 from sendtally.operators.normalize import CAMPAIGN_DAY, fact_rows, readings
 from sendtally.plans.quarantine import rejected
 from sendtally.plans.runs import Run
 from sendtally.plans.warehouse import CATALOGUE, FACTS, PUSH_FACTS
 from sendtally.session import cached, checkpointed
-from sendtally.sources.series import (
-    current_responses,
-    daily_points,
-    first_points,
-    responses_for,
-    whole_day_responses,
-)
+from sendtally.sources.series import daily_points, whole_day_responses
 from sendtally.sources.tables import Load
 from sendtally.sources.uploads import read_fact_lines
 
@@ -52,12 +45,9 @@ def load_one_offs(
     facts = run.warehouse[FACTS]
     facts.create_if_absent()
     wanted = one_offs(run.warehouse[CATALOGUE].read(), days)
-    current = current_responses(whole_day_responses(series_responses, days))
-    with cached(readings(first_points(responses_for(current, wanted)))) as figures:
-        unanswered = without_keys(wanted, figures, CAMPAIGN_DAY)
-        missing = unanswered.withColumn("reason", F.lit(NO_RESPONSE))
-        unusable = rejected(stack([figures, missing]), "series_responses")
-        quarantined = run.quarantine("load_one_offs", unusable)
+    points = points_for(wanted, whole_day_responses(series_responses, days))
+    with cached(readings(points)) as figures:
+        quarantined = run.quarantine("load_one_offs", rejected(figures, "series_responses"))
         rows = fact_rows(wanted, figures, on=CAMPAIGN_DAY)
         load = facts.upsert(rows, CAMPAIGN_DAY) if replace else facts.append(rows)
     run.record("load_one_offs", facts=load.rows, quarantined=quarantined)

@@ -89,6 +89,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but through Parquet in the shared folder, for loops that join.
+
+    A checkpoint inherits its plan's size estimate. Every join multiplies that, so after a dozen
+    passes the planner would compute with numbers of millions of digits. Files have a true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions and release them afterwards. Lost blocks are recomputed."""

@@ -29,9 +29,10 @@ def listed_campaigns(pages: DataFrame) -> DataFrame:
 
     A listing runs from page 0 and ends before its first page that is absent, unusable or empty.
     """
+    numbered = pages.where(F.col("page") >= 0)
     return (
-        lookup(pages, listing_ends(pages), ["listing_id"], "inner")
-        .where("page >= 0 AND page < end_page")
+        lookup(numbered, listing_ends(numbered), ["listing_id"], "inner")
+        .where(F.col("page") < F.col("end_page"))
         .select(F.inline("campaigns"))
         .withColumn("last_edited", parse_instant(F.col("last_edited")))
     )

@@ -10,7 +10,7 @@ from sendtally.operators.keyed import latest
 from sendtally.schemas import CHANNEL_COUNTERS, OUTCOME_COUNTERS, PUSH_COUNTERS, STRING, record
 from sendtally.sources.responses import body_fault, decode
 
-_REQUEST = ["campaign_id", "ending_at"]
+REQUEST = ("campaign_id", "ending_at")
 _OUTCOMES = (*OUTCOME_COUNTERS, "revenue")
 
 
@@ -43,7 +43,7 @@ def series_fault(data: Column, channels: Column) -> Column:
 
 def current_responses(series_responses: DataFrame) -> DataFrame:
     """The last fetch of each campaign and ``ending_at``, usable or not."""
-    return latest(series_responses, _REQUEST, "request_id")
+    return latest(series_responses, REQUEST, "request_id")
 
 
 def whole_day_responses(series_responses: DataFrame, days: DateRange | None = None) -> DataFrame:
@@ -56,12 +56,6 @@ def whole_day_responses(series_responses: DataFrame, days: DateRange | None = No
     return series_responses.where(parse_day(asked).isNotNull())
 
 
-def responses_for(responses: DataFrame, campaign_days: DataFrame) -> DataFrame:
-    """The responses that were asked for one of the given pairs of ``id`` and ``date``."""
-    asked = campaign_days.select("id", F.col("date").cast("string")).toDF(*_REQUEST).distinct()
-    return responses.join(asked, _REQUEST, "left_semi")
-
-
 def first_points(responses: DataFrame, variation: DataType = VARIATION) -> DataFrame:
     """One row per response with the ``messages`` and outcomes of its first data point.
 

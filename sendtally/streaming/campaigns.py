@@ -31,7 +31,8 @@ def _add_campaigns(edits: DataFrame, warehouse: Warehouse, mark: Mark) -> None:
     nameless = rejected_whole(edits.where(~filled("id")), "campaign_edits", "no_id")
     quarantine(warehouse, [nameless], "add_new_campaigns", mark)
 
-    firsts = latest(edits.where(filled("id")), ["id"], F.bitwise_not("edit_id"))
+    earliness = F.bitwise_not("edit_id")
+    firsts = latest(edits.where(filled("id")), ["id"], earliness)
     used = added.read().select("id", F.col("edit_id").alias("used_edit_id"))
     earlier = lookup(firsts, used, ["id"], "inner").where("edit_id < used_edit_id")
     unknown = unknown_campaigns(firsts, stack([catalogue.read(), used]))

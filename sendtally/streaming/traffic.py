@@ -25,9 +25,6 @@ CONVERSIONS = record(
     web_revenue=LONG,
 )
 
-# One visitor's touches of one day are spread over this many keys of the join's state.
-_TOUCH_SALTS = 4
-
 
 def track_daily_traffic(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
     """Keep totals per business day, source and medium; a late session corrects its own day."""
@@ -54,8 +51,8 @@ def track_attribution(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
     """Keep the web figures of each stored campaign day, counting every session once.
 
     The state holds one total per date and tracking key; only the totals that a batch changes are
-    joined to the facts, and only to those of their dates. A second query quarantines the sessions
-    with an unreadable date.
+    joined to the facts, and only to those of their dates. So a campaign day that is stored later
+    gets its figures with its next session. A second query quarantines the undated sessions.
     """
     sessions = feed.read(warehouse.spark, SESSIONS)
     tagged = keyed_sessions(sessions, "visit_start").where(filled(*UTM_COLUMNS))
@@ -86,11 +83,11 @@ def conversions_folder(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/conversions"
 
 
-def emit_conversions(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
+def emit_conversions(warehouse: Warehouse, feed: Feed, salts: int = 4) -> list[StreamingQuery]:
     """Append one event per campaign visit and purchase by its visitor within the next 24 hours.
 
-    The two sides meet on visitor, UTC day and a salt, so a very active visitor is spread over many
-    tasks and each purchase is compared with two days of touches, not with the whole history.
+    The two sides meet on visitor, UTC day and one of ``salts`` values, so a very active visitor is
+    spread over many tasks and a purchase is compared with two days of touches, not with all.
     """
     arriving = visits(feed.read(warehouse.spark, SESSIONS)).select(
         "session_id", "visitor_id", "visit_start", *TRACKING_KEY, "purchased", "web_revenue"
@@ -103,7 +100,7 @@ def emit_conversions(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
     touches = side(is_tagged()).select(
         "visitor_id",
         utc_day.alias("touch_day"),
-        F.pmod(F.hash("session_id"), F.lit(_TOUCH_SALTS)).alias("salt"),
+        F.pmod(F.hash("session_id"), F.lit(salts)).alias("salt"),
         F.col("session_id").alias("touch_session_id"),
         F.col("visit_start").alias("touch_start"),
         *TRACKING_KEY,
@@ -117,7 +114,7 @@ def emit_conversions(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
             F.col("visit_start").alias("purchase_start"),
             "web_revenue",
         )
-        .withColumn("salt", F.explode(F.lit(list(range(_TOUCH_SALTS)))))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
     pairs = (
         touches.join(purchases, ["visitor_id", "touch_day", "salt"])

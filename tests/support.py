@@ -100,12 +100,12 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text; the final one if ``rows`` has been computed."""
     untruncated = {
         "spark.sql.maxMetadataStringLength": "10000",
         "spark.sql.debug.maxToStringFields": "1000",
     }
     with settings(rows.sparkSession, untruncated), redirect_stdout(io.StringIO()) as text:
-        rows.explain()
+        rows.explain(mode=mode)
     return text.getvalue()

@@ -1,6 +1,7 @@
 """The general operators against brute force, on inputs with one dominant key."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -15,7 +16,7 @@ from sendtally.operators.keyed import lookup
 from sendtally.operators.overlap import similar_sets
 from sendtally.operators.timeline import Timeline
 from sendtally.schemas import LONG, STRING, record
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, tuples
 
 
 def table(spark, rows, **columns):
@@ -67,6 +68,12 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, finish_edges):
     assert sorted(found.values()) == sorted(map(sorted, (chain, star, ring)))
 
 
+def test_a_long_chain_is_one_component_and_size_estimates_stay_real(spark):
+    labels = connected_components(spark.range(20_000).selectExpr("id AS a", "id + 1 AS b"), 5_000)
+    assert tuples(labels.groupBy("component").count(), "count") == [(20_001,)]
+    assert re.search(r"sizeInBytes=[\d.]+ KiB", plan_of(labels, mode="cost"))
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, left in enumerate(a, 1):
