@@ -1,74 +1,50 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, 2020).
 
-In each pass every node joins the member of its neighbourhood with the least hash, which shrinks
-the graph by a constant factor whatever its shape, so even a long chain takes O(log n) passes.
+In each pass every node joins the member of its neighbourhood with the least hash, until no edge is
+left. Hashes put the nodes in a random order, so even a long chain takes O(log n) passes, and since
+the order stays the same, a star takes two. No edge ever leaves the cluster.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendtally.operators.keyed import lookup
 from sendtally.session import written_out
 
-# Once the graph has shrunk to this many edges, one more pass costs more than finishing in memory.
-FINISH_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node that an edge (``a``, ``b``) links to another.
 
     A component is named after one of its nodes, with no promise as to which.
     """
     edges = written_out(_simplify(edges))
     passes = []
-    while edges.count() > finish_edges:
-        parents = written_out(_choose_parents(edges, seed=len(passes)))
-        edges = written_out(_simplify(_rename(_rename(edges, "a", parents), "b", parents)))
+    while not edges.isEmpty():
+        parents = written_out(_choose_parents(edges))
+        edges = written_out(_simplify(relabel(relabel(edges, "a", parents), "b", parents)))
         passes.append(parents)
-    labels = _finish(edges)
+    labels = passes.pop() if passes else edges.toDF("node", "component")
     for parents in reversed(passes):
-        labels = written_out(_rename(parents, "component", labels))
+        labels = written_out(relabel(parents, "component", labels))
     return labels
 
 
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their components, where they have one."""
+    names = labels.select(F.col("node").alias(column), F.col("component").alias("_renamed"))
+    renamed = lookup(rows, names, [column]).withColumn(column, F.coalesce("_renamed", column))
+    return renamed.select(*rows.columns)
+
+
 def _simplify(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-        for end in ("a", "b")
-    )
+def _choose_parents(edges: DataFrame) -> DataFrame:
+    a, b = (F.struct(F.xxhash64(end).alias("rank"), F.col(end).alias("name")) for end in "ab")
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
         .groupBy("node")
         .agg(F.min("offer")["name"].alias("component"))
     )
-
-
-def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their components, where they have one."""
-    names = labels.select(F.col("node").alias(column), F.col("component").alias("_renamed"))
-    renamed = lookup(rows, names, [column]).withColumn(column, F.coalesce("_renamed", column))
-    return renamed.select(*rows.columns)
-
-
-def _finish(few_edges: DataFrame) -> DataFrame:
-    """Union-find over what is left, which the caller has counted."""
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    edges = few_edges.toArrow()
-    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
-        parent[root(a)] = root(b)
-    nodes, kind = list(parent), edges["a"].type
-    labels = {"node": pa.array(nodes, kind), "component": pa.array(list(map(root, nodes)), kind)}
-    return few_edges.sparkSession.createDataFrame(pa.table(labels))
