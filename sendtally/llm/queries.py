@@ -3,17 +3,41 @@
 The folder holds ``documents``, and as needed ``labels``, ``benchmark`` and ``pages``.
 """
 
+import os
+from collections.abc import Sequence
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendtally.llm.decontamination import flag_contaminated
 from sendtally.llm.frames import doc_id, whole_text
+from sendtally.llm.mixing import Recipe, Source, Weights, plan_mix
+from sendtally.llm.near_duplicates import near_duplicate_classes
+from sendtally.llm.page_diff import extract_main_text
 from sendtally.llm.quality import judge_quality
 from sendtally.llm.secret_scan import BASE_RULES, find_secrets
 from sendtally.llm.sharding import assign_shards, even_shards, winning_shard
+from sendtally.llm.token_counts import count_tokens
+from sendtally.llm.token_files import Layout, read_token_files, write_token_files
+from sendtally.llm.toxicity import score_toxicity
+from sendtally.llm.unigram_trie import sentencepiece_scores
+from sendtally.session import scratch_folder
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+TOXIC_SCORE = 0.7
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
+ENCODING_VOCABULARY = "byte_bpe_50k.json"
+LAYOUT = Layout(end_id=2)
+
+
+def rotating_weights(sources: Sequence[Source]) -> Weights:
+    """3, 1, 2, 3, 1, 2 and so on, in the order of the sources."""
+    return dict(zip(sources, cycle((3, 1, 2))))
+
+
+MIX = Recipe(rotating_weights, volume=1.5, max_copies=2)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +45,24 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def vocabulary(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError("Pass tokenizer_dir, or set TOKENIZER_DIR to the folder of vocabularies")
+    return os.path.join(folder, name)
+
+
+def is_held_out() -> Column:
+    """The third of the ids whose toxicity labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The tokens of each document's best unigram segmentation, and its log-probability."""
+    scores = sentencepiece_scores(vocabulary(COUNTING_VOCABULARY, tokenizer_dir))
+    return count_tokens(table(spark, folder, "documents"), scores)
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
 
@@ -52,6 +94,13 @@ def document_shards(spark: SparkSession, folder: str, shards: int = SHARDS) -> D
     return assign_shards(records, even_shards(shards)).withColumn("grown_shard", grown)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without its site's template."""
+    texts = extract_main_text(table(spark, folder, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_shared_lines")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality counts, and whether it passes its language's certified cutoffs."""
     judged = judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
@@ -62,6 +111,48 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, judged by a fixed threshold and by that of its language."""
+    labels = table(spark, folder, "labels").where(~is_held_out())
+    return score_toxicity(table(spark, folder, "documents"), labels).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "threshold",
+        "toxic",
+    )
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark item, as written or with other parameters."""
     return flag_contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def token_file_index(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as token files, and say where each lies as read back from them."""
+    return encode_and_index(table(spark, folder, "documents"), tokenizer_dir)
+
+
+def encode_and_index(
+    docs: DataFrame, tokenizer_dir: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write token files, by default to the shared folder; return each row's place and checksum."""
+    output = output or scratch_folder(docs.sparkSession, "tokens")
+    write_token_files(docs, vocabulary(ENCODING_VOCABULARY, tokenizer_dir), output, LAYOUT)
+    return read_token_files(docs.sparkSession, output).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix of one and a half times the corpus takes from each document."""
+    plan = plan_mix(table(spark, folder, "documents"), MIX)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(table(spark, folder, "documents")).drop("text_hash")
