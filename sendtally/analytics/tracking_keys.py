@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sendtally.functions.names import ab_names, utm_triple
 from sendtally.functions.text import filled, fold
-from sendtally.operators.components import FINISH_EDGES, connected_components
+from sendtally.operators.components import connected_components
 from sendtally.operators.facts import with_tracking_key
 from sendtally.operators.fuzzy import near_matches
 from sendtally.operators.keyed import lookup, stack
@@ -51,7 +51,7 @@ def heavy_keys(sessions: DataFrame, min_share: float = 0.002) -> DataFrame:
     return counts.where(F.col("session_rows") >= all_rows * min_share)
 
 
-def key_clusters(catalogue: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def key_clusters(catalogue: DataFrame) -> DataFrame:
     """Group the campaigns that shared tracking keys chain together, however long the chain.
 
     Each campaign is linked to the least id of each of its keys, not to every other holder.
@@ -66,7 +66,7 @@ def key_clusters(catalogue: DataFrame, finish_edges: int = FINISH_EDGES) -> Data
     ).where(is_tagged())
     anchors = holders.groupBy(*TRACKING_KEY).agg(F.min("id").alias("a"), F.max("id").alias("last"))
     links = lookup(holders, anchors.where("a < last"), TRACKING_KEY, "inner")
-    labels = connected_components(links.select("a", F.col("id").alias("b")), finish_edges)
+    labels = connected_components(links.select("a", F.col("id").alias("b")))
     clusters = labels.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )

@@ -54,14 +54,13 @@ def test_a_sliced_scan_equals_a_walk_along_each_history(spark, events, backward)
     assert tuples(scanned, "number", "sum", "last") == sorted(expected)
 
 
-@pytest.mark.parametrize("finish_edges", [0, 40, 10_000])
-def test_components_of_a_chain_a_star_and_a_ring(spark, finish_edges):
+def test_components_of_a_chain_a_star_and_a_ring(spark):
     nodes = list(range(200))
     random.Random(0).shuffle(nodes)
     chain, star, ring = nodes[:100], nodes[100:190], nodes[190:193]
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *combinations(ring, 2)]
     edges += [(nodes[-1], nodes[-1]), (nodes[-2], None), *edges[:10]]
-    labels = connected_components(table(spark, edges, a=LONG, b=LONG), finish_edges)
+    labels = connected_components(table(spark, edges, a=LONG, b=LONG))
     found = {}
     for node, component in tuples(labels):
         found.setdefault(component, []).append(node)
