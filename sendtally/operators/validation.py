@@ -5,13 +5,12 @@ Only the outline of a body is typed here, so that each fault is named at the lev
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
 
 from sendtally.functions.dates import DAY_END_SUFFIX, parse_day
-from sendtally.schemas import STRINGS, record
+from sendtally.schemas import STRING, STRINGS, record
 from sendtally.sources.details import detail_summaries
 from sendtally.sources.responses import body_fault, decode, with_reason
-from sendtally.sources.series import series_fault
+from sendtally.sources.series import series_fault, series_shape
 
 _VERDICT = ("request_id", "id", "reason", "body")
 
@@ -30,9 +29,9 @@ def check_details(detail_responses: DataFrame) -> DataFrame:
 
 def check_series(series_responses: DataFrame) -> DataFrame:
     """A verdict per metric response; a redelivered one gets a single verdict."""
-    decoded = decode(series_responses, record(data=ArrayType(VariantType())))
+    decoded = decode(series_responses, series_shape(STRING))
     data = F.col("document.data")
-    channels = F.map_keys(F.try_variant_get(F.get(data, 0), "$.messages", "map<string,variant>"))
+    channels = F.map_keys(F.get(data, 0)["messages"])
     asked_day = parse_day(F.regexp_replace("ending_at", rf"{DAY_END_SUFFIX}\z", ""))
     checked = with_reason(decoded, series_fault(data, channels).when(asked_day.isNull(), "bad_day"))
     return checked.withColumnRenamed("campaign_id", "id").select(*_VERDICT).distinct()

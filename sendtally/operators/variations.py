@@ -11,10 +11,11 @@ from sendtally.sources.series import current_responses, daily_points, series_sha
 
 
 def explode_variations(points: DataFrame) -> DataFrame:
-    """One row per entry of ``messages``, with its ``channel``, ``position`` and ``variation``."""
+    """One row per object in ``messages``, with its ``channel``, ``position`` and ``variation``."""
     return (
         points.select("*", F.explode("messages").alias("channel", "variations"))
         .select("*", F.posexplode("variations").alias("position", "variation"))
+        .where(F.col("variation").isNotNull())
         .drop("messages", "variations")
     )
 

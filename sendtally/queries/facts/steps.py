@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from sendtally.functions.channels import COUNTERS_BY_CHANNEL, EMAIL, IN_APP, PUSH_PLATFORMS, WEBHOOK
 from sendtally.operators.facts import flatten_push, has_push
-from sendtally.operators.keyed import stack
-from sendtally.operators.normalize import readings
+from sendtally.operators.normalize import fact_rows, readings
 from sendtally.plans.warehouse import FACTS
-from sendtally.queries.facts.jobs import flatten_single_channel, pivot_multi_channel
+from sendtally.queries.facts.jobs import flatten_single_channel
 from sendtally.queries.trial import SALE_DAY, trial
 from sendtally.schemas import OUTCOME_COUNTERS
 from sendtally.sources.inputs import Inputs
@@ -62,7 +61,9 @@ def resolve_variation(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Single- and multi-channel facts in one frame, with null for the columns that a kind lacks."""
-    return stack([flatten_single_channel(spark, folder), pivot_multi_channel(spark, folder)])
+    inputs = Inputs(spark, folder)
+    figures = readings(daily_points(inputs["series_responses"]))
+    return flatten_push(fact_rows(inputs["campaigns"], figures))
 
 
 def filter_date(spark: SparkSession, folder: str, day: date = SALE_DAY) -> DataFrame:

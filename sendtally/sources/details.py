@@ -1,72 +1,90 @@
 """Landed campaign details. Their set of keys is open, so unknown ones are carried along."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, VariantType
 
 from sendtally.functions.dates import parse_instant
 from sendtally.functions.evaluation import evaluate_once
+from sendtally.functions.json_text import entries, entry_count, leniently, members, string_value
 from sendtally.operators.keyed import latest
-from sendtally.schemas import STRING, record
-from sendtally.sources.responses import body_fault, decode, with_reason
+from sendtally.schemas import STRING, STRINGS, record
+from sendtally.sources.responses import body_fault, decode, decode_members, with_reason
 
 TIME_COLUMNS = ("last_sent", "updated_at")
+MESSAGE_TEXTS = ("channel", "name", "text")
 
-# Keys that get a typed column. Times stay text here, since the jobs read them by different rules.
-_TYPED_KEYS = {
-    "last_sent": "string",
-    "updated_at": "string",
-    "channels": "array<string>",
-    "archived": "boolean",
-    "draft": "boolean",
-}
-_KNOWN_KEYS = [*_TYPED_KEYS, "messages", "conversion_behaviors", "message"]
-
-
-def entry_count(value: Column) -> Column:
-    """The number of entries in a variant that is an object or an array, else null."""
-    entries = F.coalesce(
-        F.map_values(value.try_cast("map<string,variant>")), value.try_cast("array<variant>")
-    )
-    return F.array_size(entries)
+_FLAGS = ("archived", "draft")
+_KNOWN_KEYS = [*TIME_COLUMNS, "channels", *_FLAGS, "messages", "conversion_behaviors", "message"]
 
 
 def detail_summaries(detail_responses: DataFrame) -> DataFrame:
     """One summary per response, without the status message and with ``messages`` as a count.
 
-    ``extra`` maps every other key to its JSON text. A response is usable if ``messages`` is not
-    null; ``reason`` says why not, or that a usable one names no channel.
+    ``extra`` maps every other key to its JSON text. Times stay text too, since the jobs read them
+    by different rules. A response is usable if ``messages`` is not null; ``reason`` says why not,
+    or that a usable one names no channel.
     """
     document = F.col("document")
-
-    def value(key: str) -> Column:
-        return F.try_element_at(document, F.lit(key))
-
-    unknown = F.map_filter(document, lambda key, _: ~key.isin(_KNOWN_KEYS))
+    text = {
+        key: F.expr(leniently(f"document['{key}']", STRING))
+        for key in ("name", *TIME_COLUMNS, *_FLAGS)
+    }
     summary = F.struct(
-        value("name").try_cast("string").alias("name"),
-        *(value(key).try_cast(kind).alias(key) for key, kind in _TYPED_KEYS.items()),
-        entry_count(value("messages")).alias("messages"),
+        *(text[key].alias(key) for key in ("name", *TIME_COLUMNS)),
+        F.from_json(document["channels"], STRINGS).alias("channels"),
+        *(text[key].try_cast("boolean").alias(key) for key in _FLAGS),
+        entry_count(document["messages"]).alias("messages"),
     )
     fault = body_fault(F.col("summary.messages")).when(
         F.coalesce(F.array_size("summary.channels"), F.lit(0)) == 0, "no_channel"
     )
-    decoded = decode(detail_responses, MapType(STRING, VariantType()))
+    decoded = decode_members(detail_responses)
     return with_reason(decoded.withColumn("summary", evaluate_once(summary)), fault).select(
         F.col("campaign_id").alias("id"),
         "request_id",
         "body",
         "reason",
         "summary.*",
-        F.to_json(value("conversion_behaviors")).alias("conversion_behaviors"),
-        F.transform_values(unknown, lambda _, entry: F.to_json(entry)).alias("extra"),
+        document["conversion_behaviors"].alias("conversion_behaviors"),
+        F.map_filter(document, lambda key, _: ~key.isin(_KNOWN_KEYS)).alias("extra"),
     )
 
 
-def current_details(detail_responses: DataFrame) -> DataFrame:
-    """The summary of each campaign's last response. An earlier one never stands in for it."""
+def last_fetches(detail_responses: DataFrame) -> DataFrame:
+    """Each campaign's last response, usable or not. An earlier one never stands in for it."""
     fetches = detail_responses.select("campaign_id", "request_id", "body")
-    return detail_summaries(latest(fetches, ["campaign_id"], "request_id"))
+    return latest(fetches, ["campaign_id"], "request_id")
+
+
+def current_details(detail_responses: DataFrame) -> DataFrame:
+    """The summary of each campaign's last response."""
+    return detail_summaries(last_fetches(detail_responses))
+
+
+def message_entries(detail_responses: DataFrame) -> DataFrame:
+    """One row per entry of each response's ``messages``, with its texts and its ``extra`` keys.
+
+    An unusable response, and an entry that is no object, give a row with a ``reason`` and ``body``.
+    """
+    listed = decode_members(detail_responses).withColumn(
+        "entries", evaluate_once(entries("document['messages']"))
+    )
+    message = F.col("message")
+    return (
+        with_reason(listed, body_fault(F.col("entries")))
+        .select("*", F.explode_outer("entries").alias("message_key", "entry"))
+        .where(F.col("reason").isNotNull() | F.col("message_key").isNotNull())
+        .withColumn("message", evaluate_once(members("entry")))
+        .select(
+            F.col("campaign_id").alias("id"),
+            "request_id",
+            F.coalesce("reason", F.when(message.isNull(), "bad_entry")).alias("reason"),
+            F.coalesce("body", F.when(message.isNull(), F.col("entry"))).alias("body"),
+            "message_key",
+            *(string_value(message[key]).alias(key) for key in MESSAGE_TEXTS),
+            F.map_filter(message, lambda key, _: ~key.isin(*MESSAGE_TEXTS)).alias("extra"),
+        )
+    )
 
 
 def reported_times(detail_responses: DataFrame) -> DataFrame:

@@ -17,11 +17,15 @@ _PAGE = record(
 
 
 def current_pages(list_pages: DataFrame) -> DataFrame:
-    """The last fetch of each page, with its ``campaigns`` or the ``reason`` why it has none."""
+    """The last fetch of each page, with its ``campaigns`` and the ``reason`` of any fault.
+
+    An entry that is no record is null. It marks the page, whose other records still count.
+    """
     fetches = list_pages.select("listing_id", "page", "request_id", "body")
     decoded = decode(latest(fetches, ["listing_id", "page"], "request_id"), _PAGE)
     campaigns = F.col("document.campaigns")
-    return with_reason(decoded, body_fault(campaigns)).select(*fetches.columns, "reason", campaigns)
+    fault = body_fault(campaigns).when(F.exists(campaigns, F.isnull), "bad_entry")
+    return with_reason(decoded, fault).select(*fetches.columns, "reason", campaigns)
 
 
 def listed_campaigns(pages: DataFrame) -> DataFrame:
@@ -33,7 +37,7 @@ def listed_campaigns(pages: DataFrame) -> DataFrame:
     return (
         lookup(numbered, listing_ends(numbered), ["listing_id"], "inner")
         .where(F.col("page") < F.col("end_page"))
-        .select(F.inline("campaigns"))
+        .select(F.inline(F.array_compact("campaigns")))
         .withColumn("last_edited", parse_instant(F.col("last_edited")))
     )
 

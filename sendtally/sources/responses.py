@@ -2,40 +2,70 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, MapType
 
 from sendtally.functions.evaluation import evaluate_once
-from sendtally.schemas import BOOLEAN, STRING, record
+from sendtally.functions.json_text import leniently, members, repeats_a_key
+from sendtally.schemas import STRING, record
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+_TRIMMED_BODY = r"btrim(body, ' \t\r\n')"
 
 
 def decode(responses: DataFrame, shape: DataType) -> DataFrame:
     """Add ``document``, the ``body`` read as ``shape``, and ``fits``.
 
-    The document is null unless the body is exactly one valid JSON object. A field of another type
-    than declared is null and makes ``fits`` false, but does not spoil the rest.
+    The document is null unless the body is exactly one valid JSON object. A field, element or map
+    value of another type than declared is null and makes ``fits`` false, but does not spoil the
+    rest. Of a repeated key the last value counts. Only such odd bodies are parsed more than once.
     """
-    # from_json stops at the end of the first value. The envelope makes it read to the last byte.
-    envelope = F.concat(F.lit('{"documents":['), F.col("body"), F.lit('],"complete":true}'))
-    schema = record(documents=ArrayType(shape), complete=BOOLEAN, misfit=STRING)
-    parsed = F.col("_parsed")
-    # Bad syntax and unexpected types are flagged alike, so only flagged bodies are parsed again.
-    well_formed = parsed.misfit.isNull() | F.try_parse_json(parsed.misfit).isNotNull()
-    whole = parsed.complete & (F.size(parsed.documents) == 1) & well_formed
+    fits = F.col("_parsed").isNotNull()
+    repeats = F.expr(repeats_a_key("_parsed", shape) or "false").eqNullSafe(True)
+    document = F.when(fits & ~repeats, F.col("_parsed")).when(
+        _is_object(), F.expr(leniently(_TRIMMED_BODY, shape))
+    )
     return (
-        responses.withColumn("_parsed", evaluate_once(F.from_json(envelope, schema, _STRICT_JSON)))
-        .withColumns(
-            {"document": F.when(whole, F.get(parsed.documents, 0)), "fits": parsed.misfit.isNull()}
-        )
+        responses.withColumn("_parsed", evaluate_once(_strictly(shape)))
+        .select("*", fits.alias("fits"), evaluate_once(document).alias("document"))
         .drop("_parsed")
     )
 
 
+def decode_members(responses: DataFrame) -> DataFrame:
+    """Add ``document``, the JSON text of each of the body's values by key, for open sets of keys."""
+    document = F.when(_is_object(), members(_TRIMMED_BODY))
+    return responses.withColumn("document", evaluate_once(document))
+
+
+def _is_object() -> Column:
+    return _strictly(record(_=STRING)).isNotNull()
+
+
+def _strictly(shape: DataType) -> Column:
+    """The body as ``shape``; null unless it is one JSON value and everything in it has its type.
+
+    ``from_json`` stops after the first value, so the body is put between two keys of an envelope.
+    They are made of its own hash, which it cannot contain: only if the body neither leaves its
+    place nor leaves anything open do they come out as the envelope's two keys.
+    """
+    seal = F.xxhash64("body").cast("string")
+    opening, closing = F.concat(F.lit("<"), seal), F.concat(seal, F.lit(">"))
+    parts = ['{"sealed":{"', opening, '":[', F.col("body"), '],"', closing, '":null}}']
+    schema = record(sealed=MapType(STRING, ArrayType(shape)), misfit=STRING)
+
+    def unwrap(envelope: Column) -> Column:
+        values = F.get(F.map_values(envelope.sealed), 0)
+        is_whole = (F.map_keys(envelope.sealed) == F.array(opening, closing)) & (F.size(values) == 1)
+        return F.when(envelope.misfit.isNull() & is_whole, F.get(values, 0))
+
+    parsed = F.from_json(F.concat(*map(F.lit, parts)), schema, _STRICT_JSON)
+    return F.transform(F.array(parsed), unwrap)[0]
+
+
 def body_fault(payload: Column) -> Column:
     """Why a decoded response is unusable, or null; ``payload`` is the field it was fetched for.
 

@@ -29,7 +29,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(root)
 
 
 @pytest.fixture(scope="session", params=["sample", "awkward"])

@@ -43,10 +43,20 @@ def test_a_key_with_a_third_of_the_rows_is_split_across_tasks(spark, join):
 
 
 @pytest.mark.parametrize(
-    "name", ["flatten_single_channel", "pivot_multi_channel", "stage_counts", "group_by_family"]
+    ("name", "table", "envelopes"),
+    [
+        ("flatten_single_channel", "series_responses", 2),
+        ("pivot_multi_channel", "series_responses", 2),
+        ("union_rows", "series_responses", 2),
+        ("stage_counts", "series_responses", 2),
+        ("group_by_family", "detail_responses", 1),
+    ],
 )
-def test_each_body_is_parsed_once(spark, inputs, name):
-    assert plan_of(all_queries()[name](spark, inputs.folder)).count("from_json(") == 1
+def test_each_body_is_decoded_once(spark, inputs, name, table, envelopes):
+    """A typed feed has a second envelope, in the branch that only odd bodies reach."""
+    query = plan_of(all_queries()[name](spark, inputs.folder))
+    assert query.count('{"sealed"') == envelopes
+    assert query.count(f"{table}.parquet") == 1
 
 
 def test_the_report_reads_only_the_session_fields_it_needs(inputs):

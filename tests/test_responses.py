@@ -3,14 +3,18 @@
 import json
 
 from sendtally import schemas
-from sendtally.operators.validation import check_series
+from sendtally.analytics.feeds import field_profile, restatements
+from sendtally.operators.normalize import readings
+from sendtally.operators.validation import check_details, check_series
+from sendtally.operators.variations import all_variations, merged_push_periods
 from sendtally.plans.responses import look_up_series, snapshot_variations, validate_responses
 from sendtally.plans.warehouse import CATALOGUE, QUARANTINE, SNAPSHOTS
+from sendtally.queries.details import jobs as detail_queries
 from sendtally.sources.details import current_details
 from sendtally.sources.listing import current_pages, listed_campaigns
 from sendtally.sources.series import daily_points
 from tests.rows import DAY, detail, email, page, point, series
-from tests.support import dicts, frame, tuples
+from tests.support import dicts, frame, tuples, write_inputs
 
 RUN_DATE = DAY.replace(day=3)
 
@@ -24,6 +28,10 @@ REASONS = {
     '{"data": []}}': "bad_json",
     '{"data": []} trailing': "bad_json",
     '{"data": []},{"data": []}': "bad_json",
+    '{"data": []}],"x":[1': "bad_json",
+    '{"data": []}]},"x":{"y":[1': "bad_json",
+    '{}]},"sealed":{"":[{"data": []}': "bad_json",
+    '{"data": [7]}]': "bad_json",
     "{'data': []}": "bad_json",
     '{"data": [{"revenue": NaN}]}': "bad_json",
     '{"data": [{"revenue": "\\q"}]}': "bad_json",
@@ -32,7 +40,10 @@ REASONS = {
     '{"data": "[]"}': "no_payload",
     '{"Data": []}': "no_payload",
     '{"data": [null]}': "no_channel",
+    json.dumps({"data": [json.dumps({"messages": {"email": []}})]}): "no_channel",
     '{"data": [{"messages": {}}]}': "no_channel",
+    '{"data": [{"messages": {"sms": [], "sms": []}}]}': "unknown_channel",
+    '{"data": [{"messages": {"email": 7}}, "x"]}': None,
     '{"data": [{"messages": []}]}': "no_channel",
     '{"data": [{"messages": {"sms": []}}]}': "unknown_channel",
     '{"data": [{"messages": {"sms": [], "fax": []}}]}': None,
@@ -47,6 +58,67 @@ def test_validation_and_loading_agree_on_what_is_wrong_with_a_body(spark):
         assert tuples(read(responses), "request_id", "reason") == list(enumerate(REASONS.values()))
 
 
+def test_an_element_of_another_type_does_not_spoil_its_siblings(spark):
+    five = {"variation_name": "A", "variation_api_id": "v", "sent": 5}
+    bodies = {
+        "later point": {"data": [{"messages": {"email": [five]}}, "x"]},
+        "later channel": point({"ios_push": [five], "email": [], "sms": {}}),
+        "variations": point({"email": [[], five, "x", None, json.dumps(five)]}),
+        "repeated keys": '{"data": 1, "data": [{"messages": {"email": [{"sent": 1}],'
+        ' "email": [{"sent": 2, "sent": 5, "tags": {"a": 1, "a": 2}}]}}]}',
+    }
+    rows = [series(n, name, body) for n, (name, body) in enumerate(bodies.items())]
+    responses = frame(spark, schemas.SERIES_RESPONSES, rows)
+    assert tuples(check_series(responses), "reason") == [(None,)] * 4
+    assert tuples(readings(daily_points(responses)), "id", "channel", "sent", "ios_push.sent") == [
+        ("later channel", "ios_push,email,sms", None, 5),
+        ("later point", "email", 5, None),
+        ("repeated keys", "email", 5, None),
+        ("variations", "email", 5, None),
+    ]
+    assert tuples(all_variations(responses), "position", "sent") == [(0, 5)] * 3 + [(1, 5)]
+    assert tuples(merged_push_periods(responses), "id", "sent") == [("later channel", 5)]
+    profile = tuples(field_profile(responses), "channel", "field", "json_type", "occurrences")
+    assert {("email", "sent", "number", 3), ("email", "tags", "object", 1)} < set(profile)
+
+
+def test_a_stray_point_hides_no_restatement(spark):
+    rows = [series(n, "c", {"data": [{"conversions": n}, "x"]}) for n in (1, 2)]
+    moved = restatements(frame(spark, schemas.SERIES_RESPONSES, rows))
+    assert tuples(moved, "changes", "first_conversions", "last_conversions") == [(1, 1, 2)]
+
+
+def test_a_stray_entry_neither_ends_a_listing_nor_becomes_a_campaign(spark):
+    odd = {"id": '#"e\\', "name": "[x]", "tags": ["t", None, 1], "is_api_campaign": "maybe"}
+    rows = [page(0, [odd, 7]), page(1, [None]), page(2, [{"id": "f", "is_api_campaign": True}])]
+    pages = current_pages(frame(spark, schemas.LIST_PAGES, rows))
+    assert tuples(pages, "page", "reason") == [(0, "bad_entry"), (1, "bad_entry"), (2, None)]
+    assert tuples(listed_campaigns(pages), "id", "name", "tags", "is_api_campaign") == [
+        ('#"e\\', "[x]", ["t", None, "1"], None),
+        ("f", None, None, True),
+    ]
+
+
+def test_the_last_value_of_a_repeated_key_counts_in_every_detail_job(spark, tmp_path):
+    rest = '"channels": ["email"], "last_sent": "2022-06-01T03:00:00Z"}'
+    bodies = {
+        "top": '{"name": "a", "name": "b", "messages": {"m": {}}, ' + rest,
+        "nested": '{"name": "b", "messages": {"m": 1, "m": {"k": 1, "k": 2}}, ' + rest,
+        "quoted": '{"name": "b", "messages": "{}", ' + rest,
+    }
+    responses = [detail(n, name, body) for n, (name, body) in enumerate(bodies.items())]
+    ids = [{"id": name} for name in bodies]
+    folder = write_inputs(tmp_path, detail_responses=responses, campaigns=ids, campaign_edits=ids)
+    for query in (detail_queries.details_for_ids, detail_queries.recently_sent):
+        found = tuples(query(spark, folder), "id", "name", "messages")
+        assert found == [("nested", "b", 1), ("top", "b", 1)]
+    loaded = detail_queries.load_campaign_details(spark, folder)
+    assert tuples(loaded, "id", "extra_keys") == [("nested", "name"), ("top", "name")]
+    assert tuples(detail_queries.group_by_family(spark, folder)) == [(DAY, "email", 2, 2)]
+    verdicts = check_details(frame(spark, schemas.DETAIL_RESPONSES, responses))
+    assert tuples(verdicts.dropna(), "id", "reason") == [("quoted", "no_payload")]
+
+
 def test_a_listing_ends_at_its_first_gap(spark):
     def records(*ids):
         return [{"id": campaign_id} for campaign_id in ids]
