@@ -1,15 +1,18 @@
-"""How the metric feed behaves over time: restated figures and changing fields."""
+"""How the metric feed behaves: restated figures, changing fields and what a load leaves out."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, VariantType
 
-from sendtally.functions.numbers import or_zero, parse_amount, parse_counter
-from sendtally.operators.timeline import LONG_HISTORY_ROWS, Timeline
+from sendtally.functions.channels import KNOWN_CHANNELS, is_control, is_multi_channel
+from sendtally.functions.numbers import or_zero, parse_amount, parse_counter, total
+from sendtally.operators.keyed import lookup
+from sendtally.operators.normalize import checked_points, is_active, row_count
+from sendtally.operators.timeline import SLICE_ROWS, Timeline
 from sendtally.operators.variations import explode_variations
 from sendtally.schemas import STRING, record
 from sendtally.sources.responses import decode
-from sendtally.sources.series import series_shape, text_fields
+from sendtally.sources.series import daily_points, series_shape, text_fields
 
 # A JSON value's type, by the first character of its text. Any other value is a number.
 _JSON_TYPES = {
@@ -22,15 +25,15 @@ _JSON_TYPES = {
 }
 
 
-def restatements(series_responses: DataFrame, long_history: int = LONG_HISTORY_ROWS) -> DataFrame:
+def restatements(series_responses: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """For each day that was fetched more than once, how its conversions and revenue moved."""
-    timeline = Timeline.measure(series_responses, "campaign_id", ["request_id"], long_history)
+    timeline = Timeline("campaign_id", ["request_id"], slice_rows)
     point = F.get("document.data", 0)
     figures = F.struct(
         or_zero(parse_counter(point["conversions"])).alias("conversions"),
         or_zero(parse_amount(point["revenue"])).alias("revenue"),
     )
-    fetches = (
+    fetches = timeline.cut(
         decode(series_responses, record(data=ArrayType(text_fields("conversions", "revenue"))))
         .where(F.size("document.data") > 0)
         .select("campaign_id", "ending_at", "request_id", "fetched_at", figures.alias("figures"))
@@ -72,3 +75,40 @@ def field_profile(series_responses: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("last_seen"),
         )
     )
+
+
+def load_losses(series_responses: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per date and ``fate``, the reported outcomes that reach the fact table, or why they do not.
+
+    An item is a variation of a single-channel day, or a multi-channel day as a whole.
+    """
+    outcomes = ("unique_recipients", "conversions", "revenue")
+    shape = text_fields("variation_name", "sent", "impressions", *outcomes)
+    multi, variation = is_multi_channel(F.col("messages")), F.col("variation")
+    channel = F.get(F.map_keys("messages"), 0)
+    variations = F.array_compact(F.get(F.map_values("messages"), 0))
+    fate = (
+        F.when(multi, F.when(row_count() > 0, "loaded").otherwise("multi_channel"))
+        .when(is_control(variation["variation_name"]), "control_group")
+        .when(~channel.isin(*KNOWN_CHANNELS), "unknown_channel")
+        .when(is_active(channel, variation), "loaded")
+        .otherwise("inactive")
+    )
+    own = (F.when(multi, F.col(name)).otherwise(variation[name]).alias(name) for name in outcomes)
+    items = (
+        checked_points(daily_points(series_responses, variation=shape))
+        .withColumn("variation", F.explode(F.when(multi, F.array(F.lit(None))).otherwise(variations)))
+        .select("date", "id", fate.alias("fate"), *own)
+    )
+    known = catalogue.select("id", F.lit(True).alias("known")).distinct()
+    return (
+        lookup(items, known, ["id"])
+        .withColumn("fate", F.when(F.col("known"), F.col("fate")).otherwise("not_catalogued"))
+        .groupBy("date", "fate")
+        .agg(
+            F.count("*").alias("items"),
+            total(parse_counter(F.col("unique_recipients"))).alias("recipients"),
+            total(parse_counter(F.col("conversions"))).alias("conversions"),
+            total(parse_amount(F.col("revenue"))).alias("revenue"),
+        )
+    )

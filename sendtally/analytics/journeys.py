@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sendtally.functions.dates import MICROS_PER_DAY, business_day, micros_between, week_start
 from sendtally.functions.numbers import or_zero, total
 from sendtally.operators.keyed import lookup
-from sendtally.operators.timeline import LONG_HISTORY_ROWS, Timeline
+from sendtally.operators.timeline import SLICE_ROWS, Timeline
 from sendtally.sources.sessions import TRACKING_KEY, is_tagged, once_per_session, visits
 
 VISIT_ORDER = ("visit_start", "session_id")
@@ -21,18 +21,16 @@ _LOOKBACKS_PER_ERA = 12
 
 
 def last_touch(
-    sessions: DataFrame, lookback_days: int = 30, long_history: int = LONG_HISTORY_ROWS
+    sessions: DataFrame, lookback_days: int = 30, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Each purchase with its visitor's latest touch, itself included, if that is recent enough."""
     relevant = visits(sessions).where(is_tagged() | F.col("purchased"))
-    timeline = Timeline.measure(sessions, "visitor_id", VISIT_ORDER, long_history)
+    timeline = Timeline("visitor_id", VISIT_ORDER, slice_rows)
     own_touch = F.when(is_tagged(), F.struct(*VISIT_ORDER, *TRACKING_KEY))
-    steps = timeline.scan(
-        once_per_session(
-            relevant, "visitor_id", "visit_start", *TRACKING_KEY, "purchased", "web_revenue"
-        ),
-        previous={"earlier_touch": own_touch},
+    history = once_per_session(
+        relevant, "visitor_id", "visit_start", *TRACKING_KEY, "purchased", "web_revenue"
     )
+    steps = timeline.scan(timeline.cut(history), previous={"earlier_touch": own_touch})
     touch = F.coalesce(own_touch, "earlier_touch")
     age = micros_between(touch["visit_start"], "visit_start")
     return (
@@ -53,7 +51,7 @@ def multi_touch(
     sessions: DataFrame,
     lookback_days: int = 30,
     half_life_days: float = 7,
-    long_history: int = LONG_HISTORY_ROWS,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Purchase revenue per tracking key under first-touch, even and time-decay credit.
 
@@ -66,8 +64,8 @@ def multi_touch(
     lookback = lookback_days * MICROS_PER_DAY
     timed = visits(sessions).withColumn("at", F.unix_micros("visit_start"))
     order = ["at", "closes", "session_id", "is_purchase"]
-    timeline = Timeline.measure(timed, "visitor_id", order, long_history)
-    events = _sweep_events(timed, lookback, half_life_days * MICROS_PER_DAY)
+    timeline = Timeline("visitor_id", order, slice_rows)
+    events = timeline.cut(_sweep_events(timed, lookback, half_life_days * MICROS_PER_DAY))
 
     sign, weight, is_purchase = F.col("sign"), F.col("weight"), F.col("is_purchase")
     opened = timeline.scan(

@@ -2,130 +2,117 @@
 
 Removing source s loses the share ``sessions(s) * wins(s) / (stays(s) * purchases)`` of all
 purchases, where ``wins`` is the chance of ever buying from s and ``stays`` the expected number of
-visits to s from s. So the chain is solved once, not once per source.
+visits to s from s. Both come from the same sparse system, so the chain is never rebuilt.
 
-The number of sources is open. Walks through the long tail are followed by joins until they reach
-one of a fixed number of hubs, the busiest sources. Only the matrix of hubs is inverted in memory.
+Spark reduces the sessions to one count per pair of sources that follow each other. Blocks of sources
+are then solved side by side against those counts, by iterating vectors; no matrix is filled in.
 """
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendtally.analytics.journeys import VISIT_ORDER
-from sendtally.functions.numbers import total
 from sendtally.functions.text import filled
-from sendtally.operators.keyed import stack
-from sendtally.operators.timeline import LONG_HISTORY_ROWS, Timeline
-from sendtally.session import checkpointed, written_out
+from sendtally.operators.timeline import SLICE_ROWS, Timeline
+from sendtally.session import checkpointed, ship_library
 from sendtally.sources.sessions import once_per_session, visits
 
 UNSET = "(unset)"
-HUBS = 256
 
-# A smaller effect is reported as 0; a smaller chance is below what a double can add to the sums.
+# A smaller effect is reported as 0.
 _NO_EFFECT = 1e-9
-_VANISHING_CHANCE = 1e-15
+_TOLERANCE = 1e-13
+_DIRECTIONS = 40
 
 
 def removal_effects(
-    sessions: DataFrame, hubs: int = HUBS, long_history: int = LONG_HISTORY_ROWS
+    sessions: DataFrame, block_sources: int = 128, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Per source, the share of purchases lost without it and the purchases credited to it."""
-    moves = checkpointed(_moves(sessions, long_history))
-    sources = checkpointed(
-        moves.groupBy(F.col("target").alias("origin")).agg(
-            F.sum("moves").alias("sessions"), F.sum("purchases").alias("purchases")
-        )
-    )
-    busiest = [row.origin for row in sources.orderBy(F.desc("sessions"), "origin").take(hubs)]
-    # A purchase is a step to the null target, which leads nowhere further.
-    purchases = sources.select("origin", F.col("purchases").alias("moves"))
-    steps = (
-        stack([moves.drop("purchases"), purchases])
-        .join(sources, "origin")
-        .select("origin", "target", (F.col("moves") / F.col("sessions")).alias("chance"))
+    moves = checkpointed(_moves(sessions, slice_rows))
+    sources, purchases = moves.agg(F.count_distinct("target"), F.sum("purchases")).first()
+    blocks = max(math.ceil(sources / block_sources), 1)
+    ship_library(sessions.sparkSession)
+    solved = checkpointed(
+        moves.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumn("own", F.pmod(F.xxhash64("target"), F.lit(blocks)) == F.col("block"))
+        .repartition(blocks, "block")
+        .groupBy("block")
+        .applyInArrow(_lost_purchases, "source string, sessions long, lost double")
     )
-    solved = checkpointed(sources.join(_solve(_walks_to_hubs(steps, busiest), busiest), "origin"))
-
-    all_purchases = solved.agg(F.sum("purchases")).scalar()
-    lost = F.try_divide(F.col("sessions") * F.col("wins"), F.col("stays") * all_purchases)
+    lost = F.try_divide("lost", F.lit(purchases or 0))
     effects = solved.select(
-        F.col("origin").alias("source"),
-        "sessions",
-        F.when(lost < _NO_EFFECT, 0.0).otherwise(lost).alias("removal_effect"),
+        "source", "sessions", F.when(lost < _NO_EFFECT, 0.0).otherwise(lost).alias("removal_effect")
     )
     share = F.try_divide("removal_effect", effects.agg(F.sum("removal_effect")).scalar())
-    return effects.withColumn("credited_purchases", share * all_purchases)
+    return effects.withColumn("credited_purchases", share * (purchases or 0))
 
 
-def _moves(sessions: DataFrame, long_history: int) -> DataFrame:
+def _moves(sessions: DataFrame, slice_rows: int) -> DataFrame:
     """Sessions and purchases per source (``target``) and the source before it on the same path."""
-    timeline = Timeline.measure(sessions, "visitor_id", VISIT_ORDER, long_history)
+    timeline = Timeline("visitor_id", VISIT_ORDER, slice_rows)
     state = F.when(filled("source"), F.col("source")).otherwise(UNSET).alias("target")
     history = once_per_session(visits(sessions), "visitor_id", "visit_start", state, "purchased")
-    steps = timeline.scan(history, previous={"before": F.struct("target", "purchased")})
+    before = {"before": F.struct("target", "purchased")}
+    steps = timeline.scan(timeline.cut(history), previous=before)
     origin = F.when(~F.col("before.purchased"), F.col("before.target"))
     return steps.groupBy(origin.alias("origin"), "target").agg(
         F.count("*").alias("moves"), F.count_if("purchased").alias("purchases")
     )
 
 
-def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The product of two sparse matrices of ``origin``, ``target`` and ``chance``."""
-    return (
-        first.toDF("origin", "via", "there")
-        .join(second.toDF("via", "target", "onward"), "via")
-        .groupBy("origin", "target")
-        .agg(F.sum(F.col("there") * F.col("onward")).alias("chance"))
+def _lost_purchases(moves: pa.Table) -> pa.Table:
+    """The purchases that are lost without each of a block's ``own`` sources.
+
+    The system is ``diag(sessions) - moves``. Moves from a source to itself are folded into the
+    diagonal, which is then scaled to 1; the scale cancels in ``wins / stays`` but for one factor.
+    """
+    names = moves["target"].unique()
+    target, origin = (
+        pc.index_in(moves[end], value_set=names).fill_null(-1).to_numpy()
+        for end in ("target", "origin")
     )
+    counts = moves["moves"].to_numpy()
+    scale = np.sqrt(np.bincount(target, counts * (origin != target)))
+    between = (origin >= 0) & (origin != target)
+    rows, columns = origin[between].astype(np.intp), target[between].astype(np.intp)
+    weights = counts[between] / (scale[rows] * scale[columns])
 
+    def system(vector: np.ndarray) -> np.ndarray:
+        return vector - np.bincount(rows, weights * vector[columns], len(names))
 
-def _walks_to_hubs(steps: DataFrame, hubs: list[str]) -> DataFrame:
-    """Expected arrivals at each target, up to and including the first arrival at a hub.
+    wins = _solve(system, np.bincount(target, moves["purchases"].to_numpy()) / scale)
+    own = np.unique(target[moves["own"].to_numpy()])
+    stays = np.array([_solve(system, np.eye(1, len(names), s)[0])[s] for s in own])
+    sessions = np.bincount(target, counts).astype(np.int64)
+    lost = scale[own] * wins[own] / stays
+    return pa.table({"source": names.take(own), "sessions": sessions[own], "lost": lost})
 
-    Each pass doubles the length of the walks covered. Every path ends, so the walks die out.
+
+def _solve(system: Callable[[np.ndarray], np.ndarray], goal: np.ndarray) -> np.ndarray:
+    """Restarted generalised conjugate residuals (Eisenstat, Elman and Schultz, 1983).
+
+    No source is entered or left more often than it is visited, so the system's symmetric part is
+    positive definite and every step gains. A crawler's near-endless loop costs only a few more.
     """
-    walks = frontier = checkpointed(steps)
-    in_tail = F.col("target").isNotNull() & ~F.col("target").isin(hubs)
-    goes_on = in_tail & (F.col("chance") > _VANISHING_CHANCE)
-    while not (frontier := frontier.where(goes_on)).isEmpty():
-        longer = stack([walks, _followed_by(frontier, walks)]).groupBy("origin", "target")
-        walks = written_out(longer.agg(F.sum("chance").alias("chance")))
-        frontier = written_out(_followed_by(frontier, frontier))
-    return walks
-
-
-def _hub_visits(walks: DataFrame, hubs: list[str]) -> DataFrame:
-    """Expected visits to each hub from each hub, the start included: ``len(hubs)`` squared rows."""
-    slot = {name: index for index, name in enumerate(hubs)}
-    matrix = np.eye(len(hubs))
-    among_hubs = walks.where(F.col("origin").isin(hubs) & F.col("target").isin(hubs))
-    for origin, target, chance in among_hubs.collect():
-        matrix[slot[origin], slot[target]] -= chance
-    cells = {
-        "origin": pa.array([name for name in hubs for _ in hubs], pa.string()),
-        "target": pa.array(hubs * len(hubs), pa.string()),
-        "chance": np.linalg.inv(matrix).ravel(),
-    }
-    return walks.sparkSession.createDataFrame(pa.table(cells))
-
-
-def _solve(walks: DataFrame, hubs: list[str]) -> DataFrame:
-    """``wins`` and ``stays`` per origin: reached directly, or by way of a last hub."""
-    target = F.col("target")
-    at_last_hub = _followed_by(walks, _hub_visits(walks, hubs)).toDF("start", "hub", "visits")
-    goals = at_last_hub.withColumn("goal", F.explode(F.array("start", F.lit(None))))
-    last_leg = (F.col("hub") == F.col("origin")) & F.col("goal").eqNullSafe(target)
-    through_hubs = goals.join(walks, last_leg).selectExpr(
-        "start AS origin", "target", "visits * chance AS chance"
-    )
-    return (
-        stack([walks, through_hubs])
-        .groupBy("origin")
-        .agg(
-            total(F.when(target.isNull(), F.col("chance"))).alias("wins"),
-            (1 + total(F.when(target == F.col("origin"), F.col("chance")))).alias("stays"),
-        )
-    )
+    solution, residual = np.zeros_like(goal), goal.copy()
+    directions, images = np.empty((2, _DIRECTIONS, len(goal)))
+    known = 0
+    while np.linalg.norm(residual) > _TOLERANCE * np.linalg.norm(goal):
+        image = system(residual)
+        overlaps = images[:known] @ image
+        image -= overlaps @ images[:known]
+        length = np.linalg.norm(image)
+        directions[known] = (residual - overlaps @ directions[:known]) / length
+        images[known] = image / length
+        step = images[known] @ residual
+        solution += step * directions[known]
+        residual -= step * images[known]
+        known = (known + 1) % min(_DIRECTIONS, len(goal))
+    return solution

@@ -9,7 +9,7 @@ from sendtally.functions.dates import DateRange, day_end
 from sendtally.functions.names import one_off_date, rename_tag
 from sendtally.functions.text import filled
 from sendtally.operators.keyed import latest, lookup, without_keys
-from sendtally.operators.timeline import LONG_HISTORY_ROWS, Timeline
+from sendtally.operators.timeline import SLICE_ROWS, Timeline
 
 
 def recently_edited(campaigns: DataFrame, day: date) -> DataFrame:
@@ -44,16 +44,16 @@ def one_offs(catalogue: DataFrame, days: DateRange | None = None) -> DataFrame:
 
 
 def apply_renames(
-    catalogue: DataFrame, edits: DataFrame, long_history: int = LONG_HISTORY_ROWS
+    catalogue: DataFrame, edits: DataFrame, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """The catalogue after the edits, applied in order of arrival; none inserts a row.
 
     An edit overwrites ``name`` and ``last_edited``, and each change of name leaves the former name
     behind as a tag. An id's edits are reduced to one row before they meet the catalogue.
     """
-    timeline = Timeline.measure(edits, "id", ["edit_id"], long_history)
+    timeline = Timeline("id", ["edit_id"], slice_rows)
     changes = edits.select("id", "edit_id", "name", "last_edited").dropna(subset="id").distinct()
-    steps = timeline.scan(changes, previous={"before": F.struct("name")})
+    steps = timeline.scan(timeline.cut(changes), previous={"before": F.struct("name")})
     tag = rename_tag(F.col("before.name"), F.col("name"))
     numbered_tag = F.when(tag.isNotNull(), F.struct("edit_id", tag.alias("tag")))
     effects = steps.groupBy("id").agg(
@@ -102,13 +102,13 @@ def merge_edits(catalogue: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def name_history(edits: DataFrame, long_history: int = LONG_HISTORY_ROWS) -> DataFrame:
+def name_history(edits: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Which name each campaign had from when to when, by edit time rather than by arrival."""
     usable = edits.where(filled("id")).dropna(subset=["name", "last_edited"])
     named = usable.select("id", F.col("last_edited").alias("valid_from"), "edit_id", "name")
-    timeline = Timeline.measure(named, "id", ["valid_from"], long_history)
+    timeline = Timeline("id", ["valid_from"], slice_rows)
     states = latest(named, ["id", "valid_from"], "edit_id")
-    steps = timeline.scan(states, previous={"former_name": F.col("name")})
+    steps = timeline.scan(timeline.cut(states), previous={"former_name": F.col("name")})
     changes = steps.where(~F.col("name").eqNullSafe(F.col("former_name")))
     numbered = timeline.scan(changes, totals={"version": F.lit(1)})
     periods = timeline.scan(numbered, previous={"valid_to": F.col("valid_from")}, backward=True)

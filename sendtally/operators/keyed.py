@@ -3,9 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SLICE_BITS = 10
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
@@ -35,6 +37,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def sum_before(value: Column, groups: Sequence[Column | str], order: Sequence) -> Column:
+    """The sum of ``value`` over the earlier rows of a group that is known to be small."""
+    earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+
+def with_offsets(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], size: Column
+) -> DataFrame:
+    """Add ``offset``, the total ``size`` of the group's earlier rows, for groups of any size.
+
+    The first ``order`` column is a 64-bit hash. Its leading bits cut every group into 1,024 even
+    slices, which are summed side by side; one total per slice carries the sum across the cuts.
+    """
+    keys = [*groups, "_slice"]
+    sliced = rows.withColumn("_slice", F.shiftright(order[0], 64 - _SLICE_BITS))
+    carried = sliced.groupBy(*keys).agg(sum_before(F.sum(size), groups, ["_slice"]).alias("_base"))
+    return (
+        sliced.withColumn("offset", sum_before(size, keys, order))
+        .join(carried, keys)
+        .withColumn("offset", F.col("offset") + F.col("_base"))
+        .drop("_slice", "_base")
+    )
+
+
 def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``. Here nulls are equal to each other."""
     return _filter_by_keys(rows, others, keys, "left_semi")

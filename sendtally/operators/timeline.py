@@ -1,87 +1,71 @@
 """Running totals and look-backs along each key's history, without one task per history.
 
-A window partitioned by visitor would put all of a crawler's sessions into one task. Here a long
-history of n rows is cut into about sqrt(n) consecutive slices. Windows run inside the slices, and
-one summary row per slice carries totals and last values across the cuts. The result equals that of
-the plain window, and if no history is long, the plain window is all that runs.
+A window partitioned by visitor would put all of a crawler's sessions into one task. Here the rows
+are sorted across range partitions and cut into slices of a fixed number of rows, however their
+times are spread. Windows run inside the slices, and one summary row per slice carries totals and
+last values across the cuts. The result equals that of the plain window.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LONG_HISTORY_ROWS = 2_000
+from sendtally.session import checkpointed
 
-# Only the longest histories are sliced. Any other holds at most 1/2000 of the rows.
-_MOST_SLICED_KEYS = 2_000
+SLICE = "_slice"
+SLICE_ROWS = 2_000
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """How rows line up: by ``order`` within ``key``.
-
-    The first order column is a number or a timestamp, and ``slice_widths`` says how far apart the
-    cuts lie along it for the keys that are sliced. No key or order column may be null.
-    """
+    """How rows line up: by ``order`` within ``key``. None of these columns may be null."""
 
     key: str
     order: Sequence[str]
-    slice_widths: Mapping[Any, float]
+    slice_rows: int = SLICE_ROWS
 
-    @classmethod
-    def measure(
-        cls, rows: DataFrame, key: str, order: Sequence[str], long_history: int = LONG_HISTORY_ROWS
-    ) -> "Timeline":
-        """Find the keys with more than ``long_history`` rows, in one pass over two columns."""
-        position = F.col(order[0]).cast("double")
-        width = (F.max(position) - F.min(position)) / F.sqrt(F.count("*"))
-        longest = (
-            rows.groupBy(key)
-            .agg(F.count("*").alias("length"), F.greatest(width, F.lit(1.0)).alias("width"))
-            .where(F.col(key).isNotNull() & (F.col("length") > long_history))
-            .orderBy(F.desc("length"))
-            .take(_MOST_SLICED_KEYS)
-        )
-        return cls(key, order, {row[key]: row.width for row in longest})
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Number the rows' slices, rising along each history.
+
+        The numbers are stored, so that every later step and every retry sees the same cuts.
+        """
+        line = [self.key, *self.order]
+        ordered = rows.repartitionByRange(*line).sortWithinPartitions(*line)
+        number = F.expr(f"monotonically_increasing_id() DIV {self.slice_rows:d}")
+        return checkpointed(ordered.withColumn(SLICE, number))
 
     def scan(
         self,
-        rows: DataFrame,
+        sliced: DataFrame,
         totals: Mapping[str, Column] | None = None,
         previous: Mapping[str, Column] | None = None,
         within: Sequence[str] = (),
         backward: bool = False,
     ) -> DataFrame:
-        """Add running columns along each history, from its start or ``backward`` from its end.
+        """Add running columns to ``cut`` rows, from each history's start or ``backward``.
 
         Each of ``totals``, which must not be null, is summed up to and including the row. Each of
         ``previous`` gives its last non-null value strictly before the row. ``within`` names further
-        columns that divide a key's rows into separate histories.
+        columns that divide a key's rows into separate histories. The result can be scanned again.
         """
         totals, previous = totals or {}, previous or {}
         direction = F.desc if backward else F.asc
         history = [self.key, *within]
-        part = [*history, "_slice"] if self.slice_widths else history
-        if self.slice_widths:
-            rows = rows.withColumn("_slice", F.when(self._is_sliced(), self._slice()))
+        part = [*history, SLICE]
 
         ordered = Window.partitionBy(*part).orderBy(*map(direction, self.order))
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-        scanned = rows.withColumns(
+        scanned = sliced.withColumns(
             {name: F.sum(value).over(so_far) for name, value in totals.items()}
             | {name: F.last(value, True).over(before) for name, value in previous.items()}
         )
-        if not self.slice_widths:
-            return scanned
 
         earlier_slices = (
             Window.partitionBy(*history)
-            .orderBy(direction("_slice"))
+            .orderBy(direction(SLICE))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         last_by = F.min_by if backward else F.max_by
@@ -93,14 +77,7 @@ class Timeline:
             closing = last_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
             carried.append(F.last(closing, True).over(earlier_slices).alias(name))
             merged[name] = F.coalesce(F.col(name), F.col("_carried")[name])
-        slices = rows.where(self._is_sliced()).groupBy(*part).agg(*carried)
+        continues = (F.count("*").over(earlier_slices) > 0).alias("_continues")
+        slices = sliced.groupBy(*part).agg(continues, *carried).where("_continues")
         carry = slices.select(*part, F.struct(*merged).alias("_carried"))
-        return scanned.join(carry, part, "left").withColumns(merged).drop("_slice", "_carried")
-
-    def _is_sliced(self) -> Column:
-        return F.col(self.key).isin(*self.slice_widths)
-
-    def _slice(self) -> Column:
-        widths = F.create_map(*map(F.lit, chain.from_iterable(self.slice_widths.items())))
-        width = F.try_element_at(widths, F.col(self.key))
-        return F.floor(F.col(self.order[0]).cast("double") / width)
+        return scanned.join(carry, part, "left").withColumns(merged).drop("_carried")

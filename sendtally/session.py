@@ -1,10 +1,13 @@
 """Spark session defaults, the shared scratch folder and ways to reuse a computed frame."""
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +15,8 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _CHANGING_SETTINGS = threading.RLock()
+_SHIPPING = threading.Lock()
+_ARCHIVE = "sendtally.zip"
 
 _STARTUP = {
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -76,6 +81,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Hand this library's source to the executors, once, so that they need not have it installed."""
+    context, package = spark.sparkContext, Path(__file__).resolve().parent
+    with _SHIPPING:
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        with zipfile.ZipFile(packed := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = to_path(f"{scratch_folder(spark, 'library')}/{_ARCHIVE}")
+        system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        stream = system.create(path)
+        try:
+            stream.write(packed.getvalue())
+        finally:
+            stream.close()
+        context.addPyFile(system.makeQualified(path).toUri().toString())
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame of nullable columns that the optimiser knows to be empty."""
     return spark.range(0).where("false").drop("id").to(schema)

@@ -32,7 +32,7 @@ def rows_of(folder, name):
     ],
 )
 def test_slicing_long_histories_changes_no_result(spark, folder, analysis, table, name):
-    sliced = analysis(Inputs(spark, folder)[table], long_history=15)
+    sliced = analysis(Inputs(spark, folder)[table], slice_rows=15)
     assert_same_rows(sliced.toArrow(), sql_result(folder, statement(name)))
 
 
@@ -59,8 +59,8 @@ def chance_of_purchase(moves, removed=None):
     return np.linalg.solve(np.eye(len(states)) - chances[:, :-1], chances[:, -1])[states.index(())]
 
 
-@pytest.mark.parametrize("hubs", [3, 256])
-def test_removal_effects_equal_solving_the_chain_once_per_source(spark, folder, hubs):
+@pytest.mark.parametrize("block_sources", [3, 256])
+def test_removal_effects_equal_solving_the_chain_once_per_source(spark, folder, block_sources):
     """The start of a path is the state ``()``, and its end is whether it bought."""
     sessions = rows_of(folder, "unique_sessions")
     moves, position = Counter(), {}
@@ -76,13 +76,32 @@ def test_removal_effects_equal_solving_the_chain_once_per_source(spark, folder,
     effects = {s: 1 - chance_of_purchase(moves, s) / chance_of_purchase(moves) for s in counts}
     per_effect = sum(row["purchased"] for row in sessions) / sum(effects.values())
 
-    found = markov.removal_effects(Inputs(spark, folder)["web_sessions"], hubs, long_history=50)
+    found = markov.removal_effects(Inputs(spark, folder)["web_sessions"], block_sources, 50)
     assert tuples(found) == [
         (s, counts[s], pytest.approx(e, abs=1e-9), pytest.approx(e * per_effect, abs=1e-6))
         for s, e in sorted(effects.items())
     ]
 
 
+def test_a_thousand_sources_and_a_crawler_in_a_loop(spark):
+    random = np.random.default_rng(0)
+    paths = [[f"s{n}" for n in random.integers(1000, size=8)] for _ in range(1500)]
+    paths.append(["s1", *["ping", "pong"] * 3000, "s2"])
+    rows, moves = [], Counter()
+    for visitor, path in enumerate(paths):
+        buys = visitor % 5 == 0
+        moves.update(zip([(), *path], [*path, buys]))
+        rows += [visit(len(rows) + n, visitor=visitor, source=s) for n, s in enumerate(path)]
+        rows[-1]["totals"] = {"transactions": int(buys)}
+    found = markov.removal_effects(frame(spark, schemas.SESSIONS, rows))
+    effects = dict(tuples(found, "source", "removal_effect"))
+    assert effects.keys() == set().union(*paths)
+    whole = chance_of_purchase(moves)
+    for source in ("s2", "s500", "ping"):
+        expected = 1 - chance_of_purchase(moves, source) / whole
+        assert effects[source] == pytest.approx(expected, rel=1e-7)
+
+
 def test_removal_effects_are_null_without_a_purchase(spark):
     sessions = frame(spark, schemas.SESSIONS, [visit(1), visit(2, source="")])
     effects = markov.removal_effects(sessions)

@@ -14,7 +14,7 @@ from sendtally.operators.components import connected_components
 from sendtally.operators.fuzzy import near_matches
 from sendtally.operators.keyed import lookup
 from sendtally.operators.overlap import similar_sets
-from sendtally.operators.timeline import Timeline
+from sendtally.operators.timeline import SLICE, Timeline
 from sendtally.schemas import LONG, STRING, record
 from tests.support import frame, plan_of, tuples
 
@@ -40,10 +40,9 @@ def test_lookup_refuses_keys_of_different_types(spark):
 def test_a_sliced_scan_equals_a_walk_along_each_history(spark, events, backward):
     rows = [(key, time, number, value) for number, (key, time, value) in enumerate(events)]
     data = table(spark, rows, key=STRING, time=LONG, number=LONG, value=LONG)
-    timeline = Timeline.measure(data, "key", ["time", "number"], long_history=6)
-    assert timeline.slice_widths
+    timeline = Timeline("key", ["time", "number"], slice_rows=6)
     totals, previous = {"sum": F.col("time")}, {"last": F.col("value")}
-    scanned = timeline.scan(data, totals, previous, backward=backward)
+    scanned = timeline.scan(timeline.cut(data), totals, previous, backward=backward)
 
     expected, sums, lasts = [], {}, {}
     for key, time, number, value in sorted(rows, reverse=backward):
@@ -54,6 +53,16 @@ def test_a_sliced_scan_equals_a_walk_along_each_history(spark, events, backward)
     assert tuples(scanned, "number", "sum", "last") == sorted(expected)
 
 
+@pytest.mark.parametrize("time", ["if(id = 0, -7430400, id % 3600)", "0"], ids=["burst", "equal"])
+def test_slices_hold_equal_numbers_of_rows_however_the_times_are_spread(spark, time):
+    timeline = Timeline("key", ["time", "id"])
+    sliced = timeline.cut(spark.range(300_000).selectExpr("7 AS key", f"{time} AS time", "id"))
+    assert max(tuples(sliced.groupBy(SLICE).count(), "count")) == (2_000,)
+    scanned = timeline.scan(sliced, totals={"place": F.lit(1)}).toArrow()
+    places = scanned.sort_by([("time", "ascending"), ("id", "ascending")])["place"]
+    assert places.to_pylist() == list(range(1, 300_001))
+
+
 def test_components_of_a_chain_a_star_and_a_ring(spark):
     nodes = list(range(200))
     random.Random(0).shuffle(nodes)
@@ -68,7 +77,7 @@ def test_components_of_a_chain_a_star_and_a_ring(spark):
 
 
 def test_a_long_chain_is_one_component_and_size_estimates_stay_real(spark):
-    labels = connected_components(spark.range(20_000).selectExpr("id AS a", "id + 1 AS b"), 5_000)
+    labels = connected_components(spark.range(20_000).selectExpr("id AS a", "id + 1 AS b"))
     assert tuples(labels.groupBy("component").count(), "count") == [(20_001,)]
     assert re.search(r"sizeInBytes=[\d.]+ KiB", plan_of(labels, mode="cost"))
 
