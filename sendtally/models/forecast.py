@@ -16,9 +16,13 @@ from sendtally.functions.dates import DateRange
 from sendtally.functions.numbers import or_zero
 from sendtally.session import checkpointed
 
-_TREND_DAYS = 84
+_TREND_HALF_LIFE_DAYS = 42
 _SHARE_HALF_LIFE_DAYS = 21
 
+# How far, in logarithms, the daily growth and a weekday's factor are expected to lie from none.
+_USUAL_GROWTH, _USUAL_WEEKDAY_EFFECT = 0.01, 0.3
+_REWEIGHTINGS = 50
+
 
 def forecast_visits(
     sessions: DataFrame, last_training_day: date, days_ahead: int = 14
@@ -44,17 +48,24 @@ def forecast_visits(
 
 
 def _project(totals: Mapping[date, int], last_day: date, days_ahead: int) -> Sequence[float]:
-    """A straight trend times weekday factors, both from medians so that sale days do not count."""
-    first_day = max(min(totals, default=last_day), last_day - timedelta(_TREND_DAYS - 1))
-    history = np.array([totals.get(day, 0) for day in DateRange(first_day, last_day)], float)
-    weeks = history[len(history) % 7 :].reshape(-1, 7)
-    levels = np.median(weeks, axis=1)
-    if len(weeks) < 3 or not levels.all():
-        return [float(history[-28:].mean())] * days_ahead
-    earlier, later = np.triu_indices(len(weeks), 1)
-    slope = np.median((levels[later] - levels[earlier]) / (later - earlier))
-    start = np.median(levels - slope * np.arange(len(weeks)))
-    in_weeks = (np.arange(weeks.size + days_ahead) - 3) / 7
-    trend = np.maximum(start + slope * in_weeks, levels.min() / 2)
-    weekday_factors = np.median(weeks / trend[: weeks.size].reshape(-1, 7), axis=0)
-    return (trend[weeks.size :] * np.resize(weekday_factors, days_ahead)).tolist()
+    """One model of all training days: the logarithm of a total is a level, a trend and a weekday.
+
+    Older days weigh less, and so do days far from the fit, such as sales. Trend and weekdays are
+    shrunk towards none in proportion to the noise, so a short or sparse history gives a flat line.
+    """
+    days = DateRange(min(totals, default=last_day), last_day)
+    history = np.log1p([totals.get(day, 0) for day in days])
+    offsets = np.arange(1 - len(history), days_ahead + 1)
+    design = np.column_stack([np.ones(len(offsets)), offsets, np.eye(7)[offsets % 7]])
+    past, future = design[: len(history)], design[len(history) :]
+    recency = 0.5 ** (-offsets[: len(history)] / _TREND_HALF_LIFE_DAYS)
+    prior = np.diag([0, _USUAL_GROWTH**-2, *[_USUAL_WEEKDAY_EFFECT**-2] * 7])
+    weights, noise = recency, 1.0
+    for _ in range(_REWEIGHTINGS):
+        weighted = past.T * weights
+        effects = np.linalg.solve(weighted @ past + noise**2 * prior, weighted @ history)
+        errors = np.abs(history - past @ effects)
+        typical = np.quantile(errors, 0.5, weights=recency, method="inverted_cdf")
+        noise = max(1.5 * typical, 1e-5)
+        weights = recency / (1 + (errors / (2.4 * noise)) ** 2)
+    return np.expm1((future @ effects).clip(0, history.max() + 1)).tolist()

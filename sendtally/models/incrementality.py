@@ -3,6 +3,8 @@
 A link (source and UTM name) also sells on quiet days, when nothing was sent for it. Those days
 teach how much it sells per unit of the shop's demand, which is measured by untagged web visits and
 so follows weekdays, growth and sale days. That rate gives the baseline for the days after a send.
+Quiet days count from a link's first sale or send: before that it did not fail to sell, it did not
+exist. A link with few quiet days borrows the rate of the other links of its source.
 
 It is an observational estimate: sales that a send merely moves from another link count as caused.
 """
@@ -10,27 +12,48 @@ It is an observational estimate: sales that a send merely moves from another lin
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sendtally.functions.channels import is_control
 from sendtally.functions.numbers import or_zero, rate, total
 from sendtally.functions.text import filled
 from sendtally.operators.facts import with_tracking_key
-from sendtally.operators.keyed import lookup
+from sendtally.operators.keyed import lookup, stack, without_keys
+from sendtally.operators.variations import explode_variations
 from sendtally.session import checkpointed
+from sendtally.sources.details import message_entries
+from sendtally.sources.responses import decode
+from sendtally.sources.series import series_shape, text_fields
 from sendtally.sources.sessions import once_per_session, visits, with_readable_date
 
 _LINK = ["source", "campaign"]
 _SEND = [*_LINK, "send_date"]
 
-# A link's own rate is blended with its source's as if that had been seen for this share of the
-# period, which gives a baseline to links that are sent so often that they have no quiet days.
-_PRIOR_SHARE = 0.1
+# A link's own rate is blended with its source's as if that had been seen on this many usual days.
+_PRIOR_DAYS = 3
+
+
+def campaigns_with_holdout(series_responses: DataFrame, detail_responses: DataFrame) -> DataFrame:
+    """The ``id`` of each campaign that has a control group in any response, superseded or not."""
+    points = decode(series_responses, series_shape(text_fields("variation_name"))).select(
+        F.col("campaign_id").alias("id"), F.explode("document.data.messages").alias("messages")
+    )
+    measured = explode_variations(points).where(is_control(F.col("variation.variation_name")))
+    declared = message_entries(detail_responses).where(is_control(F.col("name")))
+    return measured.select("id").union(declared.select("id")).distinct()
 
 
 def incremental_revenue(
-    facts: DataFrame, sessions: DataFrame, sales: DataFrame, effect_days: int = 7
+    facts: DataFrame,
+    sessions: DataFrame,
+    sales: DataFrame,
+    leave_out: DataFrame | None = None,
+    effect_days: int = 7,
 ) -> DataFrame:
     """Per campaign, the revenue booked in the ``effect_days`` from each send, less the baseline.
 
-    Campaigns that send the same link on the same day divide its result by their recipients.
+    Campaigns that send the same link on the same day divide its result by their recipients. Those
+    whose ``id`` is in ``leave_out`` get no row, but keep their share and their days are not quiet.
+    ``quiet_days`` is the fewest that any of a campaign's links has; with none of its own, the
+    baseline is ``borrowed`` and the estimate is weak.
     """
     claims = checkpointed(
         with_tracking_key(facts)
@@ -44,16 +67,19 @@ def incremental_revenue(
     )
     effects = sends.join(_effects(_days_after(sends, effect_days), sessions, sales), _SEND)
     share = F.coalesce(rate(F.col("recipients"), F.col("reach")), 1 / F.col("claimants"))
+    wanted = claims if leave_out is None else without_keys(claims, leave_out, ["id"])
     return (
-        lookup(claims, effects, _SEND)
+        lookup(wanted, effects, _SEND)
         .groupBy("id")
         .agg(
             F.size(F.collect_set("send_date")).cast("long").alias("send_days"),
             F.sum("recipients").alias("recipients"),
             F.sum(share * F.col("booked")).alias("booked_revenue"),
             F.sum(share * F.col("baseline")).alias("baseline_revenue"),
+            F.min("quiet_days").alias("quiet_days"),
         )
         .withColumn("incremental_revenue", F.col("booked_revenue") - F.col("baseline_revenue"))
+        .withColumn("borrowed", F.col("quiet_days") == 0)
     )
 
 
@@ -66,10 +92,9 @@ def _days_after(sends: DataFrame, effect_days: int) -> DataFrame:
 
 
 def _effects(days_after: DataFrame, sessions: DataFrame, sales: DataFrame) -> DataFrame:
-    """Each send's ``booked`` revenue and its ``baseline``."""
+    """Each send's ``booked`` revenue, its ``baseline`` and the ``quiet_days`` of its link."""
     untagged = once_per_session(visits(sessions).where(~filled("campaign")), "date")
     demand = checkpointed(with_readable_date(untagged.groupBy("date").count()))
-    all_demand = demand.agg(total("count")).first()[0]
     booked = (
         sales.dropna(subset="date")
         .distinct()
@@ -82,25 +107,50 @@ def _effects(days_after: DataFrame, sessions: DataFrame, sales: DataFrame) -> Da
         days_after.join(demand, "date", "left")
         .join(booked, [*_LINK, "date"], "full")
         .groupBy(*_SEND)
-        .agg(total("booked").alias("booked"), total("count").alias("demand"))
+        .agg(
+            total("booked").alias("booked"),
+            total("count").alias("demand"),
+            F.count("count").alias("days"),
+            F.min("date").alias("date"),
+        )
     )
-    quiet = F.col("send_date").isNull()
-    links = (
+    baseline = (F.col("rate") * F.col("demand")).alias("baseline")
+    sends = periods.dropna(subset="send_date").join(_quiet_rates(periods, demand), _LINK)
+    return sends.select(*_SEND, "booked", baseline, "quiet_days")
+
+
+def _quiet_rates(periods: DataFrame, demand: DataFrame) -> DataFrame:
+    """Each sent link's ``quiet_days``, and its ``rate`` of sales per unit of demand on such days."""
+    sent = (
         periods.groupBy(*_LINK)
         .agg(
-            total(F.when(quiet, F.col("booked"))).alias("quiet_booked"),
-            (all_demand - F.sum("demand")).cast("double").alias("quiet_demand"),
+            total(F.when(F.col("send_date").isNull(), F.col("booked"))).alias("quiet_booked"),
+            *(F.sum(name).alias(name) for name in ("demand", "days")),
+            F.min("date").alias("date"),
             F.count("send_date").alias("sends"),
         )
         .where("sends > 0")
     )
+    # One row per date, so this window is no longer than the calendar.
+    from_then_on = Window.orderBy(F.desc("date"))
+    lifetimes = (
+        stack([demand, sent.select("date")])
+        .groupBy("date")
+        .agg(
+            F.sum(total("count")).over(from_then_on).alias("all_demand"),
+            F.sum(F.count("count")).over(from_then_on).alias("all_days"),
+        )
+    )
+    links = checkpointed(
+        lookup(sent, lifetimes, ["date"])
+        .withColumn("quiet_demand", F.col("all_demand") - F.col("demand"))
+        .withColumn("quiet_days", F.col("all_days") - F.col("days"))
+    )
     pooled = or_zero(F.try_divide(F.sum("quiet_booked"), F.sum("quiet_demand")))
-    prior = _PRIOR_SHARE * all_demand
+    prior = _PRIOR_DAYS * demand.agg(or_zero(F.avg("count"))).first()[0]
     blended = F.try_divide(
         F.col("quiet_booked") + prior * F.col("pooled"), F.col("quiet_demand") + prior
     )
-    rates = lookup(links, links.groupBy("source").agg(pooled.alias("pooled")), ["source"]).select(
-        *_LINK, F.greatest(blended, F.lit(0.0)).alias("rate")
+    return lookup(links, links.groupBy("source").agg(pooled.alias("pooled")), ["source"]).select(
+        *_LINK, "quiet_days", F.greatest(blended, F.lit(0.0)).alias("rate")
     )
-    baseline = (F.col("rate") * F.col("demand")).alias("baseline")
-    return periods.where(~quiet).join(rates, _LINK).select(*_SEND, "booked", baseline)

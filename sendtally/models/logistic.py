@@ -1,17 +1,15 @@
 """Logistic regression on hashed features, shared by the models that predict a rate."""
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendtally.session import checkpointed
 
-_HASH_BUCKETS = 2**13
+HASH_FEATURES = 2**18
 
 
 def tokens(**categories: Column) -> Column:
@@ -19,14 +17,16 @@ def tokens(**categories: Column) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in categories.items()))
 
 
-def fit(examples: DataFrame, numeric: Sequence[str], penalty: float) -> PipelineModel:
-    """Fit rows of ``label`` (0 or 1), ``weight``, ``tokens`` and the ``numeric`` columns.
+def fit(examples: DataFrame, penalty: float, features: int = HASH_FEATURES) -> PipelineModel:
+    """Fit rows of ``label`` (0 or 1), ``weight`` and ``tokens``, where repeats count as amounts.
 
     Equal examples are merged into one weighted row first, so the iterations cost no more once the
     history holds every combination of features. One blank example of each label is added as a
     prior, so that even an empty or one-sided history gives a finite model.
+
+    Tokens are hashed to ``features`` weights. Raise that if there are more than a few ten thousand.
     """
-    merged = examples.groupBy("label", "tokens", *numeric).agg(F.sum("weight").alias("weight"))
+    merged = examples.groupBy("label", "tokens").agg(F.sum("weight").alias("weight"))
     # A fitted model holds on to its session, and in Spark 4.1 a session that has observed metrics
     # cannot be serialised. Starting the union from a new session keeps the model shippable.
     session = examples.sparkSession.newSession()
@@ -34,11 +34,9 @@ def fit(examples: DataFrame, numeric: Sequence[str], penalty: float) -> Pipeline
         F.col("id").cast("double").alias("label"),
         F.lit(0.5).alias("weight"),
         F.array().cast("array<string>").alias("tokens"),
-        *(F.lit(0.0).alias(name) for name in numeric),
     )
     stages = [
-        HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=_HASH_BUCKETS, binary=True),
-        VectorAssembler(inputCols=["hashed", *numeric], outputCol="features"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=features),
         LogisticRegression(weightCol="weight", regParam=penalty, maxIter=30, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(prior.unionByName(checkpointed(merged)))

@@ -44,7 +44,7 @@ def _with_tokens(sends: DataFrame) -> DataFrame:
     return sends.withColumn("tokens", F.concat(setting, label_words(F.col("original_name"))))
 
 
-def train(sends: DataFrame) -> PipelineModel:
+def train(sends: DataFrame, features: int = logistic.HASH_FEATURES) -> PipelineModel:
     """Learn from past ``push_sends``. Each is part opened and part not, weighted by its rate."""
     opened = F.least(F.greatest("open_rate", F.lit(0.0)), F.lit(1.0))
     examples = (
@@ -52,7 +52,7 @@ def train(sends: DataFrame) -> PipelineModel:
         .withColumn("label", F.explode(F.lit([0.0, 1.0])))
         .withColumn("weight", F.when(F.col("label") == 1, opened).otherwise(1 - opened))
     )
-    return logistic.fit(examples, numeric=(), penalty=0.005)
+    return logistic.fit(examples, penalty=0.005, features=features)
 
 
 def predict(model: PipelineModel, sends: DataFrame) -> DataFrame:

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 from sendtally.models import logistic
 from sendtally.sources.sessions import once_per_session, visits
 
+_PENALTY = 0.002
 _ENGAGEMENT = ("pageviews", "time_on_site")
 
+# A segment of a path, or a parameter of its query, with the character that introduces it.
+_SEGMENT = r"[/?&]?[^/?&]+"
+
 
 def _coarse_log(name: str) -> Column:
-    """The logarithm in steps of a third, so that similar sessions make one training example."""
-    return F.rint(3 * F.log1p(F.greatest(name, F.lit(0)))) / 3
+    """One token per third of the logarithm, so that similar sessions make one training example."""
+    return F.array_repeat(F.lit(name), F.rint(3 * F.log1p(F.greatest(name, F.lit(0)))).cast("int"))
 
 
 def _features(sessions: DataFrame) -> DataFrame:
-    """Origin, device, site section and engagement; nothing that reveals the purchase itself."""
+    """Origin, device, landing path and engagement; nothing that reveals the purchase itself."""
     page = F.col("landing_page")
     once = once_per_session(
         visits(sessions),
@@ -26,22 +30,19 @@ def _features(sessions: DataFrame) -> DataFrame:
         "device",
         "bounces",
         *_ENGAGEMENT,
-        F.regexp_extract(page, r"\A(/[^/?]*){1,2}", 0).alias("section"),
+        F.array_distinct(F.regexp_extract_all(page, F.lit(_SEGMENT), 0)).alias("segments"),
         F.regexp_count(page, F.lit("/")).alias("depth"),
     )
-    categories = ("source", "medium", "device", "bounces", "section", "depth")
-    return once.select(
-        "session_id",
-        "purchased",
-        logistic.tokens(**{name: F.col(name) for name in categories}).alias("tokens"),
-        *(_coarse_log(name).alias(name) for name in _ENGAGEMENT),
-    )
+    categories = ("source", "medium", "device", "bounces", "depth")
+    tokens = logistic.tokens(**{name: F.col(name) for name in categories})
+    lists = [tokens, F.coalesce("segments", F.array()), *map(_coarse_log, _ENGAGEMENT)]
+    return once.select("session_id", "purchased", F.concat(*lists).alias("tokens"))
 
 
-def train(sessions: DataFrame) -> PipelineModel:
-    """Learn from past sessions."""
+def train(sessions: DataFrame, features: int = logistic.HASH_FEATURES) -> PipelineModel:
+    """Learn from past sessions, with this many hashed ``features``."""
     labels = {"label": F.col("purchased").cast("double"), "weight": F.lit(1.0)}
-    return logistic.fit(_features(sessions).withColumns(labels), _ENGAGEMENT, penalty=0.002)
+    return logistic.fit(_features(sessions).withColumns(labels), _PENALTY, features)
 
 
 def score(model: PipelineModel, sessions: DataFrame) -> DataFrame:

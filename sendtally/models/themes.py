@@ -4,11 +4,9 @@ Names are too short to be mixtures of topics, so each gets one theme: its cluste
 unit-length TF-IDF vectors. No step depends on the language.
 """
 
-import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendtally.functions.names import label_words
@@ -16,18 +14,19 @@ from sendtally.functions.numbers import rate, total
 from sendtally.functions.text import filled
 from sendtally.models.clustering import k_means_fits
 from sendtally.operators.facts import outcome_totals
+from sendtally.operators.keyed import lookup, with_offsets
 from sendtally.session import checkpointed
 
 NO_THEME = -1
-_VOCABULARY_SIZE = 20_000
 _WORDS_PER_TITLE = 3
 _RESTARTS = 4
 
 
-def name_themes(catalogue: DataFrame, themes: int = 12) -> DataFrame:
+def name_themes(catalogue: DataFrame, themes: int = 12, features: int = 2**18) -> DataFrame:
     """Each campaign's ``theme`` and that theme's leading words, going by its latest name.
 
-    A name with no word that another campaign also uses gets ``NO_THEME``.
+    A name with no word that another campaign also uses gets ``NO_THEME``. Every other word counts.
+    Should there be more of them than ``features``, several share a dimension of the clustering.
     """
     campaigns = checkpointed(
         catalogue.where(filled("id"))
@@ -37,29 +36,25 @@ def name_themes(catalogue: DataFrame, themes: int = 12) -> DataFrame:
             (F.count_if(F.size(F.array_compact("tags")) > 0) == 0).alias("untagged"),
         )
     )
-    usage = campaigns.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = dict(usage.where("count > 1").orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE))
-    if not common:
+    used = campaigns.select("id", F.explode("words").alias("word"))
+    shared = used.groupBy("word").count().where("count > 1").withColumn("draw", F.xxhash64("word"))
+    vocabulary = checkpointed(with_offsets(shared, [], ["draw", "word"], F.lit(1)))
+    if not (dimensions := min(vocabulary.count(), features)):
         no_title = F.lit(None).cast("string").alias("top_words")
         return campaigns.select("id", "untagged", F.lit(NO_THEME).alias("theme"), no_title)
 
-    vocabulary = list(common)
-    rarity = np.log1p(campaigns.count() / np.array(list(common.values())))
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
-        ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-    ]
-    vectorise = PipelineModel(stages).transform
-    has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
-    model = _best_clustering(vectorise(campaigns.groupBy("words").count()).where(has_words), themes)
-    titles = [_title(centre, vocabulary) for centre in model.clusterCenters()]
-    return model.transform(vectorise(campaigns)).select(
-        "id",
-        "untagged",
-        F.when(has_words, F.col("prediction")).otherwise(NO_THEME).alias("theme"),
-        F.when(has_words, F.lit(titles)[F.col("prediction")]).alias("top_words"),
-    )
+    terms = checkpointed(lookup(used, vocabulary, ["word"], "inner"))
+    slots = F.sort_array(F.collect_set((F.col("offset") % dimensions).cast("string")))
+    counter = CountVectorizerModel.from_vocabulary(list(map(str, range(dimensions))), "slots", "tf")
+    worded = campaigns.join(terms.groupBy("id").agg(slots.alias("slots")), "id", "left")
+    counted = counter.transform(checkpointed(worded.withColumn("slots", F.coalesce("slots", F.array()))))
+    weighted = IDF(inputCol="tf", outputCol="weights").fit(counted).transform(counted)
+    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
+    has_words = F.size("slots") > 0
+    model = _best_clustering(vectors.where(has_words).groupBy("features").count(), themes)
+    theme = F.when(has_words, F.col("prediction")).otherwise(NO_THEME).alias("theme")
+    themed = checkpointed(model.transform(vectors).select("id", "untagged", theme))
+    return lookup(themed, _titles(themed, terms), ["theme"]).select(*themed.columns, "top_words")
 
 
 def _best_clustering(wordings: DataFrame, themes: int) -> KMeansModel:
@@ -72,9 +67,22 @@ def _best_clustering(wordings: DataFrame, themes: int) -> KMeansModel:
     return min(fits, key=lambda fit: fit.summary.trainingCost)
 
 
-def _title(centre: np.ndarray, vocabulary: list[str]) -> str:
-    leading = np.argsort(-centre, kind="stable")[:_WORDS_PER_TITLE]
-    return " ".join(vocabulary[word] for word in leading if centre[word] >= centre.max() / 3)
+def _titles(themed: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each theme's ``top_words``: those of most TF-IDF weight, unless far behind the first."""
+    weight = F.count("*") * F.log1p(themed.count() / F.max("count"))
+    ranking = Window.partitionBy("theme").orderBy(F.desc("weight"), "word")
+    ordered = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return (
+        terms.join(themed, "id")
+        .groupBy("theme", "word")
+        .agg(weight.alias("weight"))
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= _WORDS_PER_TITLE)
+        .withColumn("lead", F.first("weight").over(ranking))
+        .where(F.col("weight") >= F.col("lead") / 3)
+        .groupBy("theme")
+        .agg(F.array_join(ordered, " ").alias("top_words"))
+    )
 
 
 def results_by_theme(themed: DataFrame, facts: DataFrame) -> DataFrame:

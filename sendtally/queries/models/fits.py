@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sendtally.functions.dates import day_end
 from sendtally.models import open_rate, propensity, segments, themes
 from sendtally.models.forecast import forecast_visits
-from sendtally.models.incrementality import incremental_revenue
+from sendtally.models.incrementality import campaigns_with_holdout, incremental_revenue
 from sendtally.models.media_mix import media_mix
 from sendtally.queries.trial import SALE_DAY
 from sendtally.session import scratch_folder
@@ -74,10 +74,11 @@ def traffic_forecast(
 
 
 def incremental_revenue_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """Each campaign's booked revenue less what its links would have sold anyway."""
+    """For campaigns without a control group, booked revenue less what would have sold anyway."""
     inputs = Inputs(spark, folder)
+    tested = campaigns_with_holdout(inputs["series_responses"], inputs["detail_responses"])
     return incremental_revenue(
-        inputs["campaign_analytics"], inputs["web_sessions"], inputs["bi_conversions"]
+        inputs["campaign_analytics"], inputs["web_sessions"], inputs["bi_conversions"], tested
     )
 
 

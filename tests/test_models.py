@@ -14,7 +14,7 @@ from sendtally.models.media_mix import FAMILIES
 from sendtally.queries.models import fits
 from sendtally.queries.statements import statement
 from sendtally.sources.inputs import Inputs
-from tests.rows import DAY, NOON, fact, sale, visit
+from tests.rows import DAY, NOON, detail, email, fact, sale, series, visit
 from tests.support import dicts, frame, sql_result, tuples, write_inputs
 
 
@@ -153,6 +153,57 @@ def test_the_forecast_follows_weekdays_but_neither_a_sale_nor_the_future(spark):
     assert [forecast for _, forecast in found] == pytest.approx([usual(day) for day, _ in found])
 
 
+def test_the_oldest_training_day_moves_the_forecast(spark):
+    def forecast(oldest):
+        counts = [*np.random.default_rng(0).poisson(12, 97), oldest]
+        days = [DAY - timedelta(back) for back, count in enumerate(counts) for _ in range(count)]
+        rows = [visit(n, day=f"{day:%Y%m%d}") for n, day in enumerate(days)]
+        found = forecast_visits(frame(spark, schemas.SESSIONS, rows), DAY)
+        return sum(row["forecast"] for row in dicts(found))
+
+    assert forecast(oldest=8) > forecast(oldest=18) + 0.1
+
+
+def test_a_link_does_not_fail_to_sell_before_it_exists(spark, tmp_path):
+    """Links sell 10 a day once they exist. Only the sends of "late" and "busy" add anything."""
+    days = [DAY + timedelta(offset) for offset in range(-60, 21)]
+    ages = {"late": 28, "dud": 28, "busy": 7, "held": 28}
+    sales = [sale(10.0, link, day) for link, age in ages.items() for day in days[-age:]]
+    sales += [sale(500.0, "late"), sale(40.0, "busy", days[-1]), sale(900.0, "held")]
+    sends = [fact("late", "late"), fact("dud", "dud"), fact("busy", "busy", days[-7])]
+    folder = write_inputs(
+        tmp_path,
+        campaign_analytics=[*sends, fact("measured", "held"), fact("declared", "held")],
+        web_sessions=[visit(n, None, day=f"{day:%Y%m%d}") for n, day in enumerate(days)],
+        bi_conversions=sales,
+        series_responses=[series(1, "measured", email(0, "Control Group")), series(2, "measured", "")],
+        detail_responses=[detail(1, "declared", {"messages": [{"name": "Control Group"}]})],
+    )
+    found = fits.incremental_revenue_estimate(spark, folder)
+    assert tuples(found, "id", "incremental_revenue", "quiet_days", "borrowed") == [
+        ("busy", pytest.approx(40), 0, True),
+        ("dud", pytest.approx(0), 21, False),
+        ("late", pytest.approx(500), 21, False),
+    ]
+
+
+def test_the_baseline_predicts_quiet_days_that_are_held_out_as_pretended_sends(spark):
+    random = np.random.default_rng(0)
+    demand = {DAY + timedelta(offset): 3 + offset % 7 for offset in range(-60, 10)}
+    days = [f"{day:%Y%m%d}" for day, count in demand.items() for _ in range(count)]
+    sales = [
+        sale(float(random.poisson(link * count)), str(link), day)
+        for link in range(5, 45)
+        for day, count in list(demand.items())[link:]
+    ]
+    found = incremental_revenue(
+        frame(spark, schemas.FACTS, [fact(str(link), str(link)) for link in range(5, 45)]),
+        frame(spark, schemas.SESSIONS, [visit(n, None, day=day) for n, day in enumerate(days)]),
+        frame(spark, schemas.SALES, sales),
+    ).toPandas()
+    assert found.incremental_revenue.abs().sum() < 0.05 * found.booked_revenue.sum()
+
+
 def test_incremental_revenue_recovers_a_planted_effect(spark):
     """Both links sell 10 per untagged visit, also on the sale day; only A's send adds anything."""
     demand = {DAY + timedelta(offset): 2 for offset in range(-20, 20)} | {DAY: 9}
@@ -196,3 +247,22 @@ def test_fewer_wordings_than_themes_each_get_their_own(spark):
     rows = [{"id": f"{name}/{n}", "name": name} for name in names for n in range(2)]
     themed = themes.name_themes(frame(spark, schemas.CAMPAIGNS, rows), themes=12)
     assert tuples(themed.groupBy("theme").count(), "count") == [(2,)] * 3
+
+
+@pytest.mark.parametrize("features", [100, 2**18])
+def test_every_campaign_that_shares_a_word_has_a_theme(spark, features):
+    word = "translate(string(id DIV 2 + 10), '0123456789', 'abcdefghij')"
+    catalogue = spark.range(50_000).selectExpr("string(id) AS id", f"{word} AS name")
+    themed = themes.name_themes(catalogue.to(schemas.CAMPAIGNS), 3, features)
+    assert themed.where(f"theme != {themes.NO_THEME} AND top_words != ''").count() == 50_000
+
+
+def test_every_segment_of_a_landing_page_can_count(spark):
+    def landing(session_id, last, **totals):
+        return visit(session_id, **totals) | {"landing_page": f"/shop/toys/wood/{last}"}
+
+    history = [landing(n, n % 2, transactions=n % 2) for n in range(40)]
+    model = propensity.train(frame(spark, schemas.SESSIONS, history))
+    later = frame(spark, schemas.SESSIONS, [landing(n, n) for n in range(2)])
+    (_, browsing), (_, buying) = tuples(propensity.score(model, later), "session_id", "score")
+    assert browsing < 0.1 < 0.9 < buying
