@@ -8,6 +8,7 @@ from sendtally.functions.text import filled
 from sendtally.operators.facts import outcome_totals
 from sendtally.operators.keyed import lookup
 from sendtally.operators.variations import all_variations
+from sendtally.session import checkpointed
 
 
 def _arms(facts: DataFrame) -> DataFrame:
@@ -17,7 +18,8 @@ def _arms(facts: DataFrame) -> DataFrame:
 
 def ab_significance(facts: DataFrame, critical_z: float = 1.96) -> DataFrame:
     """A two-proportion z-test of each variation against its campaign's first one by name."""
-    arms = _arms(facts).where("recipients > 0 AND conversions BETWEEN 0 AND recipients")
+    testable = "recipients > 0 AND conversions BETWEEN 0 AND recipients"
+    arms = checkpointed(_arms(facts).where(testable))
     baselines = arms.groupBy("id").agg(
         F.min(F.struct("variation_name", "recipients", "conversions")).alias("base")
     )
@@ -47,19 +49,20 @@ def sample_ratio_check(facts: DataFrame, critical_z: float = 3.09) -> DataFrame:
 
     A test that was meant to be even and is not has a broken assignment, which voids its result. The
     chi-square statistic becomes a z-score by the Wilson-Hilferty rule; 3.09 stands for p = 0.001.
+    An arm that reached nobody counts with size 0, since that is the worst imbalance of all.
     """
     size, arms = F.col("recipients"), F.col("arms")
     spread = 2 / (9 * (arms - 1))
     return (
         _arms(facts)
-        .where(size > 0)
+        .withColumn("recipients", F.greatest(size, F.lit(0)))
         .groupBy("id")
         .agg(
             F.count("*").alias("arms"),
             F.sum(size).alias("recipients"),
-            (F.count("*") * F.var_pop(size) / F.avg(size)).alias("chi_square"),
+            F.try_divide(F.count("*") * F.var_pop(size), F.avg(size)).alias("chi_square"),
         )
-        .where(arms > 1)
+        .where((arms > 1) & (size > 0))
         .withColumn("z", (F.cbrt(F.col("chi_square") / (arms - 1)) - 1 + spread) / F.sqrt(spread))
         .withColumn("uneven", F.col("z") > critical_z)
     )

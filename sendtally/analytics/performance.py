@@ -75,7 +75,7 @@ def weekly_top_campaigns(facts: DataFrame, places: int = 10) -> DataFrame:
     """
     week = week_start(F.col("date")).alias("week")
     board = F.struct(week, F.col("utm_campaign_medium").alias("medium"))
-    weekly = (
+    weekly = checkpointed(
         facts.dropna(subset=["date", "id"])
         .distinct()
         .groupBy(board.alias("board"), "id")
@@ -141,7 +141,9 @@ def day_adjusted_rates(facts: DataFrame, iterations: int = 10) -> DataFrame:
     scan that exchanges only one number per date.
     """
     cells = daily_outcomes(facts).where("recipients > 0 AND conversions >= 0")
-    cell = F.struct(F.unix_date("date").alias("day"), "recipients", "conversions")
+    dates = facts.agg(F.sort_array(F.collect_set(F.unix_date("date")))).first()[0]
+    day = F.array_position(F.from_json(F.lit(json.dumps(dates)), "array<int>"), F.unix_date("date"))
+    cell = F.struct(day.cast("int").alias("day"), "recipients", "conversions")
     campaigns = checkpointed(
         cells.groupBy("id").agg(
             F.count("*").alias("days"),
@@ -161,9 +163,8 @@ def day_adjusted_rates(facts: DataFrame, iterations: int = 10) -> DataFrame:
 
 
 def _rate_given(day_factors: dict[int, float]) -> Column:
-    first, last = min(day_factors, default=0), max(day_factors, default=0)
-    by_day = json.dumps([day_factors.get(day, 0) for day in range(first, last + 1)])
+    by_day = json.dumps([day_factors.get(day, 0) for day in range(max(day_factors, default=0) + 1)])
     factors = F.from_json(F.lit(by_day), "array<double>")
-    weighted = F.transform("cells", lambda cell: cell.recipients * factors[cell.day - first])
+    weighted = F.transform("cells", lambda cell: cell.recipients * factors[cell.day])
     exposure = F.aggregate(weighted, F.lit(0.0), lambda so_far, more: so_far + more)
     return or_zero(F.try_divide("conversions", exposure))

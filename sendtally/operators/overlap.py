@@ -15,6 +15,7 @@ from sendtally.session import checkpointed
 # full. It keeps large sets that share a few members by chance from being compared.
 _EVIDENCE = 1 / 8
 _TIE_BREAKS = 16
+_SETS_PER_SALT = 64
 _FLOAT_SLACK = 1e-6
 
 
@@ -65,7 +66,8 @@ def _rank_members(memberships: DataFrame, min_size: int) -> DataFrame:
     commonness = F.floor(4 * F.log2("count")) * _TIE_BREAKS
     tier = commonness + F.pmod(F.xxhash64("member"), F.lit(_TIE_BREAKS))
     shared = distinct.groupBy("member").count().where("count > 1")
-    tiers = shared.select("member", tier.alias("tier"))
+    salts = F.ceil(F.col("count") / _SETS_PER_SALT)
+    tiers = shared.select("member", tier.alias("tier"), salts.alias("salts"))
     sized = lookup(distinct, sizes, ["set"], "inner")
     return checkpointed(lookup(sized, tiers, ["member"], "inner"))
 
@@ -81,18 +83,21 @@ def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
     placed = lookup(ranked, tails, ["set", "tier"], "inner")
     overlap_share = threshold / (1 + threshold)
 
-    def rare_members(side: str, least_overlap: float) -> DataFrame:
+    def rare_members(side: str, least_overlap: float, salt: Column) -> DataFrame:
         early = F.col("tail") > (1 - _EVIDENCE) * least_overlap * F.col("size") - _FLOAT_SLACK
-        columns = placed.where(early).select("member", "set", "size", "tail")
-        return columns.toDF("member", side, f"{side}_size", f"{side}_tail")
+        columns = placed.where(early).select("member", salt, "set", "size", "tail")
+        return columns.toDF("member", "salt", side, f"{side}_size", f"{side}_tail")
 
     def by_size(side: str) -> Column:
         return F.struct(F.col(f"{side}_size").alias("size"), F.col(side).alias("set"))
 
     needed = overlap_share * (F.col("small_size") + F.col("large_size")) - _FLOAT_SLACK
+    # A member that is among the rare ones of many sets is joined in several tasks.
+    one_salt = F.pmod(F.xxhash64("set"), F.col("salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     return (
-        rare_members("small", 2 * overlap_share)
-        .join(rare_members("large", threshold), "member")
+        rare_members("small", 2 * overlap_share, one_salt)
+        .join(rare_members("large", threshold, every_salt), ["member", "salt"])
         .where(by_size("small") < by_size("large"))
         .where(F.least("small_tail", "large_tail") > (1 - _EVIDENCE) * F.ceil(needed))
         .groupBy("small", "small_size", "large", "large_size")

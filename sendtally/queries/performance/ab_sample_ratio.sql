@@ -1,10 +1,9 @@
 -- uses: unique_facts
 WITH sizes AS (
-    SELECT id, sum(unique_recipients) AS n, avg(n) OVER (PARTITION BY id) AS even
+    SELECT id, greatest(sum(unique_recipients), 0) AS n, avg(n) OVER (PARTITION BY id) AS even
     FROM unique_facts
     WHERE id IS NOT NULL AND variation_name <> ''
     GROUP BY id, variation_name
-    HAVING n > 0
 )
 SELECT
     id,
@@ -15,4 +14,4 @@ SELECT
     z > 3.09 AS uneven
 FROM sizes
 GROUP BY id
-HAVING arms > 1
+HAVING arms > 1 AND sum(n) > 0
