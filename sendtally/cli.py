@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, plus ``stream`` and ``query``."""
+"""The command line: one subcommand per job, plus ``stream``, ``sql`` and ``query``."""
 
 import argparse
 import inspect
@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sendtally.functions.dates import DateRange
 from sendtally.operators.validation import CHECKS
-from sendtally.plans import catalogue, details, facts, responses, sessions
+from sendtally.plans import catalogue, details, facts, repairs, responses, sessions
 from sendtally.plans.backfill import STAGES, backfill
-from sendtally.plans.report import write_report
+from sendtally.plans.report import refresh_report, sessions_for, write_report
 from sendtally.plans.runs import Run
 from sendtally.plans.warehouse import REGISTERED, TABLES, Warehouse
 from sendtally.queries import all_queries
@@ -40,6 +40,7 @@ JOBS = {
     "upsert-catalogue": (catalogue.upsert_catalogue, ["campaign_edits"], []),
     "name-history": (catalogue.build_name_history, ["campaign_edits"], []),
     "load-details": (details.load_campaign_details, ["detail_responses"], []),
+    "load-messages": (details.load_campaign_messages, ["detail_responses"], []),
     "recent-sends": (details.deliver_recent_sends, ["detail_responses"], ["run_date"]),
     "advance-timestamps": (details.advance_timestamps, ["detail_responses"], []),
     "snapshot": (responses.snapshot_variations, ["series_responses"], ["run_date"]),
@@ -50,10 +51,16 @@ JOBS = {
     "dedupe-facts": (facts.dedupe_facts, [], ["days"]),
     "shard-sessions": (sessions.shard_sessions, ["web_sessions"], []),
     "summarise-reach": (sessions.summarise_reach, ["web_sessions"], ["days"]),
-    "report": (
-        write_report,
-        ["web_sessions", "bi_conversions"],
-        ["days", "replace", "count_sessions_once"],
+    "refresh-report": (refresh_report, ["web_sessions", "bi_conversions"], []),
+    "update-campaign": (
+        repairs.update_campaign,
+        ["campaign_edits", "detail_responses"],
+        ["campaign_id"],
+    ),
+    "rekey-facts": (
+        repairs.rekey_renamed_facts,
+        ["campaign_edits", "web_sessions", "bi_conversions"],
+        [],
     ),
 }
 
@@ -71,6 +78,8 @@ _OPTIONS = {
     "days": {"type": _days, "metavar": "FIRST[/LAST]", "help": "default: all dates"},
     "replace": {"action": "store_true", "help": "replace stored rows instead of appending"},
     "count_sessions_once": {"action": "store_true", "help": "do not multiply web figures"},
+    "from_shards": {"action": argparse.BooleanOptionalAction, "help": "default: if they exist"},
+    "campaign_id": {"required": True, "help": "the campaign to update"},
     "path": {"required": True, "help": "a file or folder of JSON lines"},
     "max_bad_lines": {"type": int, "default": 0, "help": "misfits to quarantine without failing"},
 }
@@ -101,12 +110,13 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--days", type=_days, metavar="FIRST[/LAST]", required=True)
     sub.add_argument("--run-id", help="give the id of a stopped run to resume it")
     sub.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
-    sub.add_argument("--from-shards", action="store_true", help="read the stored session shards")
+    _add_options(sub, "from_shards")
+    sub = command("report", _report, "inputs", "warehouse", about=write_report)
+    _add_options(sub, "days", "replace", "count_sessions_once", "from_shards")
 
     for name, (job, tables, options) in JOBS.items():
         sub = command(name, _job, *(["inputs"] if tables else []), "warehouse", about=job)
-        for option in options:
-            sub.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
+        _add_options(sub, *options)
     command("validate", _validate, "inputs", "warehouse", about=responses.validate_responses)
 
     table = {"choices": TABLES, "metavar": "TABLE"}
@@ -114,27 +124,34 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("adopt", _adopt, "warehouse")
     sub.add_argument("table", **table)
     sub.add_argument("parquet_path")
+    sub.add_argument("--copy", action="store_true", help="copy it into dates or buckets right away")
     command("compact", _compact, "warehouse").add_argument("table", **table)
     command("unused", _unused, "warehouse").add_argument("table", **table)
     show = command("show", _show, "warehouse")
     show.add_argument("table", **table)
+    sql = command("sql", _sql, "warehouse")
+    sql.add_argument("statement")
 
     sub = command("stream", _stream, "landing", "checkpoint", "warehouse")
     sub.add_argument("name", choices=STREAMS)
     sub.add_argument("--files-per-batch", type=int)
     sub.add_argument("--state-partitions", type=int, help="fixed at the first start")
-    sub.add_argument("--spread-copies", action=argparse.BooleanOptionalAction, default=True)
     sub.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
-    sub.add_argument("--horizon", help="such as '7 days'; default: no row is too late")
+    sub.add_argument("--set", **_pairs("PARAMETER=VALUE", "such as salts=16 for conversions"))
 
     query = command("query", _query, "inputs")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--set", **_pairs("PARAMETER=VALUE", "such as day=2022-06-02"))
-    for sub in (show, query):
+    for sub in (show, sql, query):
         sub.add_argument("--output", help="a new Parquet folder; default: print the first rows")
     return parser
 
 
+def _add_options(parser: argparse.ArgumentParser, *names: str) -> None:
+    for name in names:
+        parser.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[name])
+
+
 def _pairs(metavar: str, about: str) -> dict:
     def assignment(text: str) -> tuple[str, str]:
         name, value = text.split("=", 1)
@@ -171,6 +188,14 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
         _print_log(run)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    run, inputs = Run(_warehouse(spark, args)), Inputs(spark, args.inputs)
+    visits = sessions_for(run.warehouse, inputs, args.days, args.from_shards)
+    sales = inputs["bi_conversions"]
+    write_report(run, visits, sales, args.days, args.replace, args.count_sessions_once)
+    _print_log(run)
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     job, tables, options = JOBS[args.command]
     run = Run(_warehouse(spark, args))
@@ -192,8 +217,11 @@ def _ensure_tables(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start a table from existing Parquet data, which is neither copied nor changed."""
-    _warehouse(spark, args)[TABLES[args.table]].adopt(args.parquet_path)
+    """Start a table from existing Parquet data, which is never changed."""
+    table = _warehouse(spark, args)[TABLES[args.table]]
+    table.adopt(args.parquet_path)
+    if args.copy:
+        table.overwrite(table.read())
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -212,21 +240,32 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(_table(spark, args).read(), args.output)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run SQL against the stored tables and the quarantine, which go by their names."""
+    _deliver(_warehouse(spark, args).sql(args.statement), args.output)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep tables current from a folder of arriving files."""
-    options = ("files_per_batch", "interval", "horizon", "state_partitions", "spread_copies")
+    options = ("files_per_batch", "interval", "state_partitions")
     feed = Feed(args.landing, args.checkpoint, **{name: getattr(args, name) for name in options})
-    wait_for(STREAMS[args.name](_warehouse(spark, args), feed))
+    job = STREAMS[args.name]
+    wait_for(job(_warehouse(spark, args), feed, **_parameters(job, args)))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, leaving all tables unchanged."""
     query = all_queries()[args.name]
-    parameters = inspect.signature(query).parameters
+    _deliver(query(spark, args.inputs, **_parameters(query, args)), args.output)
+
+
+def _parameters(function: Callable, args: argparse.Namespace) -> dict:
+    """The values given with ``--set``, each converted to the type of its parameter's default."""
+    parameters = inspect.signature(function).parameters
     kinds = {name: type(p.default) for name, p in parameters.items() if p.default is not p.empty}
     values = {}
     for name, text in args.set:
         if name not in kinds:
             raise SystemExit(f"{args.name} has no parameter {name}; it has: {', '.join(kinds)}")
         values[name] = date.fromisoformat(text) if kinds[name] is date else kinds[name](text)
-    _deliver(query(spark, args.inputs, **values), args.output)
+    return values

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from sendtally.functions.channels import PUSH_PLATFORMS
 from sendtally.functions.dates import utc_midnight
+from sendtally.functions.names import utm_triple, variation_utm_name
 from sendtally.functions.numbers import total
+from sendtally.operators.keyed import lookup
 from sendtally.schemas import FACTS, PUSH_COUNTERS, PUSH_FACTS, UTM_COLUMNS
 from sendtally.sources.sessions import TRACKING_KEY
 
@@ -29,6 +31,19 @@ def with_tracking_key(facts: DataFrame) -> DataFrame:
     return facts.withColumnsRenamed(dict(zip(UTM_COLUMNS, TRACKING_KEY)))
 
 
+def with_current_names(facts: DataFrame, names: DataFrame) -> DataFrame:
+    """The facts under their id's ``name`` and its UTM triple; rows that change are ``stale``."""
+    name = F.col("name")
+    stale = name.isNotNull() & ~name.eqNullSafe(F.col("original_name"))
+    source, medium, utm_name = utm_triple(name)
+    current = (name, source, medium, variation_utm_name(utm_name, F.col("variation_name")))
+    changed = {
+        column: F.when(stale, value).otherwise(F.col(column))
+        for column, value in zip(("original_name", *UTM_COLUMNS), current)
+    }
+    return lookup(facts, names, ["id"]).withColumns(changed | {"stale": stale}).drop("name")
+
+
 def flatten_push(rows: DataFrame) -> DataFrame:
     """Replace the push structs, in place, by columns such as ``ios_sent`` and ``android_sent``."""
     columns = []

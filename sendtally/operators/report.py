@@ -21,7 +21,7 @@ SALES_FIGURES = ("bi_conversion", "bi_revenue")
 PICKED_COLUMNS = tuple(n for n in REPORT.names if n in FACTS.names and n not in REPORT_KEY)
 
 
-def keyed_sessions(sessions: DataFrame, *extra_columns: str) -> DataFrame:
+def keyed_sessions(sessions: DataFrame) -> DataFrame:
     """What the report needs of each session that has a whole UTM triple, under the facts' names."""
     traffic = F.col("traffic_source")
     return sessions.select(
@@ -32,7 +32,6 @@ def keyed_sessions(sessions: DataFrame, *extra_columns: str) -> DataFrame:
         "totals.bounces",
         "totals.transactions",
         "totals.total_transaction_revenue",
-        *extra_columns,
     ).where(" AND ".join(f"{name} IS NOT NULL" for name in UTM_COLUMNS))
 
 

@@ -3,9 +3,8 @@
 from sendtally.functions.dates import DateRange
 from sendtally.plans.catalogue import sync_catalogue
 from sendtally.plans.facts import load_one_offs
-from sendtally.plans.report import write_report
+from sendtally.plans.report import sessions_for, write_report
 from sendtally.plans.runs import Run
-from sendtally.plans.warehouse import SESSION_SHARDS
 from sendtally.sources.inputs import Inputs
 
 STAGES = ("sync_catalogue", "load_one_offs", "write_report")
@@ -16,19 +15,16 @@ def backfill(
     inputs: Inputs,
     days: DateRange,
     stop_after: str = STAGES[-1],
-    from_shards: bool = False,
+    from_shards: bool | None = None,
 ) -> None:
     """Sync the catalogue, load the one-offs' facts and replace the report, all for ``days``.
 
     A range is one pass per stage, not one per date. Each stage commits whole and then logs itself,
     so running again under the same run id resumes at the first unfinished stage. A new run over the
-    same days gives the same tables. ``from_shards`` reads the stored session shards of these days
-    in place of the raw export.
+    same days gives the same tables. Sessions come from the days' shards where those are stored,
+    unless ``from_shards`` decides otherwise.
     """
-    if from_shards:
-        sessions = run.warehouse.existing(SESSION_SHARDS).read(days)
-    else:
-        sessions = inputs["web_sessions"]
+    sessions = sessions_for(run.warehouse, inputs, days, from_shards)
     _pin_days(run, days)
     stages = {
         "sync_catalogue": lambda: sync_catalogue(run, inputs["list_pages"], days.first),

@@ -42,9 +42,12 @@ def sync_catalogue(run: Run, list_pages: DataFrame, day: date) -> Load:
 
 
 def rename_campaigns(run: Run, edits: DataFrame) -> Load:
-    """Apply edits to the stored campaigns, keeping each former name as a tag."""
+    """Apply edits to the stored campaigns, keeping each former name as a tag.
+
+    Only the buckets of the edited ids are read and rewritten.
+    """
     catalogue = run.warehouse.existing(CATALOGUE)
-    load = catalogue.overwrite(operators.apply_renames(catalogue.read(), edits))
+    load = catalogue.update(edits, lambda stored: operators.apply_renames(stored, edits))
     run.record("rename_campaigns", campaigns=load.rows)
     return load
 

@@ -11,9 +11,9 @@ from sendtally.operators.details import advance_times, is_usable, sent_yesterday
 from sendtally.operators.lookups import answers
 from sendtally.plans.quarantine import rejected
 from sendtally.plans.runs import Run
-from sendtally.plans.warehouse import CATALOGUE, DETAIL_SUMMARIES, DETAILS, RECENT_SENDS
+from sendtally.plans.warehouse import CATALOGUE, DETAIL_SUMMARIES, DETAILS, MESSAGES, RECENT_SENDS
 from sendtally.session import cached, checkpointed
-from sendtally.sources.details import TIME_COLUMNS, current_details
+from sendtally.sources.details import TIME_COLUMNS, current_details, last_fetches, message_entries
 from sendtally.sources.tables import Load
 
 _SOURCE = "detail_responses"
@@ -32,6 +32,16 @@ def load_campaign_details(run: Run, detail_responses: DataFrame) -> Load:
     return load
 
 
+def load_campaign_messages(run: Run, detail_responses: DataFrame) -> Load:
+    """Rebuild the table of what each campaign said: one row per message of its last response."""
+    job = "load_campaign_messages"
+    with cached(message_entries(last_fetches(detail_responses))) as entries:
+        quarantined = run.quarantine(job, rejected(entries, _SOURCE))
+        load = run.warehouse[MESSAGES].overwrite(entries.where(F.col("reason").isNull()))
+    run.record(job, messages=load.rows, quarantined=quarantined)
+    return load
+
+
 def look_up_details(run: Run, ids: DataFrame, detail_responses: DataFrame) -> DataFrame:
     """The summary for each of a bare list of ids. Those without a usable one are quarantined."""
     job = "look_up_details"
@@ -55,6 +65,7 @@ def deliver_recent_sends(run: Run, detail_responses: DataFrame, run_date: date)
 def advance_timestamps(run: Run, detail_responses: DataFrame) -> Load:
     """Move the stored send and update times forward to the latest that any response reports."""
     details = run.warehouse.existing(DETAILS)
-    load = details.overwrite(advance_times(details.read(), detail_responses))
+    ids = detail_responses.select(F.col("campaign_id").alias("id"))
+    load = details.update(ids, lambda stored: advance_times(stored, detail_responses))
     run.record("advance_timestamps", campaigns=load.rows)
     return load

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sendtally.operators.keyed import stack
 from sendtally.plans.warehouse import QUARANTINE, Warehouse
-from sendtally.sources.tables import Mark
+from sendtally.sources.tables import Mark, Table
 
 
 def rejected(rows: DataFrame, source_table: str) -> DataFrame:
@@ -22,12 +22,18 @@ def rejected_whole(rows: DataFrame, source_table: str, reason: str) -> DataFrame
     return rejected(bodies, source_table)
 
 
-def quarantine(
-    warehouse: Warehouse, rejects: Iterable[DataFrame], job: str, mark: Mark, run_id: str = ""
+def store_rejects(
+    part: Table, rejects: Iterable[DataFrame], job: str, mark: Mark, run_id: str
 ) -> int:
-    """Append each distinct reject once and return how many were written.
-
-    Streams have no run id; their rejects are filed under the batch's mark.
-    """
-    stamp = {"job": F.lit(job), "run_id": F.lit(run_id or str(mark))}
-    return warehouse[QUARANTINE].append(stack(rejects).distinct().withColumns(stamp), mark).rows
+    """Append each distinct reject once to a writer's own part, and return how many were written."""
+    rows = stack(rejects)
+    if rows.isEmpty():
+        return 0
+    stamp = {"job": F.lit(job), "run_id": F.lit(run_id)}
+    return part.append(rows.distinct().withColumns(stamp), mark).rows
+
+
+def quarantine_batch(warehouse: Warehouse, rejects: DataFrame, job: str, mark: Mark) -> None:
+    """Store a stream's rejects. It has no run id, so they are filed under the batch's mark."""
+    part = warehouse.quarantine_of(mark.writer.replace("/", "-"))
+    store_rejects(part, [rejects], job, mark, str(mark))

@@ -1,4 +1,4 @@
-"""The job that writes the attribution report."""
+"""The jobs that write the attribution report."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,9 +7,23 @@ from sendtally.functions.dates import DateRange
 from sendtally.operators.report import attribution_report
 from sendtally.plans.quarantine import rejected_whole
 from sendtally.plans.runs import Run
-from sendtally.plans.warehouse import FACTS, REPORT
-from sendtally.sources.sessions import sessions_dated, undated_sessions
-from sendtally.sources.tables import Load
+from sendtally.plans.sessions import shard_sessions
+from sendtally.plans.warehouse import FACTS, REPORT, SESSION_SHARDS, Warehouse
+from sendtally.sources.inputs import Inputs
+from sendtally.sources.sessions import sessions_dated, undated_sessions, with_readable_date
+from sendtally.sources.tables import Load, distinct_days
+
+
+def sessions_for(
+    warehouse: Warehouse, inputs: Inputs, days: DateRange | None, from_shards: bool | None = None
+) -> DataFrame:
+    """The stored shards of ``days`` if each has one, else the raw export; or as ``from_shards`` says.
+
+    Shards hold a redelivered session once, so a report from them counts it once.
+    """
+    if from_shards is None:
+        from_shards = bool(days) and all(warehouse[SESSION_SHARDS].folders([day]) for day in days)
+    return warehouse.existing(SESSION_SHARDS).read(days) if from_shards else inputs["web_sessions"]
 
 
 def write_report(
@@ -36,3 +50,18 @@ def write_report(
     load = report.overwrite(rows, days) if replace else report.append(rows)
     run.record("write_report", rows=load.rows, quarantined=quarantined)
     return load
+
+
+def refresh_report(run: Run, new_sessions: DataFrame, sales: DataFrame) -> Load:
+    """Add newly exported sessions to their shards, and rebuild just those dates of the report.
+
+    The dates come from the delivery, not from what it changed, so repeating a stopped run is safe.
+    """
+    facts = run.warehouse.existing(FACTS)
+    days = distinct_days(with_readable_date(new_sessions.select("date").distinct()), "date")
+    shard_sessions(run, new_sessions)
+    shards = run.warehouse[SESSION_SHARDS].read(days)
+    rows = attribution_report(facts.read(days), shards, sales.where(facts.dated(days)))
+    load = run.warehouse[REPORT].overwrite(rows, days)
+    run.record("refresh_report", dates=len(days), rows=load.rows)
+    return load

@@ -8,8 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendtally.plans.quarantine import quarantine
-from sendtally.plans.warehouse import QUARANTINE, Warehouse
+from sendtally.plans.quarantine import store_rejects
+from sendtally.plans.warehouse import Warehouse
 from sendtally.sources.files import Folder
 from sendtally.sources.tables import Mark
 
@@ -38,7 +38,7 @@ class Run:
     def quarantine(self, job: str, *rejects: DataFrame) -> int:
         """Store a job's rejects, once even if the job is retried, and return their number."""
         mark = Mark(job, f"{self.id}/{len(self.log)}")
-        stored = self.warehouse[QUARANTINE]
-        if stored.has(mark):
-            return stored.read().where((F.col("run_id") == self.id) & (F.col("job") == job)).count()
-        return quarantine(self.warehouse, rejects, job, mark, self.id)
+        part = self.warehouse.quarantine_of(self.id)
+        if part.has(mark):
+            return part.read().where(F.col("job") == job).count()
+        return store_rejects(part, rejects, job, mark, self.id)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from sendtally import schemas
@@ -19,10 +19,15 @@ from sendtally.schemas import (
     UTM_COLUMNS,
     record,
 )
+from sendtally.session import no_rows
+from sendtally.sources.files import Folder
 from sendtally.sources.tables import Table, TableSpec
 
-CATALOGUE = TableSpec("campaigns", schemas.CAMPAIGNS)
-DETAILS = TableSpec("campaign_details", schemas.CAMPAIGN_DETAILS)
+# The tables with one row or so per campaign. Changing one campaign rewrites one of these buckets.
+ID_BUCKETS = 16
+
+CATALOGUE = TableSpec("campaigns", schemas.CAMPAIGNS, buckets=ID_BUCKETS)
+DETAILS = TableSpec("campaign_details", schemas.CAMPAIGN_DETAILS, buckets=ID_BUCKETS)
 FACTS = TableSpec("campaign_analytics", schemas.FACTS, "date")
 PUSH_FACTS = TableSpec("campaign_analytics_push", schemas.PUSH_FACTS)
 REPORT = TableSpec("stored_report", schemas.REPORT, "date")
@@ -41,6 +46,10 @@ DETAIL_SUMMARIES = TableSpec(
         extra=STRING_MAP,
     ),
 )
+MESSAGES = TableSpec(
+    "campaign_messages",
+    record(id=STRING, message_key=STRING, channel=STRING, name=STRING, text=STRING, extra=STRING_MAP),
+)
 RECENT_SENDS = TableSpec(
     "recent_sends",
     record(
@@ -92,18 +101,20 @@ QUARANTINE = TableSpec(
         date=DATE,
         body=STRING,
     ),
-    shared=True,
 )
 
 ADDED_CAMPAIGNS = TableSpec(
     "added_campaigns",
     record(id=STRING, edit_id=LONG, name=STRING, tags=STRINGS, last_edited=TIMESTAMP, batch=STRING),
+    buckets=ID_BUCKETS,
 )
 APPLIED_RESPONSES = TableSpec(
     "applied_responses", record(date=DATE, id=STRING, request_id=LONG), "date"
 )
 LATEST_TIMES = TableSpec(
-    "latest_times", record(id=STRING, last_sent=TIMESTAMP, updated_at=TIMESTAMP, responses=LONG)
+    "latest_times",
+    record(id=STRING, last_sent=TIMESTAMP, updated_at=TIMESTAMP, responses=LONG),
+    buckets=ID_BUCKETS,
 )
 RESPONSE_HEALTH = TableSpec(
     "response_health",
@@ -150,12 +161,12 @@ TABLES = {
         PUSH_FACTS,
         REPORT,
         DETAIL_SUMMARIES,
+        MESSAGES,
         RECENT_SENDS,
         NAME_HISTORY,
         SNAPSHOTS,
         SESSION_SHARDS,
         REACH_SKETCHES,
-        QUARANTINE,
         ADDED_CAMPAIGNS,
         APPLIED_RESPONSES,
         LATEST_TIMES,
@@ -174,15 +185,52 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._locations = dict(locations or {})
         self._tables: dict[str, Table] = {}
-        if unknown := self._locations.keys() - TABLES.keys():
+        self._is_published = False
+        if unknown := self._locations.keys() - {*TABLES, QUARANTINE.name}:
             raise ValueError(f"There is no table called {', '.join(sorted(unknown))}")
 
     def __getitem__(self, spec: TableSpec) -> Table:
         if spec.name not in self._tables:
-            path = self._locations.get(spec.name, f"{self.root}/{spec.name}")
-            self._tables[spec.name] = Table(self.spark, path, spec)
+            self._tables[spec.name] = Table(self.spark, self.location(spec), spec)
+            if self._is_published:
+                self._tables[spec.name].publish()
         return self._tables[spec.name]
 
+    def location(self, spec: TableSpec) -> str:
+        """The folder of a table."""
+        return self._locations.get(spec.name, f"{self.root}/{spec.name}")
+
+    def quarantine_of(self, writer: str) -> Table:
+        """The part of the quarantine that one run or stream has to itself."""
+        return Table(self.spark, f"{self.location(QUARANTINE)}/{writer}", QUARANTINE)
+
+    def quarantined(self) -> DataFrame:
+        """The rejects of all runs and streams."""
+        writers = Folder(self.spark, self.location(QUARANTINE)).names()
+        folders = [folder for name in writers for folder in self.quarantine_of(name).folders()]
+        if not folders:
+            return no_rows(self.spark, QUARANTINE.schema)
+        return self.spark.read.schema(QUARANTINE.schema).parquet(*folders)
+
+    def publish(self) -> list[str]:
+        """Show the stored tables to this session's SQL under their names, and return those.
+
+        The views follow every change that is made through this warehouse, and a table that it
+        creates later gets one too. ``sql`` also sees what other processes have written since.
+        """
+        stored = [self[spec] for spec in TABLES.values() if self[spec].exists]
+        self._tables = {table.spec.name: table for table in stored}
+        self._is_published = True
+        for table in stored:
+            table.publish()
+        return list(self._tables)
+
+    def sql(self, query: str) -> DataFrame:
+        """Run SQL against the newest versions of the stored tables and of the ``quarantine``."""
+        self.reopened().publish()
+        self.quarantined().createOrReplaceTempView(QUARANTINE.name)
+        return self.spark.sql(query)
+
     def existing(self, spec: TableSpec) -> Table:
         """A table whose absence would mean a wrong location rather than no rows."""
         if not self[spec].exists:
@@ -191,7 +239,9 @@ class Warehouse:
 
     def reopened(self) -> "Warehouse":
         """The same tables at their newest versions, with what other writers have done since."""
-        return Warehouse(self.spark, self.root, self._locations)
+        newest = Warehouse(self.spark, self.root, self._locations)
+        newest._is_published = self._is_published
+        return newest
 
     def ensure_tables(self, specs: Iterable[TableSpec] = REGISTERED) -> list[str]:
         """Create those of ``specs`` that are absent and return their names. Others stay as is."""

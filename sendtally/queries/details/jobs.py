@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sendtally.operators.details import family_counts, slim_details, with_family_size
 from sendtally.plans import details as jobs
-from sendtally.plans.warehouse import CATALOGUE, DETAIL_SUMMARIES, DETAILS, RECENT_SENDS
+from sendtally.plans.warehouse import CATALOGUE, DETAIL_SUMMARIES, DETAILS, MESSAGES, RECENT_SENDS
 from sendtally.queries.flat import flat_lists
 from sendtally.queries.trial import SALE_DAY, trial
 from sendtally.sources.details import current_details
@@ -22,6 +22,13 @@ def load_campaign_details(spark: SparkSession, folder: str) -> DataFrame:
     return flat_lists(run.warehouse[DETAIL_SUMMARIES].read().drop("conversion_behaviors"))
 
 
+def load_campaign_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each campaign said: the channel, name and text of every message in its details."""
+    inputs, run = trial(spark, folder)
+    jobs.load_campaign_messages(run, inputs["detail_responses"])
+    return run.warehouse[MESSAGES].read().drop("extra")
+
+
 def details_for_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The detail summary for the id of every incoming edit."""
     inputs, run = trial(spark, folder)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendtally.analytics import audits
+from sendtally.analytics import audits, feeds
 from sendtally.functions.channels import is_multi_channel
 from sendtally.operators.facts import flatten_push
 from sendtally.operators.keyed import lookup, stack
@@ -98,6 +98,12 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.backfill_stage_counts(inputs["campaigns"], inputs["series_responses"])
 
 
+def fact_load_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date, the reported outcomes that reach the fact table, and why the rest do not."""
+    inputs = Inputs(spark, folder)
+    return feeds.load_losses(inputs["series_responses"], inputs["campaigns"])
+
+
 def missing_one_off_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The one-offs without stored facts for their date: what a backfill has to cover."""
     inputs = Inputs(spark, folder)

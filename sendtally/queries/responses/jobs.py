@@ -10,7 +10,7 @@ from sendtally.operators.lookups import SETTLING_TIME
 from sendtally.operators.validation import CHECKS
 from sendtally.operators.variations import all_variations, merged_push_periods
 from sendtally.plans import responses as jobs
-from sendtally.plans.warehouse import CATALOGUE, QUARANTINE, SNAPSHOTS
+from sendtally.plans.warehouse import CATALOGUE, SNAPSHOTS
 from sendtally.queries.trial import SALE_DAY, trial
 from sendtally.sources.inputs import Inputs
 
@@ -21,7 +21,7 @@ def validate_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Every bad list, detail and metric response, with the reason it was quarantined for."""
     inputs, run = trial(spark, folder)
     jobs.validate_responses(run, {table: inputs[table] for table in CHECKS})
-    return run.warehouse[QUARANTINE].read().select("source_table", "request_id", "reason")
+    return run.warehouse.quarantined().select("source_table", "request_id", "reason")
 
 
 def series_snapshot(spark: SparkSession, folder: str, run_date: date = _SALE_SETTLED) -> DataFrame:

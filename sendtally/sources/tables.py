@@ -7,14 +7,15 @@ that make up the table::
     <table>/load_id=<id>/date=2022-06-01/part-*.parquet
     <table>/_versions/00000007.json
 
-Replacing a date only changes that list. No file is ever changed or deleted here;
-``Table.unused_folders`` tells a retention job what it may remove.
+A table that is keyed by id has hash buckets in place of dates. Replacing a date or a bucket only
+changes that list. No file is ever changed or deleted here; ``Table.unused_folders`` tells a retention
+job what it may remove.
 """
 
 import uuid
 from bisect import bisect
 from collections import Counter
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import cached_property
@@ -29,9 +30,10 @@ from sendtally.session import no_rows
 from sendtally.sources.files import Folder
 
 LOAD_ID = "load_id"
+_BUCKET = "bucket"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-# An upsert also rewrites, as one folder, any date that has come to be spread over this many.
+# An upsert that would add to a partition of this many folders rewrites that partition instead.
 _MOST_PIECES = 16
 
 Days = Iterable[date | None]
@@ -41,13 +43,14 @@ Days = Iterable[date | None]
 class TableSpec:
     """A table's name, its declared schema and the date column that it is partitioned by, if any.
 
-    A ``shared`` table is a log that several jobs may append to at the same time.
+    A table without dates may be divided into ``buckets`` by the hash of its ``id``. Their number is
+    fixed when the table is created.
     """
 
     name: str
     schema: StructType
     day_column: str | None = None
-    shared: bool = False
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -78,6 +81,7 @@ class _Version:
     adopted: str | None = None
     adopted_days_replaced: list[str] = field(default_factory=list)
     marks: dict[str, str] = field(default_factory=dict)
+    buckets: int = 0
 
 
 def _file_name(version_number: int) -> str:
@@ -96,6 +100,7 @@ class Table:
         self.path = path.rstrip("/")
         self.spec = spec
         self._versions = Folder(spark, f"{self.path}/_versions")
+        self._is_published = False
 
     @cached_property
     def _version(self) -> _Version:
@@ -108,7 +113,7 @@ class Table:
             return _Version(**self._versions.read(_file_name(newest)))
         if any(not name.startswith(LOAD_ID) for name in Folder(self.spark, self.path).names()):
             raise ValueError(f"{self.path} holds other data; adopt it into a new location instead")
-        return _Version(0, self.spec.schema.jsonValue())
+        return _Version(0, self.spec.schema.jsonValue(), buckets=self.spec.buckets)
 
     @property
     def exists(self) -> bool:
@@ -150,6 +155,15 @@ class Table:
         rows = self._read(self._labels(days))
         return rows if with_load_id else rows.drop(LOAD_ID)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just the dates or buckets that ``rows`` fall in."""
+        return self._read(self._labels_in(rows)).drop(LOAD_ID)
+
+    def publish(self) -> None:
+        """Show the table to SQL under its name, and keep that view current as this handle writes."""
+        self._is_published = True
+        self.read().createOrReplaceTempView(self.spec.name)
+
     def read_load(self, load: Load) -> DataFrame:
         """The rows of one write."""
         return self._scan(load.folders).drop(LOAD_ID)
@@ -159,15 +173,8 @@ class Table:
         if self.has(mark):
             return Load()
         load = self._write(rows)
-        while True:
-            try:
-                self._commit(self._version, load.folders, mark)
-                return load
-            except FileExistsError:
-                newest = Table(self.spark, self.path, self.spec)._version
-                if not self.spec.shared or newest.number == self._version.number:
-                    raise
-                self._version = newest
+        self._commit(self._version, load.folders, mark)
+        return load
 
     def overwrite(self, rows: DataFrame, days: Days | None = None) -> Load:
         """Replace the whole table, or only ``days``; a day without new rows ends up empty."""
@@ -179,6 +186,16 @@ class Table:
         self._commit(remaining, load.folders)
         return load
 
+    def update(self, near: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Load:
+        """Replace the dates or buckets that ``near`` falls in by ``change`` of their rows.
+
+        Nothing else is read or written, so the change must not move a row to another date or id.
+        """
+        labels = self._labels_in(near)
+        load = self._write(change(self._read(labels).drop(LOAD_ID)))
+        self._commit(self._without(labels), load.folders)
+        return load
+
     def upsert(
         self,
         rows: DataFrame,
@@ -189,11 +206,11 @@ class Table:
         """Put ``rows`` in place of all stored rows with the same keys, nulls being equal.
 
         ``replacing`` gives the keys to remove when some of them get no new row. The keys of a
-        partitioned table must include its date; only dates that hold such a row are rewritten.
+        partitioned table must include its date or id; only partitions with such a row are rewritten.
         """
-        day = self.spec.day_column
-        if day and day not in keys:
-            raise ValueError(f"The keys of {self.spec.name} must include {day}")
+        divider = "id" if self._version.buckets else self.spec.day_column
+        if divider and divider not in keys:
+            raise ValueError(f"The keys of {self.spec.name} must include {divider}")
         if self.has(mark):
             return Load()
         fresh = self._write(rows)
@@ -202,7 +219,7 @@ class Table:
             named = set(map(self._label_of, fresh.folders))
         else:
             named = self._labels_in(replacing)
-        stale = self._spread_over(_MOST_PIECES)
+        stale = self._spread_over(_MOST_PIECES) & named
         if self._version.adopted or self._folders(named):
             stale |= self._labels_in(with_keys(self._read(named), replacing, keys))
         kept = self._write(without_keys(self._read(stale), replacing, keys)) if stale else Load()
@@ -210,7 +227,7 @@ class Table:
         return fresh
 
     def compact(self) -> Load:
-        """Rewrite as one folder each date that appends have spread over several."""
+        """Rewrite as one folder each partition that appends have spread over several."""
         spread = self._spread_over(2)
         if not spread:
             return Load()
@@ -220,7 +237,7 @@ class Table:
 
     def dated(self, days: Days) -> Column:
         """Whether a row of this table belongs to one of ``days``."""
-        return self._dated(self._labels(days))
+        return self._within(self._labels(days))
 
     def folders(self, days: Days | None = None) -> list[str]:
         """The Parquet folders written for the table or for some days; each is readable alone."""
@@ -245,10 +262,19 @@ class Table:
     def _labels_in(self, rows: DataFrame) -> set[str]:
         if self.spec.day_column:
             return self._labels(distinct_days(rows, self.spec.day_column))
+        if self._version.buckets:
+            return {str(row[0]) for row in rows.select(self._bucket()).distinct().collect()}
         return set() if rows.isEmpty() else {_NULL_DAY}
 
+    @property
+    def _partitioning(self) -> list[str]:
+        return [_BUCKET] if self._version.buckets else list(filter(None, [self.spec.day_column]))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(self._version.buckets))
+
     def _label_of(self, folder: str) -> str:
-        return folder.rpartition("=")[2] if self.spec.day_column else _NULL_DAY
+        return folder.rpartition("=")[2] if self._partitioning else _NULL_DAY
 
     def _folders(self, labels: set[str] | None) -> list[str]:
         return [f for f in self._version.folders if labels is None or self._label_of(f) in labels]
@@ -257,7 +283,9 @@ class Table:
         pieces = Counter(map(self._label_of, self._version.folders))
         return {label for label, count in pieces.items() if count >= folders}
 
-    def _dated(self, labels: Collection[str]) -> Column:
+    def _within(self, labels: Collection[str]) -> Column:
+        if self._version.buckets:
+            return self._bucket().isin(*map(int, labels)) if labels else F.lit(False)
         day = f"`{self.spec.day_column}`" if self.spec.day_column else "NULL"
         dates = ", ".join(f"DATE '{label}'" for label in sorted(labels) if label != _NULL_DAY)
         listed = f"{day} IS NOT NULL AND {day} IN ({dates})" if dates else "false"
@@ -270,9 +298,9 @@ class Table:
             return rows
         adopted = self.spark.read.schema(self.schema).parquet(version.adopted)
         if labels is not None:
-            adopted = adopted.where(self._dated(labels - set(version.adopted_days_replaced)))
+            adopted = adopted.where(self._within(labels - set(version.adopted_days_replaced)))
         elif version.adopted_days_replaced:
-            adopted = adopted.where(~self._dated(version.adopted_days_replaced))
+            adopted = adopted.where(~self._within(version.adopted_days_replaced))
         return rows.unionByName(adopted, allowMissingColumns=True)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -285,26 +313,27 @@ class Table:
     def _write(self, rows: DataFrame) -> Load:
         load_id = f"v{self._version.number + 1}-{uuid.uuid4().hex[:12]}"
         folder = f"{LOAD_ID}={load_id}"
-        days = [self.spec.day_column] if self.spec.day_column else []
         rows = rows.to(self.schema)
-        if days:
+        if self._version.buckets:
+            rows = rows.withColumn(_BUCKET, self._bucket())
+        if self._partitioning:
             # Rebalancing gives a quiet date one file and splits a heavy date over many tasks.
-            rows = rows.hint("rebalance", *days)
+            rows = rows.hint("rebalance", *self._partitioning)
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.path}/{folder}", partitionBy=days)
+        counted.write.parquet(f"{self.path}/{folder}", partitionBy=self._partitioning)
         count = written.get["rows"]
         return Load(load_id, count, self._parts_of(folder) if count else [])
 
     def _parts_of(self, load_folder: str) -> list[str]:
-        if not self.spec.day_column:
+        if not self._partitioning:
             return [load_folder]
-        days = Folder(self.spark, f"{self.path}/{load_folder}").names()
-        return [f"{load_folder}/{day}" for day in days]
+        parts = Folder(self.spark, f"{self.path}/{load_folder}").names()
+        return [f"{load_folder}/{part}" for part in parts]
 
     def _without(self, labels: set[str] | None) -> _Version:
         version = self._version
-        if labels is None:
+        if labels is None or 0 < version.buckets == len(labels):
             return replace(version, folders=[], adopted=None, adopted_days_replaced=[])
         dropped = set(self._folders(labels))
         replaced = labels.union(version.adopted_days_replaced) if version.adopted else ()
@@ -323,6 +352,8 @@ class Table:
         )
         self._versions.publish(_file_name(version.number), asdict(version))
         self._version = version
+        if self._is_published:
+            self.publish()
 
 
 def distinct_days(rows: DataFrame, day_column: str) -> list[date | None]:

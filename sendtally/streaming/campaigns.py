@@ -9,7 +9,7 @@ from sendtally.functions.text import filled
 from sendtally.operators.catalogue import unknown_campaigns
 from sendtally.operators.details import latest_times
 from sendtally.operators.keyed import latest, lookup, stack
-from sendtally.plans.quarantine import quarantine, rejected_whole
+from sendtally.plans.quarantine import quarantine_batch, rejected_whole
 from sendtally.plans.warehouse import ADDED_CAMPAIGNS, CATALOGUE, LATEST_TIMES, Warehouse
 from sendtally.sources.tables import Mark
 from sendtally.streaming.feed import Feed
@@ -19,7 +19,8 @@ def add_new_campaigns(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
     """Add a campaign to the catalogue as soon as an edit names an unknown id.
 
     Its row comes from the id's first edit. ``added_campaigns`` remembers which edit that was, so
-    the row can be corrected if an earlier one lands late.
+    the row can be corrected if an earlier one lands late. A batch reads and writes only the buckets
+    of the ids that it names.
     """
     edits = feed.read(warehouse.spark, schemas.CAMPAIGN_EDITS)
     return [feed.maintain("new_campaigns", edits, warehouse, _add_campaigns)]
@@ -29,15 +30,15 @@ def _add_campaigns(edits: DataFrame, warehouse: Warehouse, mark: Mark) -> None:
     added, catalogue = warehouse[ADDED_CAMPAIGNS], warehouse[CATALOGUE]
     batch = str(mark)
     nameless = rejected_whole(edits.where(~filled("id")), "campaign_edits", "no_id")
-    quarantine(warehouse, [nameless], "add_new_campaigns", mark)
+    quarantine_batch(warehouse, nameless, "add_new_campaigns", mark)
 
     earliness = F.bitwise_not("edit_id")
     firsts = latest(edits.where(filled("id")), ["id"], earliness)
-    used = added.read().select("id", F.col("edit_id").alias("used_edit_id"))
+    used = added.read_near(firsts).select("id", F.col("edit_id").alias("used_edit_id"))
     earlier = lookup(firsts, used, ["id"], "inner").where("edit_id < used_edit_id")
-    unknown = unknown_campaigns(firsts, stack([catalogue.read(), used]))
+    unknown = unknown_campaigns(firsts, stack([catalogue.read_near(firsts), used]))
     added.upsert(stack([unknown, earlier]).withColumn("batch", F.lit(batch)), ["id"], mark=mark)
-    catalogue.upsert(added.read().where(F.col("batch") == batch), ["id"], mark=mark)
+    catalogue.upsert(added.read_near(firsts).where(F.col("batch") == batch), ["id"], mark=mark)
 
 
 def track_latest_times(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:

@@ -16,8 +16,6 @@ from sendtally.sources.tables import Mark, TableSpec
 
 BatchWriter = Callable[[DataFrame, Warehouse, Mark], object]
 
-_FILES_PER_REPLAYED_BATCH = 8
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -25,40 +23,30 @@ class Feed:
 
     Without an ``interval`` such as "1 minute", a job works off what has landed and stops.
 
-    By default no row is too late, so a job remembers every id that it has seen. A ``horizon`` such
-    as "7 days" bounds that state: rows that land later than that after newer ones are ignored.
+    No row is ever too late, so a job remembers every id that it has seen.
 
     State is spread over ``state_partitions``, by default the session's shuffle partitions. Every
     batch pays for each of them, and the number is fixed at a job's first start.
-
-    ``spread_copies`` guards against a producer that redelivers one row in floods, at the price of a
-    second set of ids in the state. It too must stay as it was at the first start.
     """
 
     folder: str
     checkpoint: str
     files_per_batch: int | None = None
     interval: str | None = None
-    horizon: str | None = None
     state_partitions: int | None = None
-    spread_copies: bool = True
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The arriving rows under a declared schema."""
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         return spark.readStream.schema(schema).options(**limit).parquet(self.folder)
 
-    def once(self, rows: DataFrame, id_column: str, time_column: str) -> DataFrame:
+    @staticmethod
+    def once(rows: DataFrame, id_column: str) -> DataFrame:
         """The rows without redeliveries, also across batches."""
-        keys = [id_column]
-        if self.horizon:
-            rows, keys = rows.withWatermark(time_column, self.horizon), [id_column, time_column]
-        if self.spread_copies:
-            # Streaming deduplication has no map-side step. Doing it per input task first keeps
-            # all the copies of one row from meeting in a single task.
-            salted = rows.withColumn("_salt", F.spark_partition_id())
-            rows = salted.dropDuplicates([*keys, "_salt"]).drop("_salt")
-        return rows.dropDuplicates(keys)
+        # Streaming deduplication has no map-side step. Doing it per input task first keeps all the
+        # copies of one row from meeting in a single task.
+        salted = rows.withColumn("_salt", F.spark_partition_id())
+        return salted.dropDuplicates([id_column, "_salt"]).drop("_salt").dropDuplicates([id_column])
 
     def append(self, name: str, rows: DataFrame, folder: str) -> StreamingQuery:
         """Append each row once to a folder of Parquet files."""
@@ -125,22 +113,10 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
 
 
 def replay(inputs: Inputs, table: str, work_folder: str, batches: int = 3) -> Feed:
-    """A feed that delivers a stored table in several batches, to rebuild or try out a stream.
-
-    A table of enough files is followed in place; any other is first cut up in its stored order.
-    Copies are spread only if a sample of the first column, the row's id, shows a flood of them.
-    """
-    rows, folder = inputs[table], inputs.path(table)
-    files = len(rows.inputFiles())
-    if files < batches:
-        files, folder = batches * _FILES_PER_REPLAYED_BATCH, f"{work_folder}/landing"
-        placed = rows.withColumn("_place", F.struct("_metadata.file_name", "_metadata.row_index"))
-        placed.repartitionByRange(files, "_place").drop("_place").write.parquet(folder)
-    floods = rows.sample(0.01, seed=0).groupBy(rows.columns[0]).count().where("count > 20")
-    return Feed(
-        folder,
-        f"{work_folder}/progress",
-        files_per_batch=files // batches,
-        state_partitions=max(files // batches, inputs.spark.sparkContext.defaultParallelism),
-        spread_copies=not floods.isEmpty(),
-    )
+    """A feed that delivers a stored table in its order and in several batches, to try a stream."""
+    per_batch = inputs.spark.sparkContext.defaultParallelism
+    folder = f"{work_folder}/landing"
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    files = inputs[table].withColumn("_place", place).repartitionByRange(batches * per_batch, "_place")
+    files.drop("_place").write.parquet(folder)
+    return Feed(folder, f"{work_folder}/progress", per_batch, state_partitions=per_batch)

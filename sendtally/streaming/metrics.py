@@ -8,7 +8,7 @@ from sendtally import schemas
 from sendtally.functions.dates import parse_day, utc_hour
 from sendtally.operators.keyed import lookup
 from sendtally.operators.normalize import CAMPAIGN_DAY, fact_rows, readings
-from sendtally.plans.quarantine import quarantine, rejected
+from sendtally.plans.quarantine import quarantine_batch, rejected
 from sendtally.plans.warehouse import (
     APPLIED_RESPONSES,
     CATALOGUE,
@@ -18,8 +18,8 @@ from sendtally.plans.warehouse import (
 )
 from sendtally.session import cached
 from sendtally.sources.responses import decode
-from sendtally.sources.series import daily_points
-from sendtally.sources.tables import Mark, distinct_days
+from sendtally.sources.series import daily_points, whole_day_responses
+from sendtally.sources.tables import Mark
 from sendtally.streaming.feed import Feed
 
 
@@ -27,7 +27,7 @@ def upsert_facts(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
     """Let each response replace its campaign day's facts, unless a later one was already applied.
 
     A response that gives no rows clears the day. The only state is ``applied_responses``, a table
-    of request ids that is read just for the dates in a batch.
+    of request ids that is read just for the dates in a batch, before any body is parsed.
     """
     responses = feed.read(warehouse.spark, schemas.SERIES_RESPONSES)
     return [feed.maintain("fact_upserts", responses, warehouse, _apply_responses)]
@@ -35,11 +35,13 @@ def upsert_facts(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
 
 def _apply_responses(responses: DataFrame, warehouse: Warehouse, mark: Mark) -> None:
     ledger = warehouse[APPLIED_RESPONSES]
-    days = distinct_days(responses.select(parse_day(F.col("ending_at")).alias("date")), "date")
-    applied = ledger.read(days).withColumnRenamed("request_id", "applied")
-    arrived = lookup(readings(daily_points(responses)), applied, CAMPAIGN_DAY)
-    with cached(arrived.where("applied IS NULL OR request_id > applied")) as newer:
-        quarantine(warehouse, [rejected(newer, "series_responses")], "upsert_facts", mark)
+    asked = whole_day_responses(responses).withColumns(
+        {"date": parse_day(F.col("ending_at")), "id": F.col("campaign_id")}
+    )
+    applied = ledger.read_near(asked).withColumnRenamed("request_id", "applied")
+    unseen = lookup(asked, applied, CAMPAIGN_DAY).where("applied IS NULL OR request_id > applied")
+    with cached(readings(daily_points(unseen.select(*responses.columns)))) as newer:
+        quarantine_batch(warehouse, rejected(newer, "series_responses"), "upsert_facts", mark)
         facts = fact_rows(warehouse.existing(CATALOGUE).read(), newer)
         warehouse[FACTS].upsert(facts, CAMPAIGN_DAY, replacing=newer, mark=mark)
         # The ledger comes last: until it is written, a repeated batch finds the same responses new.
@@ -53,7 +55,7 @@ def watch_response_health(warehouse: Warehouse, feed: Feed) -> list[StreamingQue
         "request_id", "fetched_at", F.array_size("document.data").alias("points")
     )
     hourly = (
-        feed.once(outlines, "request_id", "fetched_at")
+        feed.once(outlines, "request_id")
         .groupBy(utc_hour(F.col("fetched_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("responses"),

@@ -1,15 +1,17 @@
 """Streams that follow the arriving web sessions."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sendtally.functions.dates import MICROS_PER_DAY, SECONDS_PER_DAY, business_day, micros_between
+from sendtally.functions.dates import MICROS_PER_DAY, business_day, micros_between
 from sendtally.functions.numbers import total
 from sendtally.functions.text import filled
 from sendtally.operators.keyed import lookup
 from sendtally.operators.report import WEB_KEY, keyed_sessions, web_figures
-from sendtally.plans.quarantine import quarantine, rejected_whole
+from sendtally.plans.quarantine import quarantine_batch, rejected_whole
 from sendtally.plans.warehouse import DAILY_TRAFFIC, FACTS, LIVE_ATTRIBUTION, Warehouse
 from sendtally.schemas import LONG, SESSIONS, STRING, TIMESTAMP, UTM_COLUMNS, record
 from sendtally.sources.sessions import TRACKING_KEY, is_tagged, undated_sessions, visits
@@ -35,7 +37,7 @@ def track_daily_traffic(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery
         .select("session_id", "visit_start", "source", "medium", "purchased", "web_revenue", "late")
     )
     totals = (
-        feed.once(arriving, "session_id", "visit_start")
+        feed.once(arriving, "session_id")
         .groupBy(business_day(F.col("visit_start")).alias("day"), "source", "medium")
         .agg(
             F.count("*").alias("sessions"),
@@ -55,10 +57,10 @@ def track_attribution(warehouse: Warehouse, feed: Feed) -> list[StreamingQuery]:
     gets its figures with its next session. A second query quarantines the undated sessions.
     """
     sessions = feed.read(warehouse.spark, SESSIONS)
-    tagged = keyed_sessions(sessions, "visit_start").where(filled(*UTM_COLUMNS))
-    figures = web_figures(feed.once(tagged, "session_id", "visit_start"))
+    tagged = keyed_sessions(sessions).where(filled(*UTM_COLUMNS))
+    figures = web_figures(feed.once(tagged, "session_id"))
     undated = undated_sessions(sessions).select("session_id", "date", "visit_start")
-    undated = feed.once(undated, "session_id", "visit_start")
+    undated = feed.once(undated, "session_id")
     return [
         feed.maintain("attribution", figures, warehouse, _credit_campaigns),
         feed.maintain("attribution_rejects", undated, warehouse, _quarantine_sessions),
@@ -75,7 +77,7 @@ def _credit_campaigns(figures: DataFrame, warehouse: Warehouse, mark: Mark) -> N
 
 def _quarantine_sessions(undated: DataFrame, warehouse: Warehouse, mark: Mark) -> None:
     rejects = rejected_whole(undated, "web_sessions", "bad_day")
-    quarantine(warehouse, [rejects], "track_attribution", mark)
+    quarantine_batch(warehouse, rejects, "track_attribution", mark)
 
 
 def conversions_folder(warehouse: Warehouse) -> str:
@@ -83,23 +85,26 @@ def conversions_folder(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/conversions"
 
 
-def emit_conversions(warehouse: Warehouse, feed: Feed, salts: int = 4) -> list[StreamingQuery]:
+def emit_conversions(
+    warehouse: Warehouse, feed: Feed, periods: int = 4, salts: int = 2
+) -> list[StreamingQuery]:
     """Append one event per campaign visit and purchase by its visitor within the next 24 hours.
 
-    The two sides meet on visitor, UTC day and one of ``salts`` values, so a very active visitor is
-    spread over many tasks and a purchase is compared with two days of touches, not with all.
+    The two sides meet on visitor, one of a day's ``periods`` and one of ``salts`` values. A very
+    active visitor's day is thus spread over ``periods * salts`` tasks, at the price of keeping each
+    purchase ``(periods + 1) * salts`` times. Both numbers must stay as they were at the first start.
     """
     arriving = visits(feed.read(warehouse.spark, SESSIONS)).select(
         "session_id", "visitor_id", "visit_start", *TRACKING_KEY, "purchased", "web_revenue"
     )
 
     def side(wanted: Column) -> DataFrame:
-        return feed.once(arriving.where(wanted), "session_id", "visit_start")
+        return feed.once(arriving.where(wanted), "session_id")
 
-    utc_day = F.floor(F.unix_seconds("visit_start") / SECONDS_PER_DAY)
+    period = F.expr(f"unix_micros(visit_start) DIV {math.ceil(MICROS_PER_DAY / periods)}")
     touches = side(is_tagged()).select(
         "visitor_id",
-        utc_day.alias("touch_day"),
+        period.alias("period"),
         F.pmod(F.hash("session_id"), F.lit(salts)).alias("salt"),
         F.col("session_id").alias("touch_session_id"),
         F.col("visit_start").alias("touch_start"),
@@ -109,7 +114,7 @@ def emit_conversions(warehouse: Warehouse, feed: Feed, salts: int = 4) -> list[S
         side(F.col("purchased"))
         .select(
             "visitor_id",
-            F.explode(F.array(utc_day - 1, utc_day)).alias("touch_day"),
+            F.explode(F.sequence(period - periods, period)).alias("period"),
             F.col("session_id").alias("purchase_session_id"),
             F.col("visit_start").alias("purchase_start"),
             "web_revenue",
@@ -117,9 +122,7 @@ def emit_conversions(warehouse: Warehouse, feed: Feed, salts: int = 4) -> list[S
         .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
     pairs = (
-        touches.join(purchases, ["visitor_id", "touch_day", "salt"])
-        # Spark reads from these looser bounds when a horizon lets it forget a row.
-        .where("purchase_start >= touch_start AND purchase_start <= touch_start + INTERVAL 2 DAYS")
+        touches.join(purchases, ["visitor_id", "period", "salt"])
         .where(micros_between("touch_start", "purchase_start").between(0, MICROS_PER_DAY))
         .select(*CONVERSIONS.names)
     )

@@ -8,7 +8,7 @@ import pytest
 from sendtally import schemas
 from sendtally.operators.catalogue import apply_renames
 from sendtally.plans import catalogue, details
-from sendtally.plans.warehouse import CATALOGUE, DETAIL_SUMMARIES, DETAILS, QUARANTINE, RECENT_SENDS
+from sendtally.plans.warehouse import CATALOGUE, DETAIL_SUMMARIES, DETAILS, RECENT_SENDS
 from tests.rows import DAY, NOON, detail, page
 from tests.support import at, dicts, frame, tuples
 
@@ -20,7 +20,7 @@ def test_the_first_load_keeps_tags_as_a_list_and_quarantines_bad_pages(spark, ru
     catalogue.load_catalogue(run, frame(spark, schemas.LIST_PAGES, pages))
     stored = run.warehouse[CATALOGUE].read()
     assert tuples(stored, "id", "tags") == [(None, None), ("a", ["x", None])]
-    assert tuples(run.warehouse[QUARANTINE].read(), "request_id", "reason") == [(1, "no_payload")]
+    assert tuples(run.warehouse.quarantined(), "request_id", "reason") == [(1, "no_payload")]
     assert run.entry("load_catalogue")["campaigns"] == 2
 
 
@@ -33,14 +33,14 @@ def test_sync_starts_from_a_missing_table_and_adds_nothing_twice(spark, run):
     ]
     pages = frame(spark, schemas.LIST_PAGES, [page(0, records)])
     catalogue.sync_catalogue(run, pages, DAY)
-    assert tuples(run.warehouse[QUARANTINE].read(), "reason") == [("no_id",)]
+    assert tuples(run.warehouse.quarantined(), "reason") == [("no_id",)]
     catalogue.sync_catalogue(run, pages, DAY)
     assert tuples(run.warehouse[CATALOGUE].read(), "id") == [("new",), ("new",)]
     assert [(entry["fetched"], entry["added"]) for entry in run.log] == [(3, 2), (3, 0)]
 
 
-@pytest.mark.parametrize("long_history", [1, 100], ids=["sliced", "whole"])
-def test_each_rename_leaves_the_former_name_as_a_tag(spark, long_history):
+@pytest.mark.parametrize("slice_rows", [1, 100], ids=["sliced", "whole"])
+def test_each_rename_leaves_the_former_name_as_a_tag(spark, slice_rows):
     stored = [
         {"id": "a", "name": "x", "tags": ["t"]},
         {"id": "a", "name": None},
@@ -52,7 +52,7 @@ def test_each_rename_leaves_the_former_name_as_a_tag(spark, long_history):
     renamed = apply_renames(
         frame(spark, schemas.CAMPAIGNS, stored),
         frame(spark, schemas.CAMPAIGN_EDITS, edits[::-1] + edits),
-        long_history,
+        slice_rows,
     )
     assert tuples(renamed, "id", "name", "tags") == [
         (None, "x", None),
@@ -77,7 +77,7 @@ def test_merging_ignores_stale_edits_and_can_be_repeated(spark, run):
             ("b", "old", None, NOON, True),
             ("c", "new", None, None, None),
         ]
-    assert tuples(run.warehouse[QUARANTINE].read(), "body") == [('{"name":"no id"}',)]
+    assert tuples(run.warehouse.quarantined(), "body") == [('{"name":"no id"}',)]
 
 
 def test_an_earlier_good_response_does_not_stand_in_for_a_failed_one(spark, run):
@@ -88,7 +88,7 @@ def test_an_earlier_good_response_does_not_stand_in_for_a_failed_one(spark, run)
     details.load_campaign_details(run, frame(spark, schemas.DETAIL_RESPONSES, responses))
     summaries = run.warehouse[DETAIL_SUMMARIES].read()
     assert tuples(summaries, "id", "messages", "extra") == [("good", 0, [("priority", "2")])]
-    assert tuples(run.warehouse[QUARANTINE].read(), "id", "reason") == [
+    assert tuples(run.warehouse.quarantined(), "id", "reason") == [
         ("failed", "bad_json"),
         ("silent", "no_response"),
     ]
@@ -111,7 +111,7 @@ def test_recent_sends_lie_strictly_inside_yesterday(spark, run):
     [row] = dicts(run.warehouse[RECENT_SENDS].read([DAY]))
     assert (row["id"], row["channel_family"]) == ("offset ignored", "push")
     assert {key: json.loads(value) for key, value in row["extra"]} == {"tags": ["t"]}
-    quarantine = run.warehouse[QUARANTINE].read()
+    quarantine = run.warehouse.quarantined()
     assert tuples(quarantine, "id", "reason") == [("no channel", "no_channel")]
 
 

@@ -45,9 +45,9 @@ def test_every_job_runs_on_new_tables_and_logs_itself(command, warehouse, inputs
     job, tables, options = JOBS[name]
     (tmp_path / "upload.json").write_text("{}")
     values = {"day": "2022-06-01", "run_date": "2022-06-03", "days": "2022-06-01/2022-06-02"}
-    values["path"] = tmp_path / "upload.json"
+    values |= {"path": tmp_path / "upload.json", "campaign_id": "c"}
     arguments = [f"--{o.replace('_', '-')}={values[o]}" for o in options if o in values]
-    [entry] = command(name, *arguments, *(["--inputs", inputs] if tables else []))
+    *_, entry = command(name, *arguments, *(["--inputs", inputs] if tables else []))
     assert entry["job"] == job.__name__
 
 
@@ -59,6 +59,14 @@ def test_a_report_is_not_emptied_because_the_facts_are_somewhere_else(command, w
     assert warehouse.reopened()[REPORT].read().count() == before
 
 
+def test_sql_reads_a_copied_table_and_the_report_by_name(spark, command, inputs, tmp_path):
+    command("adopt", "campaign_analytics", f"{inputs}/campaign_analytics.parquet", "--copy")
+    [entry] = command("report", "--inputs", inputs, "--days", "2022-06-01")
+    reported = "FROM stored_report SEMI JOIN campaign_analytics USING (date)"
+    command("sql", reported, "--output", tmp_path / "rows")
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == entry["rows"] > 0
+
+
 def test_ensuring_one_table_and_then_all(command):
     assert command("ensure-tables", "campaign_analytics") == [{"created": ["campaign_analytics"]}]
     assert command("ensure-tables") == [{"created": ["campaign_analytics_push"]}]

@@ -8,7 +8,7 @@ import pytest
 from sendtally import schemas
 from sendtally.functions.dates import DateRange
 from sendtally.plans import facts as jobs
-from sendtally.plans.warehouse import CATALOGUE, FACTS, PUSH_FACTS, QUARANTINE
+from sendtally.plans.warehouse import CATALOGUE, FACTS, PUSH_FACTS
 from tests.rows import DAY, NAME, email, fact, series
 from tests.support import at, dicts, frame, tuples
 
@@ -54,7 +54,7 @@ def test_one_offs_are_loaded_for_their_own_date_only(spark, run, replace, sent):
     responses = frame(spark, schemas.SERIES_RESPONSES, responses)
     jobs.load_one_offs(run, responses, DateRange.of(DAY), replace)
     assert tuples(run.warehouse[FACTS].read(), "id", "sent") == [("c", n) for n in sent]
-    assert tuples(run.warehouse[QUARANTINE].read(), "id", "date", "reason") == [
+    assert tuples(run.warehouse.quarantined(), "id", "date", "reason") == [
         ("failed", DAY, "empty_body"),
         ("silent", DAY, "no_response"),
     ]
@@ -89,7 +89,7 @@ def test_an_upload_with_misfits_is_refused_unless_they_are_allowed(run, tmp_path
     with pytest.raises(jobs.UploadRefused):
         jobs.append_upload(run, str(upload))
     assert run.warehouse[FACTS].read().isEmpty()
-    assert dict(tuples(run.warehouse[QUARANTINE].read(), "body", "reason")) == MISFITS
+    assert dict(tuples(run.warehouse.quarantined(), "body", "reason")) == MISFITS
     jobs.append_upload(run, str(upload), max_bad_lines=len(MISFITS))
     assert tuples(run.warehouse[FACTS].read(), "date") == [(DAY,)]
 

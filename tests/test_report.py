@@ -15,7 +15,7 @@ from sendtally.operators.report import REPORT_KEY, WEB_FIGURES, WEB_KEY, attribu
 from sendtally.plans.backfill import STAGES, backfill
 from sendtally.plans.runs import Run
 from sendtally.plans.sessions import shard_sessions
-from sendtally.plans.warehouse import CATALOGUE, FACTS, QUARANTINE, REPORT, SESSION_SHARDS
+from sendtally.plans.warehouse import CATALOGUE, FACTS, REPORT, SESSION_SHARDS
 from sendtally.sources.inputs import Inputs
 from tests.awkward_tables import awkward_tables
 from tests.rows import DAY, NAME, email, fact, page, sale, series, visit
@@ -160,7 +160,7 @@ def test_a_crash_between_writing_and_logging_repeats_no_row(warehouse, inputs, s
     backfill(resumed, inputs, DAYS)
     assert_backfilled(warehouse)
     assert [resumed.entry(name)["quarantined"] for name in STAGES] == [0, 1, 1]
-    quarantine = warehouse.reopened()[QUARANTINE].read()
+    quarantine = warehouse.reopened().quarantined()
     assert tuples(quarantine, "reason") == [("bad_day",), ("no_response",)]
 
 
@@ -186,4 +186,4 @@ def test_shards_take_repeated_and_late_exports(spark, run):
     expected = [(1, DAY), (2, NEXT_DAY), (3, None), (4, DAY)]
     assert tuples(shards.read(), "session_id", "day") == expected
     assert tuples(spark.read.parquet(*shards.folders([NEXT_DAY])), "session_id") == [(2,)]
-    assert tuples(run.warehouse[QUARANTINE].read(), "reason") == [("bad_day",)]
+    assert tuples(run.warehouse.quarantined(), "reason") == [("bad_day",)]

@@ -8,7 +8,7 @@ from sendtally.operators.normalize import readings
 from sendtally.operators.validation import check_details, check_series
 from sendtally.operators.variations import all_variations, merged_push_periods
 from sendtally.plans.responses import look_up_series, snapshot_variations, validate_responses
-from sendtally.plans.warehouse import CATALOGUE, QUARANTINE, SNAPSHOTS
+from sendtally.plans.warehouse import CATALOGUE, SNAPSHOTS
 from sendtally.queries.details import jobs as detail_queries
 from sendtally.sources.details import current_details
 from sendtally.sources.listing import current_pages, listed_campaigns
@@ -163,7 +163,7 @@ def test_validation_quarantines_raw_bodies_and_counts_each_table(spark, run):
         "list_pages": frame(spark, schemas.LIST_PAGES, []),
     }
     validate_responses(run, tables)
-    assert tuples(run.warehouse[QUARANTINE].read(), "request_id", "reason", "body") == [
+    assert tuples(run.warehouse.quarantined(), "request_id", "reason", "body") == [
         (2, "bad_json", "<html>"),
         (3, "bad_day", json.dumps(email(1))),
     ]
@@ -177,7 +177,7 @@ def test_raw_lookup_reports_the_ids_without_a_response(spark, run):
     responses = frame(spark, schemas.SERIES_RESPONSES, [series(1, "c", "x"), series(2, "c", None)])
     found = look_up_series(run, ids, responses, RUN_DATE)
     assert tuples(found, "id", "request_id", "body") == [("c", 2, None)] * 2
-    assert tuples(run.warehouse[QUARANTINE].read(), "id", "reason") == [("silent", "no_response")]
+    assert tuples(run.warehouse.quarantined(), "id", "reason") == [("silent", "no_response")]
 
 
 def test_a_snapshot_keeps_campaigns_and_channels_without_data(spark, run):

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the order of arrival, across stops and crashes."""
 
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,7 @@ from sendtally.sources.tables import Table
 from sendtally.streaming import campaigns, metrics, traffic
 from sendtally.streaming.feed import Feed, replay, wait_for
 from tests.awkward_tables import awkward_tables
-from tests.rows import NAME, NOON, email, fact, series, visit
+from tests.rows import NAME, NOON, detail, email, fact, series, visit
 from tests.support import arrow_table, assert_same_rows, frame, sql_result, tuples, write_inputs
 
 # The name of each result's SQL, with the job, its feed and the table that it keeps.
@@ -96,7 +97,7 @@ def test_an_earlier_edit_corrects_a_new_campaign_despite_a_crash(
     stored = warehouse.reopened()
     expected = [("a", "old"), ("b", "first"), ("c", "new")]
     assert tuples(stored[tables.CATALOGUE].read(), "id", "name") == expected
-    assert tuples(stored[tables.QUARANTINE].read(), "reason") == [("no_id",)]
+    assert tuples(stored.quarantined(), "reason") == [("no_id",)]
 
 
 def test_a_failed_refetch_clears_a_day_for_good_despite_a_crash(
@@ -113,7 +114,7 @@ def test_a_failed_refetch_clears_a_day_for_good_despite_a_crash(
     send(series(3, "a", email(3)), series(5, "a", None))
     stored = warehouse.reopened()
     assert tuples(stored[tables.FACTS].read(), "id", "sent") == [("b", 6)]
-    assert tuples(stored[tables.QUARANTINE].read(), "request_id") == [(5,)]
+    assert tuples(stored.quarantined(), "request_id") == [(5,)]
 
 
 @pytest.mark.parametrize(
@@ -131,7 +132,7 @@ def test_state_survives_a_crash_just_after_a_table_was_written(
 
     def publish_and_crash(folder, name, document):
         publish(folder, name, document)
-        if folder.path.startswith(warehouse[kept].path):
+        if folder.path.startswith(warehouse.location(kept)):
             raise ConnectionError("lost the cluster")
 
     warehouse[tables.FACTS].append(frame(spark, schemas.FACTS, [fact()]))
@@ -140,7 +141,7 @@ def test_state_survives_a_crash_just_after_a_table_was_written(
         patch.setattr(Folder, "publish", publish_and_crash)
         deliver(job, schemas.SESSIONS, first)
     deliver(job, schemas.SESSIONS, [*first, visit(3, visits=1)])
-    assert tuples(warehouse.reopened()[kept].read(), column) == [(expected,)]
+    assert tuples(warehouse.sql(f"SELECT {column} FROM {kept.name}")) == [(expected,)]
 
 
 def test_an_undated_session_is_quarantined_once(spark, warehouse, deliver):
@@ -149,36 +150,50 @@ def test_an_undated_session_is_quarantined_once(spark, warehouse, deliver):
         deliver(traffic.track_attribution, schemas.SESSIONS, [visit(1, visits=1), visit(2, day="")])
     stored = warehouse.reopened()
     assert tuples(stored[tables.LIVE_ATTRIBUTION].read(), "ga_visit") == [(1,)]
-    assert tuples(stored[tables.QUARANTINE].read(), "reason") == [("bad_day",)]
+    assert tuples(stored.quarantined(), "reason") == [("bad_day",)]
 
 
-def test_a_horizon_bounds_the_state_of_the_conversion_join(warehouse, deliver):
-    state_rows = []
-    for month in range(3):
-        start = NOON + timedelta(days=30 * month)
-        pair = [visit(2 * month, start=start), visit(2 * month + 1, None, start=start, revenue=5)]
-        query = deliver(traffic.emit_conversions, schemas.SESSIONS, pair * 2, horizon="7 days")
-        state_rows.append(sum(state.numRowsTotal for state in query.lastProgress.stateOperators))
-    assert len(set(state_rows)) == 1
+@pytest.mark.parametrize(("periods", "salts"), [(1, 1), (7, 3)])
+def test_conversions_span_a_day_to_the_microsecond_and_none_is_too_late(
+    warehouse, deliver, periods, salts
+):
+    day, tick = timedelta(days=1), timedelta(microseconds=1)
+    starts = [NOON - day - tick, NOON - day, NOON - day / 2, NOON, NOON + tick]
+    purchase, much_later = visit(9, None, revenue=5), visit(8, start=NOON + 300 * day)
+    job = partial(traffic.emit_conversions, periods=periods, salts=salts)
+    deliver(job, schemas.SESSIONS, [purchase, much_later])
+    deliver(job, schemas.SESSIONS, [purchase, *(visit(n, start=at) for n, at in enumerate(starts))])
     pairs = tuples(conversions(warehouse), "touch_session_id", "purchase_session_id")
-    assert pairs == [(0, 1), (2, 3), (4, 5)]
+    assert pairs == [(1, 9), (2, 9), (3, 9)]
 
 
-def test_a_horizon_still_lets_late_sessions_correct_their_day(warehouse, deliver):
-    later = visit(2, start=NOON + timedelta(days=5))
+def test_late_sessions_correct_their_day(warehouse, deliver):
+    later = visit(2, start=NOON + timedelta(days=500))
     for rows in ([visit(1), later], [visit(1), visit(3)]):
-        deliver(traffic.track_daily_traffic, schemas.SESSIONS, rows, horizon="7 days")
+        deliver(traffic.track_daily_traffic, schemas.SESSIONS, rows)
     assert tuples(warehouse.reopened()[tables.DAILY_TRAFFIC].read(), "sessions") == [(1,), (2,)]
 
 
-@pytest.mark.parametrize(("copies", "spread"), [(3, False), (6_000, True)])
-def test_a_replay_has_several_batches_and_spreads_only_floods(
-    spark, warehouse, tmp_path, copies, spread
-):
+@pytest.mark.parametrize("copies", [3, 6_000])
+def test_a_replay_has_several_batches_and_counts_a_flood_once(spark, warehouse, tmp_path, copies):
     sessions = [visit(n) for n in range(100)] + [visit(0)] * copies
     inputs = Inputs(spark, write_inputs(tmp_path / "inputs", web_sessions=sessions))
-    feed = replay(inputs, "web_sessions", str(tmp_path))
-    [query] = traffic.track_daily_traffic(warehouse, feed)
+    [query] = traffic.track_daily_traffic(warehouse, replay(inputs, "web_sessions", str(tmp_path)))
     wait_for([query])
-    assert feed.spread_copies == spread and len(query.recentProgress) == 3
+    assert len(query.recentProgress) == 3
     assert tuples(warehouse.reopened()[tables.DAILY_TRAFFIC].read(), "sessions") == [(100,)]
+
+
+@pytest.mark.parametrize("name", ["new_campaigns", "advance_timestamps"])
+def test_a_batch_of_one_row_rewrites_one_bucket(warehouse, deliver, name):
+    job, feed, kept = STREAMS[name]
+    rows = [detail(n, f"c{n % 200}", {}) | {"edit_id": -n, "id": f"c{n % 200}"} for n in range(201)]
+    specs = {kept, tables.CATALOGUE} if name == "new_campaigns" else {kept}
+    deliver(job, INPUT_SCHEMAS[feed], rows[:-1])
+    before = {spec: set(warehouse.reopened()[spec].folders()) for spec in specs}
+    deliver(job, INPUT_SCHEMAS[feed], rows[-1:])
+    for spec, folders in before.items():
+        table = warehouse.reopened()[spec]
+        assert len(folders) == tables.ID_BUCKETS and table.read().count() == 200
+        assert len({folder.rpartition("/")[2] for folder in folders ^ set(table.folders())}) == 1
+    assert not Folder(warehouse.spark, warehouse.root).holds(tables.QUARANTINE.name)

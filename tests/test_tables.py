@@ -14,6 +14,7 @@ from tests.support import frame, tuples
 SCHEMA = record(date=DATE, id=STRING, value=LONG)
 BY_DATE = TableSpec("by_date", SCHEMA, "date")
 PLAIN = TableSpec("plain", SCHEMA)
+BY_ID = TableSpec("by_id", SCHEMA, buckets=4)
 FIRST, SECOND = date(2022, 6, 1), date(2022, 6, 2)
 STORED = [(None, "a", 0), (FIRST, None, 1), (FIRST, "a", 2), (SECOND, "a", 3)]
 
@@ -77,7 +78,7 @@ def test_rows_outside_the_replaced_days_are_refused(fill, open_table, rows):
     assert tuples(open_table().read()) == STORED
 
 
-@pytest.mark.parametrize("spec", [BY_DATE, PLAIN], ids=lambda spec: spec.name)
+@pytest.mark.parametrize("spec", [BY_DATE, PLAIN, BY_ID], ids=lambda spec: spec.name)
 def test_upsert_replaces_equal_keys_and_inserts_the_rest(fill, open_table, rows, spec):
     fill(spec).upsert(rows((FIRST, None, 7), (FIRST, None, 7), (SECOND, "b", 8)), ["date", "id"])
     expected = [STORED[0], (FIRST, None, 7), (FIRST, None, 7), *STORED[2:], (SECOND, "b", 8)]
@@ -108,17 +109,34 @@ def test_many_small_upserts_do_not_pile_up_folders(open_table, rows):
     assert tuples(table.read(), "value") == [(number,) for number in range(18)]
 
 
-@pytest.mark.parametrize("spec", [BY_DATE, PLAIN], ids=lambda spec: spec.name)
+@pytest.mark.parametrize("spec", [BY_DATE, PLAIN, BY_ID], ids=lambda spec: spec.name)
 def test_compacting_merges_folders_and_keeps_rows_and_marks(fill, open_table, rows, spec):
-    table, added = fill(spec), [(SECOND, "b", 4), (SECOND, "c", 5)]
+    table, added = fill(spec), [(SECOND, "b", 4), (SECOND, "b", 5)]
     for row in added:
-        table.append(rows(row), Mark("job", row[1]))
+        table.append(rows(row), Mark("job", str(row[2])))
     pieces = len(table.folders())
     table.compact()
-    assert len(table.folders()) < pieces and table.has(Mark("job", "c"))
+    assert len(table.folders()) < pieces and table.has(Mark("job", "5"))
     assert tuples(open_table(spec).read()) == STORED + added
 
 
+def test_an_upsert_leaves_other_dates_alone_however_many_folders_they_have(open_table, rows):
+    table = open_table()
+    for number in range(17):
+        table.append(rows((FIRST, "a", number)))
+    scattered = table.folders([FIRST])
+    table.upsert(rows((SECOND, "a", 0)), ["date", "id"])
+    assert table.folders([FIRST]) == scattered
+
+
+def test_an_update_sees_and_replaces_only_the_buckets_of_its_ids(fill, open_table, rows):
+    table = fill(TableSpec("by_id", SCHEMA, buckets=64))
+    table.update(rows((None, "a", None)), lambda near: near.withColumn("value", F.lit(9)))
+    changed = [(day, key, 9 if key else value) for day, key, value in STORED]
+    assert tuples(open_table(BY_ID).read()) == changed
+    assert tuples(open_table(BY_ID).read_near(rows((None, None, None)))) == [STORED[1]]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(fill, open_table):
     table = fill()
     failing = F.when(F.col("value") == 3, F.raise_error("lost")).otherwise(9)
@@ -150,15 +168,6 @@ def test_a_stale_writer_fails_rather_than_undo_a_change(fill, open_table, rows):
     assert tuples(open_table().read(), "id") == [("winner",)]
 
 
-def test_appends_to_a_shared_table_all_land(open_table, rows):
-    spec = TableSpec("log", SCHEMA, shared=True)
-    writers = [open_table(spec), open_table(spec)]
-    assert not any(writer.exists for writer in writers)
-    for number, writer in enumerate(writers):
-        writer.append(rows((FIRST, "a", number)))
-    assert tuples(open_table(spec).read(), "value") == [(0,), (1,)]
-
-
 def test_plain_parquet_is_not_mistaken_for_an_absent_table(open_table, rows):
     rows(*STORED).write.parquet(open_table().path)
     with pytest.raises(ValueError, match="adopt"):
