@@ -1,23 +1,19 @@
 """Running Python over Arrow batches of bounded size, and cutting their texts without copying."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from sendtally.session import scratch_folder
+from sendtally.session import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
 _SLICE_BYTES = 4 << 20
-_ARCHIVE = "sendtally.zip"
 
 # Every white space character outside ASCII has one of these as the last but one of its UTF-8 bytes.
 _WIDE_SPACE_BYTES = b"\x80\x81\x9a\xa0\xc2"
@@ -31,32 +27,6 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work, schema)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Hand this library's source to the executors, once per application."""
-    context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    location = f"{scratch_folder(spark, 'library')}/{_ARCHIVE}"
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    stream = system.create(path)
-    try:
-        stream.write(_archive())
-    finally:
-        stream.close()
-    context.addPyFile(system.makeQualified(path).toUri().toString())
-
-
-@cache
-def _archive() -> bytes:
-    package = Path(__file__).resolve().parents[1]
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    return buffer.getvalue()
-
-
 def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
     """The same rows in batches of a few megabytes of ``column``. No row is ever split."""
     for batch in batches:

@@ -10,8 +10,6 @@ from sendtally.session import settings, written_out
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SLICE_BITS = 10
-
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -41,29 +39,6 @@ def staged(rows: DataFrame) -> DataFrame:
         return written_out(rows)
 
 
-def sum_before(value: Column, groups: Sequence[Column | str], order: Sequence) -> Column:
-    """The sum of ``value`` over the earlier rows of a group that is known to be small."""
-    earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
-
-
-def with_offsets(rows: DataFrame, group: str, order: Sequence[str], size: Column) -> DataFrame:
-    """Add ``offset``, the total ``size`` of the group's earlier rows, for groups of any size.
-
-    The first ``order`` column is a 64-bit hash. Its leading bits cut every group into 1,024 even
-    slices, which are summed side by side; one total per slice carries the sum across the cuts.
-    """
-    keys = [group, "_slice"]
-    sliced = rows.withColumn("_slice", F.shiftright(order[0], 64 - _SLICE_BITS))
-    carried = sliced.groupBy(*keys).agg(sum_before(F.sum(size), [group], ["_slice"]).alias("_base"))
-    return (
-        sliced.withColumn("offset", sum_before(size, keys, order))
-        .join(carried, keys)
-        .withColumn("offset", F.col("offset") + F.col("_base"))
-        .drop("_slice", "_base")
-    )
-
-
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``rejected`` does not name by ``doc_id`` and ``text_hash``."""
     keys = rejected.select(F.struct("doc_id", "text_hash").alias("key"))

@@ -15,18 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sendtally.llm.frames import (
-    WORD,
-    doc_id,
-    staged,
-    sum_before,
-    take_documents,
-    text_hash,
-    whole_text,
-    with_offsets,
-)
+from sendtally.llm.frames import WORD, doc_id, staged, take_documents, text_hash, whole_text
 from sendtally.llm.quota_flow import Pool, capped_shares, route_quotas
-from sendtally.operators.keyed import lookup
+from sendtally.operators.keyed import lookup, sum_before, with_offsets
 
 Source = str | None
 Weights = Mapping[Source, float]
@@ -76,7 +67,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     plan = _route(rows, recipe).withColumn("cell", cell).drop("pattern", "source")
 
     draw = F.xxhash64(F.lit(recipe.seed), "doc_id", "text_hash").alias("draw")
-    queued = with_offsets(rows.select("*", cell, draw), "cell", ["draw", "doc_id"], F.col("size"))
+    queued = with_offsets(rows.select("*", cell, draw), ["cell"], ["draw", "doc_id"], F.col("size"))
     planned = queued.join(F.broadcast(plan), "cell")
     planned = staged(planned.withColumn("room", F.col("extra") - F.col("offset")))
     straddles = (F.col("room") > 0) & (F.col("room") < F.col("size"))

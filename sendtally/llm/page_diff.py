@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendtally.llm.batches import Batches, in_slices, map_batches
-from sendtally.llm.frames import staged, sum_before
+from sendtally.llm.frames import staged
 from sendtally.llm.html_lines import PageLines, page_lines
+from sendtally.operators.keyed import sum_before
 
 NEIGHBOURS = 6
 

@@ -17,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sendtally.llm.frames import doc_id, staged, sum_before
+from sendtally.llm.frames import doc_id, staged
 from sendtally.llm.quality_signals import text_counts
-from sendtally.operators.keyed import lookup
+from sendtally.operators.keyed import lookup, sum_before
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50

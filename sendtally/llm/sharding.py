@@ -12,7 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendtally.llm.frames import bind, with_offsets
+from sendtally.llm.frames import bind
+from sendtally.operators.keyed import with_offsets
 
 
 def even_shards(count: int) -> dict[int, float]:
@@ -51,7 +52,7 @@ def assign_shards(rows: DataFrame, weights: Mapping[int, float], key: str = "doc
         F.col(key).alias("key"),
         F.coalesce(winning_shard(F.col(key), weights), F.lit(0)).alias("shard"),
     )
-    numbered = with_offsets(placed, "shard", ["draw", "key"], F.lit(1))
+    numbered = with_offsets(placed, ["shard"], ["draw", "key"], F.lit(1))
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("offset"))
     return numbered.select(row.alias("row")).select("row.*")
 

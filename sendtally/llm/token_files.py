@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from sendtally.llm.batches import Batches, as_binaries, as_lists, in_slices, map_batches
 from sendtally.llm.encoding import Encoder, shared_encoder
-from sendtally.llm.frames import doc_id, staged, sum_before, whole_text
+from sendtally.llm.frames import doc_id, staged, whole_text
+from sendtally.operators.keyed import sum_before
 from sendtally.sources.files import Folder
 
 _MANIFEST = "manifest"
