@@ -73,8 +73,8 @@ def hashes_of(strings: pa.Array) -> np.ndarray:
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The lower-case words of all texts, split at white space, and the bounds of each text's."""
-    lists = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    """The lower-case words between ASCII white space, and the bounds of each text's words."""
+    lists = pc.ascii_split_whitespace(pc.utf8_lower(texts))
     words = lists.flatten()
     real = pc.binary_length(words).to_numpy() > 0
     return words.dictionary_encode().filter(real), bounds_of(real)[lists.offsets.to_numpy()]
