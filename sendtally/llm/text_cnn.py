@@ -147,8 +147,8 @@ class TextCnn:
     def _lay_out(
         self, words: np.ndarray, bounds: np.ndarray, blank: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Blanks after every text keep windows from spanning two, and give an empty text one."""
-        gaps = np.append(bounds[1:], bounds[-1]).repeat(self._span)
+        """Blanks before every text keep windows from spanning two, and give an empty text one."""
+        gaps = bounds.repeat(self._span)
         return np.insert(words, gaps, blank), bounds + self._span * np.arange(len(bounds))
 
     def _windows(self, vectors: np.ndarray, words: np.ndarray, first: int, end: int) -> np.ndarray:
