@@ -10,11 +10,13 @@ a file part of the set, so files of lost or speculative tasks are never read.
 """
 
 import itertools
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -118,7 +120,7 @@ class TokenSequences:
     """
 
     def __init__(self, folder: str):
-        system, path = pyarrow.fs.FileSystem.from_uri(f"{folder}/{_MANIFEST}")
+        system, path = _file_system(f"{folder}/{_MANIFEST}")
         manifest = pq.read_table(path, filesystem=system).sort_by("first_sequence")
         self._files = [f"{folder}/{name}" for name in manifest["file"].to_pylist()]
         self._firsts = manifest["first_sequence"].to_numpy()
@@ -139,8 +141,17 @@ class TokenSequences:
         return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values
 
 
+def _file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system for a path as Spark writes it: unescaped, and with its name for S3."""
+    scheme, authority, path = re.fullmatch(r"(?s)(?:(\w+):(//[^/]*)?)?(.*)", location).groups("")
+    if not scheme:
+        return pyarrow.fs.LocalFileSystem(), str(Path(path).absolute())
+    scheme = "s3" if scheme == "s3a" else scheme
+    return pyarrow.fs.FileSystem.from_uri(f"{scheme}:{authority}{quote(path)}")
+
+
 def _open(location: str) -> pa.NativeFile:
-    system, path = pyarrow.fs.FileSystem.from_uri(location)
+    system, path = _file_system(location)
     is_local = isinstance(system, pyarrow.fs.LocalFileSystem)
     return pa.memory_map(path) if is_local else system.open_input_file(path)
 
@@ -165,7 +176,7 @@ def _write_file(folder: str, name: str, stretches: Iterable[_Encoded], layout: L
             if counts["n_tokens"] >= layout.file_tokens:
                 return
 
-    system, path = pyarrow.fs.FileSystem.from_uri(folder)
+    system, path = _file_system(folder)
     system.create_dir(path)
     even = _recut(until_full(), layout.sequence_length * layout.batch_sequences)
     batches = (_as_sequences(stretch, layout) for stretch in even)
