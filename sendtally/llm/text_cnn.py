@@ -19,8 +19,10 @@ _STEM_LENGTHS = (3, 4, 6)
 # Responses are computed for this many positions at a time, however long a text is.
 _STRIDE = 8192
 
-# The documents' worth of evidence that a feature has to outweigh before it starts off as telling.
-_PRIOR_DOCUMENTS = 30.0
+# A feature starts off as telling in so far as it outweighs this many documents' worth of evidence.
+# Its first occurrences are discounted, or each training text would be known by its own rare words.
+_PRIOR_DOCUMENTS = 100.0
+_DISCOUNT = 2
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class Architecture:
     steps: int = 400
     batch_size: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.05
+    embedding_rate: float = 0.01
     word_dropout: float = 0.25
     seed: int = 0
 
@@ -169,7 +171,7 @@ def _log_count_ratios(sample: Texts, labels: np.ndarray, n_buckets: int) -> np.n
     for label, first, end in zip(labels, sample.bounds, sample.bounds[1:]):
         counts[label, sample.buckets[sample.words[first:end]]] += 1
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    evidence = np.log1p(counts / (shares * _PRIOR_DOCUMENTS))
+    evidence = np.log1p((counts - _DISCOUNT).clip(0) / (shares * _PRIOR_DOCUMENTS))
     return evidence[1] - evidence[0]
 
 
