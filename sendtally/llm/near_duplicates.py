@@ -34,7 +34,8 @@ class Similarity:
     """What counts as a near duplicate, and how candidates are found.
 
     The default bands find a pair at the threshold with probability 0.998, and one at 0.85 with
-    0.9999. ``tile_bytes`` is about the size of each side of a tile, and does not change the result.
+    0.9999. A side of a tile has about ``tile_texts`` texts and ``tile_bytes`` at most; neither
+    changes the result.
     """
 
     threshold: float = 0.8
@@ -42,6 +43,7 @@ class Similarity:
     bands: int = 20
     rows: int = 6
     seed: int = 0
+    tile_texts: int = 100
     tile_bytes: int = 1 << 20
 
     @property
@@ -148,19 +150,20 @@ def _links_of_strays(
 ) -> DataFrame:
     """Links between classes, from every comparison that the pivots have not made pointless."""
     members = relabel(members.withColumn("label", F.col("fingerprint")), "label", labels)
-    main = F.max(F.struct("bytes", "label"))
+    main = F.max(F.struct("texts", "bytes", "label"))
 
-    def chunks(total: Column) -> Column:
-        return F.ceil(total / similarity.tile_bytes)
+    def chunks(texts: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(texts / similarity.tile_texts, size / similarity.tile_bytes))
 
+    texts, size = F.sum("texts"), F.sum("bytes")
     divided = (
         members.groupBy("bucket", "label")
-        .agg(F.sum("bytes").alias("bytes"))
+        .agg(F.count("*").alias("texts"), size.alias("bytes"))
         .groupBy("bucket")
         .agg(
             main["label"].alias("main"),
-            chunks(F.sum("bytes") - main["bytes"]).alias("tile_rows"),
-            chunks(F.sum("bytes")).alias("tile_columns"),
+            chunks(texts - main["texts"], size - main["bytes"]).alias("tile_rows"),
+            chunks(texts, size).alias("tile_columns"),
         )
         .where(F.col("tile_rows") > 0)
     )
