@@ -9,15 +9,14 @@ A shingle that only one text has can match nothing. All such shingles of a text
 private entry of their total weight, which leaves every weighted Jaccard similarity as it is.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sendtally.llm.batches import (
@@ -32,9 +31,10 @@ from sendtally.llm.batches import (
     split_words,
 )
 from sendtally.llm.frames import whole_text
-from sendtally.llm.weighted_sets import ENTRY, scrambled
+from sendtally.llm.weighted_sets import ENTRY, scrambled, unpack_sets
 
 _BLOCK_BYTES = 4 << 20
+_SETS = "fingerprint binary, entries binary, private double, total double"
 
 
 class CorpusSize(NamedTuple):
@@ -73,29 +73,33 @@ def weighted_shingle_sets(
     """The distinct texts that have at least ``min_shared`` of their weight in common with others.
 
     No other text can be that similar to any. A row has the ``fingerprint``, the set's ``entries``,
-    and its ``private`` and ``total`` weight. A text of fewer than ``words`` words is one shingle.
+    its ``private`` and ``total`` weight, and the ``buckets`` that ``sign`` makes of its entries. A
+    text of fewer than ``words`` words is one shingle.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = max(partitions, math.ceil(size.bytes / _BLOCK_BYTES))
+    n_blocks = partitions * (1 + size.bytes // (partitions * _BLOCK_BYTES))
+
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        """Groups placed by their number, since hashing so few would fill partitions unevenly."""
+        return rows.repartitionById(partitions, number).groupBy(number)
 
     def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _count_requests(key[0], _postings(batches, words), n_blocks)
 
     def weigh(texts: pa.Table, answers: pa.Table) -> pa.Table:
         frequencies = pc.list_flatten(answers.sort_by("owner")["frequencies"]).to_numpy()
-        return _weigh(_postings(texts.to_batches(), words), frequencies, size.texts, min_shared)
+        sets = _weigh(_postings(texts.to_batches(), words), frequencies, size.texts, min_shared)
+        buckets = pa.array(map(sign, unpack_sets(sets["entries"])), pa.list_(pa.int64()))
+        return sets.append_column("buckets", buckets)
 
-    block = F.pmod(F.xxhash64("fingerprint"), F.lit(n_blocks)).alias("block")
+    block = F.pmod(F.hash("fingerprint"), F.lit(n_blocks)).alias("block")
     texts = docs.select(fingerprint(), whole_text()).select(block, "*")
-    blocks = map_batches(texts, _pack, "block long, fingerprint binary, text binary").groupBy("block")
-    answers = (
-        blocks.applyInArrow(count, "asker long, owner long, shingles binary, holders array<int>")
-        .groupBy("owner")
-        .applyInArrow(_answer, "asker long, owner long, frequencies array<float>")
-    )
-    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(
-        weigh, "fingerprint binary, entries binary, private double, total double"
+    blocks = dealt(map_batches(texts, _pack, "block int, fingerprint binary, text binary"), "block")
+    asked = blocks.applyInArrow(count, "asker int, owner int, shingles binary, holders array<int>")
+    answers = dealt(asked, "owner").applyInArrow(
+        _answer, "asker int, owner int, frequencies array<float>"
     )
+    return blocks.cogroup(dealt(answers, "asker")).applyInArrow(weigh, _SETS)
 
 
 def shingle_hashes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +150,7 @@ def _count_requests(block: pa.Scalar, postings: _Postings, n_owners: int) -> pa.
     return pa.record_batch(
         {
             "asker": pa.repeat(block, len(owners)),
-            "owner": owners.astype(np.int64),
+            "owner": owners.astype(np.int32),
             "shingles": as_binaries(postings.shingles, bounds),
             "holders": as_lists(postings.holders, bounds),
         }
