@@ -12,6 +12,7 @@ of bounded size that return only the links needed to connect them.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from sendtally.llm.batches import Batches, in_slices, map_batches
 from sendtally.llm.frames import doc_id, staged, take_documents, text_hash, whole_text
 from sendtally.llm.shingle_weights import CorpusSize, fingerprint, weighted_shingle_sets
-from sendtally.llm.weighted_sets import ENTRY, SetBatch, band_keys, weighted_jaccard
+from sendtally.llm.weighted_sets import SetBatch, band_keys, unpack_sets, weighted_jaccard
 from sendtally.operators.components import connected_components, relabel
 from sendtally.operators.keyed import lookup
 
@@ -66,8 +67,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     distinct = rows.select("fingerprint", "bytes").distinct()
     size = CorpusSize(*distinct.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first())
 
-    sets = weighted_shingle_sets(docs, size, similarity.shingle_words, similarity.least)
-    sets = staged(_with_buckets(sets, similarity))
+    sign = partial(band_keys, bands=similarity.bands, rows=similarity.rows, seed=similarity.seed)
+    sets = staged(weighted_shingle_sets(docs, size, similarity.shingle_words, similarity.least, sign))
     members = staged(_bucket_members(sets, similarity))
     settled = connected_components(_links_to_pivots(members, sets, similarity))
     merged = connected_components(_links_of_strays(members, sets, settled, similarity))
@@ -94,22 +95,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return take_documents(docs, once)
 
 
-def _entries(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.frombuffer(packed, ENTRY) for packed in column.to_pylist()]
-
-
-def _with_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    def sign(batches: Batches) -> Batches:
-        for batch in in_slices(batches, "entries"):
-            keys = [
-                band_keys(entries, similarity.bands, similarity.rows, similarity.seed)
-                for entries in _entries(batch["entries"])
-            ]
-            yield batch.append_column("buckets", pa.array(keys, pa.list_(pa.int64())))
-
-    return map_batches(sets, sign, f"{sets.schema.toDDL()}, buckets array<long>")
-
-
 def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts that might be linked in each ``bucket``, and its ``pivot``.
 
@@ -134,7 +119,7 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _links_to_pivots(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(batches: Batches) -> Batches:
         for batch in in_slices(batches, "of_a"):
-            measured = map(weighted_jaccard, _entries(batch["of_a"]), _entries(batch["of_b"]))
+            measured = map(weighted_jaccard, *(unpack_sets(batch[f"of_{end}"]) for end in "ab"))
             yield batch.select(["a", "b"]).filter(np.fromiter(measured, float) >= similarity.least)
 
     pairs = members.select(F.col("fingerprint").alias("a"), F.col("pivot").alias("b"))
@@ -191,7 +176,7 @@ def _connect(tile: pa.Table, least: float) -> pa.Table:
     """A spanning forest of the links between a tile's asking texts and all of its texts."""
     labels = tile["label"].combine_chunks().dictionary_encode()
     group = labels.indices.to_numpy().copy()
-    sets = SetBatch(_entries(tile["entries"]))
+    sets = SetBatch(unpack_sets(tile["entries"]))
     links = []
     for asker in np.flatnonzero(tile["asks"].to_numpy()):
         apart = group != group[asker]

@@ -34,7 +34,7 @@ from sendtally.llm.frames import whole_text
 from sendtally.llm.weighted_sets import ENTRY, scrambled, unpack_sets
 
 _BLOCK_BYTES = 4 << 20
-_SETS = "fingerprint binary, entries binary, private double, total double"
+_SETS = "fingerprint binary, entries binary, private double, total double, buckets array<long>"
 
 
 class CorpusSize(NamedTuple):
@@ -68,7 +68,11 @@ def inverse_frequency(frequency: np.ndarray, n_texts: int) -> np.ndarray:
 
 
 def weighted_shingle_sets(
-    docs: DataFrame, size: CorpusSize, words: int, min_shared: float
+    docs: DataFrame,
+    size: CorpusSize,
+    words: int,
+    min_shared: float,
+    sign: Callable[[np.ndarray], np.ndarray],
 ) -> DataFrame:
     """The distinct texts that have at least ``min_shared`` of their weight in common with others.
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 # A set is stored as its entries in the order of their shingles.
 ENTRY = np.dtype([("shingle", "<u8"), ("weight", "<f4")])
@@ -12,6 +13,11 @@ _POOL_BITS = 13
 _ROWS_AT_ONCE = 512
 
 
+def unpack_sets(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The sets in a binary column."""
+    return [np.frombuffer(packed, ENTRY) for packed in column.to_pylist()]
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit words that mixes all bits (the SplitMix64 finaliser)."""
     values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
