@@ -37,6 +37,7 @@ class Architecture:
     batch_size: int = 32
     learning_rate: float = 0.02
     embedding_rate: float = 0.01
+    weight_decay: float = 0.02
     word_dropout: float = 0.25
     seed: int = 0
 
@@ -100,6 +101,8 @@ class TextCnn:
             dense, rows, slopes = model.gradients(
                 sample.buckets[words], present, bounds_of(lengths), labels[chosen]
             )
+            dense[0] += shape.weight_decay * model.kernels
+            dense[2] += shape.weight_decay * model.weights
             decay = 1 - step / shape.steps
             optimiser.step(dense, shape.learning_rate * decay)
             np.subtract.at(model.embeddings, rows, shape.embedding_rate * decay * slopes[:, None])
