@@ -28,7 +28,7 @@ _LINK = ["source", "campaign"]
 _SEND = [*_LINK, "send_date"]
 
 # A link's own rate is blended with its source's as if that had been seen on this many usual days.
-_PRIOR_DAYS = 3
+_PRIOR_DAYS = 1
 
 
 def campaigns_with_holdout(series_responses: DataFrame, detail_responses: DataFrame) -> DataFrame:
