@@ -68,7 +68,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     size = CorpusSize(*distinct.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first())
 
     sign = partial(band_keys, bands=similarity.bands, rows=similarity.rows, seed=similarity.seed)
-    sets = staged(weighted_shingle_sets(docs, size, similarity.shingle_words, similarity.least, sign))
+    sets = staged(
+        weighted_shingle_sets(docs, size, similarity.shingle_words, similarity.least, sign)
+    )
     members = staged(_bucket_members(sets, similarity))
     settled = connected_components(_links_to_pivots(members, sets, similarity))
     merged = connected_components(_links_of_strays(members, sets, settled, similarity))
@@ -101,8 +103,8 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     The pivot is the text with the least private weight. Any partner brings at least that much into
     the union, which bounds a member's similarity to all of the bucket.
     """
-    size = F.length("entries").alias("bytes")
-    members = sets.select(F.explode("buckets").alias("bucket"), "fingerprint", "private", "total", size)
+    bucket, size = F.explode("buckets").alias("bucket"), F.length("entries").alias("bytes")
+    members = sets.select(bucket, "fingerprint", "private", "total", size)
     buckets = (
         members.groupBy("bucket")
         .agg(F.min(F.struct("private", "fingerprint")).alias("pivot"), F.count("*").alias("size"))

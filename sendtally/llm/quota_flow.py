@@ -39,13 +39,13 @@ def route_quotas(pools: Sequence[Pool], quotas: Mapping[Hashable, int]) -> list[
     a time, and pushing as much as fits after each.
     """
     supply, sink = 0, 1
-    source_nodes = {source: node for node, source in enumerate(quotas, 2 + len(pools))}
+    outlets = {source: node for node, source in enumerate(quotas, 2 + len(pools))}
     network = _Network()
     for source, quota in quotas.items():
-        network.add_arc(source_nodes[source], sink, quota)
+        network.add_arc(outlets[source], sink, quota)
     supplies = [network.add_arc(supply, node, 0) for node in range(2, 2 + len(pools))]
     draws = [
-        {source: network.add_arc(node, source_nodes[source], most) for source, most in limits.items()}
+        {source: network.add_arc(node, outlets[source], most) for source, most in limits.items()}
         for node, (_, limits) in enumerate(pools, 2)
     ]
     most_passes = max((sum(p.limits.values()) / p.size for p in pools if p.size), default=0)

@@ -182,7 +182,7 @@ class _Adam:
     """Updates arrays in place (Kingma and Ba, 2015)."""
 
     def __init__(self, parameters: list[np.ndarray]):
-        self._state = [(array, np.zeros(array.shape), np.zeros(array.shape)) for array in parameters]
+        self._state = [(array, *np.zeros((2, *array.shape))) for array in parameters]
         self._steps = 0
 
     def step(self, slopes: list[np.ndarray], rate: float) -> None:

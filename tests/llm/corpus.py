@@ -14,7 +14,8 @@ DOCUMENTS = record(doc_id=LONG, text=STRING, lang=STRING, source=STRING)
 LABELS = record(doc_id=LONG, quality=INT, toxic=INT)
 BENCHMARK = record(item_id=LONG, text=STRING)
 
-WORDS = ["".join(parts) for parts in product("ba de fi go ku la me ni po ru sa té".split(), repeat=3)]
+SYLLABLES = "ba de fi go ku la me ni po ru sa té".split()
+WORDS = ["".join(parts) for parts in product(SYLLABLES, repeat=3)]
 
 # Names that the operators use for their own working and result columns.
 CLASHING = """

@@ -17,7 +17,8 @@ QUESTION = (
 )
 ASKED = QUESTION.format("Ada", 3, "km", "Ben", "12.5", "km", "km", "Ada", "Ben")
 PASSAGE = prose("passage", 40).split()
-ITEMS = [ASKED, " ".join(PASSAGE), "Why is the sky blue?", "Yes or no?", "1 2 3 4 5 6 7 8 9", "", None]
+ITEMS = [ASKED, " ".join(PASSAGE), "Why is the sky blue?", "Yes or no?", "1 2 3 4 5 6 7 8 9"]
+ITEMS += ["", None]
 
 # Each text with the item that leaks into it and the slots that were changed, if any does.
 CASES = {
@@ -51,7 +52,7 @@ def test_numbers_names_and_units_become_typed_placeholders(spark):
 
 
 @pytest.mark.parametrize("broadcast_windows", [0, 10_000], ids=["shuffled", "broadcast"])
-def test_copies_and_consistent_rewordings_leak_and_lookalikes_do_not(spark, items, broadcast_windows):
+def test_consistent_rewordings_leak_and_lookalikes_do_not(spark, items, broadcast_windows):
     docs = documents(spark, numbered(f"{prose(0, 9)} {text} {prose(1, 9)}" for text in CASES))
     flagged = flag_contaminated(docs, items, LeakRules(broadcast_windows=broadcast_windows))
     expected = [(n, bool(leak), *(leak or (None, None))) for n, leak in enumerate(CASES.values())]
@@ -61,7 +62,8 @@ def test_copies_and_consistent_rewordings_leak_and_lookalikes_do_not(spark, item
 def test_each_version_in_one_document_has_its_own_bindings(spark, items):
     versions = " ".join(ASKED.replace("Ada", name) for name in ("Eve", "Joy"))
     leaks = find_leaks(documents(spark, numbered([f"{LONG_TEXT} {versions}"])), items)
-    assert tuples(leaks, "item_id", "coverage", "changed_slots", "first_word") == [(0, 1, 2, 60_000)]
+    found = tuples(leaks, "item_id", "coverage", "changed_slots", "first_word")
+    assert found == [(0, 1, 2, 60_000)]
 
 
 def test_only_the_leaking_rows_go_whatever_their_ids(spark, items):

@@ -16,7 +16,7 @@ from tests.support import dicts, tuples
 
 def test_what_a_capped_source_cannot_give_is_shared_by_weight():
     weights, caps = {"a": 3, "b": 1, "c": 2, "d": 1}, {"a": 10, "b": 99, "c": 40, "d": 99, "e": 99}
-    assert capped_shares(Fraction(100), weights, caps) == {"a": 10, "b": 25, "c": 40, "d": 25, "e": 0}
+    assert capped_shares(Fraction(100), weights, caps) == caps | {"b": 25, "d": 25, "e": 0}
     assert capped_shares(Fraction(999), weights, caps) == caps | {"e": 0}
 
 
@@ -46,13 +46,14 @@ def test_a_source_leaves_shared_texts_to_the_one_that_has_nothing_else(spark):
     shared, own = [prose(n, 10) for n in range(20)], [prose(-n, 10) for n in range(1, 31)]
     docs = documents(spark, numbered(shared, source="small") + numbered(shared + own, source="big"))
     mixed = tuples(mix_documents(docs, Recipe({"small": 2, "big": 3}, 5 / 7)), "source", "text")
-    assert mixed == sorted([*(("small", text) for text in shared), *(("big", text) for text in own)])
+    assert mixed == sorted([*product(["small"], shared), *product(["big"], own)])
 
 
 def test_sources_meet_their_targets_whatever_the_partitioning(spark):
     sources = ["a", "a", "a", "b", "c", None, "unwanted"]
     rows = [
-        {"doc_id": n, "text": prose(n % 500, 1 + n % 50), "source": sources[n % 7]} for n in range(700)
+        {"doc_id": n, "text": prose(n % 500, 1 + n % 50), "source": sources[n % 7]}
+        for n in range(700)
     ]
     weights = {"a": 2, "b": 9, "c": 2, None: 1}
     plan = dicts(plan_mix(documents(spark, rows), Recipe(weights, volume=0.8)))

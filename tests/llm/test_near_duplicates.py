@@ -22,7 +22,7 @@ def brute_force_classes(texts):
 
     counts = {text: shingles(text.lower().split()) for text in texts}
     frequency = Counter(shingle for own in counts.values() for shingle in own)
-    rarity = {shingle: 1 + math.log((1 + len(counts)) / (1 + n)) for shingle, n in frequency.items()}
+    rarity = {s: 1 + math.log((1 + len(counts)) / (1 + n)) for s, n in frequency.items()}
     vectors = [Counter({s: n * rarity[s] for s, n in counts[text].items()}) for text in texts]
     classes = list(range(len(texts)))
     for (a, ours), (b, theirs) in combinations(enumerate(vectors), 2):
@@ -66,7 +66,8 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, similarity):
     texts = [" ".join(scroll[at : at + 100]) for at in range(0, 300, 8) if at != 200]
     texts += [edited(prose(0, 120), *draws.sample(range(0, 120, 6), n % 6)) for n in range(90)]
     texts += [f"{prose('notice', 90)} {prose(n, 2 + n)}" for n in range(25)]
-    texts += [prose(1), prose(1).upper(), f"{prose(1)} {prose(1)}", "a b", "A\nb", "a b c", *texts[:9]]
+    texts += [prose(1), prose(1).upper(), f"{prose(1)} {prose(1)}", "a b", "A\nb", "a b c"]
+    texts += texts[:9]
     draws.shuffle(texts)
     expected = brute_force_classes(texts)
     assert 30 < len(set(expected)) < len(texts) - 60
@@ -77,6 +78,7 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, similarity):
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
-    copies = [*numbered([edited(LONG_TEXT, 5, 59_999), *[prose("twice")] * 500]), {"text": LONG_TEXT}]
+    copies = numbered([edited(LONG_TEXT, 5, 59_999), *[prose("twice")] * 500])
+    copies.append({"text": LONG_TEXT})
     kept = tuples(drop_near_duplicates(documents(spark, copies + ODD_ROWS)))
     assert kept == tuples(documents(spark, ODD_ROWS[2:]).distinct())

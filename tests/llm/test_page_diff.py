@@ -71,8 +71,8 @@ def test_each_section_loses_its_own_template(spark, tile_pages):
 def test_an_article_loses_only_what_all_its_neighbours_have_too(spark):
     articles = [[prose(number), *["Often quoted"] * (number % 3 > 0)] for number in range(12)]
     pages = [
-        (number, f"example.org/{number:02}", f"<article>{plain_page(*lines, 'Follow us')}</article>")
-        for number, lines in enumerate(articles)
+        (n, f"example.org/{n:02}", f"<article>{plain_page(*lines, 'Follow us')}</article>")
+        for n, lines in enumerate(articles)
     ]
     assert extracted(spark, pages) == list(enumerate(map("\n".join, articles)))
 

@@ -29,8 +29,10 @@ def counted(text):
 
 
 def exact_cdf(hits, trials, chance):
-    terms = (math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(hits + 1))
-    return float(sum(terms))
+    def exactly(k):
+        return math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k)
+
+    return float(sum(map(exactly, range(hits + 1))))
 
 
 def test_counts_equal_their_definitions(spark):
@@ -81,8 +83,8 @@ def test_junk_goes_only_where_the_labels_can_vouch_for_the_rules(spark):
         return spoil(prose(number))
 
     rows = numbered(map(text, range(800)))
-    for row in rows:
-        row["lang"] = "rare" if row["doc_id"] % 200 < 10 else "en" if row["doc_id"] % 20 < 10 else None
+    for n, row in enumerate(rows):
+        row["lang"] = "rare" if n % 200 < 10 else "en" if n % 20 < 10 else None
     labels = [{"doc_id": n, "quality": int(n % 10 > 1)} for n in range(600)]
     labels += [{"quality": 0}, {"doc_id": 700}, *labels[:50]]
     judged = dicts(judge_quality(documents(spark, rows + ODD_ROWS), frame(spark, LABELS, labels)))
@@ -96,7 +98,8 @@ def test_junk_goes_only_where_the_labels_can_vouch_for_the_rules(spark):
         assert row["certified"] == (row["stratum"] != "rare")
         assert row["kept"] == (row["doc_id"] % 10 > 1 or not row["certified"])
         if not row["kept"]:
-            assert row["failed_rules"][:2] == [["capitals"], ["symbols", "marks"]][row["doc_id"] % 10]
+            broken = ["symbols", "marks"] if row["doc_id"] % 10 else ["capitals"]
+            assert row["failed_rules"][:2] == broken
 
 
 def test_copies_of_one_labelled_text_certify_nothing(spark):

@@ -43,7 +43,7 @@ def results(spark, data_root):
 @pytest.fixture
 def beside_documents(sample, results):
     known = sample["documents"].to_pandas().merge(sample["labels"].to_pandas(), how="left")
-    return lambda query: known.merge(results[query].to_pandas(), on="doc_id", suffixes=("", "_found"))
+    return lambda query: known.merge(results[query].to_pandas(), on="doc_id", suffixes=("", "_"))
 
 
 @pytest.mark.parametrize("query", QUERIES)
@@ -99,7 +99,8 @@ def test_pages_give_the_blocks_of_their_article(sample, results):
 
 def test_quality_rules_keep_good_documents_and_reject_junk(beside_documents):
     rows = beside_documents(queries.quality_verdicts).query("certified and not base_failed")
-    assert rows.kept[rows.quality == 1].mean() >= 0.95 and rows.kept[rows.quality == 0].mean() <= 0.2
+    assert rows.kept[rows.quality == 1].mean() >= 0.95
+    assert rows.kept[rows.quality == 0].mean() <= 0.2
 
 
 def test_toxicity_is_predicted_on_held_out_documents(beside_documents):
@@ -110,11 +111,12 @@ def test_toxicity_is_predicted_on_held_out_documents(beside_documents):
     assert rates[0] <= 0.03 and rates[1] >= 0.8
 
 
-def test_held_out_labels_change_no_score(spark, sample, results, tmp_path):
+def test_held_out_labels_languages_and_sources_change_no_score(spark, sample, results, tmp_path):
     labels = sample["labels"].to_pandas()
     labels.loc[[zlib.crc32(b"%d" % key) % 3 == 1 for key in labels.doc_id], "toxic"] = 1
     labels.to_parquet(tmp_path / "labels.parquet")
-    sample["documents"].to_pandas().assign(lang="", source="").to_parquet(tmp_path / "documents.parquet")
+    unmarked = sample["documents"].to_pandas().assign(lang="", source="")
+    unmarked.to_parquet(tmp_path / "documents.parquet")
     again = queries.toxicity_scores(spark, str(tmp_path)).select("doc_id", "score").toArrow()
     assert_same_rows(again, results[queries.toxicity_scores].select(again.column_names))
 

@@ -5,7 +5,6 @@ All credentials here are made up for these tests.
 
 import re
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -52,7 +51,8 @@ def listed(found):
 
 def test_queries_demand_the_trigrams_that_a_match_must_have():
     assert trigram_query("AKIA[A-Z0-9]+") == AllOf(frozenset({"aki", "kia"}))
-    assert trigram_query("ab[cd].*xyz") == AllOf(frozenset({AnyOf(frozenset({"abc", "abd"})), "xyz"}))
+    either = AnyOf(frozenset({"abc", "abd"}))
+    assert trigram_query("ab[cd].*xyz") == AllOf(frozenset({either, "xyz"}))
     for pattern in ("[0-9a-f]{24,}", "long|no", "(abc)*", "(?!abc)d", "[^a]bc"):
         assert trigram_query(pattern) == ANYTHING
 

@@ -41,7 +41,8 @@ def scores():
 )
 def test_sharing_prefixes_changes_no_segmentation_and_ties_go_to_fewer_tokens(pieces, words):
     found = UnigramModel(pieces).segment(words)
-    assert list(zip(found.n_tokens, found.log_prob)) == [best_segmentation(w, pieces) for w in words]
+    expected = [best_segmentation(word, pieces) for word in words]
+    assert list(zip(found.n_tokens, found.log_prob)) == expected
 
 
 def test_a_common_prefix_is_scored_once():

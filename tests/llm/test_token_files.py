@@ -65,8 +65,8 @@ def test_documents_and_sequences_come_back_in_id_order(spark, tmp_path, layout):
 
 
 def test_a_large_partition_is_spread_over_several_files(spark, tmp_path):
-    docs = documents(spark, numbered([LONG_TEXT] * 36))
-    write_token_files(docs, vocabulary(ENCODING_VOCABULARY), str(tmp_path), Layout(2, file_tokens=9))
+    docs, file = documents(spark, numbered([LONG_TEXT] * 36)), vocabulary(ENCODING_VOCABULARY)
+    write_token_files(docs, file, str(tmp_path), Layout(2, file_tokens=9))
     stored = tuples(read_token_files(spark, str(tmp_path)), "doc_id", "start", "n_tokens")
     length = stored[0][2]
     assert stored == [(n, n * length, length) for n in range(36)]
@@ -74,5 +74,6 @@ def test_a_large_partition_is_spread_over_several_files(spark, tmp_path):
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
-    write_token_files(documents(spark, []), vocabulary(ENCODING_VOCABULARY), str(tmp_path), Layout(2))
+    file = vocabulary(ENCODING_VOCABULARY)
+    write_token_files(documents(spark, []), file, str(tmp_path), Layout(2))
     assert len(TokenSequences(str(tmp_path))) == 0
