@@ -86,7 +86,8 @@ def load_losses(series_responses: DataFrame, catalogue: DataFrame) -> DataFrame:
     shape = text_fields("variation_name", "sent", "impressions", *outcomes)
     multi, variation = is_multi_channel(F.col("messages")), F.col("variation")
     channel = F.get(F.map_keys("messages"), 0)
-    variations = F.array_compact(F.get(F.map_values("messages"), 0))
+    listed = F.array_compact(F.get(F.map_values("messages"), 0))
+    variations = F.when(multi, F.array(F.lit(None))).otherwise(listed)
     fate = (
         F.when(multi, F.when(row_count() > 0, "loaded").otherwise("multi_channel"))
         .when(is_control(variation["variation_name"]), "control_group")
@@ -97,7 +98,7 @@ def load_losses(series_responses: DataFrame, catalogue: DataFrame) -> DataFrame:
     own = (F.when(multi, F.col(name)).otherwise(variation[name]).alias(name) for name in outcomes)
     items = (
         checked_points(daily_points(series_responses, variation=shape))
-        .withColumn("variation", F.explode(F.when(multi, F.array(F.lit(None))).otherwise(variations)))
+        .withColumn("variation", F.explode(variations))
         .select("date", "id", fate.alias("fate"), *own)
     )
     known = catalogue.select("id", F.lit(True).alias("known")).distinct()

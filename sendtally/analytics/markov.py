@@ -4,8 +4,9 @@ Removing source s loses the share ``sessions(s) * wins(s) / (stays(s) * purchase
 purchases, where ``wins`` is the chance of ever buying from s and ``stays`` the expected number of
 visits to s from s. Both come from the same sparse system, so the chain is never rebuilt.
 
-Spark reduces the sessions to one count per pair of sources that follow each other. Blocks of sources
-are then solved side by side against those counts, by iterating vectors; no matrix is filled in.
+Spark reduces the sessions to one count per pair of sources that follow each other. Blocks of
+sources are then solved side by side against those counts, by iterating vectors. No matrix is ever
+filled in.
 """
 
 import math

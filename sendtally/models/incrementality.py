@@ -120,7 +120,7 @@ def _effects(days_after: DataFrame, sessions: DataFrame, sales: DataFrame) -> Da
 
 
 def _quiet_rates(periods: DataFrame, demand: DataFrame) -> DataFrame:
-    """Each sent link's ``quiet_days``, and its ``rate`` of sales per unit of demand on such days."""
+    """Each sent link's ``quiet_days``, and the ``rate`` of sales per unit of demand on them."""
     sent = (
         periods.groupBy(*_LINK)
         .agg(

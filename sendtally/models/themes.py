@@ -47,7 +47,8 @@ def name_themes(catalogue: DataFrame, themes: int = 12, features: int = 2**18) -
     slots = F.sort_array(F.collect_set((F.col("offset") % dimensions).cast("string")))
     counter = CountVectorizerModel.from_vocabulary(list(map(str, range(dimensions))), "slots", "tf")
     worded = campaigns.join(terms.groupBy("id").agg(slots.alias("slots")), "id", "left")
-    counted = counter.transform(checkpointed(worded.withColumn("slots", F.coalesce("slots", F.array()))))
+    worded = worded.withColumn("slots", F.coalesce("slots", F.array()))
+    counted = counter.transform(checkpointed(worded))
     weighted = IDF(inputCol="tf", outputCol="weights").fit(counted).transform(counted)
     vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
     has_words = F.size("slots") > 0

@@ -17,7 +17,7 @@ from sendtally.sources.tables import Load, distinct_days
 def sessions_for(
     warehouse: Warehouse, inputs: Inputs, days: DateRange | None, from_shards: bool | None = None
 ) -> DataFrame:
-    """The stored shards of ``days`` if each has one, else the raw export; or as ``from_shards`` says.
+    """The shards of ``days`` if each has one, else the raw export; or as ``from_shards`` says.
 
     Shards hold a redelivered session once, so a report from them counts it once.
     """

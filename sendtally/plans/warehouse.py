@@ -48,7 +48,9 @@ DETAIL_SUMMARIES = TableSpec(
 )
 MESSAGES = TableSpec(
     "campaign_messages",
-    record(id=STRING, message_key=STRING, channel=STRING, name=STRING, text=STRING, extra=STRING_MAP),
+    record(
+        id=STRING, message_key=STRING, channel=STRING, name=STRING, text=STRING, extra=STRING_MAP
+    ),
 )
 RECENT_SENDS = TableSpec(
     "recent_sends",

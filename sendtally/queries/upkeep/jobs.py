@@ -71,12 +71,14 @@ def publish_named_tables(
 def update_one_campaign(spark: SparkSession, folder: str, campaign_id: str = "") -> DataFrame:
     """The catalogue and the details after updating one campaign, by default the most edited."""
     inputs, run = trial(spark, folder)
-    tables = [run.warehouse[spec] for spec in (CATALOGUE, DETAILS)]
-    for table in tables:
-        table.overwrite(inputs[table.spec.name])
+    tables = {spec.name: run.warehouse[spec] for spec in (CATALOGUE, DETAILS)}
+    for name, table in tables.items():
+        table.overwrite(inputs[name])
     if target := campaign_id or _most_edited(inputs):
         repairs.update_campaign(run, inputs["campaign_edits"], inputs["detail_responses"], target)
-    rows = stack(table.read().select(F.lit(table.spec.name).alias("table_name"), "*") for table in tables)
+    rows = stack(
+        table.read().select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()
+    )
     return flat_lists(rows).withColumn("targeted", (F.col("id") == F.lit(target)).eqNullSafe(True))
 
 
@@ -93,7 +95,7 @@ def rekey_renamed_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _most_edited(inputs: Inputs) -> str | None:
-    """Of the campaigns that are stored in both tables and have a response; the least id on a tie."""
+    """Of the campaigns that are in both stored tables and have a response; ties go by id."""
     edits = inputs["campaign_edits"].where(filled("id"))
     counts = edits.groupBy("id").agg(F.count_distinct("edit_id").alias("edits"))
     answered = inputs["detail_responses"].withColumnRenamed("campaign_id", "id")

@@ -5,7 +5,8 @@ WITH report AS (
     SELECT 'before', 'stored_report', * FROM report
     UNION ALL SELECT 'after', 'stored_report', * FROM report
     WHERE date IS DISTINCT FROM DATE '2022-03-12'
-    UNION ALL SELECT 'before', 'campaign_analytics', date, id, ios_sent, android_sent FROM flat_facts
+    UNION ALL SELECT 'before', 'campaign_analytics', date, id, ios_sent, android_sent
+    FROM flat_facts
     UNION ALL SELECT 'after', 'campaign_analytics', date, id, ios_sent, android_sent
     FROM (SELECT DISTINCT * FROM flat_facts)
     UNION ALL SELECT 'before', 'campaigns', NULL, id, 0, 0 FROM campaigns

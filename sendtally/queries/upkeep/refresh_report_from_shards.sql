@@ -1,6 +1,7 @@
 -- uses: unique_sessions
 WITH touched AS (
-    SELECT DISTINCT date FROM unique_sessions WHERE exported_at >= TIMESTAMPTZ '2022-06-25 15:00:00+00'
+    SELECT DISTINCT date FROM unique_sessions
+    WHERE exported_at >= TIMESTAMPTZ '2022-06-25 15:00:00+00'
 )
 SELECT date, id, original_name, COLUMNS('^(utm|ga)_'), false AS refreshed
 FROM stored_report ANTI JOIN touched USING (date)

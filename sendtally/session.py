@@ -82,7 +82,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Hand this library's source to the executors, once, so that they need not have it installed."""
+    """Hand this library's source to the executors, once, so that they need not install it."""
     context, package = spark.sparkContext, Path(__file__).resolve().parent
     with _SHIPPING:
         if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):

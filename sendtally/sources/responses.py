@@ -36,7 +36,7 @@ def decode(responses: DataFrame, shape: DataType) -> DataFrame:
 
 
 def decode_members(responses: DataFrame) -> DataFrame:
-    """Add ``document``, the JSON text of each of the body's values by key, for open sets of keys."""
+    """Add ``document``, the JSON text of the body's values by key, where the keys are open."""
     document = F.when(_is_object(), members(_TRIMMED_BODY))
     return responses.withColumn("document", evaluate_once(document))
 
@@ -59,8 +59,8 @@ def _strictly(shape: DataType) -> Column:
 
     def unwrap(envelope: Column) -> Column:
         values = F.get(F.map_values(envelope.sealed), 0)
-        is_whole = (F.map_keys(envelope.sealed) == F.array(opening, closing)) & (F.size(values) == 1)
-        return F.when(envelope.misfit.isNull() & is_whole, F.get(values, 0))
+        is_sealed = F.map_keys(envelope.sealed) == F.array(opening, closing)
+        return F.when(envelope.misfit.isNull() & is_sealed & (F.size(values) == 1), values[0])
 
     parsed = F.from_json(F.concat(*map(F.lit, parts)), schema, _STRICT_JSON)
     return F.transform(F.array(parsed), unwrap)[0]

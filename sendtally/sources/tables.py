@@ -8,8 +8,8 @@ that make up the table::
     <table>/_versions/00000007.json
 
 A table that is keyed by id has hash buckets in place of dates. Replacing a date or a bucket only
-changes that list. No file is ever changed or deleted here; ``Table.unused_folders`` tells a retention
-job what it may remove.
+changes that list. No file is ever changed or deleted here; ``Table.unused_folders`` tells a
+retention job what it may remove.
 """
 
 import uuid
@@ -160,7 +160,7 @@ class Table:
         return self._read(self._labels_in(rows)).drop(LOAD_ID)
 
     def publish(self) -> None:
-        """Show the table to SQL under its name, and keep that view current as this handle writes."""
+        """Show the table to SQL under its name, and keep that view up with this handle."""
         self._is_published = True
         self.read().createOrReplaceTempView(self.spec.name)
 
@@ -206,7 +206,7 @@ class Table:
         """Put ``rows`` in place of all stored rows with the same keys, nulls being equal.
 
         ``replacing`` gives the keys to remove when some of them get no new row. The keys of a
-        partitioned table must include its date or id; only partitions with such a row are rewritten.
+        partitioned table must include its date or id; only parts with such a row are rewritten.
         """
         divider = "id" if self._version.buckets else self.spec.day_column
         if divider and divider not in keys:

@@ -117,6 +117,6 @@ def replay(inputs: Inputs, table: str, work_folder: str, batches: int = 3) -> Fe
     per_batch = inputs.spark.sparkContext.defaultParallelism
     folder = f"{work_folder}/landing"
     place = F.struct("_metadata.file_name", "_metadata.row_index")
-    files = inputs[table].withColumn("_place", place).repartitionByRange(batches * per_batch, "_place")
-    files.drop("_place").write.parquet(folder)
+    placed = inputs[table].withColumn("_place", place)
+    placed.repartitionByRange(batches * per_batch, "_place").drop("_place").write.parquet(folder)
     return Feed(folder, f"{work_folder}/progress", per_batch, state_partitions=per_batch)

@@ -92,7 +92,7 @@ def emit_conversions(
 
     The two sides meet on visitor, one of a day's ``periods`` and one of ``salts`` values. A very
     active visitor's day is thus spread over ``periods * salts`` tasks, at the price of keeping each
-    purchase ``(periods + 1) * salts`` times. Both numbers must stay as they were at the first start.
+    purchase ``(periods + 1) * salts`` times. Both must stay as they were at the first start.
     """
     arriving = visits(feed.read(warehouse.spark, SESSIONS)).select(
         "session_id", "visitor_id", "visit_start", *TRACKING_KEY, "purchased", "web_revenue"

@@ -171,12 +171,13 @@ def test_a_link_does_not_fail_to_sell_before_it_exists(spark, tmp_path):
     sales = [sale(10.0, link, day) for link, age in ages.items() for day in days[-age:]]
     sales += [sale(500.0, "late"), sale(40.0, "busy", days[-1]), sale(900.0, "held")]
     sends = [fact("late", "late"), fact("dud", "dud"), fact("busy", "busy", days[-7])]
+    holdout = email(0, "Control Group")
     folder = write_inputs(
         tmp_path,
         campaign_analytics=[*sends, fact("measured", "held"), fact("declared", "held")],
         web_sessions=[visit(n, None, day=f"{day:%Y%m%d}") for n, day in enumerate(days)],
         bi_conversions=sales,
-        series_responses=[series(1, "measured", email(0, "Control Group")), series(2, "measured", "")],
+        series_responses=[series(1, "measured", holdout), series(2, "measured", "")],
         detail_responses=[detail(1, "declared", {"messages": [{"name": "Control Group"}]})],
     )
     found = fits.incremental_revenue_estimate(spark, folder)

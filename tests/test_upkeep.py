@@ -92,7 +92,8 @@ def test_a_stopped_refresh_misses_no_date_and_counts_no_session_twice(
 ):
     store(FACTS, [fact(), fact(day=THIRD_DAY)])
     store(REPORT, [fact("stale", day=day) for day in (None, DAY, NEXT_DAY, THIRD_DAY)])
-    shard_sessions(run, frame(spark, schemas.SESSIONS, [visit(1, visits=1), visit(9, day="20220603")]))
+    early = [visit(1, visits=1), visit(9, day="20220603")]
+    shard_sessions(run, frame(spark, schemas.SESSIONS, early))
     untouched = [run.warehouse[spec].folders([THIRD_DAY]) for spec in (REPORT, SESSION_SHARDS)]
     late = [visit(1, visits=1), visit(2, visits=1), visit(3, day="20220602"), visit(4, day="?")]
     delivery = frame(spark, schemas.SESSIONS, late * 2), frame(spark, schemas.SALES, [sale(3.0)])
@@ -155,7 +156,8 @@ def test_messages_keep_their_strings_and_other_keys(spark, run):
     # The broken and repeated entries are made up for this test.
     said = {"channel": "email", "name": 5, "text": ' "Hi" #1\n\\ 봄 ', "link": {"to": "[x]"}}
     bodies = {
-        "object": '{"messages": {"m": {"text": "old"}, "m": {"name": true, "text": 1, "text": "5"}}}',
+        "object": '{"messages": {"m": {"text": "old"},'
+        ' "m": {"name": true, "text": 1, "text": "5"}}}',
         "array": {"messages": ["{}", said, None, {}]},
         "empty": {"messages": {}},
         "error": {"message": "busy"},

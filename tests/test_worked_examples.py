@@ -107,7 +107,8 @@ def test_each_arm_is_tested_against_the_first_by_name(facts):
 
 
 def test_an_arm_that_reached_nobody_is_the_worst_imbalance(facts):
-    sizes = {"a": [1000, None], "b": [1000, 1000, 0], "even": [510, 490], "idle": [0, 0], "one": [9]}
+    sizes = {"a": [1000, None], "b": [1000, 1000, 0], "even": [510, 490]}
+    sizes |= {"idle": [0, 0], "alone": [9]}
     arms = [arm(key, str(n), size) for key, test in sizes.items() for n, size in enumerate(test)]
     checked = experiments.sample_ratio_check(facts(*arms))
     assert tuples(checked, "id", "arms", "chi_square", "uneven") == [
@@ -192,8 +193,9 @@ def test_a_far_off_date_is_just_one_more_day_to_adjust_for(facts):
 
 
 def test_a_campaign_counts_once_under_each_spelling_of_a_tag(spark, facts):
-    rows = [{"id": "c", "tags": [" Sale", "sale", None, " "]}, {"id": "idle", "tags": ["SALE", "x"]}]
-    tags = performance.tag_performance(frame(spark, schemas.CAMPAIGNS, rows), facts(arm("c", "A", 7)))
+    rows = [{"id": "c", "tags": [" Sale", "sale", None, " "]}, {"id": "d", "tags": ["SALE", "x"]}]
+    catalogue = frame(spark, schemas.CAMPAIGNS, rows)
+    tags = performance.tag_performance(catalogue, facts(arm("c", "A", 7)))
     assert tuples(tags, "tag", "campaigns", "active_campaigns", "recipients") == [
         ("sale", 2, 1, 7),
         ("x", 1, 0, 0),
