@@ -126,29 +126,33 @@ class _Reader:
 
 
 def _zone_inside(name: str, attributes: str, outer: int) -> int:
-    if name in ("html", "body"):
-        return outer
+    if attributes and name not in ("html", "body", "main"):
+        name = _declared_kind(attributes) or name
     if name == "main":
-        return outer | _MAIN
-    if name == "header" and outer & _ARTICLE:
+        # Whatever a page's main part is wrapped in, a form say, is layout rather than furniture.
+        return outer & ~_FURNITURE | _MAIN
+    if name == "header" and outer & (_ARTICLE | _MAIN):
         return outer | _HEADING_GROUP
-    if name in _FURNITURE_TAGS or outer & _FURNITURE:
+    if name in _FURNITURE_TAGS:
         return outer | _FURNITURE
-    zone = outer | (_declared_zone(attributes) if attributes else 0)
     if name in ("h1", "h2"):
-        return zone & ~_HEADING_GROUP
-    return zone | {"article": _ARTICLE, "a": _LINK}.get(name, 0)
+        return outer & ~_HEADING_GROUP
+    return outer | {"article": _ARTICLE, "a": _LINK}.get(name, 0)
 
 
-def _declared_zone(attributes: str) -> int:
+def _declared_kind(attributes: str) -> str | None:
+    """The element that these attributes make theirs stand for, if any."""
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     if values.get("role") == "main":
-        return _MAIN
+        return "main"
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     # "has-sidebar" and "tag-social" describe the content, they do not name the element.
     named = (label for label in labels if not re.match("(has|with|no|tag|category)[-_]", label))
+    words = re.findall("[a-z]+", " ".join(named))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if is_hidden or not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", " ".join(named))):
-        return _FURNITURE
+    if is_hidden or not _FURNITURE_WORDS.isdisjoint(words):
+        return "aside"
+    if "header" in words:
+        return "header"
     is_article = values.get("role") == "article" or values.get("itemprop") == "articlebody"
-    return _ARTICLE if is_article else 0
+    return "article" if is_article else None
