@@ -39,20 +39,20 @@ def winning_shard(key: Column, weights: Mapping[int, float]) -> Column:
 
 
 def assign_shards(rows: DataFrame, weights: Mapping[int, float], key: str = "doc_id") -> DataFrame:
-    """Every row with its ``shard`` and its ``slot`` there, gapless from 0.
+    """Every row with the ``shard`` of its ``key`` and its ``slot`` there, gapless from 0.
 
-    Slots follow a hash of the key, so a shard is shuffled and the rows that stay in it keep their
-    order when shards are added. Rows with equal keys, null included, get neighbouring slots of one
-    shard. Existing ``shard`` and ``slot`` columns are replaced and all others kept; texts are not
-    looked at. No rows give no rows.
+    Slots follow a hash of ``doc_id``. So a shard is shuffled, the rows that stay in it keep their
+    order when shards are added, and a key that most rows share is still numbered by many tasks.
+    Null is a key like any other, and rows with equal ids get neighbouring slots. Existing ``shard``
+    and ``slot`` columns are replaced and all others kept; texts are not looked at.
     """
     placed = rows.select(
         F.struct("*").alias("row"),
-        F.xxhash64(F.lit("slot"), F.col(key).cast("string")).alias("draw"),
-        F.col(key).alias("key"),
+        F.xxhash64(F.lit("slot"), F.col("doc_id").cast("string")).alias("draw"),
+        "doc_id",
         F.coalesce(winning_shard(F.col(key), weights), F.lit(0)).alias("shard"),
     )
-    numbered = with_offsets(placed, ["shard"], ["draw", "key"], F.lit(1))
+    numbered = with_offsets(placed, ["shard"], ["draw", "doc_id"], F.lit(1))
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("offset"))
     return numbered.select(row.alias("row")).select("row.*")
 

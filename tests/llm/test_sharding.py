@@ -45,6 +45,13 @@ def test_only_the_changed_shard_gains_or_loses(ids, after, side, shard, share):
     assert Counter(moved) == {(shard,): pytest.approx(12_000 * share, rel=0.1)}
 
 
+def test_the_rows_of_one_key_stay_together(ids):
+    hosted = ids.selectExpr("*", "if(doc_id % 3 = 0, NULL, doc_id % 50) AS host")
+    placed = tuples(assign_shards(hosted, even_shards(4), key="host"), "host", "shard", "slot")
+    assert len({row[:2] for row in placed}) == 51
+    assert_gapless(row[1:] for row in placed)
+
+
 def test_odd_rows_keep_their_columns_and_are_all_written(spark, tmp_path):
     docs = documents(spark, ODD_ROWS).selectExpr("*", "'old' AS shard")
     assigned = assign_shards(docs, even_shards(3))
