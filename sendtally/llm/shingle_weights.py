@@ -9,7 +9,7 @@ A shingle that only one text has can match nothing. All such shingles of a text
 private entry of their total weight, which leaves every weighted Jaccard similarity as it is.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -62,9 +62,12 @@ def fingerprint() -> Column:
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32)).alias("fingerprint")
 
 
-def inverse_frequency(frequency: np.ndarray, n_texts: int) -> np.ndarray:
-    """The smoothed IDF of a shingle that ``frequency`` of the distinct texts have."""
-    return 1 + np.log((1 + n_texts) / (1 + frequency))
+def tf_idf(count: np.ndarray, frequency: np.ndarray, n_texts: int) -> np.ndarray:
+    """The weight of a shingle that a text has ``count`` times and ``frequency`` texts have at all.
+
+    The count is damped, so that one line said over and over does not outweigh the rest.
+    """
+    return (1 + np.log(count)) * (1 + np.log((1 + n_texts) / (1 + frequency)))
 
 
 def weighted_shingle_sets(
@@ -83,22 +86,24 @@ def weighted_shingle_sets(
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = partitions * (1 + size.bytes // (partitions * _BLOCK_BYTES))
 
-    def dealt(rows: DataFrame, number: str) -> GroupedData:
+    def dealt(rows: DataFrame, number: str, *unique: str) -> GroupedData:
         """Groups placed by their number, since hashing so few would fill partitions unevenly."""
-        return rows.repartitionById(partitions, number).groupBy(number)
+        placed = rows.repartitionById(partitions, number)
+        return (placed.dropDuplicates([number, *unique]) if unique else placed).groupBy(number)
 
-    def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _count_requests(key[0], _postings(batches, words), n_blocks)
+    def count(key: tuple, texts: pa.Table) -> pa.Table:
+        return _count_requests(key[0], _postings(texts, words), n_blocks)
 
     def weigh(texts: pa.Table, answers: pa.Table) -> pa.Table:
         frequencies = pc.list_flatten(answers.sort_by("owner")["frequencies"]).to_numpy()
-        sets = _weigh(_postings(texts.to_batches(), words), frequencies, size.texts, min_shared)
+        sets = _weigh(_postings(texts, words), frequencies, size.texts, min_shared)
         buckets = pa.array(map(sign, unpack_sets(sets["entries"])), pa.list_(pa.int64()))
         return sets.append_column("buckets", buckets)
 
     block = F.pmod(F.hash("fingerprint"), F.lit(n_blocks)).alias("block")
     texts = docs.select(fingerprint(), whole_text()).select(block, "*")
-    blocks = dealt(map_batches(texts, _pack, "block int, fingerprint binary, text binary"), "block")
+    packed = map_batches(texts, _pack, "block int, fingerprint binary, text binary")
+    blocks = dealt(packed, "block", "fingerprint")
     asked = blocks.applyInArrow(count, "asker int, owner int, shingles binary, holders array<int>")
     answers = dealt(asked, "owner").applyInArrow(
         _answer, "asker int, owner int, frequencies array<float>"
@@ -129,18 +134,15 @@ def _pack(batches: Batches) -> Batches:
             yield part.drop_columns("text").append_column("text", pa.array(packed, pa.binary()))
 
 
-def _postings(batches: Batches, words: int) -> _Postings:
-    packed = {}
-    for batch in batches:
-        packed.update(zip(batch["fingerprint"].to_pylist(), batch["text"].to_pylist()))
-    unpacked = map(zstandard.ZstdDecompressor().decompress, packed.values())
+def _postings(block: pa.Table, words: int) -> _Postings:
+    unpacked = map(zstandard.ZstdDecompressor().decompress, block["text"].to_pylist())
     shingles, texts = shingle_hashes(pa.array(unpacked, pa.string()), words)
     order = np.argsort(shingles, kind="stable")
     shingles, texts = shingles[order], texts[order]
     new_shingle = np.append(True, shingles[1:] != shingles[:-1])
     new_posting = np.flatnonzero(new_shingle | np.append(True, texts[1:] != texts[:-1]))
     return _Postings(
-        pa.array(packed.keys(), pa.binary()),
+        block["fingerprint"].combine_chunks(),
         shingles[new_shingle],
         np.diff(np.flatnonzero(new_shingle[new_posting]), append=len(new_posting)).astype(np.int32),
         texts[new_posting],
@@ -148,10 +150,10 @@ def _postings(batches: Batches, words: int) -> _Postings:
     )
 
 
-def _count_requests(block: pa.Scalar, postings: _Postings, n_owners: int) -> pa.RecordBatch:
+def _count_requests(block: pa.Scalar, postings: _Postings, n_owners: int) -> pa.Table:
     owners, firsts = np.unique((postings.shingles >> 32) * n_owners >> 32, return_index=True)
     bounds = np.append(firsts, len(postings.shingles))
-    return pa.record_batch(
+    return pa.table(
         {
             "asker": pa.repeat(block, len(owners)),
             "owner": owners.astype(np.int32),
@@ -173,7 +175,7 @@ def _answer(requests: pa.Table) -> pa.Table:
 
 def _weigh(postings: _Postings, frequencies: np.ndarray, n_texts: int, least: float) -> pa.Table:
     frequency = frequencies.repeat(postings.holders)
-    weights = (postings.counts * inverse_frequency(frequency, n_texts)).astype(np.float32)
+    weights = tf_idf(postings.counts, frequency, n_texts).astype(np.float32)
     total = np.bincount(postings.texts, weights)
     private = np.bincount(postings.texts, weights * (frequency == 1))
     is_kept = total - private >= least * total

@@ -23,7 +23,10 @@ def brute_force_classes(texts):
     counts = {text: shingles(text.lower().split()) for text in texts}
     frequency = Counter(shingle for own in counts.values() for shingle in own)
     rarity = {s: 1 + math.log((1 + len(counts)) / (1 + n)) for s, n in frequency.items()}
-    vectors = [Counter({s: n * rarity[s] for s, n in counts[text].items()}) for text in texts]
+    vectors = [
+        Counter({s: (1 + math.log(n)) * rarity[s] for s, n in counts[text].items()})
+        for text in texts
+    ]
     classes = list(range(len(texts)))
     for (a, ours), (b, theirs) in combinations(enumerate(vectors), 2):
         common = (ours & theirs).total()
