@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLICE_BITS = 10
+_SLICE_BITS = 6
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -48,17 +48,20 @@ def with_offsets(
 ) -> DataFrame:
     """Add ``offset``, the total ``size`` of the group's earlier rows, for groups of any size.
 
-    The first ``order`` column is a 64-bit hash. Its leading bits cut every group into 1,024 even
-    slices, which are summed side by side; one total per slice carries the sum across the cuts.
+    The first ``order`` column is a 64-bit hash. Its leading bits cut every group into 64 blocks of
+    64 even slices, which are summed side by side; their totals carry the sum across the cuts.
     """
-    keys = [*groups, "_slice"]
-    sliced = rows.withColumn("_slice", F.shiftright(order[0], 64 - _SLICE_BITS))
-    carried = sliced.groupBy(*keys).agg(sum_before(F.sum(size), groups, ["_slice"]).alias("_base"))
+    block, part = [*groups, "_block"], [*groups, "_block", "_slice"]
+    leading = (F.shiftright(order[0], 64 - levels * _SLICE_BITS) for levels in (1, 2))
+    sliced = rows.withColumns(dict(zip(("_block", "_slice"), leading)))
+    slices, total = sliced.groupBy(*part).agg(F.sum(size).alias("_total")), F.col("_total")
+    blocks = slices.groupBy(*block).agg(sum_before(F.sum(total), groups, ["_block"]).alias("_base"))
+    carried = slices.select(*part, sum_before(total, block, ["_slice"]).alias("_within"))
     return (
-        sliced.withColumn("offset", sum_before(size, keys, order))
-        .join(carried, keys)
-        .withColumn("offset", F.col("offset") + F.col("_base"))
-        .drop("_slice", "_base")
+        sliced.withColumn("offset", sum_before(size, part, order))
+        .join(carried.join(blocks, block), part)
+        .withColumn("offset", F.col("_base") + F.col("_within") + F.col("offset"))
+        .select(*rows.columns, "offset")
     )
 
 
