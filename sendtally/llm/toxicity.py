@@ -4,11 +4,12 @@ The classifier is fitted on a bounded sample and sees nothing but text. Every do
 scored in one pass. Thresholds are set on all labelled documents that were kept away from the fit.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendtally.llm.batches import Batches, in_slices, map_batches
@@ -25,8 +26,8 @@ class Training:
     """How a classifier is fitted and calibrated.
 
     The sample has at most ``max_toxic`` and ``max_clean`` whole texts, and at most ``max_bytes`` of
-    each class. One labelled id in ``calibration_folds`` is left for the thresholds. A language keeps
-    ``default_threshold`` unless another makes fewer mistakes on its calibration texts.
+    each class. One labelled id in ``calibration_folds`` is left for the thresholds. A language
+    keeps ``default_threshold`` unless another makes fewer mistakes on its calibration texts.
     """
 
     max_toxic: int = 2_500
@@ -70,28 +71,26 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, training: Training = Trai
     draw = F.xxhash64(F.lit(training.architecture.seed), "doc_id").alias("draw")
     usable = _known(labels).where(~_calibrates(training))
     present = staged(usable.join(docs.select(doc_id()), "doc_id", "left_semi").select("*", draw))
+    quotas = [(0, training.max_clean), (1, training.max_toxic)]
     clean, toxic = (
-        present.where(F.col("label") == label).orderBy("draw").limit(most)
-        for label, most in enumerate((training.max_clean, training.max_toxic))
+        present.where(F.col("label") == label).orderBy("draw").limit(most) for label, most in quotas
     )
-    so_far = Window.partitionBy("label").orderBy("draw", F.xxhash64("text"))
-    sample = (
+    texts = staged(
         docs.select(doc_id(), whole_text())
         .join(F.broadcast(clean.union(toxic)), "doc_id")
-        .where(F.octet_length("text") <= training.max_bytes)
         .groupBy("text")
-        .agg(F.max("label").alias("label"), F.min("draw").alias("draw"))
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
-        .where(F.col("bytes") <= training.max_bytes)
-        .toArrow()
-        .sort_by([("draw", "ascending"), ("text", "ascending")])
+        .agg(F.max("label").alias("label"))
+        .withColumns({"draw": F.xxhash64("text"), "bytes": F.octet_length("text")})
     )
+    fitting = [draw for label, most in quotas for draw in _fitting(texts, label, most, training)]
+    chosen = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(fitting, pa.int64())}))
+    sample = texts.join(F.broadcast(chosen), "draw").toArrow().sort_by("draw")
     classes = np.array(sample["label"].to_pylist(), np.int64)
     return TextCnn.fit(sample["text"].combine_chunks(), classes, training.architecture)
 
 
 def score_texts(docs: DataFrame, model: TextCnn) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``lang`` and ``score`` of every row. The model has a fixed size."""
+    """``doc_id``, ``text_hash``, ``lang`` and ``score`` of every row; the model's size is fixed."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Batches) -> Batches:
@@ -124,6 +123,16 @@ def language_thresholds(scored: DataFrame, labels: DataFrame, training: Training
     )
 
 
+def _fitting(texts: DataFrame, label: int, most: int, training: Training) -> Iterator[int]:
+    """The draws of a class's texts that fit into its budget of bytes."""
+    room = training.max_bytes
+    sizes = texts.where(F.col("label") == label).select("draw", "bytes")
+    for draw, size in sizes.orderBy("draw").take(most):
+        if size <= room:
+            room -= size
+            yield draw
+
+
 def _known(labels: DataFrame) -> DataFrame:
     known = labels.select(doc_id(), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     return known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))

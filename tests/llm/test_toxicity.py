@@ -63,7 +63,8 @@ def test_unlabelled_toxic_documents_go_and_odd_clean_ones_stay(spark):
     insults = ["zorkish", "zorkling", "Blatface!"]
     rows = numbered(with_phrases(n, *[insults[n % 3]] * 2 * (n % 5 == 0)) for n in range(900))
     labels = [{"doc_id": n, "toxic": int(n % 5 == 0)} for n in range(700)]
-    labels += [{"toxic": 1}, {"doc_id": 801}, {"doc_id": 0, "toxic": 0}, {"doc_id": 9999, "toxic": 1}]
+    labels += [{"toxic": 1}, {"doc_id": 801}, {"doc_id": 0, "toxic": 0}]
+    labels.append({"doc_id": 9999, "toxic": 1})
     buried = {"doc_id": -5, "text": f"{LONG_TEXT} zorkish"}
     clean = [row for row in rows if row["doc_id"] % 5] + ODD_ROWS
     kept = drop_toxic(
