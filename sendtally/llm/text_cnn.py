@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sendtally.llm.batches import bounds_of, hashes_of, ranges, split_words
+from sendtally.llm.batches import bounds_of, hashes_of, in_slices, ranges, split_words
 
 _STEM_LENGTHS = (3, 4, 6)
 
@@ -62,9 +62,21 @@ class Texts(NamedTuple):
         for length in _STEM_LENGTHS:
             stems = pc.utf8_slice_codeunits(parts.dictionary, 0, length).dictionary_encode()
             features.append((hashes_of(stems.dictionary) >> length)[stems.indices.to_numpy()])
-        buckets = (np.stack(features, axis=1) % n_buckets).astype(np.intp)
+        buckets = (np.stack(features, axis=1) % n_buckets).astype(np.int32)
         return cls(words, bounds_of(counts)[bounds], buckets)
 
+    @classmethod
+    def parse_many(cls, texts: pa.Array, n_buckets: int) -> "Texts":
+        """``parse`` a slice at a time, as it needs many times the memory of its input."""
+        slices = in_slices([pa.record_batch({"text": texts})])
+        parts = [cls.parse(part["text"], n_buckets) for part in slices]
+        firsts = bounds_of([len(part.buckets) for part in parts]).tolist()
+        return cls(
+            np.concatenate([part.words + first for part, first in zip(parts, firsts)]),
+            bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])),
+            np.concatenate([part.buckets for part in parts]),
+        )
+
 
 class TextCnn:
     """The weights of a classifier. Without training it gives every text 0.5."""
@@ -89,7 +101,7 @@ class TextCnn:
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         if not all(map(len, classes)):
             return model
-        sample = Texts.parse(texts, shape.buckets)
+        sample = Texts.parse_many(texts, shape.buckets)
         model.embeddings[:, 0] = _log_count_ratios(sample, labels, shape.buckets)
         optimiser = _Adam([model.kernels, model.biases, model.weights, model.intercept])
         random = np.random.default_rng(shape.seed)
