@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sendtally.operators.keyed import lookup
 from sendtally.session import settings, written_out
 
 # A word is a run of anything but ASCII white space.
@@ -41,8 +42,9 @@ def staged(rows: DataFrame) -> DataFrame:
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``rejected`` does not name by ``doc_id`` and ``text_hash``."""
-    keys = rejected.select(F.struct("doc_id", "text_hash").alias("key"))
-    return _keyed(docs).join(keys.hint("shuffle_hash"), "key", "left_anti").select("row.*")
+    keys = rejected.select(F.struct("doc_id", "text_hash").alias("key")).distinct()
+    # The rejects grow with the corpus, so they are hashed per partition and never broadcast.
+    return lookup(_keyed(docs), keys.hint("shuffle_hash"), ["key"], "left_anti").select("row.*")
 
 
 def take_documents(docs: DataFrame, wanted: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:

@@ -68,6 +68,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     draw = F.xxhash64(F.lit(recipe.seed), "doc_id", "text_hash").alias("draw")
     queued = with_offsets(rows.select("*", cell, draw), ["cell"], ["draw", "doc_id"], F.col("size"))
+    # The plan has one row per arc, and those have just been counted.
     planned = queued.join(F.broadcast(plan), "cell")
     planned = staged(planned.withColumn("room", F.col("extra") - F.col("offset")))
     straddles = (F.col("room") > 0) & (F.col("room") < F.col("size"))

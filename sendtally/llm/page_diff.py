@@ -148,6 +148,7 @@ def _tiles(outlines: DataFrame, size: int) -> DataFrame:
     numbered = staged(
         ranges.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()})
     )
+    # One row per partition, which turns its local numbers into global ones.
     shifts = numbered.groupBy("part").agg(
         (sum_before(F.count("*"), [], ["part"]) - F.min("id")).alias("shift")
     )

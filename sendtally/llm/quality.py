@@ -106,7 +106,9 @@ def certify_cutoffs(counts: DataFrame, labels: DataFrame, guarantee: Guarantee)
         F.sum("count").over(Window.partitionBy("stratum")).alias("n_good"),
         sum_before(F.col("count"), ["stratum"], [F.desc("rung")]).alias("n_rejected"),
     )
-    p_value = binomial_cdf(F.col("n_rejected"), F.col("n_good"), guarantee.false_rejection)
+    # From the expected number of rejections upwards the tail is at least a half and cannot pass.
+    hits, trials, bound = F.col("n_rejected"), F.col("n_good"), guarantee.false_rejection
+    p_value = F.when(hits < bound * trials, binomial_cdf(hits, trials, bound))
     cutoffs = F.struct(*((limit * F.col("slack")).alias(rule) for rule, limit in limits.items()))
     return (
         rungs.withColumn("p_value", p_value)

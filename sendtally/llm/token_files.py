@@ -88,6 +88,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, layout:
     texts = docs.select(doc_id(), whole_text(), F.spark_partition_id().alias("origin"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("origin")
     files = staged(map_batches(ordered, write, _WRITTEN))
+    # One row per file, so these sums may run in one task.
     firsts = {
         name: sum_before(F.col(count), [], ["task", "part"])
         for name, count in (("first_token", "n_tokens"), ("first_sequence", "n_sequences"))
