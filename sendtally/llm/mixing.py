@@ -73,9 +73,10 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     planned = staged(planned.withColumn("room", F.col("extra") - F.col("offset")))
     straddles = (F.col("room") > 0) & (F.col("room") < F.col("size"))
     clear = planned.where(~straddles).withColumn("once_more", F.col("room") > 0)
+    rounded = staged(_round_remainders(planned.where(straddles)))
     copies = F.col("passes") + F.col("once_more").cast("long")
     return (
-        clear.unionByName(_round_remainders(planned.where(straddles)))
+        _close_gaps(clear.unionByName(rounded), rounded)
         .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
         .withColumn("taken", F.col("copies") * F.col("size"))
         .select("doc_id", "text_hash", "source", "size", "source_size", "target", "copies", "taken")
@@ -145,3 +146,20 @@ def _round_remainders(straddling: DataFrame) -> DataFrame:
     middle = sum_before(F.col("size"), ["source"], order) + F.col("size") / 2
     room = F.sum("room").over(Window.partitionBy("source"))
     return straddling.withColumn("once_more", middle <= room)
+
+
+def _close_gaps(decided: DataFrame, rounded: DataFrame) -> DataFrame:
+    """In each source, take or give back the one document that best makes up for the rounding."""
+    size, once_more = F.col("size"), F.col("once_more")
+    owner, place = F.struct("source").alias("owner"), F.struct("pattern", "offset").alias("place")
+    gap = F.sum(F.col("room") - F.when(once_more, size).otherwise(0)).alias("gap")
+    miss = F.abs(F.col("gap") - F.when(once_more, -size).otherwise(size))
+    owned = decided.select("*", owner)
+    changes = (
+        owned.join(F.broadcast(rounded.groupBy(owner).agg(gap)), "owner")
+        .where((F.col("extra") > 0) & (miss < F.abs("gap")))
+        .groupBy("owner")
+        .agg(F.min(F.struct(miss, place))["place"].alias("changed"))
+    )
+    changed = owned.join(F.broadcast(changes), "owner", "left")
+    return changed.withColumn("once_more", once_more != place.eqNullSafe(F.col("changed")))

@@ -72,6 +72,14 @@ def test_sources_meet_their_targets_whatever_the_partitioning(spark):
         assert (again == copies) == (seed == 0)
 
 
+def test_a_long_document_at_the_boundary_is_made_up_for(spark):
+    """500 words are wanted. Rounding alone takes none if the longest document comes first."""
+    docs = documents(spark, numbered(prose(size, size) for size in (300, 500, 1200)))
+    for seed in range(3):
+        plan = dicts(plan_mix(docs, Recipe({"web": 1}, volume=0.25, seed=seed)))
+        assert sum(row["taken"] for row in plan) in (300, 500)
+
+
 def test_odd_rows_with_words_are_repeated_with_all_their_columns(spark):
     everything = Recipe(lambda sources: dict.fromkeys(sources, 1), volume=2)
     worded = [row for row in ODD_ROWS if row.get("text", "").strip()]
