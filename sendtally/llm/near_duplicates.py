@@ -4,7 +4,7 @@ Two texts are linked if they agree in a band of consistent weighted samples and
 Jaccard similarity reaches the threshold. A class is a connected component of such links. IDF
 weights keep a widespread notice or template from making unrelated texts look alike.
 
-No bucket is capped, and none is expanded into pairs. First each member is verified against its
+No bucket is capped, and its pairs are never listed. First each member is verified against its
 bucket's most typical text, which settles a group of copies with one comparison per member. The
 members still outside their bucket's main class are then compared with all of the bucket, in tiles
 of bounded size that return only the links needed to connect them.
