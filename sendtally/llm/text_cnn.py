@@ -38,6 +38,7 @@ class Architecture:
     learning_rate: float = 0.02
     embedding_rate: float = 0.01
     weight_decay: float = 0.02
+    label_smoothing: float = 0.02
     word_dropout: float = 0.25
     seed: int = 0
 
@@ -104,6 +105,8 @@ class TextCnn:
         sample = Texts.parse_many(texts, shape.buckets)
         model.embeddings[:, 0] = _log_count_ratios(sample, labels, shape.buckets)
         optimiser = _Adam([model.kernels, model.biases, model.weights, model.intercept])
+        # Short of certainty there is always a slope, which keeps the boundary between the classes.
+        targets = np.abs(labels - shape.label_smoothing)
         random = np.random.default_rng(shape.seed)
         for step in range(shape.steps):
             chosen = np.concatenate([random.choice(c, shape.batch_size // 2) for c in classes])
@@ -111,7 +114,7 @@ class TextCnn:
             words = sample.words[ranges(sample.bounds[chosen], lengths)]
             present = random.random(len(words)) >= shape.word_dropout
             dense, rows, slopes = model.gradients(
-                sample.buckets[words], present, bounds_of(lengths), labels[chosen]
+                sample.buckets[words], present, bounds_of(lengths), targets[chosen]
             )
             dense[0] += shape.weight_decay * model.kernels
             dense[2] += shape.weight_decay * model.weights
