@@ -52,7 +52,9 @@ def test_each_stage_removes_its_cases_and_keeps_odd_rows_and_columns(spark, rows
     assert removed["toxicity"] == sorted(TOXIC, key=str)
     assert removed["near_duplicates"] == [-1, -2, -5, *sorted(COPIES)]
     assert removed["decontamination"] == [LEAK]
-    assert removed["token_files"] == [] and max(ids.values()) == 2
+    assert removed["mixing"] == [-3] and removed["token_files"] == []
+    # Two different texts have the id -5, and each may be taken twice.
+    assert ids.pop(-5) <= 4 and max(ids.values()) == 2
 
 
 def test_a_run_writes_the_tokens_of_the_mix(spark, rows, tables, tmp_path):
