@@ -45,7 +45,7 @@ def removal_effects(
         .withColumn("own", F.pmod(F.xxhash64("target"), F.lit(blocks)) == F.col("block"))
         .repartition(blocks, "block")
         .groupBy("block")
-        .applyInArrow(_lost_purchases, "source string, sessions long, lost double")
+        .applyInArrow(lost_purchases, "source string, sessions long, lost double")
     )
     lost = F.try_divide("lost", F.lit(purchases or 0))
     effects = solved.select(
@@ -68,7 +68,7 @@ def _moves(sessions: DataFrame, slice_rows: int) -> DataFrame:
     )
 
 
-def _lost_purchases(moves: pa.Table) -> pa.Table:
+def lost_purchases(moves: pa.Table) -> pa.Table:
     """The purchases that are lost without each of a block's ``own`` sources.
 
     The system is ``diag(sessions) - moves``. Moves from a source to itself are folded into the
@@ -100,12 +100,16 @@ def _solve(system: Callable[[np.ndarray], np.ndarray], goal: np.ndarray) -> np.n
     """Restarted generalised conjugate residuals (Eisenstat, Elman and Schultz, 1983).
 
     No source is entered or left more often than it is visited, so the system's symmetric part is
-    positive definite and every step gains. A crawler's near-endless loop costs only a few more.
+    positive definite and every step gains. A crawler's near-endless loop takes as many directions
+    as it has sources, so each restart keeps twice as many as the last.
     """
     solution, residual = np.zeros_like(goal), goal.copy()
-    directions, images = np.empty((2, _DIRECTIONS, len(goal)))
+    directions, images = np.empty((2, min(_DIRECTIONS, len(goal)), len(goal)))
     known = 0
     while np.linalg.norm(residual) > _TOLERANCE * np.linalg.norm(goal):
+        if known == len(directions):
+            directions, images = np.empty((2, min(2 * known, len(goal)), len(goal)))
+            known = 0
         image = system(residual)
         overlaps = images[:known] @ image
         image -= overlaps @ images[:known]
@@ -115,5 +119,5 @@ def _solve(system: Callable[[np.ndarray], np.ndarray], goal: np.ndarray) -> np.n
         step = images[known] @ residual
         solution += step * directions[known]
         residual -= step * images[known]
-        known = (known + 1) % min(_DIRECTIONS, len(goal))
+        known += 1
     return solution

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sendtally import schemas
@@ -102,6 +103,14 @@ def test_a_thousand_sources_and_a_crawler_in_a_loop(spark):
         assert effects[source] == pytest.approx(expected, rel=1e-7)
 
 
+def test_a_crawler_that_circles_many_sources_does_not_stall_the_solve():
+    """Its one purchase is lost without any of the sixty sources that it passes 500 times."""
+    ring = [(str(n), str((n + 1) % 60), 500 - (n == 59), int(n == 58), True) for n in range(60)]
+    columns = zip(*ring, (None, "0", 1, 0, True))
+    moves = pa.table(list(map(list, columns)), ["origin", "target", "moves", "purchases", "own"])
+    assert markov.lost_purchases(moves)["lost"].to_pylist() == pytest.approx([1] * 60)
+
+
 def test_removal_effects_are_null_without_a_purchase(spark):
     sessions = frame(spark, schemas.SESSIONS, [visit(1), visit(2, source="")])
     effects = markov.removal_effects(sessions)
