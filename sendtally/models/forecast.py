@@ -31,7 +31,7 @@ def forecast_visits(
     daily = checkpointed(daily_visits(sessions))
     training = daily.where(F.col("date") <= last_training_day)
     totals = dict(training.groupBy("date").sum("sessions").collect())
-    outlook = _project(totals, last_training_day, days_ahead)
+    outlook = project_totals(totals, last_training_day, days_ahead)
 
     age = F.datediff(F.lit(last_training_day), "date")
     recent = F.sum(F.col("sessions") * F.pow(0.5, age / _SHARE_HALF_LIFE_DAYS))
@@ -47,18 +47,20 @@ def forecast_visits(
     )
 
 
-def _project(totals: Mapping[date, int], last_day: date, days_ahead: int) -> Sequence[float]:
+def project_totals(totals: Mapping[date, int], last_day: date, days_ahead: int) -> Sequence[float]:
     """One model of all training days: the logarithm of a total is a level, a trend and a weekday.
 
     Older days weigh less, and so do days far from the fit, such as sales. Trend and weekdays are
     shrunk towards none in proportion to the noise, so a short or sparse history gives a flat line.
+    Days after a week of total silence are a gap in the export, as one stray date leaves, not zeros.
     """
     days = DateRange(min(totals, default=last_day), last_day)
     history = np.log1p([totals.get(day, 0) for day in days])
     offsets = np.arange(1 - len(history), days_ahead + 1)
     design = np.column_stack([np.ones(len(offsets)), offsets, np.eye(7)[offsets % 7]])
     past, future = design[: len(history)], design[len(history) :]
-    recency = 0.5 ** (-offsets[: len(history)] / _TREND_HALF_LIFE_DAYS)
+    in_gap = np.convolve(history, np.ones(7))[: len(history)] == 0
+    recency = 0.5 ** (-offsets[: len(history)] / _TREND_HALF_LIFE_DAYS) * np.where(in_gap, 1e-9, 1)
     prior = np.diag([0, _USUAL_GROWTH**-2, *[_USUAL_WEEKDAY_EFFECT**-2] * 7])
     weights, noise = recency, 1.0
     for _ in range(_REWEIGHTINGS):

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 
 from sendtally import schemas
 from sendtally.models import open_rate, propensity, segments, themes
-from sendtally.models.forecast import forecast_visits
+from sendtally.models.forecast import forecast_visits, project_totals
 from sendtally.models.incrementality import incremental_revenue
 from sendtally.models.media_mix import FAMILIES
 from sendtally.queries.models import fits
@@ -164,6 +164,12 @@ def test_the_oldest_training_day_moves_the_forecast(spark):
     assert forecast(oldest=8) > forecast(oldest=18) + 0.1
 
 
+@pytest.mark.parametrize("stray", [date(1900, 1, 1), date(2021, 12, 1)])
+def test_one_stray_old_date_does_not_turn_into_growth(stray):
+    totals = {DAY - timedelta(back): 100 + back % 5 for back in range(98)} | {stray: 1}
+    assert project_totals(totals, DAY, 14) == pytest.approx([102] * 14, rel=0.03)
+
+
 def test_a_link_does_not_fail_to_sell_before_it_exists(spark, tmp_path):
     """Links sell 10 a day once they exist. Only the sends of "late" and "busy" add anything."""
     days = [DAY + timedelta(offset) for offset in range(-60, 21)]
