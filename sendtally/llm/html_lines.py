@@ -44,6 +44,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 _FURNITURE, _ARTICLE, _MAIN, _LINK, _HEADING_GROUP = 1, 2, 4, 8, 16
 
 
@@ -114,7 +117,8 @@ class _Reader:
     def _text(self, text: str) -> None:
         zone = self._open[-1][1]
         if not zone & _FURNITURE:
-            self._parts.append(text := unescape(text))
+            text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
+            self._parts.append(text)
             if text.strip(" \t\r\n\xa0|·»›/-"):
                 self._line_zone &= zone
 

@@ -34,9 +34,10 @@ def plain_page(*lines):
         ("<p>out<main class='has-sidebar'><p>in <a>link</a><p><a>menu</a> | <a>x</a>", ["in link"]),
         ("<ul><li hidden>x<li>a</ul></div><p class=notice>y<p>b<aside>z", ["a", "b"]),
         ("<form><div id=header><h1>x</h1></div><main><p class=post-header>y<p>a", ["a"]),
+        (f"&#{'9' * 5000}; &#{'0' * 5000}65; &#233;", ["\ufffd A é"]),
         ("<div>" * 50_000 + "deep" + "</i><a " * 50_000, ["deep"]),
     ],
-    ids="text hidden article header comments main unclosed wrapped deep".split(),
+    ids="text hidden article header comments main unclosed wrapped digits deep".split(),
 )
 def test_markup_is_read_leniently(html, lines):
     assert page_lines(html).lines == lines
