@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sendtally.llm.batches import Batches, in_slices, map_batches
 from sendtally.llm.frames import doc_id, staged, take_documents, text_hash, whole_text
-from sendtally.llm.shingle_weights import CorpusSize, fingerprint, weighted_shingle_sets
+from sendtally.llm.shingle_weights import CorpusSize, fingerprint, tf_idf, weighted_shingle_sets
 from sendtally.llm.weighted_sets import SetBatch, band_keys, unpack_sets, weighted_jaccard
 from sendtally.operators.components import connected_components, relabel
 from sendtally.operators.keyed import lookup
@@ -37,10 +37,15 @@ class Similarity:
     The default bands find a pair at the threshold with probability 0.998, and one at 0.85 with
     0.9999. A side of a tile has about ``tile_texts`` texts and ``tile_bytes`` at most; neither
     changes the result.
+
+    Copies make their own shingles common, so that the few words in which they differ would count
+    for more the more copies there are. Shingles in far fewer than ``idf_smoothing`` texts therefore
+    weigh about the same, and only a wider spread is discounted. 1 gives the textbook weights.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
+    idf_smoothing: int = 1000
     bands: int = 20
     rows: int = 6
     seed: int = 0
@@ -68,8 +73,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     size = CorpusSize(*distinct.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first())
 
     sign = partial(band_keys, bands=similarity.bands, rows=similarity.rows, seed=similarity.seed)
+    weigh = partial(tf_idf, n_texts=size.texts, smoothing=similarity.idf_smoothing)
     sets = staged(
-        weighted_shingle_sets(docs, size, similarity.shingle_words, similarity.least, sign)
+        weighted_shingle_sets(docs, size, similarity.shingle_words, weigh, similarity.least, sign)
     )
     members = staged(_bucket_members(sets, similarity))
     settled = connected_components(_links_to_pivots(members, sets, similarity))

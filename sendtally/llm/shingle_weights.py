@@ -36,6 +36,8 @@ from sendtally.llm.weighted_sets import ENTRY, scrambled, unpack_sets
 _BLOCK_BYTES = 4 << 20
 _SETS = "fingerprint binary, entries binary, private double, total double, buckets array<long>"
 
+Weighting = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 class CorpusSize(NamedTuple):
     """The number of distinct texts, and their bytes."""
@@ -62,18 +64,20 @@ def fingerprint() -> Column:
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32)).alias("fingerprint")
 
 
-def tf_idf(count: np.ndarray, frequency: np.ndarray, n_texts: int) -> np.ndarray:
+def tf_idf(count: np.ndarray, frequency: np.ndarray, n_texts: int, smoothing: int) -> np.ndarray:
     """The weight of a shingle that a text has ``count`` times and ``frequency`` texts have at all.
 
-    The count is damped, so that one line said over and over does not outweigh the rest.
+    The count is damped, so that one line said over and over does not outweigh the rest. Rarity is
+    measured as if ``smoothing`` more texts held every shingle.
     """
-    return (1 + np.log(count)) * (1 + np.log((1 + n_texts) / (1 + frequency)))
+    return (1 + np.log(count)) * (1 + np.log((smoothing + n_texts) / (smoothing + frequency)))
 
 
 def weighted_shingle_sets(
     docs: DataFrame,
     size: CorpusSize,
     words: int,
+    weighting: Weighting,
     min_shared: float,
     sign: Callable[[np.ndarray], np.ndarray],
 ) -> DataFrame:
@@ -81,7 +85,8 @@ def weighted_shingle_sets(
 
     No other text can be that similar to any. A row has the ``fingerprint``, the set's ``entries``,
     its ``private`` and ``total`` weight, and the ``buckets`` that ``sign`` makes of its entries. A
-    text of fewer than ``words`` words is one shingle.
+    text of fewer than ``words`` words is one shingle. ``weighting`` turns a shingle's count in a
+    text and its document frequency into a weight.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = partitions * (1 + size.bytes // (partitions * _BLOCK_BYTES))
@@ -96,7 +101,7 @@ def weighted_shingle_sets(
 
     def weigh(texts: pa.Table, answers: pa.Table) -> pa.Table:
         frequencies = pc.list_flatten(answers.sort_by("owner")["frequencies"]).to_numpy()
-        sets = _weigh(_postings(texts, words), frequencies, size.texts, min_shared)
+        sets = _weigh(_postings(texts, words), frequencies, weighting, min_shared)
         buckets = pa.array(map(sign, unpack_sets(sets["entries"])), pa.list_(pa.int64()))
         return sets.append_column("buckets", buckets)
 
@@ -173,9 +178,11 @@ def _answer(requests: pa.Table) -> pa.Table:
     return requests.select(["asker", "owner"]).append_column("frequencies", frequencies)
 
 
-def _weigh(postings: _Postings, frequencies: np.ndarray, n_texts: int, least: float) -> pa.Table:
+def _weigh(
+    postings: _Postings, frequencies: np.ndarray, weighting: Weighting, least: float
+) -> pa.Table:
     frequency = frequencies.repeat(postings.holders)
-    weights = tf_idf(postings.counts, frequency, n_texts).astype(np.float32)
+    weights = weighting(postings.counts, frequency).astype(np.float32)
     total = np.bincount(postings.texts, weights)
     private = np.bincount(postings.texts, weights * (frequency == 1))
     is_kept = total - private >= least * total

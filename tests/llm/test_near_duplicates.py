@@ -16,13 +16,14 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, numbered, prose
 from tests.support import tuples
 
 
-def brute_force_classes(texts):
+def brute_force_classes(texts, smoothing):
     def shingles(words):
         return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
 
     counts = {text: shingles(text.lower().split()) for text in texts}
     frequency = Counter(shingle for own in counts.values() for shingle in own)
-    rarity = {s: 1 + math.log((1 + len(counts)) / (1 + n)) for s, n in frequency.items()}
+    n_texts = smoothing + len(counts)
+    rarity = {s: 1 + math.log(n_texts / (smoothing + n)) for s, n in frequency.items()}
     vectors = [
         Counter({s: (1 + math.log(n)) * rarity[s] for s, n in counts[text].items()})
         for text in texts
@@ -61,8 +62,12 @@ def test_samples_agree_as_often_as_the_sets_are_similar(size):
 
 @pytest.mark.parametrize(
     "similarity",
-    [Similarity(), Similarity(bands=6, rows=1, tile_texts=7)],
-    ids=["default", "crowded buckets"],
+    [
+        Similarity(),
+        Similarity(idf_smoothing=1),
+        Similarity(idf_smoothing=1, bands=6, rows=1, tile_texts=7),
+    ],
+    ids=["default", "textbook weights", "crowded buckets"],
 )
 def test_classes_equal_those_of_comparing_all_pairs(spark, similarity):
     draws, scroll = random.Random(0), prose("chain", 400).split()
@@ -72,7 +77,7 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, similarity):
     texts += [prose(1), prose(1).upper(), f"{prose(1)} {prose(1)}", "a b", "A\nb", "a b c"]
     texts += texts[:9]
     draws.shuffle(texts)
-    expected = brute_force_classes(texts)
+    expected = brute_force_classes(texts, similarity.idf_smoothing)
     assert 30 < len(set(expected)) < len(texts) - 60
     found = near_duplicate_classes(documents(spark, numbered(texts)), similarity)
     assert tuples(found, "doc_id", "class_id", "class_size", "kept") == [
@@ -80,6 +85,26 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, similarity):
     ]
 
 
+def test_a_text_is_no_harder_to_recognise_for_being_copied_often(spark):
+    original = prose("popular", 204)
+    texts = [original, *(edited(original, *range(first, 190, 46)) for first in range(6, 46))]
+    group = len(texts)
+    texts += [prose(n, 20) for n in range(200)]
+    assert brute_force_classes(texts, smoothing=1) == list(range(len(texts)))
+    expected = [0 if n < group else n for n in range(len(texts))]
+    assert brute_force_classes(texts, Similarity().idf_smoothing) == expected
+    found = tuples(near_duplicate_classes(documents(spark, numbered(texts))), "doc_id", "class_id")
+    # The bands miss one pair in a thousand at this similarity, 0.82. Such a copy stays alone.
+    missed = [(n, label) for n, label in found if label != expected[n]]
+    assert len(found) == len(texts) and len(missed) <= 1 and all(n == label for n, label in missed)
+
+
+def test_a_widespread_notice_does_not_make_texts_alike(spark):
+    # Any two share 96 of their 118 shingles, a plain Jaccard index above the threshold.
+    texts = [f"{prose('notice', 100)} {prose(n, 11)}" for n in range(3000)]
+    assert near_duplicate_classes(documents(spark, numbered(texts))).where("kept").count() == 3000
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     copies = numbered([edited(LONG_TEXT, 5, 59_999), *[prose("twice")] * 500])
     copies.append({"text": LONG_TEXT})
