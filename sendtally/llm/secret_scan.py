@@ -25,13 +25,14 @@ class Rule:
 
     The secret is the match's ``group``, which has to end where the match ends; put trailing context
     in a lookahead. Matches whose secret is shorter than ``min_length`` are dropped. The pattern
-    must not match the empty string.
+    must not match the empty string. The span covers the secret, or on request the ``whole_match``.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -41,6 +42,7 @@ BASE_RULES = (
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=6,
+        whole_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
@@ -145,17 +147,20 @@ def _bit() -> Column:
 def _spans(text: Column, rule: Rule, position: int) -> Column:
     """Spark reports no match positions, so they are summed from the matches and the gaps."""
     pattern = F.lit(rule.pattern)
+    matches, secrets = (F.regexp_extract_all(text, pattern, group) for group in (0, rule.group))
     strides = F.zip_with(
-        F.split(text, pattern),
-        F.regexp_extract_all(text, pattern, 0),
-        lambda gap, match: F.length(gap) + F.length(match),
+        F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match)
     )
     spans = F.zip_with(
         bind(strides, _running_sums),
-        F.regexp_extract_all(text, pattern, rule.group),
+        matches if rule.whole_match else secrets,
         lambda end, found: F.struct(end - F.length(found), F.lit(position), end, F.lit(rule.kind)),
     ).cast(_SPANS)
-    long_enough = F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)
+    long_enough = F.array_compact(
+        F.zip_with(
+            spans, secrets, lambda span, secret: F.when(F.length(secret) >= rule.min_length, span)
+        )
+    )
     return F.when(text.rlike(rule.pattern), long_enough).otherwise(F.array().cast(_SPANS))
 
 

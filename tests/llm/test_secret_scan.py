@@ -35,7 +35,7 @@ def accepts(query, text):
 def scanned(rows, rules):
     def spans(text):
         found = sorted(
-            (match.start(rule.group), position, match.end(rule.group))
+            (match.start(0 if rule.whole_match else rule.group), position, match.end(rule.group))
             for position, rule in enumerate(rules)
             for match in re.finditer(rule.pattern, text, re.ASCII)
             if len(match[rule.group]) >= rule.min_length
@@ -79,6 +79,15 @@ def test_spans_equal_those_of_a_full_scan(spark):
     assert listed(find_secrets(documents(spark, rows))) == expected
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_has_to_be_long(spark):
+    rows = numbered([f'🙂 Token = "{HEX}"', "password=short passwd:longer", "token=token = hidden"])
+    assert listed(find_secrets(documents(spark, rows))) == [
+        (0, [("assign", 2, 43), ("hex", 11, 43)]),
+        (1, [("assign", 15, 28)]),
+        (2, []),
+    ]
+
+
 def test_a_stored_index_narrows_down_rules_that_came_later(spark, tmp_path):
     rows = numbered(["key-1", "ey- key", "monkey", "KEY-2", None])
     docs = documents(spark, rows)
