@@ -1,5 +1,6 @@
 """The campaign catalogue: new campaigns, one-offs, renames, merges and name history."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from sendtally.functions.dates import DateRange, day_end
 from sendtally.functions.names import one_off_date, rename_tag
 from sendtally.functions.text import filled
-from sendtally.operators.keyed import latest, lookup, without_keys
+from sendtally.operators.keyed import latest, spread_lookup, without_keys
 from sendtally.operators.timeline import SLICE_ROWS, Timeline
 
 
@@ -44,12 +45,19 @@ def one_offs(catalogue: DataFrame, days: DateRange | None = None) -> DataFrame:
 
 
 def apply_renames(
-    catalogue: DataFrame, edits: DataFrame, slice_rows: int = SLICE_ROWS
+    catalogue: DataFrame,
+    edits: DataFrame,
+    slice_rows: int = SLICE_ROWS,
+    sorted_by: Sequence[str] = (),
 ) -> DataFrame:
     """The catalogue after the edits, applied in order of arrival; none inserts a row.
 
     An edit overwrites ``name`` and ``last_edited``, and each change of name leaves the former name
     behind as a tag. An id's edits are reduced to one row before they meet the catalogue.
+
+    Every row of an id gets all of its tags, so the result can be much larger than the inputs. The
+    further columns ``sorted_by`` are handed on, in order within each task, to spare a writer from
+    sorting it.
     """
     timeline = Timeline("id", ["edit_id"], slice_rows)
     changes = edits.select("id", "edit_id", "name", "last_edited").dropna(subset="id").distinct()
@@ -63,15 +71,17 @@ def apply_renames(
     )
 
     first_tag = rename_tag(F.col("name"), F.col("first_name"))
-    new_tags = F.array_compact(F.array_prepend("later_tags", first_tag))
-    all_tags = F.concat(F.coalesce("tags", F.array()), new_tags)
+    renamed = first_tag.isNotNull() | (F.size("later_tags") > 0)
+    first_tags = F.when(first_tag.isNotNull(), F.array(first_tag)).otherwise(F.array())
+    all_tags = F.concat(F.coalesce("tags", F.array()), first_tags, "later_tags")
     state = F.coalesce("final", F.struct("name", "last_edited"))
-    return lookup(catalogue, effects, ["id"]).select(
+    return spread_lookup(catalogue, effects, ["id"], sorted_by).select(
         "id",
         state["name"].alias("name"),
-        F.when(F.size(new_tags) > 0, all_tags).otherwise(F.col("tags")).alias("tags"),
+        F.when(renamed, all_tags).otherwise(F.col("tags")).alias("tags"),
         state["last_edited"].alias("last_edited"),
         "is_api_campaign",
+        *sorted_by,
     )
 
 

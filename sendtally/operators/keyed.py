@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SLICE_BITS = 6
+_SALTS = 64
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -37,6 +38,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def spread_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], sorted_by: Sequence[str] = ()
+) -> DataFrame:
+    """A left ``lookup`` for a ``table`` whose rows may be far larger than those that they join.
+
+    Adaptive execution sees only a join's input, so it would leave all the large results of a key to
+    one task. Here a key's rows are dealt out by their content, and each share gets one copy of the
+    table's row. Every task's result is in the order of the columns ``sorted_by`` of ``rows``, which
+    are sorted while they are still small.
+    """
+    share = [*sorted_by, *keys, "_salt"]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(_SALTS)))
+    copies = salted.select(*share).distinct().join(table.hint("merge"), list(keys))
+    return salted.join(copies.hint("merge"), share, "left").drop("_salt")
+
+
 def sum_before(value: Column, groups: Sequence[Column | str], order: Sequence) -> Column:
     """The sum of ``value`` over the earlier rows of a group that is known to be small."""
     earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -47,7 +47,11 @@ def rename_campaigns(run: Run, edits: DataFrame) -> Load:
     Only the buckets of the edited ids are read and rewritten.
     """
     catalogue = run.warehouse.existing(CATALOGUE)
-    load = catalogue.update(edits, lambda stored: operators.apply_renames(stored, edits))
+    load = catalogue.update(
+        edits,
+        lambda stored: operators.apply_renames(stored, edits, sorted_by=catalogue.partitioning),
+        rebalance=False,
+    )
     run.record("rename_campaigns", campaigns=load.rows)
     return load
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sendtally.operators.keyed import with_keys, without_keys
-from sendtally.schemas import STRING
+from sendtally.schemas import LONG, STRING
 from sendtally.session import no_rows
 from sendtally.sources.files import Folder
 
@@ -36,6 +36,14 @@ _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 # An upsert that would add to a partition of this many folders rewrites that partition instead.
 _MOST_PIECES = 16
 
+# Parquet may otherwise buffer 10,000 rows before it looks at their size, and a reader may hold a
+# whole row group in memory.
+_LARGE_ROW_OPTIONS = {
+    "parquet.page.size.row.check.min": "10",
+    "parquet.page.size.row.check.max": "100",
+    "parquet.block.size": str(32 << 20),
+}
+
 Days = Iterable[date | None]
 
 
@@ -186,13 +194,19 @@ class Table:
         self._commit(remaining, load.folders)
         return load
 
-    def update(self, near: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Load:
+    def update(
+        self, near: DataFrame, change: Callable[[DataFrame], DataFrame], rebalance: bool = True
+    ) -> Load:
         """Replace the dates or buckets that ``near`` falls in by ``change`` of their rows.
 
         Nothing else is read or written, so the change must not move a row to another date or id.
+
+        Turn ``rebalance`` off if the change makes rows very large. It then gets and must hand on
+        the ``partitioning`` column, and each task writes the rows that it made, in its own files.
         """
         labels = self._labels_in(near)
-        load = self._write(change(self._read(labels).drop(LOAD_ID)))
+        stored = self._read(labels).drop(LOAD_ID)
+        load = self._write(change(stored if rebalance else self._bucketed(stored)), rebalance)
         self._commit(self._without(labels), load.folders)
         return load
 
@@ -267,14 +281,15 @@ class Table:
         return set() if rows.isEmpty() else {_NULL_DAY}
 
     @property
-    def _partitioning(self) -> list[str]:
+    def partitioning(self) -> list[str]:
+        """The date or bucket column that the table's folders are named by, if there is one."""
         return [_BUCKET] if self._version.buckets else list(filter(None, [self.spec.day_column]))
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(self._version.buckets))
 
     def _label_of(self, folder: str) -> str:
-        return folder.rpartition("=")[2] if self._partitioning else _NULL_DAY
+        return folder.rpartition("=")[2] if self.partitioning else _NULL_DAY
 
     def _folders(self, labels: set[str] | None) -> list[str]:
         return [f for f in self._version.folders if labels is None or self._label_of(f) in labels]
@@ -310,23 +325,28 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).to(schema)
 
-    def _write(self, rows: DataFrame) -> Load:
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, self._bucket()) if self._version.buckets else rows
+
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> Load:
         load_id = f"v{self._version.number + 1}-{uuid.uuid4().hex[:12]}"
         folder = f"{LOAD_ID}={load_id}"
-        rows = rows.to(self.schema)
-        if self._version.buckets:
-            rows = rows.withColumn(_BUCKET, self._bucket())
-        if self._partitioning:
+        if rebalance:
+            rows = self._bucketed(rows.to(self.schema))
+        else:
+            rows = rows.to(self.schema.add(_BUCKET, LONG) if self._version.buckets else self.schema)
+        if rebalance and self.partitioning:
             # Rebalancing gives a quiet date one file and splits a heavy date over many tasks.
-            rows = rows.hint("rebalance", *self._partitioning)
+            rows = rows.hint("rebalance", *self.partitioning)
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.path}/{folder}", partitionBy=self._partitioning)
+        writer = counted.write.options(**({} if rebalance else _LARGE_ROW_OPTIONS))
+        writer.parquet(f"{self.path}/{folder}", partitionBy=self.partitioning)
         count = written.get["rows"]
         return Load(load_id, count, self._parts_of(folder) if count else [])
 
     def _parts_of(self, load_folder: str) -> list[str]:
-        if not self._partitioning:
+        if not self.partitioning:
             return [load_folder]
         parts = Folder(self.spark, f"{self.path}/{load_folder}").names()
         return [f"{load_folder}/{part}" for part in parts]

@@ -9,6 +9,7 @@ from sendtally import schemas
 from sendtally.operators.catalogue import apply_renames
 from sendtally.plans import catalogue, details
 from sendtally.plans.warehouse import CATALOGUE, DETAIL_SUMMARIES, DETAILS, RECENT_SENDS
+from sendtally.session import settings
 from tests.rows import DAY, NOON, detail, page
 from tests.support import at, dicts, frame, tuples
 
@@ -62,6 +63,20 @@ def test_each_rename_leaves_the_former_name_as_a_tag(spark, slice_rows):
     ]
 
 
+def test_the_many_rows_of_a_much_renamed_id_are_written_by_all_tasks(spark, run):
+    table = run.warehouse[CATALOGUE]
+    table.append(frame(spark, schemas.CAMPAIGNS, [{"id": "", "name": f"s{n}"} for n in range(120)]))
+    edits = [{"edit_id": n, "id": "", "name": f"e{n}"} for n in range(50)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        catalogue.rename_campaigns(run, frame(spark, schemas.CAMPAIGN_EDITS, edits))
+    later = [f"Name changes: e{n}" for n in range(49)]
+    expected = sorted(("e49", [f"Name changes: s{n}", *later]) for n in range(120))
+    assert tuples(table.read(), "name", "tags") == expected
+    files = spark.read.parquet(*table.folders()).groupBy("_metadata.file_name").count()
+    sizes = tuples(files, "count")
+    assert len(sizes) == 3 and max(sizes) < (80,)
+
+
 def test_merging_ignores_stale_edits_and_can_be_repeated(spark, run):
     stored = [dict(id=key, name="old", last_edited=NOON, is_api_campaign=True) for key in "ab"]
     run.warehouse[CATALOGUE].append(frame(spark, schemas.CAMPAIGNS, [*stored, {"name": "no id"}]))
