@@ -1,8 +1,12 @@
 """An exact join on edit distance at most 2, without comparing all pairs.
 
 Each text gets signatures: hashes of what is left when two places are cut out of it. Texts within
-two edits always share one, so an equi-join on signatures finds every match and little else. Short
-texts lose single characters; long ones lose whole chunks, which caps their number of signatures.
+two edits always share one, so an equi-join on signatures finds every match and little else.
+
+Signatures are first taken from the last few characters only, which gives 28 whatever the length.
+Where too many known texts share one of these to compare them all, the texts that have it meet on
+signatures of their whole length instead. There short texts lose single characters; long ones lose
+whole chunks, which caps their number of signatures.
 """
 
 from collections.abc import Sequence
@@ -10,11 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendtally.session import checkpointed
+from sendtally.session import checkpointed, written_out
 
 MAX_DISTANCE = 2
 _LONGEST_SHORT_TEXT = 48
 _CHUNKS = 24
+_ENDING = 8
+_MOST_PER_ENDING = 64
 
 
 def near_matches(queries: DataFrame, known: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -23,15 +29,15 @@ def near_matches(queries: DataFrame, known: DataFrame, block: Sequence[str]) ->
     Returns the block columns, both texts and their Levenshtein ``distance`` in code points.
     """
     queries, known = (
-        checkpointed(side.select(*block, "text").distinct().withColumn("_id", F.xxhash64("*")))
+        checkpointed(
+            side.select(*block, "text").distinct().withColumn("_block", F.xxhash64(*block))
+        )
         for side in (queries, known)
     )
-    probes = _signatures(queries, block, slack=MAX_DISTANCE)
-    index = _signatures(known, block, slack=0).withColumnRenamed("_id", "_match_id")
-    candidates = probes.join(index, "signature").select("_id", "_match_id").distinct()
-    matches = known.withColumnsRenamed({"_id": "_match_id", "text": "match"})
+    matches = known.select(*block, _id().alias("_match_id"), F.col("text").alias("match"))
     return (
-        candidates.join(queries, "_id")
+        _candidates(queries, known)
+        .join(queries.withColumn("_id", _id()), "_id")
         .join(matches, ["_match_id", *block])
         .select(*block, "text", "match")
         .withColumn("distance", F.levenshtein("text", "match", MAX_DISTANCE))
@@ -39,17 +45,64 @@ def near_matches(queries: DataFrame, known: DataFrame, block: Sequence[str]) ->
     )
 
 
-def _signatures(texts: DataFrame, block: Sequence[str], slack: int) -> DataFrame:
+def _id(text: str = "text") -> Column:
+    return F.xxhash64("_block", text)
+
+
+def _candidates(queries: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``_id`` and ``_match_id`` of every match, and of a few other pairs.
+
+    Spark takes signatures to be as few as their texts, and without the hints would broadcast them.
+    """
+    probes, index = _endings(queries), _endings(known)
+    counts = index.groupBy("signature").count()
+    crowded = written_out(counts.where(F.col("count") > _MOST_PER_ENDING).select("signature"))
+
+    rare = index.join(crowded, "signature", "left_anti").selectExpr("signature", "text AS match")
+    by_ending = (
+        probes.join(crowded, "signature", "left_anti")
+        .join(rare.hint("merge"), "signature")
+        .where(F.levenshtein("text", "match", MAX_DISTANCE) >= 0)
+        .select(_id().alias("_id"), _id("match").alias("_match_id"))
+    )
+
+    def in_full(endings: DataFrame, slack: int) -> DataFrame:
+        texts = endings.join(crowded, "signature", "left_semi").drop("signature").distinct()
+        return _signatures(texts, slack)
+
+    full_index = in_full(index, slack=0).withColumnRenamed("_id", "_match_id")
+    by_whole_text = in_full(probes, slack=MAX_DISTANCE).join(full_index.hint("merge"), "signature")
+    return by_ending.unionByName(by_whole_text.drop("signature")).distinct()
+
+
+def _endings(texts: DataFrame) -> DataFrame:
+    """Delete positions i < j of the last ``_ENDING`` characters, padded in front.
+
+    Two matching texts agree once each has lost at most two characters. The end of what they then
+    have in common is therefore left of both their endings by some two deletions.
+    """
+    i, j = F.col("i"), F.col("j")
+    ending = F.lpad(F.right("text", F.lit(_ENDING)), _ENDING, " ")
+    kept = ((F.lit(0), i), (i + 1, j), (j + 1, F.lit(_ENDING)))
+    rest = F.concat(*(_span(start, end, "ending") for start, end in kept))
+    return (
+        texts.select("_block", "text", ending.alias("ending"))
+        .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(_ENDING - 2))))
+        .withColumn("j", F.explode(F.sequence(i + 1, F.lit(_ENDING - 1))))
+        .select("_block", "text", F.xxhash64("_block", rest).alias("signature"))
+    )
+
+
+def _signatures(texts: DataFrame, slack: int) -> DataFrame:
     """Signatures under which a text meets known texts up to ``slack`` longer or shorter."""
-    block_hash = F.xxhash64(*block).alias("block")
-    sized = texts.select("_id", "text", block_hash, F.length("text").alias("size"))
+    sized = texts.select(_id().alias("_id"), "text", "_block", F.length("text").alias("size"))
     short = sized.where(F.col("size") <= _LONGEST_SHORT_TEXT + slack)
     long = sized.where(F.col("size") > _LONGEST_SHORT_TEXT - slack)
     return _without_characters(short).unionByName(_without_chunks(long, slack))
 
 
-def _span(start: Column, end: Column) -> Column:
-    return F.col("text").substr(start + 1, end - start)
+def _span(start: Column, end: Column, text: str = "text") -> Column:
+    return F.col(text).substr(start + 1, end - start)
 
 
 def _without_characters(texts: DataFrame) -> DataFrame:
@@ -68,7 +121,7 @@ def _without_characters(texts: DataFrame) -> DataFrame:
         .where(starts_run(i))
         .withColumn("j", F.explode(F.sequence(i + 1, F.greatest(i + 1, size))))
         .where((j == i + 1) | starts_run(j))
-        .select("_id", F.xxhash64("block", rest).alias("signature"))
+        .select("_id", F.xxhash64("_block", rest).alias("signature"))
     )
 
 
@@ -90,5 +143,5 @@ def _without_chunks(texts: DataFrame, slack: int) -> DataFrame:
         .withColumn("d2", F.explode(F.sequence(F.abs(d1) - slack, slack - F.abs(d1))))
         .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(_CHUNKS - 2))))
         .withColumn("j", F.explode(F.sequence(i + 1, F.lit(_CHUNKS - 1))))
-        .select("_id", F.xxhash64("block", known_size, i, j, *rest).alias("signature"))
+        .select("_id", F.xxhash64("_block", known_size, i, j, *rest).alias("signature"))
     )

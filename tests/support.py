@@ -109,3 +109,20 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with settings(rows.sparkSession, untruncated), redirect_stdout(io.StringIO()) as text:
         rows.explain(mode=mode)
     return text.getvalue()
+
+
+def rows_exchanged(rows: DataFrame) -> int:
+    """How many rows went through shuffles and broadcasts when ``rows`` was computed."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        counters = {"Exchange": "shuffleRecordsWritten", "BroadcastExchange": "numOutputRows"}
+        own = node.metrics().apply(counters[name]).value() if name in counters else 0
+        children = node.children()
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())

@@ -16,7 +16,7 @@ from sendtally.operators.keyed import lookup
 from sendtally.operators.overlap import similar_sets
 from sendtally.operators.timeline import SLICE, Timeline
 from sendtally.schemas import LONG, STRING, record
-from tests.support import frame, plan_of, tuples
+from tests.support import frame, plan_of, rows_exchanged, tuples
 
 
 def table(spark, rows, **columns):
@@ -114,6 +114,39 @@ def test_near_matches_miss_no_pair_at_any_length(spark):
     assert tuples(found) == sorted(row for row in measured if row[-1] <= 2)
 
 
+def test_near_matches_move_few_rows_per_text_and_broadcast_no_signatures(spark):
+    chance = random.Random(2)
+    texts = [f"spring_sale_{chance.getrandbits(48):012x}" for _ in range(300)]
+    queries, known = (
+        table(spark, [("x", text + typo) for text in texts], block=STRING, text=STRING)
+        for typo in ("!", "")
+    )
+    found = near_matches(queries, known, ["block"])
+    assert tuples(found) == sorted(("x", f"{text}!", text, 1) for text in texts)
+    assert 0 < rows_exchanged(found) < 40 * 2 * len(texts)
+    assert not re.search(r"BroadcastHashJoin \[signature.*Inner", plan_of(found))
+
+
+def test_near_matches_miss_no_pair_among_texts_that_end_alike(spark):
+    chance = random.Random(3)
+
+    def mistyped(text):
+        for _ in range(chance.randrange(4)):
+            at = chance.randint(0, len(text))
+            text = text[:at] + chance.choice(["", *"a봄🎁"]) + text[at + chance.randrange(2) :]
+        return text
+
+    lengths = [*range(14)] * 8 + [*range(37, 45), 90]
+    known = {"".join(chance.choices("ab봄🎁", k=length)) + "_monthly" for length in lengths}
+    queries = {mistyped(text) for text in sorted(known) for _ in range(10 if len(text) > 40 else 1)}
+    known |= {mistyped(text) for text in sorted(known)[::4]}
+    sides = [[("x", text) for text in texts] for texts in (queries, known)]
+    found = near_matches(*(table(spark, s, block=STRING, text=STRING) for s in sides), ["block"])
+    close_in_length = [(a, b) for a in queries for b in known if abs(len(a) - len(b)) <= 2]
+    measured = [("x", a, b, edit_distance(a, b)) for a, b in close_in_length]
+    assert tuples(found) == sorted(row for row in measured if row[-1] <= 2)
+
+
 @pytest.mark.parametrize("threshold", [0.25, 0.4, 1.0])
 def test_similar_sets_miss_no_pair_despite_members_of_every_set(spark, threshold):
     chance = random.Random(1)
