@@ -150,6 +150,21 @@ LIVE_ATTRIBUTION = TableSpec(
     ),
     "date",
 )
+CONVERSION_SESSIONS = TableSpec(
+    "conversion_sessions",
+    record(
+        day=DATE,
+        session_id=LONG,
+        is_purchase=BOOLEAN,
+        visitor_id=LONG,
+        visit_start=TIMESTAMP,
+        source=STRING,
+        medium=STRING,
+        campaign=STRING,
+        web_revenue=LONG,
+    ),
+    "day",
+)
 
 # The tables whose schemas are published to other teams, and which exist before any load.
 REGISTERED = (FACTS, PUSH_FACTS)
@@ -175,6 +190,7 @@ TABLES = {
         RESPONSE_HEALTH,
         DAILY_TRAFFIC,
         LIVE_ATTRIBUTION,
+        CONVERSION_SESSIONS,
     )
 }
 

@@ -67,4 +67,5 @@ def stream_attribution(spark: SparkSession, folder: str) -> DataFrame:
 def stream_visit_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
     """One event per campaign visit and purchase by the same visitor within a day."""
     stored = _after_replay(spark, folder, traffic.emit_conversions, "web_sessions")
-    return spark.read.schema(traffic.CONVERSIONS).parquet(traffic.conversions_folder(stored))
+    events = spark.read.schema(traffic.CONVERSIONS).parquet(traffic.conversions_folder(stored))
+    return events.select(*traffic.CONVERSIONS.names)

@@ -5,14 +5,14 @@ import threading
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # HDFS refuses to rename onto an existing file. A local disk does not, so threads take turns.
 _PUBLISHING = threading.Lock()
 
 
 class Folder:
-    """A folder of JSON documents, each written once. The folder need not exist yet."""
+    """A folder of JSON documents or Parquet folders, each written once. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -44,14 +44,30 @@ class Folder:
         finally:
             stream.close()
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._fs.mkdirs(self._root)
+
     def publish(self, name: str, document: Any) -> None:
         """Make a document appear whole or not at all. Raises FileExistsError if it is there."""
-        draft = self._to_path(self._root, f".{name}.{uuid.uuid4().hex}")
+        draft = self._draft(name)
         stream = self._fs.create(draft, False)
         try:
             stream.write(json.dumps(document).encode())
         finally:
             stream.close()
+        self._reveal(draft, name)
+
+    def publish_rows(self, name: str, rows: DataFrame) -> None:
+        """Like ``publish``, for a folder of Parquet files. Readers skip it until it is whole."""
+        draft = self._draft("rows")
+        rows.write.parquet(draft.toString())
+        self._reveal(draft, name)
+
+    def _draft(self, name: str):
+        return self._to_path(self._root, f".{name}.{uuid.uuid4().hex}")
+
+    def _reveal(self, draft, name: str) -> None:
         target = self._to_path(self._root, name)
         with _PUBLISHING:
             if self._fs.exists(target) or not self._fs.rename(draft, target):

@@ -1,19 +1,29 @@
 """Streams that follow the arriving web sessions."""
 
 import math
+from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sendtally.functions.dates import MICROS_PER_DAY, business_day, micros_between
 from sendtally.functions.numbers import total
 from sendtally.functions.text import filled
-from sendtally.operators.keyed import lookup
+from sendtally.operators.keyed import lookup, stack, without_keys
 from sendtally.operators.report import WEB_KEY, keyed_sessions, web_figures
 from sendtally.plans.quarantine import quarantine_batch, rejected_whole
-from sendtally.plans.warehouse import DAILY_TRAFFIC, FACTS, LIVE_ATTRIBUTION, Warehouse
+from sendtally.plans.warehouse import (
+    CONVERSION_SESSIONS,
+    DAILY_TRAFFIC,
+    FACTS,
+    LIVE_ATTRIBUTION,
+    Warehouse,
+)
 from sendtally.schemas import LONG, SESSIONS, STRING, TIMESTAMP, UTM_COLUMNS, record
+from sendtally.session import cached
+from sendtally.sources.files import Folder
 from sendtally.sources.sessions import TRACKING_KEY, is_tagged, undated_sessions, visits
 from sendtally.sources.tables import Mark, distinct_days
 from sendtally.streaming.feed import Feed
@@ -81,7 +91,7 @@ def _quarantine_sessions(undated: DataFrame, warehouse: Warehouse, mark: Mark) -
 
 
 def conversions_folder(warehouse: Warehouse) -> str:
-    """Where ``emit_conversions`` appends its Parquet files."""
+    """Where ``emit_conversions`` appends its Parquet files, in one folder per ``batch``."""
     return f"{warehouse.root}/conversions"
 
 
@@ -90,19 +100,54 @@ def emit_conversions(
 ) -> list[StreamingQuery]:
     """Append one event per campaign visit and purchase by its visitor within the next 24 hours.
 
+    No session is too late, so none can be forgotten. They are kept in a table by day rather than in
+    the stream's state, and a batch reads only its own days and their neighbours.
+
     The two sides meet on visitor, one of a day's ``periods`` and one of ``salts`` values. A very
-    active visitor's day is thus spread over ``periods * salts`` tasks, at the price of keeping each
-    purchase ``(periods + 1) * salts`` times. Both must stay as they were at the first start.
+    active visitor's day is thus spread over ``periods * salts`` tasks, at the price of shuffling
+    each purchase ``(periods + 1) * salts`` times.
     """
-    arriving = visits(feed.read(warehouse.spark, SESSIONS)).select(
-        "session_id", "visitor_id", "visit_start", *TRACKING_KEY, "purchased", "web_revenue"
+    output = Folder(warehouse.spark, conversions_folder(warehouse))
+    if output.holds("_spark_metadata"):
+        raise ValueError(f"{output.path} has a file sink's log, which would hide new conversions")
+    output.create()
+    arriving = (
+        visits(feed.read(warehouse.spark, SESSIONS))
+        .dropna(subset=["visitor_id", "visit_start"])
+        .withColumn("is_purchase", F.explode(F.lit([False, True])))
+        .where(F.when(F.col("is_purchase"), F.col("purchased")).otherwise(is_tagged()))
+        .withColumn("day", business_day(F.col("visit_start")))
+        .select(*CONVERSION_SESSIONS.schema.names)
     )
+    write = partial(_append_conversions, periods=periods, salts=salts)
+    return [feed.maintain("conversions", arriving, warehouse, write)]
+
 
-    def side(wanted: Column) -> DataFrame:
-        return feed.once(arriving.where(wanted), "session_id")
+def _append_conversions(
+    batch: DataFrame, warehouse: Warehouse, mark: Mark, periods: int, salts: int
+) -> None:
+    """Publish the pairs that a batch completes, and only then remember its sessions.
 
+    A repeat after a crash between the two thus finds the same sessions new, and their pairs there.
+    """
+    seen, key = warehouse[CONVERSION_SESSIONS], ["session_id", "is_purchase"]
+    if seen.has(mark):
+        return
+    days = distinct_days(batch, "day")
+    earlier = seen.read({day + timedelta(days=step) for day in days for step in (-1, 0, 1)})
+    output = Folder(warehouse.spark, conversions_folder(warehouse))
+    name = f"batch={mark}".replace("/", "-")
+    with cached(without_keys(batch.dropDuplicates(key), earlier, key)) as fresh:
+        if not output.holds(name):
+            sides = ((fresh, earlier.unionByName(fresh)), (earlier, fresh))
+            output.publish_rows(name, stack(_pairs(*side, periods, salts) for side in sides))
+        seen.append(fresh, mark)
+
+
+def _pairs(visited: DataFrame, bought: DataFrame, periods: int, salts: int) -> DataFrame:
+    """The touches among ``visited``, each with the purchases among ``bought`` that follow it."""
     period = F.expr(f"unix_micros(visit_start) DIV {math.ceil(MICROS_PER_DAY / periods)}")
-    touches = side(is_tagged()).select(
+    touches = visited.where("NOT is_purchase").select(
         "visitor_id",
         period.alias("period"),
         F.pmod(F.hash("session_id"), F.lit(salts)).alias("salt"),
@@ -111,7 +156,7 @@ def emit_conversions(
         *TRACKING_KEY,
     )
     purchases = (
-        side(F.col("purchased"))
+        bought.where("is_purchase")
         .select(
             "visitor_id",
             F.explode(F.sequence(period - periods, period)).alias("period"),
@@ -121,9 +166,9 @@ def emit_conversions(
         )
         .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
-    pairs = (
-        touches.join(purchases, ["visitor_id", "period", "salt"])
+    # Spark's size estimate leaves out the copies of each purchase, and would have them broadcast.
+    return (
+        touches.join(purchases.hint("merge"), ["visitor_id", "period", "salt"])
         .where(micros_between("touch_start", "purchase_start").between(0, MICROS_PER_DAY))
         .select(*CONVERSIONS.names)
     )
-    return [feed.append("conversions", pairs, conversions_folder(warehouse))]

@@ -167,6 +167,29 @@ def test_conversions_span_a_day_to_the_microsecond_and_none_is_too_late(
     assert pairs == [(1, 9), (2, 9), (3, 9)]
 
 
+def test_conversions_hold_no_session_in_the_executors_memory(warehouse, deliver):
+    deliver(traffic.emit_conversions, schemas.SESSIONS, [visit(n) for n in range(50)])
+    query = deliver(traffic.emit_conversions, schemas.SESSIONS, [visit(0), visit(50, revenue=5)])
+    assert sum(store.numRowsTotal for store in query.lastProgress.stateOperators) == 0
+    assert tuples(conversions(warehouse), "touch_session_id") == [(n,) for n in range(51)]
+
+
+@pytest.mark.parametrize("step", [(Folder, "_reveal"), (Table, "append")], ids=["before", "after"])
+def test_a_crash_around_publishing_conversions_loses_and_repeats_none(
+    warehouse, deliver, monkeypatch, step
+):
+    def crash(*_):
+        raise ConnectionError("lost the cluster")
+
+    first = [visit(1, revenue=5)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the"):
+        patch.setattr(*step, crash)
+        deliver(traffic.emit_conversions, schemas.SESSIONS, first)
+    deliver(traffic.emit_conversions, schemas.SESSIONS, [*first, visit(2)])
+    pairs = tuples(conversions(warehouse), "touch_session_id", "purchase_session_id")
+    assert pairs == [(1, 1), (2, 1)]
+
+
 def test_late_sessions_correct_their_day(warehouse, deliver):
     later = visit(2, start=NOON + timedelta(days=500))
     for rows in ([visit(1), later], [visit(1), visit(3)]):
